@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from phrasemill.sources import filesystem
 
 _own_folders: WeakKeyDictionary = WeakKeyDictionary()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that does not exist yet, valid until the application ends."""
+    """A path that does not exist yet, valid until the application or the enclosing ``scratch_scope`` ends."""
     context = spark.sparkContext
     if context not in _own_folders:
         folder = f"{shared_folder(spark)}/phrasemill-{uuid.uuid4().hex}"
@@ -38,7 +42,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         store.mkdirs(located)
         store.deleteOnExit(located)
         _own_folders[context] = folder
-    return f"{_own_folders[context]}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope.get() or _own_folders[context]}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate tables in a new folder and remove that afterwards, as long-running jobs must."""
+    folder = scratch_path(spark, "scope")
+    store, located = filesystem.resolve(spark, folder)
+    store.mkdirs(located)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        store.delete(located, True)
 
 
 def write_and_reopen(frame: DataFrame, path: str) -> DataFrame:

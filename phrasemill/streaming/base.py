@@ -7,7 +7,7 @@ writes a batch once under its number, so a restart neither loses nor doubles row
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from phrasemill.sources import filesystem
 from phrasemill.sources.outputs import NumberedFolders, read_results
+from phrasemill.sources.scratch import materialize, scratch_scope
 
 MIN_PENDING_BATCHES = 3
 MAX_PENDING_BATCHES = 256
@@ -67,7 +68,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``stream`` at an interval such as ``"1 minute"``, or by default what has arrived and then stop."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -83,6 +84,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+
 
 class ChatJob(StreamJob, ABC):
     """A job that sees every chat message once.
@@ -91,7 +95,10 @@ class ChatJob(StreamJob, ABC):
     the ids, eight bytes each, and nothing else.
     """
 
-    columns: Sequence[str] = ("utterance_id", "sent_at", "utterance_text")
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.columns).dropDuplicates(["utterance_id"])
+        return stream.select("utterance_id", "sent_at", "utterance_text").dropDuplicates(["utterance_id"])
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The ids only enter the state when the batch is read, which a sink that already has the batch would not do.
+        with scratch_scope(batch.sparkSession):
+            self.process(materialize(batch, "messages"), batch_id)

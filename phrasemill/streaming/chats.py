@@ -18,7 +18,6 @@ from phrasemill.operators.wordlists import Stopwords
 from phrasemill.operators.words import lower_word_counts, with_cloud_words
 from phrasemill.sources.folders import read_folder
 from phrasemill.sources.outputs import NumberedFolders
-from phrasemill.sources.scratch import materialize
 from phrasemill.streaming.base import ChatJob, MergedTable, summed_by
 
 
@@ -88,7 +87,7 @@ class PhraseTagger(ChatJob):
         self.tagged = NumberedFolders(spark, f"{folder}/tagged", "batch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = with_tags(materialize(batch, "messages"), "utterance_text", self.phrases)
+        tagged = with_tags(batch, "utterance_text", self.phrases)
         self.tagged.write(batch_id, tagged.drop("utterance_text"))
 
     def read(self) -> DataFrame:

@@ -34,6 +34,7 @@ from phrasemill.operators.wordlists import Stopwords
 from phrasemill.sources import outputs
 from phrasemill.sources.folders import read_folder, write_folder
 from phrasemill.sources.scratch import materialize
+from phrasemill.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +64,11 @@ class WordLists:
     stopword_lists: DataFrame
     verb_forms: DataFrame | None = None
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str) -> WordLists:
+        """The tables ``stopword_lists`` and ``verb_forms`` of a data folder."""
+        return cls(read_table(spark, data_dir, "stopword_lists"), read_table(spark, data_dir, "verb_forms"))
+
     def stopwords(self, *names: str) -> Stopwords:
         """The union of the named lists."""
         return Stopwords(self.stopword_lists.where(F.col("list_name").isin(*names)))
@@ -72,6 +78,21 @@ class WordLists:
         return Preprocessor(self.stopwords("topic"), self.verb_forms)
 
 
+def label_topics(
+    texts: DataFrame, text_col: str, lists: WordLists, settings: TopicSettings = TopicSettings()
+) -> DataFrame:
+    """Fit a topic model on texts whose first column is their id; add their sorted ``stems`` and topic ``labels``."""
+    corpus = TopicCorpus.prepare(texts, text_col, lists.preprocessor(), texts.columns)
+    scored = TopicModel.fit(corpus, settings).score(corpus.texts)
+    return scored.select(*texts.columns, F.sort_array("stems").alias("stems"), "labels")
+
+
+def tag_phrases(texts: DataFrame, text_col: str, lists: WordLists) -> DataFrame:
+    """Rank the phrases of stored texts, and add to each text the ``ngrams`` it resembles."""
+    phrases = rank_phrases(with_phrase_words(texts, text_col, lists.stopwords("ngram")))
+    return with_tags(texts, text_col, materialize(phrases, "phrases"))
+
+
 @dataclass(frozen=True)
 class StageResult:
     """Where a stage's output lies, whether this run computed it, how long that took, and its rows as stored."""
@@ -117,16 +138,12 @@ class HeadlineAnalysis:
 
     def topic_labels(self) -> DataFrame:
         """Every headline with its sorted stems and the labels of its topics."""
-        preprocessor = self.lists.preprocessor()
-        corpus = TopicCorpus.prepare(self.headlines, "headline_id", "headline_text", preprocessor, ["headline_text"])
-        scored = TopicModel.fit(corpus, self.settings).score(corpus.texts)
-        return scored.select("headline_id", "headline_text", F.sort_array("stems").alias("stems"), "labels")
+        texts = self.headlines.select("headline_id", "headline_text")
+        return label_topics(texts, "headline_text", self.lists, self.settings)
 
     def phrase_tags(self) -> DataFrame:
         """Every headline with the top bigrams and trigrams it resembles."""
-        texts = self.headlines.select("headline_id", "headline_text")
-        phrases = rank_phrases(with_phrase_words(texts, "headline_text", self.lists.stopwords("ngram")))
-        return with_tags(texts, "headline_text", materialize(phrases, "phrases"))
+        return tag_phrases(self.headlines.select("headline_id", "headline_text"), "headline_text", self.lists)
 
     def word_table(self) -> DataFrame:
         """The cloud of all headlines read as one text, by date and id."""

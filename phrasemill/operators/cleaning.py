@@ -67,10 +67,16 @@ def cleaning_report(headlines: DataFrame) -> DataFrame:
 
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per publication day, how many headlines were added, removed or edited between two cleaned tables."""
-    keys = ["headline_id", "publish_date"]
-    before = old.select(*keys, F.col("headline_text").alias("old_text"))
-    after = new.select(*keys, F.col("headline_text").alias("new_text"))
-    days = before.join(after, keys, "full").groupBy("publish_date").agg(
+    before = old.selectExpr("headline_id", "publish_date AS old_date", "headline_text AS old_text")
+    after = new.selectExpr("headline_id", "publish_date AS new_date", "headline_text AS new_text")
+    # Joining on the id alone reuses the partitioning that cleaning leaves. A redated headline then gives two rows.
+    per_day = before.join(after, "headline_id", "full").selectExpr(
+        """stack(2,
+            old_date, old_text, if(new_date = old_date, new_text, NULL),
+            nullif(new_date, old_date), NULL, new_text
+        ) AS (publish_date, old_text, new_text)"""
+    )
+    days = per_day.dropna(subset="publish_date").groupBy("publish_date").agg(
         F.count("old_text").alias("n_old"),
         F.count("new_text").alias("n_new"),
         F.count_if(F.isnull("old_text")).alias("n_added"),

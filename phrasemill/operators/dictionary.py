@@ -6,17 +6,17 @@ from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.scores import plain_idf
 from phrasemill.functions.vectors import sparse_vector, vector_entries
-from phrasemill.operators.ranking import top_rows
 from phrasemill.operators.words import element_counts
 from phrasemill.sources.scratch import materialize
 
 # MLlib keeps a topics-by-terms matrix in the memory of every task, so no dictionary may be larger than this.
 MAX_TERMS = 1_000_000
+_MAX_LANES = 128
 
 
 class Dictionary:
@@ -34,10 +34,12 @@ class Dictionary:
         if not 0 < max_terms <= MAX_TERMS:
             raise ValueError(f"max_terms must be between 1 and {MAX_TERMS}, got {max_terms}")
         counts = element_counts(texts, F.col("stems")).toDF("term", "n", "df")
-        n_texts = F.lit(texts.count())
+        n_texts, order = texts.agg(F.count("*")).scalar(), [F.desc("df"), "term"]
         usable = counts.where(F.col("df").between(min_df, n_texts * max_share))
-        kept = top_rows(usable, [F.desc("df"), "term"], max_terms)
-        term_id = F.col("place").cast("bigint") - 1
+        # The last step of a top-k reads k rows per partition, so a large k is first taken in few partitions.
+        lanes = min(texts.sparkSession.sparkContext.defaultParallelism, _MAX_LANES)
+        kept = usable.repartition(lanes, "term").orderBy(*order).limit(max_terms)
+        term_id = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
         table = kept.select("term", term_id.alias("term_id"), "df", "n", plain_idf(F.col("df"), n_texts).alias("idf"))
         return cls(materialize(table, "dictionary"))
 
@@ -50,8 +52,12 @@ class Dictionary:
 
     @cached_property
     def _vectorizer(self) -> CountVectorizerModel:
-        # MLlib refuses an empty vocabulary; no token contains a space, so this one matches nothing.
-        return CountVectorizerModel.from_vocabulary(self._by_id["term"] or [" "], "stems", "counts")
+        # from_vocabulary() calls the JVM once per term. Terms hold no white space, so they can go as one string,
+        # and a space can stand in for an empty vocabulary, which MLlib refuses.
+        jvm = self.table.sparkSession._jvm
+        terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(self._by_id["term"] or [" "]), -1)
+        model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+        return model.setInputCol("stems").setOutputCol("counts")
 
     def with_counts(self, texts: DataFrame) -> DataFrame:
         """Add the vector ``counts`` of each text's ``stems``. Stems outside the dictionary are ignored."""

@@ -6,6 +6,7 @@ Text keys are heavily skewed: one word, or one stock reply, can account for a th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,8 @@ from phrasemill.sources.scratch import scratch_path, write_and_reopen
 
 MAX_BROADCAST_BYTES = 16 << 20
 MAX_HOT_KEYS = 10_000
-ROWS_PER_SALT = 500_000
+ROWS_PER_SALT = 20_000
+MAX_SALTS = 100_000
 
 
 class Lookup:
@@ -65,12 +67,13 @@ class Lookup:
         else:
             counts = rows.groupBy(F.xxhash64(*on).alias("hash")).count()
         busiest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return list({key_hash: -(-count // ROWS_PER_SALT) for key_hash, count in reversed(busiest)}.items())
+        salts = {key_hash: min(math.ceil(count / ROWS_PER_SALT), MAX_SALTS) for key_hash, count in reversed(busiest)}
+        return list(salts.items())
 
 
 def with_group_total(rows: DataFrame, source: DataFrame, group_cols: Sequence[str], name: str, total: Column) -> DataFrame:
     """Add ``name`` to ``rows``: the count or sum ``total`` over their group in ``source``, or over all of it."""
     totals = source.groupBy(*group_cols).agg(total.alias(name))
     if not group_cols:
-        return rows.withColumn(name, F.lit(totals.first()[name]).cast("bigint"))
+        return rows.withColumn(name, totals.scalar())
     return Lookup(totals, group_cols, uses=name).attach(rows, **{name: name})

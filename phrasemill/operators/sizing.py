@@ -1,0 +1,46 @@
+"""From cloud frequencies to what a drawing tool needs: repeats that fill a sparse cloud, and font sizes.
+
+Both work on finished clouds, so a group has ``max_words`` rows at most.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from phrasemill.operators.clouds import MAX_WORDS
+
+
+def fill_with_repeats(clouds: DataFrame, group_cols: Sequence[str] = (), max_words: int = MAX_WORDS) -> DataFrame:
+    """Repeat each whole cloud until it has ``max_words`` entries, each time scaled down by its smallest frequency."""
+    cloud = Window.partitionBy(*group_cols)
+    sized = clouds.withColumns({"_size": F.max("place").over(cloud), "_smallest": F.min("frequency").over(cloud)})
+    copies = sized.withColumn("_copy", F.explode(F.sequence(F.lit(0), ((max_words - 1) / F.col("_size")).cast("int"))))
+    scaled = {"place": F.expr("place + _copy * _size"), "frequency": F.expr("frequency * pow(_smallest, _copy)")}
+    return copies.withColumns(scaled).select(*clouds.columns)
+
+
+def with_font_sizes(
+    clouds: DataFrame,
+    group_cols: Sequence[str] = (),
+    max_font_size: int = 100,
+    min_font_size: int = 4,
+    relative_scaling: float = 0.5,
+) -> DataFrame:
+    """Add the whole-number ``font_size``, and leave out the entries that have no weight or would be too small to read.
+
+    Each size follows from the one before. ``relative_scaling`` 0 keeps it, and 1 scales it like the frequency.
+    """
+    if not 0 <= relative_scaling <= 1:
+        raise ValueError(f"relative_scaling must be between 0 and 1, got {relative_scaling}")
+
+    def next_size(size: Column, factor: Column) -> Column:
+        return F.rint(factor * size)
+
+    in_order = Window.partitionBy(*group_cols).orderBy("place")
+    ratio = F.col("frequency") / F.lag("frequency", default=1.0).over(in_order)
+    scaled = clouds.where("frequency > 0").withColumn("_factor", relative_scaling * ratio + (1 - relative_scaling))
+    size = F.aggregate(F.collect_list("_factor").over(in_order), F.lit(float(max_font_size)), next_size)
+    return scaled.select(*clouds.columns, size.cast("int").alias("font_size")).where(F.col("font_size") >= min_font_size)

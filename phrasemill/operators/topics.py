@@ -52,23 +52,18 @@ class TopicCorpus:
     """Stored texts with their ``tokens`` and ``stems``, and the dictionary built from them."""
 
     texts: DataFrame
-    id_col: str
     dictionary: Dictionary
 
     @classmethod
     def prepare(
-        cls,
-        texts: DataFrame,
-        id_col: str,
-        text_col: str,
-        preprocessor: Preprocessor,
-        keep_cols: Sequence[str] = (),
-        **limits: float,
+        cls, texts: DataFrame, text_col: str, preprocessor: Preprocessor, keep_cols: Sequence[str], **limits: float
     ) -> TopicCorpus:
-        """Preprocess the texts once, keeping ``keep_cols`` with them. ``limits`` are those of ``Dictionary.build``."""
-        stemmed = preprocessor.with_stems(texts, text_col).select(id_col, *keep_cols, "tokens", "stems")
-        stemmed = materialize(stemmed, "stems")
-        return cls(stemmed, id_col, Dictionary.build(stemmed, **limits))
+        """Preprocess the texts once. ``limits`` are those of ``Dictionary.build``.
+
+        ``keep_cols`` are stored with the texts. The first should be their id: training spreads the texts by it.
+        """
+        stemmed = materialize(preprocessor.with_stems(texts, text_col).select(*keep_cols, "tokens", "stems"), "stems")
+        return cls(stemmed, Dictionary.build(stemmed, **limits))
 
 
 @dataclass(frozen=True)
@@ -151,7 +146,7 @@ def _fit_lda(corpus: TopicCorpus, settings: TopicSettings) -> LocalLDAModel:
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     partitions = max(_MIN_PARTITIONS, cores, math.ceil(corpus.texts.count() / _TEXTS_PER_PARTITION))
     # A fixed place for every text makes the mini-batches the same after a lost executor or a reordered input.
-    keyed = vectors.select(F.xxhash64(corpus.id_col).alias("key"), features)
+    keyed = vectors.select(F.xxhash64(corpus.texts.columns[0]).alias("key"), features)
     optimiser = LDA(
         featuresCol=features,
         k=settings.n_topics,

@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.functions.tokens import EMOJI_PATTERN, each
+from phrasemill.jobs.file_clouds import store_clouds, write_file_clouds
 from phrasemill.operators import clouds
 from phrasemill.operators.cleaning import apply_replacements
 from phrasemill.operators.clouds import CloudOptions, word_cloud
 from phrasemill.operators.counting import fused_counts
-from phrasemill.operators.wordlists import Stopwords
+from phrasemill.operators.sizing import fill_with_repeats, with_font_sizes
 from phrasemill.operators.words import WordRules, with_cloud_words
 from phrasemill.plans import inputs
-from phrasemill.sources.scratch import materialize, scratch_path
+from phrasemill.sources.scratch import scratch_path
 from phrasemill.sources.tables import read_table
-from phrasemill.sources.text_files import read_word_list
-
-log = logging.getLogger(__name__)
 
 
 def text_file_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a cloud for each text file, with the stopwords of a stopword file, and report the files without words."""
     stopword_file = scratch_path(spark, "stopwords")
     read_table(spark, data_dir, "stopword_lists").where("list_name = 'cloud'").select("entry").write.text(stopword_file)
-    files, stopwords = inputs.text_files(spark, data_dir), Stopwords(read_word_list(spark, stopword_file))
-    return _store_and_report(word_cloud(files, "body", ["file_id"], stopwords, ["file_id"]), files, "file_id")
+    return write_file_clouds(spark, inputs.text_files(spark, data_dir), stopword_file, scratch_path(spark, "clouds"))
 
 
 def script_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +36,14 @@ def script_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
 def cloud_from_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank and normalise each caller's ready-made word weights, and report the lists without a usable word."""
     weights = read_table(spark, data_dir, "word_weights")
-    return _store_and_report(clouds.cloud_from_weights(weights, ["list_id"]), weights, "list_id")
+    tables = clouds.cloud_from_weights(weights, ["list_id"])
+    return store_clouds(tables, weights, "list_id", scratch_path(spark, "clouds"))
+
+
+def sized_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make each caller's word weights ready to draw: short lists filled up with repeats, and a font size per entry."""
+    tables = clouds.cloud_from_weights(read_table(spark, data_dir, "word_weights"), ["list_id"]).drop("weight")
+    return with_font_sizes(fill_with_repeats(tables, ["list_id"]), ["list_id"])
 
 
 def color_grouped_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +68,5 @@ def language_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speaker_emoji_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cloud, with emoji and ASCII faces, for each kind of chat speaker."""
-    messages, stopwords = inputs.utterances(spark, data_dir, "speaker"), inputs.stopwords(spark, data_dir, "cloud")
+    messages, stopwords = inputs.utterances(spark, data_dir), inputs.stopwords(spark, data_dir, "cloud")
     return word_cloud(messages, "utterance_text", ["utterance_id"], stopwords, ["speaker"], CloudOptions(WordRules(EMOJI_PATTERN)))
-
-
-def _store_and_report(tables: DataFrame, source: DataFrame, group_col: str) -> DataFrame:
-    stored, report = materialize(tables, "clouds"), scratch_path(tables.sparkSession, "without-words")
-    clouds.groups_without_cloud(source, stored, group_col).write.parquet(report)
-    log.info("Every %s without words is listed in %s", group_col, report)
-    return stored

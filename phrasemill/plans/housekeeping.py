@@ -24,7 +24,7 @@ IN_FIRST_LOAD = "received_at < timestamp'2024-03-13 00:00:00Z'"
 def clean_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complete headlines, the latest delivery per id, as the run date's snapshot, and return it."""
     snapshot = Snapshot(spark, scratch_path(spark, "snapshots"), inputs.RUN_DATE)
-    snapshot.take(lambda: read_table(spark, data_dir, "headlines", spread_by="headline_id"))
+    snapshot.take(lambda: read_table(spark, data_dir, "headlines"))
     return snapshot.read()
 
 
@@ -35,7 +35,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first load, merge all later deliveries into it, and return the table with each headline's outcome."""
-    deliveries = read_table(spark, data_dir, "headlines", spread_by="headline_id")
+    deliveries = read_table(spark, data_dir, "headlines")
     table = HeadlineTable(spark, scratch_path(spark, "headline-table"))
     table.upsert(deliveries.where(IN_FIRST_LOAD))
     table.upsert(deliveries.where(f"NOT {IN_FIRST_LOAD}"))
@@ -44,7 +44,7 @@ def upsert_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which publication days have changed since the first load, and so need their analysis redone."""
-    deliveries = read_table(spark, data_dir, "headlines", spread_by="headline_id")
+    deliveries = read_table(spark, data_dir, "headlines")
     return cleaning.changed_days(cleaning.clean(deliveries.where(IN_FIRST_LOAD)), cleaning.clean(deliveries))
 
 

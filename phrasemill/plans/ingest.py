@@ -36,7 +36,7 @@ def fetch_headline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the deliveries before 2024 as CSV and the later ones as Parquet, and load both folders as one table."""
-    deliveries = read_table(spark, data_dir, "headlines", spread_by="received_at")
+    deliveries = read_table(spark, data_dir, "headlines")
     is_old = F.expr("received_at < timestamp'2024-01-01 00:00:00Z'")
     archive = []
     for filetype, belongs in {"csv": is_old, "parquet": ~is_old}.items():
@@ -47,7 +47,7 @@ def stack_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_token_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each message's white-space tokens to CSV and read the lists back, as a later stage would."""
-    messages = inputs.utterances(spark, data_dir, "chat_id")
+    messages = inputs.utterances(spark, data_dir)
     lists = messages.select("utterance_id", "chat_id", white_space_pieces(F.col("utterance_text")).alias("tokens"))
     path = scratch_path(spark, "token-lists")
     folders.write_folder(lists, path, "csv")

@@ -11,6 +11,7 @@ from phrasemill.functions.dates import month_of
 from phrasemill.jobs.analysis import WordLists
 from phrasemill.operators.cleaning import clean
 from phrasemill.operators.phrases import with_phrase_words
+from phrasemill.operators.stems import Preprocessor
 from phrasemill.operators.topics import TopicCorpus
 from phrasemill.operators.wordlists import Stopwords
 from phrasemill.sources.tables import read_table
@@ -19,9 +20,9 @@ from phrasemill.sources.tables import read_table
 RUN_DATE = date(2024, 9, 5)
 
 
-def word_lists(spark: SparkSession, data_dir: str) -> WordLists:
-    """The stopword lists and the verb lexicon."""
-    return WordLists(read_table(spark, data_dir, "stopword_lists"), read_table(spark, data_dir, "verb_forms"))
+def preprocessor(spark: SparkSession, data_dir: str) -> Preprocessor:
+    """The topic model's preprocessing, with the folder's stopwords and verb lexicon."""
+    return WordLists.from_tables(spark, data_dir).preprocessor()
 
 
 def stopwords(spark: SparkSession, data_dir: str, *names: str) -> Stopwords:
@@ -31,14 +32,14 @@ def stopwords(spark: SparkSession, data_dir: str, *names: str) -> Stopwords:
 
 def headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned headlines, with their ``publish_month``."""
-    cleaned = clean(read_table(spark, data_dir, "headlines", spread_by="headline_id"))
+    cleaned = clean(read_table(spark, data_dir, "headlines"))
     return cleaned.withColumn("publish_month", month_of(F.col("publish_date")))
 
 
 def headline_corpus(spark: SparkSession, data_dir: str, *columns: str) -> TopicCorpus:
     """The cleaned headlines, preprocessed for the topic model, with the given columns beside their ids."""
-    preprocessor = word_lists(spark, data_dir).preprocessor()
-    return TopicCorpus.prepare(headlines(spark, data_dir), "headline_id", "headline_text", preprocessor, columns)
+    kept = ["headline_id", *columns]
+    return TopicCorpus.prepare(headlines(spark, data_dir), "headline_text", preprocessor(spark, data_dir), kept)
 
 
 def headline_phrase_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,17 +47,16 @@ def headline_phrase_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_phrase_words(headlines(spark, data_dir), "headline_text", stopwords(spark, data_dir, "ngram"))
 
 
-def utterances(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Every chat message once: its id, its text and the given columns. Repeated deliveries are exact copies."""
-    log = read_table(spark, data_dir, "utterances", spread_by="utterance_id")
-    return log.select("utterance_id", *columns, "utterance_text").distinct()
+def utterances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chat message once. Repeated deliveries are exact copies, so any of them will do."""
+    return read_table(spark, data_dir, "utterances").dropDuplicates(["utterance_id"])
 
 
 def text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of whole text files."""
-    return read_table(spark, data_dir, "text_files", spread_by="file_id")
+    return read_table(spark, data_dir, "text_files", spread=True)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multilingual corpus of long documents."""
-    return read_table(spark, data_dir, "documents", spread_by="doc_id")
+    return read_table(spark, data_dir, "documents", spread=True)

@@ -59,7 +59,7 @@ def phrase_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each long conversation by the five bigrams with the largest summed TF-IDF weight in its turns."""
-    turns, stopwords = read_table(spark, data_dir, "conversations", spread_by="conv_id"), inputs.stopwords(spark, data_dir, "ngram")
+    turns, stopwords = read_table(spark, data_dir, "conversations", spread=True), inputs.stopwords(spark, data_dir, "ngram")
     return phrases.key_phrases(phrases.with_phrase_words(turns, "text", stopwords), "conv_id", 5)
 
 

@@ -54,6 +54,6 @@ def stream_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a topic model of the headlines, then label chat messages with it as they arrive."""
     model = scratch_path(spark, "model")
     TopicModel.fit(inputs.headline_corpus(spark, data_dir)).save(model)
-    preprocessor = inputs.word_lists(spark, data_dir).preprocessor()
+    preprocessor = inputs.preprocessor(spark, data_dir)
     job = chats.TopicLabeller(spark, scratch_path(spark, "stream"), model, preprocessor)
     return replay(read_table(spark, data_dir, "utterances"), job)

@@ -74,7 +74,7 @@ def topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stemmed_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.word_lists(spark, data_dir).preprocessor().with_stems(inputs.headlines(spark, data_dir), "headline_text")
+    return inputs.preprocessor(spark, data_dir).with_stems(inputs.headlines(spark, data_dir), "headline_text")
 
 
 def _term_counts(corpus: TopicCorpus, key_col: str) -> DataFrame:

@@ -15,7 +15,6 @@ from phrasemill.operators.ranking import top_rows
 from phrasemill.operators.topics import MODEL_INPUTS, TopicCorpus, TopicModel, TopicSettings
 from phrasemill.plans import inputs
 from phrasemill.sources.scratch import materialize, scratch_path
-from phrasemill.sources.tables import read_table
 
 PHRASES_PER_TOPIC = 10
 
@@ -45,7 +44,7 @@ def score_unseen_utterances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of the headlines, load it, and give every chat message its topics, their shares and labels."""
     path = scratch_path(spark, "model")
     TopicModel.fit(inputs.headline_corpus(spark, data_dir)).save(path)
-    model, preprocessor = TopicModel.load(spark, path), inputs.word_lists(spark, data_dir).preprocessor()
+    model, preprocessor = TopicModel.load(spark, path), inputs.preprocessor(spark, data_dir)
     return model.score(preprocessor.with_stems(inputs.utterances(spark, data_dir), "utterance_text")).select(
         "utterance_id",
         "n_terms",
@@ -58,9 +57,8 @@ def score_unseen_utterances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_chat_topics(spark: SparkSession, data_dir: str, text_col: str = "utterance_text") -> DataFrame:
     """Learn topics from single chat messages, then label and store every conversation by all its terms together."""
-    messages = read_table(spark, data_dir, "utterances", spread_by="utterance_id").select("utterance_id", "chat_id", text_col)
-    preprocessor = inputs.word_lists(spark, data_dir).preprocessor()
-    corpus = TopicCorpus.prepare(messages.distinct(), "utterance_id", text_col, preprocessor, ["chat_id"])
+    messages, preprocessor = inputs.utterances(spark, data_dir), inputs.preprocessor(spark, data_dir)
+    corpus = TopicCorpus.prepare(messages, text_col, preprocessor, ["utterance_id", "chat_id"])
     chats = TopicModel.fit(corpus).score_counts(corpus.dictionary.summed_counts(corpus.texts, "chat_id"))
     return materialize(chats.selectExpr("chat_id", "n_texts AS n_utterances", "n_terms", "labels"), "chat-topics")
 

@@ -129,7 +129,7 @@ def discounted_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, in one pass over the raw deliveries, the words that make up at least 0.1% of all words."""
-    deliveries = read_table(spark, data_dir, "headlines", spread_by="received_at")
+    deliveries = read_table(spark, data_dir, "headlines", spread=True)
     return frequent_words(with_cloud_words(deliveries, "headline_text", inputs.stopwords(spark, data_dir, "cloud")))
 
 

@@ -11,10 +11,18 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One job has more stages than the default cache holds classes, and a stream repeats them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One JVM does all the work of a local session, and throughput matters more there than short pauses.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.buffer.pageSize": "4m",
+}
+
 # The streams remember every message id, which outgrows the heap on a real feed.
 CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,7 +38,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     The library works on any session: no result depends on these settings.
     """
     if local_cores:
-        placement = {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
+        cores = {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
+        placement = LOCAL_SETTINGS | cores
     else:
         placement = CLUSTER_SETTINGS
     chosen = {**SETTINGS, **placement, **(settings or {})}

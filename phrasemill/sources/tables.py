@@ -24,16 +24,16 @@ SCHEMAS = {
 _MIN_BYTES_PER_CORE = 32 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Scan an input table with its declared schema.
 
-    ``spread_by`` names a unique column. A table too small to split is then hashed over all cores by it, which pays
-    off before tokenising; a large table is never shuffled for this.
+    With ``spread``, a table too small to split is dealt out to all cores, which pays off before tokenising. A large
+    table is never shuffled for this.
     """
     path = f"{data_dir}/{name}.parquet"
     filesystem.require(spark, path, f"table '{name}'")
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and filesystem.size_in_bytes(spark, path) < cores * _MIN_BYTES_PER_CORE:
-        return table.repartition(cores, spread_by)
+    if spread and filesystem.size_in_bytes(spark, path) < cores * _MIN_BYTES_PER_CORE:
+        return table.repartition(cores)
     return table

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from phrasemill.errors import MissingSourceError
-from phrasemill.jobs.analysis import HeadlineAnalysis, run_analysis
+from phrasemill.jobs.analysis import HeadlineAnalysis, WordLists, run_analysis
 from phrasemill.jobs.snapshots import Snapshot
 from phrasemill.jobs.upsert import HeadlineTable
 from phrasemill.plans import analysis, analysis_sql, housekeeping_sql, inputs, terms_sql
@@ -83,7 +83,7 @@ def test_a_full_run_describes_its_outputs(spark, odd_tables):
 
 def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, odd_tables, deliveries, tmp_path, monkeypatch):
     def run():
-        return run_analysis(spark, deliveries, inputs.word_lists(spark, odd_tables), str(tmp_path), DAY, ["cloud"])[1]
+        return run_analysis(spark, deliveries, WordLists.from_tables(spark, odd_tables), str(tmp_path), DAY, ["cloud"])[1]
 
     with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
         broken.setattr(HeadlineAnalysis, "word_table", lambda self: failing(deliveries))
@@ -97,7 +97,7 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, odd_tables, delive
 
 
 def test_an_analysis_runs_again_only_for_changed_data(spark, odd_tables, tmp_path):
-    cleaned, lists = inputs.headlines(spark, odd_tables), inputs.word_lists(spark, odd_tables)
+    cleaned, lists = inputs.headlines(spark, odd_tables), WordLists.from_tables(spark, odd_tables)
     edited = cleaned.withColumn("headline_text", F.expr("if(headline_id = 'hot', headline_text || '!', headline_text)"))
     results = [HeadlineAnalysis(rows, lists, str(tmp_path)).run("cloud") for rows in (cleaned, cleaned.repartition(3), edited, cleaned)]
     assert [result.computed for result in results] == [True, False, True, False]

@@ -103,7 +103,20 @@ def test_headline_tags(spark, tables):
     assert_same_rows(rows_of(analysis.tag_headline_phrases(spark, tables)), expected)
 
 
-def test_approximate_matches_are_true_and_nearly_all(spark, tables):
+@pytest.fixture
+def as_a_large_corpus(monkeypatch):
+    """Index the join however small the corpus is, and audit enough of it to estimate the recall."""
+    monkeypatch.setattr(tagging, "MAX_EXACT_PAIRS", 0)
+    monkeypatch.setattr(tagging, "MIN_AUDITED_TEXTS", 1)
+    monkeypatch.setattr(tagging, "AUDIT_SHARE", 0.3)
+
+
+@pytest.mark.parametrize("corpus", ["small", "large", "huge"])
+def test_approximate_matches_are_true_and_nearly_all(spark, tables, request, monkeypatch, corpus):
+    if corpus != "small":
+        request.getfixturevalue("as_a_large_corpus")
+    if corpus == "huge":
+        monkeypatch.setattr(tagging, "PHRASES_PER_BUCKET", 8)
     ranking = run_sql(tables, HEADLINE_RANKING).to_pylist()
     true = {
         (row["headline_id"], *match.values())
@@ -116,7 +129,7 @@ def test_approximate_matches_are_true_and_nearly_all(spark, tables):
         assert sum(row[2] == size for row in found) >= 0.9 * sum(row[2] == size for row in true) > 0
 
 
-def test_approximate_matching_turns_exact_where_word_beginnings_say_nothing(spark):
+def test_approximate_matching_turns_exact_where_word_beginnings_say_nothing(spark, as_a_large_corpus):
     phrases = [f"{word} warning" for word in ("storm", "flood", "cyclone", "bushfire", "heatwave")]
     # The texts are corrupted on purpose, at the start of every word.
     texts = spark.createDataFrame([("q" + phrase.replace(" ", " q"),) for phrase in phrases], "text string")

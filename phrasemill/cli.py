@@ -60,7 +60,8 @@ def _label(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _tag(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank the phrases in the text column of a folder, and add to each row those it resembles."""
-    _deliver(tag_phrases(read_folder(spark, args.source, args.format), args.text_column, _word_lists(spark, args)), args)
+    texts = read_folder(spark, args.source, args.format)
+    _deliver(tag_phrases(texts, args.text_column, _word_lists(spark, args)), args)
 
 
 def _cloud(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,7 +93,7 @@ def _word_lists(spark: SparkSession, args: argparse.Namespace) -> WordLists:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="phrasemill", description="Text analytics on Spark.")
     parser.add_argument("--version", action="version", version=__version__)
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of the submitted master")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not the submitted master")
     commands = parser.add_subparsers(required=True)
 
     def add(command, source_help: str) -> argparse.ArgumentParser:

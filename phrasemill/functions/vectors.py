@@ -10,8 +10,9 @@ from pyspark.sql.types import StructField, StructType
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """A sparse vector from ascending ``indices``. Spark has no cast to a vector, but it parses the vector's fields."""
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType([StructField("vector", VectorUDT())]))["vector"]
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType([StructField("vector", VectorUDT())]))["vector"]
 
 
 def vector_entries(vector: Column) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -23,6 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasemill.jobs.concurrency import map_concurrently
 from phrasemill.jobs.snapshots import Snapshot
 from phrasemill.operators.clouds import CloudOptions, require_words, word_cloud
 from phrasemill.operators.fingerprint import fingerprint
@@ -33,7 +34,7 @@ from phrasemill.operators.topics import TopicCorpus, TopicModel, TopicSettings
 from phrasemill.operators.wordlists import Stopwords
 from phrasemill.sources import outputs
 from phrasemill.sources.folders import read_folder, write_folder
-from phrasemill.sources.scratch import materialize
+from phrasemill.sources.scratch import materialize, scratch_scope
 from phrasemill.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -117,7 +118,9 @@ class StageResult:
 class HeadlineAnalysis:
     """The three analyses of one stored table of cleaned headlines."""
 
-    def __init__(self, headlines: DataFrame, lists: WordLists, output_dir: str, settings: TopicSettings = TopicSettings()):
+    def __init__(
+        self, headlines: DataFrame, lists: WordLists, output_dir: str, settings: TopicSettings = TopicSettings()
+    ):
         self.headlines, self.lists, self.output_dir, self.settings = headlines, lists, output_dir, settings
 
     @cached_property
@@ -131,10 +134,11 @@ class HeadlineAnalysis:
 
     def run(self, stage: str) -> StageResult:
         """Compute and store ``topics``, ``ngrams`` or ``cloud``, unless that has been done for the same headlines."""
-        started, spark = time.monotonic(), self.headlines.sparkSession
+        started, spark, path = time.monotonic(), self.headlines.sparkSession, self.path(stage)
         compute = {"topics": self.topic_labels, "ngrams": self.phrase_tags, "cloud": self.word_table}[stage]
-        computed = outputs.write_once(spark, self.path(stage), lambda path: write_folder(compute(), path, "csv"))
-        return _report(stage, self.path(stage), computed, started, read_folder(spark, self.path(stage), "csv", SCHEMAS[stage]))
+        with scratch_scope(spark):
+            computed = outputs.write_once(spark, path, lambda folder: write_folder(compute(), folder, "csv"))
+        return _report(stage, path, computed, started, read_folder(spark, path, "csv", SCHEMAS[stage]))
 
     def topic_labels(self) -> DataFrame:
         """Every headline with its sorted stems and the labels of its topics."""
@@ -147,8 +151,9 @@ class HeadlineAnalysis:
 
     def word_table(self) -> DataFrame:
         """The cloud of all headlines read as one text, by date and id."""
-        order, options = ["publish_date", "headline_id"], CloudOptions(chain_texts=True)
-        return require_words(word_cloud(self.headlines, "headline_text", order, self.lists.stopwords("cloud"), options=options))
+        order, stopwords = ["publish_date", "headline_id"], self.lists.stopwords("cloud")
+        cloud = word_cloud(self.headlines, "headline_text", order, stopwords, options=CloudOptions(chain_texts=True))
+        return require_words(cloud)
 
 
 def run_analysis(
@@ -170,7 +175,7 @@ def run_analysis(
 
     analysis = HeadlineAnalysis(cleaned.rows, lists, output_dir, settings)
     wanted = {implied for stage in chosen for implied in STAGES[stage]}
-    return analysis, [cleaned, *(analysis.run(stage) for stage in SCHEMAS if stage in wanted)]
+    return analysis, [cleaned, *map_concurrently(spark, analysis.run, [stage for stage in SCHEMAS if stage in wanted])]
 
 
 def _report(stage: str, path: str, computed: bool, started: float, rows: DataFrame) -> StageResult:

@@ -47,7 +47,8 @@ def word_cloud(
     texts = with_cloud_words(texts, text_col, stopwords, options.rules)
     if options.collocations:
         pairs = PairStatistics.of_texts(texts, order_cols, group_cols, options.merge_plurals, options.chain_texts)
-        cloud = pairs.with_spellings(heaviest(pairs.entries(options.min_score), "term", "n", group_cols, options.max_words))
+        entries = pairs.entries(options.min_score)
+        cloud = pairs.with_spellings(heaviest(entries, "term", "n", group_cols, options.max_words))
     else:
         terms = count_words(texts, order_cols, group_cols, options.merge_plurals)
         cloud = heaviest(terms, "term", "n", group_cols, options.max_words)

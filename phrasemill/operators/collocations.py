@@ -33,12 +33,12 @@ class PairStatistics:
     def of_texts(
         cls,
         texts: DataFrame,
-        order_cols: Sequence[str],
+        order_cols: Sequence[str] = (),
         group_cols: Sequence[str] = (),
         merge_plurals: bool = True,
         chain_texts: bool = False,
     ) -> PairStatistics:
-        """Tally the ``words`` of texts whose reading order is ``order_cols``, a unique key.
+        """Tally the ``words`` of texts. Spellings and chaining need their reading order ``order_cols``, a unique key.
 
         With ``chain_texts`` the texts form one sequence, so pairs also run from one text into the next.
         """
@@ -77,10 +77,14 @@ class PairStatistics:
         A word can be part of two overlapping collocations at once, so its count can fall to zero or below; it then
         has no entry.
         """
-        postings = F.expr("stack(3, term, true, n, first_term, false, -n, second_term, false, -n) AS (term, is_pair, n)")
+        postings = F.expr(
+            "stack(3, term, true, n, first_term, false, -n, second_term, false, -n) AS (term, is_pair, n)"
+        )
         changes = self.scored_pairs().where(F.col("score") > min_score).select(*self.groups, postings)
         ledger = self.words().withColumn("is_pair", F.lit(False)).unionByName(changes)
-        totals = ledger.groupBy(*self.groups, "term", "is_pair").agg(F.sum("n").alias("n"), F.max("n").alias("n_before"))
+        totals = ledger.groupBy(*self.groups, "term", "is_pair").agg(
+            F.sum("n").alias("n"), F.max("n").alias("n_before")
+        )
         return totals.where("n > 0")
 
     def with_spellings(self, chosen: DataFrame) -> DataFrame:

@@ -32,10 +32,10 @@ def chained_occurrences(texts: DataFrame, order_cols: Sequence[str]) -> DataFram
     return occurrences(texts, order_cols).where("position > 0").unionByName(openings)
 
 
-def tally(found: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
-    """Per key of ``occurrences``: the count ``n``, and ``first_seen``, which settles ties between spellings."""
-    first_seen = F.min(F.struct(*order_cols, "position"))
-    return found.groupBy(*key_cols).agg(F.count("*").alias("n"), first_seen.alias("first_seen"))
+def tally(found: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str] = ()) -> DataFrame:
+    """The count ``n`` per key of ``occurrences``. With a reading order also ``first_seen``, to settle spelling ties."""
+    first_seen = [F.min(F.struct(*order_cols, "position")).alias("first_seen")] if order_cols else []
+    return found.groupBy(*key_cols).agg(F.count("*").alias("n"), *first_seen)
 
 
 def as_pairs(tallies: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def as_pairs(tallies: DataFrame) -> DataFrame:
 
 
 def with_base(frame: DataFrame, word_col: str = "word", merge_plurals: bool = True) -> DataFrame:
-    """Add ``has_s``, true for a lower case that ends in ``s`` but not ``ss``, and ``base``, that lower case without it."""
+    """Add ``has_s``, true if the lower case ends in ``s`` but not ``ss``, and ``base``, the lower case without it."""
     has_s = F.expr("endswith(base, 's') AND NOT endswith(base, 'ss')") if merge_plurals else F.lit(False)
     lowered = frame.withColumn("base", F.lower(word_col)).withColumn("has_s", has_s)
     return lowered.withColumn("base", F.expr("if(has_s, left(base, length(base) - 1), base)"))
@@ -89,4 +89,6 @@ def with_lower_forms(terms: DataFrame) -> DataFrame:
 
 
 def _with_term(bases: DataFrame) -> DataFrame:
-    return bases.selectExpr("*", "if(n > n_with_s, base, base || 's') AS term", "if(n > n_with_s, n_with_s, 0) AS n_plural")
+    return bases.selectExpr(
+        "*", "if(n > n_with_s, base, base || 's') AS term", "if(n > n_with_s, n_with_s, 0) AS n_plural"
+    )

@@ -30,7 +30,7 @@ class Dictionary:
 
     @classmethod
     def build(cls, texts: DataFrame, min_df: int = 15, max_share: float = 0.5, max_terms: int = 100_000) -> Dictionary:
-        """The ``max_terms`` most widespread ``stems`` among those in ``min_df`` to ``max_share`` of the stored texts."""
+        """The ``max_terms`` most widespread ``stems`` of stored texts, among those in ``min_df`` to ``max_share``."""
         if not 0 < max_terms <= MAX_TERMS:
             raise ValueError(f"max_terms must be between 1 and {MAX_TERMS}, got {max_terms}")
         counts = element_counts(texts, F.col("stems")).toDF("term", "n", "df")
@@ -78,9 +78,10 @@ class Dictionary:
         entries = F.concat(F.array(F.lit(None)), vector_entries(F.col("counts")))
         rows = self.with_counts(texts).select(owner_col, F.inline(entries))
         per_term = rows.groupBy(owner_col, "indices").agg(F.sum(F.coalesce("values", F.lit(1.0))).alias("values"))
+        term_entry = F.when(F.isnotnull("indices"), F.struct("indices", "values"))
         gathered = per_term.groupBy(owner_col).agg(
             F.sum(F.when(F.isnull("indices"), F.col("values"))).cast("bigint").alias("n_texts"),
-            F.sort_array(F.collect_list(F.when(F.isnotnull("indices"), F.struct("indices", "values")))).alias("entries"),
+            F.sort_array(F.collect_list(term_entry)).alias("entries"),
         )
         counts = sparse_vector(max(len(self), 1), F.col("entries.indices"), F.col("entries.values"))
         return gathered.select(owner_col, "n_texts", counts.alias("counts"))

@@ -27,11 +27,9 @@ def scoped_fingerprints(table: DataFrame, scope: Column, columns: Sequence[str]
 
 
 def _digest(columns: Sequence[str]) -> list[Column]:
-    # Every value is preceded by its length, so no text can imitate the border between two fields.
-    values = [F.col(name).cast("string") for name in columns]
-    row = F.concat(*[F.coalesce(F.concat(F.length(value), F.lit(":"), value), F.lit("-")) for value in values])
-    row_hash = F.conv(F.substring(F.sha2(row, 256), 1, 15), 16, 10).cast("bigint").cast("decimal(28)")
-    return [F.count("*").alias("n_rows"), F.sum(row_hash).alias("hash_sum")]
+    # xxhash64 skips nulls, so the row also says which of its values are null.
+    row_hash = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+    return [F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(28)")).alias("hash_sum")]
 
 
 def _short_hash() -> Column:

@@ -55,11 +55,16 @@ def group_reach(rows: DataFrame, text_col: str, owner_col: str, phrases: DataFra
     """Per leader of a stored ranking: its phrases, their summed rank, and the rows and owners that resemble any."""
     assigned = leader_per_phrase(group_phrases(phrases)).join(phrases.select("phrase", "rank"), "phrase")
     assigned = materialize(assigned, "leaders")
-    matches = similarity_join(distinct_texts(rows, text_col), with_thresholds(assigned.select("phrase", "n_words", "leader")))
+    candidates = with_thresholds(assigned.select("phrase", "n_words", "leader"))
+    matches = similarity_join(distinct_texts(rows, text_col), candidates)
     leaders_of_text = Lookup(matches.select("text", "leader").distinct(), ["text"])
     reached = leaders_of_text.attach(rows.groupBy(text_col, owner_col).count(), [text_col], leader="leader")
-    reach = reached.groupBy("leader").agg(F.sum("count").alias("n_texts"), F.count_distinct(owner_col).alias("n_owners"))
-    sizes = assigned.groupBy("leader", "n_words").agg(F.count("*").alias("n_phrases"), F.sum("rank").alias("total_rank"))
+    reach = reached.groupBy("leader").agg(
+        F.sum("count").alias("n_texts"), F.count_distinct(owner_col).alias("n_owners")
+    )
+    sizes = assigned.groupBy("leader", "n_words").agg(
+        F.count("*").alias("n_phrases"), F.sum("rank").alias("total_rank")
+    )
     return sizes.join(reach, "leader", "left").fillna(0, ["n_texts", "n_owners"])
 
 
@@ -67,7 +72,8 @@ def _self_join(phrases: DataFrame, threshold: float) -> DataFrame:
     """The later phrase is the ``text``; its other columns are prefixed with ``text_``."""
     later = phrases.toDF(*["text" if name == "phrase" else f"text_{name}" for name in phrases.columns])
     same_size = F.array("text_n_words"), F.array("n_words")
-    return similarity_join(later, phrases.withColumn("threshold", F.lit(threshold)), only_earlier=True, buckets=same_size)
+    earlier = phrases.withColumn("threshold", F.lit(threshold))
+    return similarity_join(later, earlier, only_earlier=True, buckets=same_size)
 
 
 def _followers(edges: DataFrame, block_size: int) -> DataFrame:
@@ -106,7 +112,8 @@ def _walk_blocks(edges: DataFrame, block_size: int) -> DataFrame:
         block, states = None, None
         for batch in batches:
             reported, waits = [], []
-            for node, inside, has_outside in zip(batch["later"].to_pylist(), batch["inside"], batch["has_outside"].to_pylist()):
+            rows = zip(batch["later"].to_pylist(), batch["inside"], batch["has_outside"].to_pylist())
+            for node, inside, has_outside in rows:
                 if node // block_size != block:
                     block, states = node // block_size, np.full(block_size, leader, np.int8)
                 before = states[inside.values.to_numpy()]

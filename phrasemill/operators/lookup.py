@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from phrasemill.sources import filesystem
 from phrasemill.sources.scratch import scratch_path, write_and_reopen
 
-MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 10_000
-ROWS_PER_SALT = 20_000
 MAX_SALTS = 100_000
+ROWS_PER_SALT = 20_000
 
 
 class Lookup:
@@ -29,51 +30,59 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], uses: str | None = None):
-        path = scratch_path(table.sparkSession, "lookup")
-        self.table = write_and_reopen(table, path)
+        self._path = scratch_path(table.sparkSession, "lookup")
+        self.table = write_and_reopen(table, self._path)
         self.keys = list(keys)
         self.uses = uses
-        self.is_small = filesystem.size_in_bytes(table.sparkSession, path) <= MAX_BROADCAST_BYTES
+
+    @cached_property
+    def is_small(self) -> bool:
+        """True if the table's rows, uncompressed, are measured to be within ``MAX_BROADCAST_BYTES``."""
+        if filesystem.size_in_bytes(self.table.sparkSession, self._path) > MAX_BROADCAST_BYTES:
+            return False
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(self.table.columns)
+        return (self.table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, on: Sequence[str] | None = None, how: str = "inner", **values: str) -> DataFrame:
         """Add ``new_name=table_column`` values to ``rows``, matching the columns ``on`` with the table's keys.
 
-        A table whose measured size is small is broadcast. Otherwise both sides are shuffled, with the rows of each
-        hot key spread over as many salts as they need.
+        A small table is broadcast. Otherwise both sides are shuffled, with the rows of each hot key spread over as
+        many salts as they need, and the table's rows for that key copied to each of them.
         """
         on = list(on or self.keys)
         keys = [f"_key_{index}" for index in range(len(on))]
         table = self.table.select(*self.keys, *values.values()).toDF(*keys, *values)
         columns = [*rows.columns, *values]
-        if self.is_small:
-            table = F.broadcast(table)
-        elif hot_keys := self._hot_keys(rows, on):
-            salts = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, "_hash bigint, _salts bigint"))
-            n_salts = F.coalesce("_salts", F.lit(1))
+        if not self.is_small and (hot_keys := self._hot_keys(rows, on)):
             # The salt is a hash of the row's values, so a retried task sends every row the same way again.
-            salt = F.pmod(F.xxhash64(*rows.columns), n_salts)
-            rows = rows.join(salts, F.xxhash64(*on) == F.col("_hash"), "left").select(*rows.columns, salt.alias("_salt"))
-            table = table.join(salts, F.xxhash64(*keys) == F.col("_hash"), "left").select(
-                *table.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_copy")
-            )
+            one_salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
+            every_salt = F.expr("explode(sequence(0, _salts - 1))")
+            rows = _with_salt_counts(rows, on, hot_keys).withColumn("_salt", one_salt)
+            table = _with_salt_counts(table, keys, hot_keys).withColumn("_copy", every_salt)
             on, keys = [*on, "_salt"], [*keys, "_copy"]
         matches = [F.col(left).eqNullSafe(F.col(right)) for left, right in zip(on, keys)]
-        return rows.join(table, matches, how).select(*columns)
+        return rows.join(table.hint("broadcast" if self.is_small else "merge"), matches, how).select(*columns)
 
-    def _hot_keys(self, rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
-        """``(key hash, salts)`` of the busiest keys. Any other key holds under 1/MAX_HOT_KEYS of the rows."""
+    def _hot_keys(self, rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+        """The number of salts by key hash, for the busiest keys. Any other holds under 1/MAX_HOT_KEYS of the rows."""
         if self.uses:
             counts = self.table.select(F.xxhash64(*self.keys).alias("hash"), F.col(self.uses).alias("count"))
         else:
             counts = rows.groupBy(F.xxhash64(*on).alias("hash")).count()
         busiest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        salts = {key_hash: min(math.ceil(count / ROWS_PER_SALT), MAX_SALTS) for key_hash, count in reversed(busiest)}
-        return list(salts.items())
+        return {key_hash: min(math.ceil(count / ROWS_PER_SALT), MAX_SALTS) for key_hash, count in reversed(busiest)}
 
 
-def with_group_total(rows: DataFrame, source: DataFrame, group_cols: Sequence[str], name: str, total: Column) -> DataFrame:
+def with_group_total(
+    rows: DataFrame, source: DataFrame, group_cols: Sequence[str], name: str, total: Column
+) -> DataFrame:
     """Add ``name`` to ``rows``: the count or sum ``total`` over their group in ``source``, or over all of it."""
     totals = source.groupBy(*group_cols).agg(total.alias(name))
     if not group_cols:
         return rows.withColumn(name, totals.scalar())
     return Lookup(totals, group_cols, uses=name).attach(rows, **{name: name})
+
+
+def _with_salt_counts(side: DataFrame, keys: Sequence[str], hot_keys: dict[int, int]) -> DataFrame:
+    salts = side.sparkSession.createDataFrame(list(hot_keys.items()), "_hash bigint, _salts bigint")
+    return side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(salts), "_hash", "left").fillna(1, "_salts")

@@ -44,7 +44,8 @@ def number_rows(frame: DataFrame, order: Order, limit: int | None = None) -> Dat
     ranges = materialize(ranges, "ranges")
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     starts = ranges.groupBy("_range").count().select("_range", rows_before.alias("_start"))
-    numbered = ranges.join(F.broadcast(starts), "_range").select(*frame.columns, F.expr("_start + _offset + 1 AS place"))
+    place = F.expr("_start + _offset + 1 AS place")
+    numbered = ranges.join(F.broadcast(starts), "_range").select(*frame.columns, place)
     return numbered if limit is None else numbered.where(F.col("place") <= limit)
 
 

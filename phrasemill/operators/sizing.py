@@ -43,4 +43,5 @@ def with_font_sizes(
     ratio = F.col("frequency") / F.lag("frequency", default=1.0).over(in_order)
     scaled = clouds.where("frequency > 0").withColumn("_factor", relative_scaling * ratio + (1 - relative_scaling))
     size = F.aggregate(F.collect_list("_factor").over(in_order), F.lit(float(max_font_size)), next_size)
-    return scaled.select(*clouds.columns, size.cast("int").alias("font_size")).where(F.col("font_size") >= min_font_size)
+    sized = scaled.select(*clouds.columns, size.cast("int").alias("font_size"))
+    return sized.where(F.col("font_size") >= min_font_size)

@@ -16,10 +16,10 @@ _UNITS = ("words", "bigrams", "trigrams")
 
 
 def vocabulary_sizes(texts: DataFrame, scope: Column) -> DataFrame:
-    """Exact ``n_texts`` and ``n_words``, and estimated distinct words, bigrams and trigrams, per scope and for ``all``."""
+    """Per scope and for ``all``: exact ``n_texts`` and ``n_words``, estimated distinct words, bigrams and trigrams."""
     words = F.col("words")
     units = F.arrays_zip(words, ngrams(words, 2).alias("bigrams"), ngrams(words, 3).alias("trigrams"))
-    rows = texts.select(scope.alias("scope"), "words").select("scope", F.posexplode_outer(units).alias("position", "unit"))
+    rows = texts.select(scope.alias("scope"), F.posexplode_outer(units).alias("position", "unit"))
     parts = rows.groupBy("scope").agg(
         F.count_if(F.expr("coalesce(position, 0) = 0")).alias("n_texts"),
         F.count("position").alias("n_words"),
@@ -29,7 +29,8 @@ def vocabulary_sizes(texts: DataFrame, scope: Column) -> DataFrame:
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_texts", "n_words")],
         *[F.hll_union_agg(unit).alias(unit) for unit in _UNITS],
     )
-    scopes = parts.withColumn("scope", F.col("scope").cast("string")).unionByName(whole.withColumn("scope", F.lit("all")))
+    named = parts.withColumn("scope", F.col("scope").cast("string"))
+    scopes = named.unionByName(whole.withColumn("scope", F.lit("all")))
     estimates = [F.hll_sketch_estimate(unit).alias(f"distinct_{unit}") for unit in _UNITS]
     return scopes.select("scope", "n_texts", "n_words", *estimates)
 
@@ -46,8 +47,9 @@ def frequent_words(texts: DataFrame, min_share: float = 0.001) -> DataFrame:
     lanes = words.groupBy("lane").agg(
         F.expr(f"approx_top_k_accumulate(lower(word), {tracked}) AS sketch"), F.count("*").alias("n")
     )
-    merged = lanes.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_words")
-    items = merged.where("total_words > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {reported})) AS (word, n)", "total_words"
+    # Grouping by a constant, unlike a global aggregate, never yields the empty sketch that Spark cannot serialise.
+    merged = lanes.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total_words")
     )
+    items = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (word, n)", "total_words")
     return items.where(F.col("n") >= F.col("total_words") * (0.75 * min_share))

@@ -29,14 +29,16 @@ def topic_quality(model: TopicModel, texts: DataFrame, k: int = 10) -> DataFrame
     terms = string_lists(leading_terms(model, k))
     held = F.transform(terms, lambda listed: F.array_intersect(listed, "stems"))
     main = F.when(F.col("n_terms") > 0, F.array_position("shares", F.array_max("shares")) - 1)
-    rows = model.score(texts).select(main.alias("main"), "stems").select("main", F.posexplode(held).alias("topic", "held"))
-    subsets = rows.groupBy("topic", "held").agg(F.count("*").alias("n"), F.count_if(F.expr("main = topic")).alias("n_led"))
+    led = model.score(texts).select(main.alias("main"), "stems")
+    rows = led.select("main", F.posexplode(held).alias("topic", "held"))
+    subsets = rows.groupBy("topic", "held").agg(F.count("*").alias("n"), F.expr("count_if(main = topic) AS n_led"))
 
     places = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(k), 2))
     listed = subsets.withColumn("terms", terms[F.col("topic")]).selectExpr("*", f"inline(array({places}))")
+    has_a, has_b = (F.array_contains("held", F.get("terms", place)) for place in ("a", "b"))
     pairs = listed.groupBy("topic", "terms", "a", "b").agg(
-        F.expr("sum(if(array_contains(held, get(terms, a)), n, 0)) AS with_a"),
-        F.expr("sum(if(array_contains(held, get(terms, a)) AND array_contains(held, get(terms, b)), n, 0)) AS with_both"),
+        F.sum(F.when(has_a, F.col("n")).otherwise(0)).alias("with_a"),
+        F.sum(F.when(has_a & has_b, F.col("n")).otherwise(0)).alias("with_both"),
         F.sum("n_led").alias("n_texts"),
     )
     coherence = F.expr("avg(if(b < size(terms), ln(try_divide(with_both + 1, with_a)), NULL)) AS coherence")

@@ -97,7 +97,8 @@ class TopicModel:
         """Write the model with its dictionary and labels to a new folder."""
         spark = self.dictionary.table.sparkSession
         self.dictionary.table.write.parquet(f"{path}/dictionary")
-        spark.range(0, 1, 1, 1).select(F.posexplode(self._label_array()).alias("topic", "label")).write.parquet(f"{path}/labels")
+        labels = spark.range(0, 1, 1, 1).select(F.posexplode(self._label_array()).alias("topic", "label"))
+        labels.write.parquet(f"{path}/labels")
         if self.lda:
             self.lda.save(f"{path}/lda")
         outputs.mark_complete(spark, path)
@@ -112,7 +113,8 @@ class TopicModel:
         term_ids, topics = np.indices(matrix.shape, np.int32).reshape(2, -1)
         cells = pa.table({"topic": topics, "term_id": term_ids, "weight": (matrix / matrix.sum(axis=0)).ravel()})
         terms = self.dictionary.table
-        return terms.sparkSession.createDataFrame(cells).join(F.broadcast(terms), "term_id").select("topic", "term", "df", "weight")
+        weights = terms.sparkSession.createDataFrame(cells).join(F.broadcast(terms), "term_id")
+        return weights.select("topic", "term", "df", "weight")
 
     def score(self, texts: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
         """``score_counts`` for texts with ``stems``."""
@@ -129,7 +131,8 @@ class TopicModel:
         shares = F.array_repeat(F.lit(1 / n_topics), n_topics)
         scored = counted.withColumn("n_terms", vector_sum(F.col("counts")).cast("bigint"))
         if self.lda:
-            scored = self.lda.transform(scored, {self.lda.featuresCol: "counts", self.lda.topicDistributionCol: "shares"})
+            columns = {self.lda.featuresCol: "counts", self.lda.topicDistributionCol: "shares"}
+            scored = self.lda.transform(scored, columns)
             shares = F.when(F.col("n_terms") > 0, vector_to_array(F.col("shares"))).otherwise(shares)
         ranked = F.expr("sort_array(transform(shares, (share, topic) -> struct(-share AS negated, topic)))")
         topics = F.filter(ranked, lambda entry: (entry["negated"] < -min_share) & (F.col("n_terms") > 0))["topic"]

@@ -47,12 +47,15 @@ def unicode_pattern(spark: SparkSession, pattern: str) -> str:
     return widened
 
 
-def with_cloud_words(texts: DataFrame, text_col: str, stopwords: Stopwords, rules: WordRules = WordRules()) -> DataFrame:
+def with_cloud_words(
+    texts: DataFrame, text_col: str, stopwords: Stopwords, rules: WordRules = WordRules()
+) -> DataFrame:
     """Add ``matches`` of the pattern, and ``words``: those left after stopwords, possessives and numbers.
 
     Stopwords are not tested again once a possessive is cut, so ``The's`` leaves ``The``.
     """
-    matched = texts.withColumn("matches", find_all(F.col(text_col), rules.pattern)).withColumn("words", F.col("matches"))
+    matched = texts.withColumn("matches", find_all(F.col(text_col), rules.pattern))
+    matched = matched.withColumn("words", F.col("matches"))
     words = F.transform("words", cut_possessive)
     if not rules.include_numbers:
         words = F.filter(words, lambda word: ~is_number(word))
@@ -81,7 +84,8 @@ def element_counts(texts: DataFrame, words: Column, group_cols: Sequence[str] =
     lists = texts.select(*group_cols, words.alias("words"))
     both = lists.selectExpr(*group_cols, "stack(2, false, words, true, array_distinct(words)) AS (once, words)")
     rows = both.select(*group_cols, "once", F.explode("words").alias("word"))
-    return rows.groupBy(*group_cols, "word").agg(F.count_if(~F.col("once")).alias("n"), F.count_if("once").alias("n_texts"))
+    counts = F.count_if(~F.col("once")).alias("n"), F.count_if("once").alias("n_texts")
+    return rows.groupBy(*group_cols, "word").agg(*counts)
 
 
 def lower_word_counts(texts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:

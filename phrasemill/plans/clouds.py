@@ -30,7 +30,8 @@ def script_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     scripts = inputs.text_files(spark, data_dir).where("kind = 'script'")
     replaced = apply_replacements(scripts, "body", read_table(spark, data_dir, "replace_rules"))
     stopwords = inputs.stopwords(spark, data_dir, "cloud", "extra")
-    return clouds.require_words(word_cloud(replaced, "body", ["file_id"], stopwords, options=CloudOptions(max_words=1000)))
+    cloud = word_cloud(replaced, "body", ["file_id"], stopwords, options=CloudOptions(max_words=1000))
+    return clouds.require_words(cloud)
 
 
 def cloud_from_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +64,12 @@ def monthly_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cloud for each language of the long documents; those without a language share one."""
-    return word_cloud(inputs.documents(spark, data_dir), "text", ["doc_id"], inputs.stopwords(spark, data_dir, "cloud"), ["lang"])
+    stopwords = inputs.stopwords(spark, data_dir, "cloud")
+    return word_cloud(inputs.documents(spark, data_dir), "text", ["doc_id"], stopwords, ["lang"])
 
 
 def speaker_emoji_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cloud, with emoji and ASCII faces, for each kind of chat speaker."""
     messages, stopwords = inputs.utterances(spark, data_dir), inputs.stopwords(spark, data_dir, "cloud")
-    return word_cloud(messages, "utterance_text", ["utterance_id"], stopwords, ["speaker"], CloudOptions(WordRules(EMOJI_PATTERN)))
+    options = CloudOptions(WordRules(EMOJI_PATTERN))
+    return word_cloud(messages, "utterance_text", ["utterance_id"], stopwords, ["speaker"], options)

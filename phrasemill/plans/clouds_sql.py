@@ -10,7 +10,8 @@ def cloud(texts: str, order: str, group: str | None = None, max_words: int = 200
     return f"""
 {counting(texts, order, group or "0", chained)}
 SELECT {f"g AS {group}," if group else ""} term, word, n,
-    row_number() OVER (PARTITION BY g ORDER BY n DESC, term)::INT AS place, n / max(n) OVER (PARTITION BY g) AS frequency
+    row_number() OVER (PARTITION BY g ORDER BY n DESC, term)::INT AS place,
+    n / max(n) OVER (PARTITION BY g) AS frequency
 FROM entries QUALIFY place <= {max_words}"""
 
 

@@ -39,13 +39,6 @@ SELECT publish_date, count(earlier.received_at) AS n_old, count(later.received_a
 FROM ({cleaned(_IN_FIRST_LOAD)}) earlier FULL JOIN ({cleaned()}) later USING (headline_id, publish_date)
 GROUP BY publish_date"""
 
-FINGERPRINTS = f"""
-WITH hashed AS (
-    SELECT unnest(['all', publish_month::VARCHAR]) AS scope, ('0x' || sha256(array_to_string(
-        [length(v) || ':' || v FOR v IN [headline_id, publish_date::VARCHAR, headline_text]], ''))[:15])::BIGINT AS h
-    FROM {HEADLINES})
-SELECT scope, count(*) AS n_rows, sha256(count(*) || ':' || sum(h))[:8] AS fingerprint FROM hashed GROUP BY scope"""
-
 FIRST_HEADLINES = f"""
 SELECT headline_id, row_number() OVER (ORDER BY publish_date, headline_id)::INT AS place, publish_date, headline_text
 FROM {HEADLINES} QUALIFY place <= 50000"""
@@ -62,7 +55,7 @@ FROM {UTTERANCES}"""
 
 REPLACED_TEXTS = """
 WITH RECURSIVE
-rules AS (SELECT row_number() OVER (ORDER BY rule_no) AS step, old_text, new_text FROM replace_rules WHERE old_text <> ''),
+rules AS (SELECT *, row_number() OVER (ORDER BY rule_no) AS step FROM replace_rules WHERE old_text <> ''),
 stages AS (
     SELECT file_id, body, 0::BIGINT AS done FROM text_files
     UNION ALL

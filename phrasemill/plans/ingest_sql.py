@@ -34,7 +34,8 @@ SELECT headline_id, publish_date, headline_text, '9_5_2024' AS snapshot FROM ({F
 QUALIFY row_number() OVER (PARTITION BY headline_id ORDER BY headline_text, publish_date) = 1"""
 
 STACKED_FOLDERS = """
-SELECT 'csv' AS filetype, publish_date, nullif(headline_text, '') AS headline_text, nullif(headline_id, '') AS headline_id
+SELECT 'csv' AS filetype, publish_date, nullif(headline_text, '') AS headline_text,
+    nullif(headline_id, '') AS headline_id
 FROM headlines WHERE received_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'
 UNION ALL
 SELECT 'parquet', publish_date, headline_text, headline_id
@@ -47,4 +48,5 @@ STOPWORD_SETS = f"""
 WITH words AS (SELECT list_name, {trimmed("entry")} AS word FROM stopword_lists WHERE word <> '')
 SELECT list_name, word, false AS combined, count(*) AS n_entries FROM words GROUP BY list_name, word
 UNION ALL
-SELECT 'cloud+extra', lower(word), true, count(*) FROM words WHERE list_name IN ('cloud', 'extra') GROUP BY lower(word)"""
+SELECT 'cloud+extra', lower(word), true, count(*)
+FROM words WHERE list_name IN ('cloud', 'extra') GROUP BY lower(word)"""

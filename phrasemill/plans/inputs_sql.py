@@ -2,7 +2,8 @@
 
 SPACES = r"\t-\r\x{85}\pZ"
 NOT_SPACE = f"[^{SPACES}]"
-NUMBER = r"[\p{Nd}" + "".join(char for char in map(chr, range(0x20000)) if char.isdigit() and not char.isdecimal()) + "]+"
+_OTHER_DIGITS = "".join(char for char in map(chr, range(0x20000)) if char.isdigit() and not char.isdecimal())
+NUMBER = rf"[\p{{Nd}}{_OTHER_DIGITS}]+"
 WORD = r"[\pL\pN_][\pL\pN_'']+"
 SYMBOL = rf"[^[:ascii:]{SPACES}\pL\pN]"
 WORD_ART_OR_SYMBOL = f"{WORD}|[[:punct:]]{{2,}}|{SYMBOL}"

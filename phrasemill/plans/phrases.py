@@ -27,7 +27,8 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the bigrams of each cleaned headline by smoothed TF-IDF."""
-    return phrases.phrase_weights(inputs.headline_phrase_words(spark, data_dir), [2], keep_cols=["headline_id"]).drop("n_words")
+    texts = inputs.headline_phrase_words(spark, data_dir)
+    return phrases.phrase_weights(texts, [2], keep_cols=["headline_id"]).drop("n_words")
 
 
 def top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def phrase_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each long conversation by the five bigrams with the largest summed TF-IDF weight in its turns."""
-    turns, stopwords = read_table(spark, data_dir, "conversations", spread=True), inputs.stopwords(spark, data_dir, "ngram")
+    turns = read_table(spark, data_dir, "conversations", spread=True)
+    stopwords = inputs.stopwords(spark, data_dir, "ngram")
     return phrases.key_phrases(phrases.with_phrase_words(turns, "text", stopwords), "conv_id", 5)
 
 

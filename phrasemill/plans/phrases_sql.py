@@ -15,7 +15,8 @@ counts AS MATERIALIZED (
     SELECT g, t, phrase, n_words, count(*)::INT AS tf
     FROM (
         SELECT g, t, n_words,
-            unnest([array_to_string(words[i:i + n_words - 1], ' ') FOR i IN range(1, len(words) - n_words + 2)]) AS phrase
+            unnest([array_to_string(words[i:i + n_words - 1], ' ') FOR i IN range(1, len(words) - n_words + 2)])
+                AS phrase
         FROM texts, (VALUES (2), (3)) sizes(n_words))
     GROUP BY ALL)"""
 

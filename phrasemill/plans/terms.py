@@ -28,7 +28,8 @@ def topic_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def verb_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every token of the headlines' vocabulary in the verb lexicon."""
     vocabulary = stems.token_counts(topic_tokens(spark, data_dir))
-    return stems.with_lemmas(vocabulary, read_table(spark, data_dir, "verb_forms")).select("token", "lemma", "in_lexicon", "n")
+    lemmas = stems.with_lemmas(vocabulary, read_table(spark, data_dir, "verb_forms"))
+    return lemmas.select("token", "lemma", "in_lexicon", "n")
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     months = _term_counts(corpus, "publish_month").groupBy(F.col("publish_month").alias("topic"), "term")
     # After the aggregation a month has one row per dictionary term at most, which bounds the window.
     weight = F.col("tf") / F.sum("tf").over(Window.partitionBy("topic"))
-    return label_topics(months.agg(F.sum("tf").alias("tf")).withColumn("weight", weight), stems.stem_words(corpus.texts))
+    weighted = months.agg(F.sum("tf").alias("tf")).withColumn("weight", weight)
+    return label_topics(weighted, stems.stem_words(corpus.texts))
 
 
 def _stemmed_headlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def _suffix_step(source: str, rules: str, condition: str) -> str:
     suffixes = "|".join(rule.partition(">")[0] for rule in rules.split())
     return f"""
     SELECT word, r1, r2, if(suffix <> '' AND {condition}, base || ({_table(rules)})[suffix], w) AS w
-    FROM (SELECT *, regexp_extract(w, '({suffixes})$') AS suffix, w[:length(w) - length(suffix)] AS base FROM {source})"""
+    FROM (
+        SELECT *, regexp_extract(w, '({suffixes})$') AS suffix, w[:length(w) - length(suffix)] AS base FROM {source})"""
 
 
 # The stemmer's published tables: words with a fixed stem, and the suffixes of steps 2 to 4.
@@ -68,7 +69,8 @@ step_5 AS (
     FROM step_4)
 SELECT word, coalesce(({_table(_FIXED)})[word], CASE
     WHEN length(word) <= 2 THEN word
-    WHEN step_1a.w IN ('inning', 'outing', 'canning', 'herring', 'earring', 'proceed', 'exceed', 'succeed') THEN step_1a.w
+    WHEN step_1a.w IN ('inning', 'outing', 'canning', 'herring', 'earring', 'proceed', 'exceed', 'succeed')
+        THEN step_1a.w
     ELSE replace(step_5.w, 'Y', 'y') END) AS stem
 FROM step_1a JOIN step_5 USING (word))"""
 
@@ -87,7 +89,8 @@ lemmas AS MATERIALIZED (
     LEFT JOIN (SELECT form, first(lemma ORDER BY length(lemma), lemma) AS shortest FROM verb_forms GROUP BY form)
         ON form = token),
 stemmed AS MATERIALIZED (
-    SELECT uses.*, stem FROM uses JOIN lemmas USING (token) JOIN {stems("SELECT lemma AS word FROM lemmas")} ON word = lemma),
+    SELECT uses.*, stem
+    FROM uses JOIN lemmas USING (token) JOIN {stems("SELECT lemma AS word FROM lemmas")} ON word = lemma),
 dictionary AS MATERIALIZED (
     SELECT term, row_number() OVER (ORDER BY df DESC, term) - 1 AS term_id, df, n
     FROM (SELECT stem AS term, count(DISTINCT headline_id) AS df, count(*) AS n FROM stemmed GROUP BY stem)
@@ -129,7 +132,8 @@ heaviest AS (
     FROM (SELECT publish_month AS topic, term, sum(tf) AS uses FROM bags GROUP BY ALL)
     WINDOW topics AS (PARTITION BY topic) QUALIFY row_number() OVER (PARTITION BY topic ORDER BY uses DESC, term) <= 20)
 SELECT topic,
-    array_to_string((list(coalesce(word, term) ORDER BY thousandths DESC, term DESC) FILTER (length(term) > 3))[:5], '_')
+    array_to_string(
+        (list(coalesce(word, term) ORDER BY thousandths DESC, term DESC) FILTER (length(term) > 3))[:5], '_')
         AS label,
     coalesce((list(term ORDER BY thousandths DESC, term DESC) FILTER (length(term) > 3))[:5], []) AS terms
 FROM heaviest LEFT JOIN stem_words ON stem = term GROUP BY topic"""

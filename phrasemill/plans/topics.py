@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.functions.tokens import each
+from phrasemill.jobs.concurrency import map_concurrently
 from phrasemill.operators import topic_reports
 from phrasemill.operators.labels import heaviest_terms
 from phrasemill.operators.phrases import best_first, rank_phrases, with_phrase_words
@@ -71,14 +72,16 @@ def compare_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
         model = TopicModel.fit(corpus, TopicSettings(kind=kind))
         return topic_reports.topic_quality(model, corpus.texts).select(F.lit(kind).alias("model"), "*")
 
-    return reduce(DataFrame.union, map(quality, MODEL_INPUTS)).withColumnRenamed("n_texts", "n_headlines")
+    reports = map_concurrently(spark, quality, MODEL_INPUTS)
+    return reduce(DataFrame.union, reports).withColumnRenamed("n_texts", "n_headlines")
 
 
 def monthly_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every headline's topic mixture, and follow each topic's mean share from month to month."""
     corpus = inputs.headline_corpus(spark, data_dir, "publish_month")
     model = TopicModel.fit(corpus)
-    mixtures = materialize(model.score(corpus.texts).select("headline_id", "publish_month", "n_terms", "shares"), "mixtures")
+    scored = model.score(corpus.texts).select("headline_id", "publish_month", "n_terms", "shares")
+    mixtures = materialize(scored, "mixtures")
     return topic_reports.shares_by(model, mixtures, "publish_month").withColumnRenamed("n_texts", "n_headlines")
 
 
@@ -97,4 +100,5 @@ def topic_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = with_phrase_words(model.score(corpus.texts), "headline_text", inputs.stopwords(spark, data_dir, "ngram"))
     members = texts.select(each(F.col("topics")).alias("topic"), "words")
     best = top_rows(rank_phrases(members, group_cols=["topic"]), best_first(), PHRASES_PER_TOPIC, ["topic", "n_words"])
-    return best.select("topic", model.label_of(F.col("topic")).alias("label"), "phrase", "n_words", "df", "rank", "place")
+    label = model.label_of(F.col("topic")).alias("label")
+    return best.select("topic", label, "phrase", "n_words", "df", "rank", "place")

@@ -29,7 +29,8 @@ _SMALLEST_SHOWN_SCORE = 0.01
 
 def cloud_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each chat message into the words that clouds count, and count the matches before filtering."""
-    words = with_cloud_words(inputs.utterances(spark, data_dir), "utterance_text", inputs.stopwords(spark, data_dir, "cloud"))
+    stopwords = inputs.stopwords(spark, data_dir, "cloud")
+    words = with_cloud_words(inputs.utterances(spark, data_dir), "utterance_text", stopwords)
     return words.select("utterance_id", F.size("matches").alias("n_matches"), "words")
 
 
@@ -71,7 +72,8 @@ def spelling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     found = _file_words(spark, data_dir).select("file_id", each(F.col("words")).alias("spelling"))
     counts = found.groupBy("spelling").agg(F.count("*").alias("n"), F.min("file_id").alias("first_file_id"))
     n_lower_form = F.sum("n").over(Window.partitionBy("lower_form")).alias("n_lower_form")
-    return counts.withColumn("lower_form", F.lower("spelling")).select("spelling", "lower_form", "n", n_lower_form, "first_file_id")
+    lowered = counts.withColumn("lower_form", F.lower("spelling"))
+    return lowered.select("spelling", "lower_form", "n", n_lower_form, "first_file_id")
 
 
 def fused_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +90,15 @@ def standard_form_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_counts_keep_plurals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of the multilingual documents, where a final s need not mean a plural; only case is merged."""
     texts = with_cloud_words(inputs.documents(spark, data_dir), "text", inputs.stopwords(spark, data_dir, "cloud"))
-    return count_words(texts, ["doc_id"], merge_plurals=False).selectExpr("term", "word", "n", "int(n_spellings) AS n_spellings")
+    terms = count_words(texts, ["doc_id"], merge_plurals=False)
+    return terms.selectExpr("term", "word", "n", "int(n_spellings) AS n_spellings")
 
 
 def pairs_across_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count neighbouring words in the headlines joined by date and id: within one headline, and across two."""
     found = counting.chained_occurrences(_headline_words(spark, data_dir), ["publish_date", "headline_id"])
-    pairs = found.where("previous IS NOT NULL").groupBy(F.lower("previous").alias("first_word"), F.lower("word").alias("second_word"))
+    words = F.lower("previous").alias("first_word"), F.lower("word").alias("second_word")
+    pairs = found.where("previous IS NOT NULL").groupBy(*words)
     return pairs.agg(F.expr("count_if(position > 0) AS n_within"), F.expr("count_if(position = 0) AS n_across"))
 
 
@@ -106,17 +110,19 @@ def fused_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collocation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every neighbouring word pair of the text files with Dunning's log-likelihood ratio."""
-    pairs = PairStatistics.of_texts(_file_words(spark, data_dir), ["file_id"]).scored_pairs()
+    pairs = PairStatistics.of_texts(_file_words(spark, data_dir)).scored_pairs()
     score = F.col("score")
     shown = F.when(score < _SMALLEST_SHOWN_SCORE, 0.0).otherwise(score)
-    return pairs.select("term", "n", "n_first", "n_second", shown.alias("score"), (score > MIN_SCORE).alias("is_collocation"))
+    is_collocation = (score > MIN_SCORE).alias("is_collocation")
+    return pairs.select("term", "n", "n_first", "n_second", shown.alias("score"), is_collocation)
 
 
 def headline_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-word expressions of the headlines that are more than chance neighbours."""
     texts = materialize(_headline_words(spark, data_dir).select("headline_id", "words"), "words")
     statistics = PairStatistics.of_texts(texts, ["headline_id"])
-    found = statistics.scored_pairs().where(F.col("score") > MIN_SCORE).selectExpr("term", "true AS is_pair", "n", "score")
+    collocations = statistics.scored_pairs().where(F.col("score") > MIN_SCORE)
+    found = collocations.selectExpr("term", "true AS is_pair", "n", "score")
     counted = with_text_counts(statistics.with_spellings(found), texts, "headline_id")
     return counted.selectExpr("term", "word", "n", "n_texts AS n_headlines", "score")
 
@@ -134,8 +140,10 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_words(spark: SparkSession, data_dir: str, rules: WordRules = WordRules()) -> DataFrame:
-    return with_cloud_words(inputs.text_files(spark, data_dir), "body", inputs.stopwords(spark, data_dir, "cloud"), rules)
+    stopwords = inputs.stopwords(spark, data_dir, "cloud")
+    return with_cloud_words(inputs.text_files(spark, data_dir), "body", stopwords, rules)
 
 
 def _headline_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_cloud_words(inputs.headlines(spark, data_dir), "headline_text", inputs.stopwords(spark, data_dir, "cloud"))
+    stopwords = inputs.stopwords(spark, data_dir, "cloud")
+    return with_cloud_words(inputs.headlines(spark, data_dir), "headline_text", stopwords)

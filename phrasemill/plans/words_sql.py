@@ -23,10 +23,12 @@ def _fusing(name: str) -> str:
     return f"""
 {name}_uses AS MATERIALIZED (
     SELECT seen.*, singular IS NOT NULL AS is_plural, if(is_plural, w[:-2], w) AS spelling, lower(spelling) AS term
-    FROM {name}_seen seen LEFT JOIN (SELECT DISTINCT g, lower(w) AS singular FROM {name}_seen WHERE singular NOT LIKE '%s') known
+    FROM {name}_seen seen
+    LEFT JOIN (SELECT DISTINCT g, lower(w) AS singular FROM {name}_seen WHERE singular NOT LIKE '%s') known
         ON known.g IS NOT DISTINCT FROM seen.g AND lower(w) = singular || 's'),
 {name}_terms AS MATERIALIZED (
-    SELECT g, term, first(spelling ORDER BY uses DESC, met) AS word, sum(uses)::BIGINT AS n, sum(plurals)::BIGINT AS n_plural
+    SELECT g, term, first(spelling ORDER BY uses DESC, met) AS word,
+        sum(uses)::BIGINT AS n, sum(plurals)::BIGINT AS n_plural
     FROM (SELECT g, term, spelling, count(*) AS uses, count(*) FILTER (is_plural) AS plurals,
             min({{'plural': is_plural, 'text': t, 'position': i}}) AS met
         FROM {name}_uses GROUP BY g, term, spelling)
@@ -44,7 +46,8 @@ WITH word_seen AS MATERIALIZED (
     SELECT {group} AS g, {order} AS t, generate_subscripts(words, 1) AS i, unnest(words) AS w FROM {texts}),
 pair_seen AS MATERIALIZED (
     SELECT g, t, i, pair AS w
-    FROM (SELECT *, lag(w) OVER ({"" if chained else "PARTITION BY t"} ORDER BY t, i) || ' ' || w AS pair FROM word_seen)
+    FROM (
+        SELECT *, lag(w) OVER ({"" if chained else "PARTITION BY t"} ORDER BY t, i) || ' ' || w AS pair FROM word_seen)
     WHERE pair IS NOT NULL),
 {_fusing("word")},
 {_fusing("pair")},
@@ -123,7 +126,8 @@ CHAINED_PAIR_COUNTS = f"""
 SELECT first_word, second_word, count(*) FILTER (i > 1) AS n_within, count(*) FILTER (i = 1) AS n_across
 FROM (
     SELECT lower(lag(w) OVER (ORDER BY publish_date, headline_id, i)) AS first_word, lower(w) AS second_word, i
-    FROM (SELECT publish_date, headline_id, generate_subscripts(words, 1) AS i, unnest(words) AS w FROM {HEADLINE_WORDS}))
+    FROM (SELECT publish_date, headline_id, generate_subscripts(words, 1) AS i, unnest(words) AS w
+        FROM {HEADLINE_WORDS}))
 WHERE first_word IS NOT NULL GROUP BY first_word, second_word"""
 
 FUSED_PAIR_COUNTS = f"{_FILE_COUNTING} SELECT term, word, n FROM pair_terms"

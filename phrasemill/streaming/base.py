@@ -37,7 +37,8 @@ class MergedTable:
         """Merge a batch's rows, one per key, into the table."""
         self.batches.write(batch_id, rows)
         version, pending = self._parts()
-        if len(pending) >= MAX_PENDING_BATCHES or (len(pending) >= MIN_PENDING_BATCHES and self._size(pending) >= self._size(version)):
+        has_doubled = len(pending) >= MIN_PENDING_BATCHES and self._size(pending) >= self._size(version)
+        if has_doubled or len(pending) >= MAX_PENDING_BATCHES:
             self.versions.write(batch_id, self.read())
 
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.dates import utc_day, utc_week_start
 from phrasemill.operators.clouds import MAX_WORDS, heaviest
 from phrasemill.operators.collocations import PairStatistics
-from phrasemill.operators.counting import occurrences
+from phrasemill.operators.counting import occurrences, tally
 from phrasemill.operators.phrases import explode_phrases, with_phrase_words
 from phrasemill.operators.ranking import top_rows
 from phrasemill.operators.stems import Preprocessor
@@ -30,8 +30,9 @@ class DailyWordCounts(ChatJob):
         self.counts = MergedTable(spark, f"{folder}/counts", summed_by("sent_day", "word"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        texts = with_cloud_words(batch.withColumn("sent_day", utc_day(F.col("sent_at"))), "utterance_text", self.stopwords)
-        self.counts.upsert(batch_id, lower_word_counts(texts, ["sent_day"]).withColumnRenamed("n_texts", "n_utterances"))
+        dated = batch.withColumn("sent_day", utc_day(F.col("sent_at")))
+        counts = lower_word_counts(with_cloud_words(dated, "utterance_text", self.stopwords), ["sent_day"])
+        self.counts.upsert(batch_id, counts.withColumnRenamed("n_texts", "n_utterances"))
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -69,8 +70,9 @@ class LiveWordCloud(ChatJob):
         self.clouds = NumberedFolders(spark, f"{folder}/cloud", "version")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        texts = with_cloud_words(batch, "utterance_text", self.stopwords).select(F.transform("words", F.lower).alias("words"))
-        self.tallies.upsert(batch_id, occurrences(texts, []).groupBy("previous", "word").agg(F.count("*").alias("n")))
+        texts = with_cloud_words(batch, "utterance_text", self.stopwords)
+        lowered = texts.select(F.transform("words", F.lower).alias("words"))
+        self.tallies.upsert(batch_id, tally(occurrences(lowered, []), ["previous", "word"]))
         cloud = heaviest(PairStatistics(self.tallies.read()).entries(), "term", "n", max_words=self.max_words)
         self.clouds.write(batch_id, cloud.select("term", "n", "place", "frequency"))
 

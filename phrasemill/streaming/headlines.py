@@ -12,7 +12,7 @@ from phrasemill.streaming.base import MergedTable, StreamJob, summed_by
 
 
 class FeedIngest(StreamJob):
-    """Loads feed lines: ``records/`` gets the typed records, ``rejected/`` the bad lines, ``totals/`` the daily sums."""
+    """Loads feed lines: typed records go to ``records/``, bad lines to ``rejected/``, daily sums to ``totals/``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)

@@ -63,7 +63,8 @@ def cohesion(term_sets, clusters):
     """How many times more terms two texts of one cluster share than any two texts, on average."""
 
     def shared_and_pairs(sets):
-        return sum(math.comb(n, 2) for n in Counter(term for terms in sets for term in terms).values()), math.comb(len(sets), 2)
+        holders = Counter(term for terms in sets for term in terms)
+        return sum(math.comb(n, 2) for n in holders.values()), math.comb(len(sets), 2)
 
     members = defaultdict(list)
     for terms, cluster in zip(term_sets, clusters):

@@ -9,8 +9,14 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A time zone far from UTC exposes any result that depends on the session's.
-    settings = {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        # A time zone far from UTC exposes any result that depends on the session's.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        # On tiny tables the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All content, chat turns and corrupted lines too, is made up for the tests."""
+"""Small input tables full of awkward rows. All content, chat turns and corrupted lines too, is made up for tests."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -11,23 +11,29 @@ from pyspark.sql.types import StructType
 from phrasemill.sources.tables import SCHEMAS
 
 AWKWARD_TEXTS = [
-    None, "", " ", " 　", "\u0085", "\t\r\n", "nan", "NULL", "007", "the", "!!", '"', '""', "\\", '\\"', ",",
-    "#tag", "﻿mark", "a\x00b", "one\rtwo", "one\r\ntwo\n", " padded ", 'say "hi", ok\\', "[1, 'x']", "line end",
+    None, "", " ", "\u00a0\u3000", "\u0085", "\t\r\n", "nan", "NULL", "007", "the", "!!", '"', '""', "\\", '\\"', ",",
+    "#tag", "﻿mark", "a\x00b", "one\rtwo", "one\r\ntwo\n", " padded ", 'say "hi", ok\\', "[1, 'x']",
+    "line end",
     "The's 1's x² ²³ ½½ ①② ٢٣ it's ITS", "can't... won't--'cause 1,250 at 7:30: fine.", "U.S. wins..", "n't '' dogs' .",
-    "flo flos floss flosss Flos FLOS", "s's s's as", "résumé naïve Straße", "𝒜𝒜 𠀀𠀁 :-) 👍🏽 ❤️ “quoted”",
+    "flo flos floss flosss Flos FLOS", "s's s's as", "re\u0301sume\u0301 naïve Straße", "𝒜𝒜 𠀀𠀁 :-) 👍🏽 ❤\ufe0f “quoted”",
     "snake_case __ a_b", "very " * 40, "x" * 90 + " " + "y" * 70, "${spark.app.name} $1 \\1",
 ]
 WORDS = """storm storms Storm STORM Storms flood Floods river banks bank Bank running ran runs saw studies news class
     classes council's Council the The of and a in 2024 12 , . ! :) 😀 well-known generously dying""".split()
 EXPRESSIONS = ["New York", "new yorks", "prime minister", "Prime Ministers", "interest rate cut", "ice cream"]
-DATES = [20231130, 20231201, 20231231, 20240105, 20240229, 20240231, 20240312, 20240601, 20231301, 0, -150, 99999999, None]
+STOPWORDS = ["the", " of\t", "and\r", "", "In", "a", "a", "it's"]
+SPEAKERS = ["user", "bot", "", None]
+KINDS = ["prose", "segmented", "script"]
+DATES = [
+    20231130, 20231201, 20231231, 20240105, 20240229, 20240231, 20240312, 20240601, 20231301, 0, -150, 99999999, None,
+]
 
 FEED_LINES = [
     "", " ", ",,", '"","",""', "20240101,plain,007", '"20240101","quoted, with comma","0e12"', '1,"say ""hi""",x',
     '1,stray"quote,x"', '1,"open,x', '1,"closed"tail,x', "1,two", "1,too,many,fields", "1,trailing,x,", "+1,sign,x",
     "-1,sign,x", " 1,space,x", "1.0,float,x", "2147483647,largest,x", "2147483648,too large,x", "0000000000007,zeros,x",
-    "١٢,other digits,x", "publish_date,headline_text,headline_id", "2,back\\,slash\\", "3,nan,NULL", "4, ,blank",
-    "5,lone\rreturn,x\r", '6,"""",""""', "7,line separator,x\u0085", '8, "leading space",x',
+    "١٢,other digits,x", "publish_date,headline_text,headline_id", "2,back\\,slash\\", "3,nan,NULL", "4,\u00a0,blank",
+    "5,lone\rreturn,x\r", '6,"""",""""', "7,line\u2028separator,x\u0085", '8, "leading space",x',
 ]
 
 
@@ -40,36 +46,51 @@ def write_odd_tables(folder):
         return " ".join(draw.choices(WORDS + EXPRESSIONS * 2, k=draw.randint(1, n_words)))
 
     def instant():
-        return datetime(2023, 12, 28, tzinfo=UTC) + timedelta(days=draw.choice([0, 3, 4, 75, 76]), hours=draw.choice([0, 12, 23]))
+        later = timedelta(days=draw.choice([0, 3, 4, 75, 76]), hours=draw.choice([0, 12, 23]))
+        return datetime(2023, 12, 28, tzinfo=UTC) + later
 
     # A third of the deliveries share one id, and a third of the messages one text and one chat.
     ids = [None, "", " ", "007", "7", "é", "𝒜", "￮", *(f"h{number}" for number in range(300))]
-    headlines = [(draw.choice(["hot", *draw.sample(ids, 2)]), draw.choice(DATES), text(7), instant()) for _ in range(900)]
-    headlines += [(f"odd{number}", 20240105, odd, datetime(2023, 1, 1, tzinfo=UTC)) for number, odd in enumerate(AWKWARD_TEXTS)]
+    headlines = [
+        (draw.choice(["hot", *draw.sample(ids, 2)]), draw.choice(DATES), text(7), instant()) for _ in range(900)
+    ]
+    long_ago = datetime(2023, 1, 1, tzinfo=UTC)
+    headlines += [(f"odd{number}", 20240105, odd, long_ago) for number, odd in enumerate(AWKWARD_TEXTS)]
     messages = [*AWKWARD_TEXTS, *(draw.choice(["Anything else today?", text(6), text(3)]) for _ in range(400))]
     utterances = [
-        (number - 5, draw.choice([1, number // 4, number // 5]), draw.choice(["user", "bot", "", None]), instant(), message)
+        (number - 5, draw.choice([1, number // 4, number // 5]), draw.choice(SPEAKERS), instant(), message)
         for number, message in enumerate(messages)
     ]
-    bodies = [*AWKWARD_TEXTS, "𠀀/ 𠀀𠀁/ 　山川\r\n/ 的话/ The/ the//", *(text(300) for _ in range(20))]
+    bodies = [*AWKWARD_TEXTS, "𠀀/ 𠀀𠀁/ \u3000山川\r\n/ 的话/ The/ the//", *(text(300) for _ in range(20))]
     names = ["a.csv", "_hidden.csv", "ü +%20/x:y.csv", "12.csv", "left.csv.tmp", "UPPER.CSV"]
     feed = [(name, no, line) for name in names for no, line in enumerate(draw.sample(FEED_LINES, len(FEED_LINES)), 1)]
-    feed += [("header-only.csv", 1, "publish_date,headline_text,headline_id"), ("gaps.csv", 3, "9,late,x"), ("gaps.csv", 7, "?")]
+    feed += [("header-only.csv", 1, "publish_date,headline_text,headline_id")]
+    feed += [("gaps.csv", 3, "9,late,x"), ("gaps.csv", 7, "?")]
     weights = [None, 0.0, -1.0, 1.0, 2.5, float("nan"), float("inf")]
 
     tables = {
         "headlines": headlines + headlines[:60],
         "feed_lines": draw.sample(feed, len(feed)),
         "utterances": utterances + draw.sample(utterances, 80) + utterances[:1] * 50,
-        "text_files": [(50 - no, "f.txt", ("prose", "segmented", "script")[no % 3], body) for no, body in enumerate(bodies * 2)],
-        "word_weights": [(draw.randint(1, 30), draw.choice([None, "", " a", "A", "a"]), draw.choice(weights)) for _ in range(150)]
+        "text_files": [(50 - no, "f.txt", KINDS[no % 3], body) for no, body in enumerate(bodies * 2)],
+        "word_weights": [
+            (draw.randint(1, 30), draw.choice([None, "", " a", "A", "a"]), draw.choice(weights)) for _ in range(150)
+        ]
         + [(0, f"w{number}", float(number % 7)) for number in range(300)],
         "stopword_lists": [
-            (name, entry) for name in ("cloud", "topic", "ngram") for entry in ("the", " of\t", "and\r", "", "In", "a", "a", "it's")
-        ] + [("extra", "RIVER"), ("extra", "the"), ("segment", "的话"), ("segment", "the"), ("12", "'\\${x}"), ("", "nameless")],
-        "verb_forms": [("ran", "run"), ("ran", "run"), ("saw", "see"), ("saw", "saw"), ("running", "ran"), ("news", "")],
-        "word_groups": [(2, "red", ["storm", None, "storm"]), (1, "blue", ["storm", "River"]), (3, "pink", None), (4, "teal", [])],
-        "replace_rules": [(3, "", "never"), (2, "New York", "$1 \\N.Y."), (1, "\r\n", "\n"), (5, "storm", "stormstorm"), (4, ".", "")],
+            *((name, entry) for name in ("cloud", "topic", "ngram") for entry in STOPWORDS),
+            ("extra", "RIVER"), ("extra", "the"), ("segment", "的话"), ("segment", "the"),
+            ("12", "'\\${x}"), ("", "nameless"),
+        ],
+        "verb_forms": [
+            ("ran", "run"), ("ran", "run"), ("saw", "see"), ("saw", "saw"), ("running", "ran"), ("news", ""),
+        ],
+        "word_groups": [
+            (2, "red", ["storm", None, "storm"]), (1, "blue", ["storm", "River"]), (3, "pink", None), (4, "teal", []),
+        ],
+        "replace_rules": [
+            (3, "", "never"), (2, "New York", "$1 \\N.Y."), (1, "\r\n", "\n"), (5, "storm", "stormstorm"), (4, ".", ""),
+        ],
         "documents": [(no, body, draw.choice(["en", "EN", "", None])) for no, body in enumerate(bodies)],
         "conversations": [(draw.choice([1, no // 3]), body) for no, body in enumerate(bodies)] * 2,
     }

@@ -26,7 +26,8 @@ def run(*args):
 def test_analyse_reports_its_outputs_and_fetches_once_a_day(spark, feed, tmp_path, caplog):
     caplog.set_level(logging.INFO, "phrasemill")
     for source in (feed, tmp_path / "gone"):
-        run("analyse", "--source", source, "--output", tmp_path / "out", "--run-date", "2024-01-02", "--stages", "clean")
+        options = ["--run-date", "2024-01-02", "--stages", "clean"]
+        run("analyse", "--source", source, "--output", tmp_path / "out", *options)
     assert [message.split(" in ")[0] for message in caplog.messages] == ["clean: computed", "clean: reused"]
     assert spark.read.parquet(caplog.messages[-1].split(" at ")[1]).count() == 80
 

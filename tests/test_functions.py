@@ -39,12 +39,14 @@ def test_published_stems():
 
 def test_both_statements_of_the_stemmer_agree_on_stacked_suffixes(small_tables):
     roots = "' y a ay by t hop sky gener commun bl fizz é𝒜 analog".split()
-    endings = """s es ies ied sses us 's 's' ' eed eedly ed edly ing ingly y ly li tional ational izer ization ator alism
+    endings = """s es ies ied sses us 's 's' ' eed eedly ed edly ing ingly y ly li
+        tional ational izer ization ator alism
         aliti alli fulness ousli iviti biliti bli logi lessli alize icate ical ful ness ative ance er ible ement ent ion
         tion e l ll at ped""".split()
     words = [root + first + second for root in roots for first in ["", *endings] for second in ["", *endings]]
     literal = " ".join(words).replace("'", "''")
-    in_sql = run_sql(small_tables, "FROM " + stems(f"SELECT unnest(string_split('{literal}', ' ')) AS word")).to_pydict()
+    query = stems(f"SELECT unnest(string_split('{literal}', ' ')) AS word")
+    in_sql = run_sql(small_tables, f"FROM {query}").to_pydict()
     assert dict(zip(in_sql["word"], in_sql["stem"])) == {word: stem(word) for word in words}
 
 
@@ -63,7 +65,8 @@ def test_treebank_tokens(spark):
 
 def test_word_and_emoji_patterns(spark):
     sample = "Unless you're x² naïve きれい 1's"
-    check(spark, lambda value: tokens.find_all(value, tokens.WORD_PATTERN), {sample: sample.split(), "a é ́́": []})
+    examples = {sample: sample.split(), "a é ́́": []}
+    check(spark, lambda value: tokens.find_all(value, tokens.WORD_PATTERN), examples)
     found = [":)", "ok", "☺", "hi", "!!", "👍", "🏽", "It's"]
     check(spark, lambda value: tokens.find_all(value, tokens.EMOJI_PATTERN), {":) ok ☺ hi!! é 👍🏽 It's.": found})
     check(spark, tokens.token_kind, {":)": "art", "__": "word", "_-": "art", "☺": "symbol", "é": "word", "_": "word"})
@@ -79,7 +82,7 @@ def test_lower_case_is_the_full_unicode_mapping(spark):
 
 
 def test_white_space(spark):
-    check(spark, text.is_blank, {None: True, "": True, " 　\x85\n": True, "​": False, " a ": False})
+    check(spark, text.is_blank, {None: True, "": True, " \u3000\x85\n": True, "\u200b": False, " a ": False})
     check(spark, text.trim_white_space, {"\t a  b\r\n": "a  b", " ": "", None: None})
 
 
@@ -94,17 +97,19 @@ def test_replacements_are_literal_and_ordered(spark):
 
 def test_ngrams_of_short_lists(spark):
     lists = [[], ["a"], ["a", "b"], ["a", "b", "c", "d"]]
-    assert evaluate(spark, lambda words: tokens.ngrams(words, 3), lists, "array<string>") == [[], [], [], ["a b c", "b c d"]]
+    trigrams = evaluate(spark, lambda words: tokens.ngrams(words, 3), lists, "array<string>")
+    assert trigrams == [[], [], [], ["a b c", "b c d"]]
 
 
 def test_calendar(spark):
-    real = {20240229: True, 20230229: False, 19000101: True, 20231301: False, 1010101: False, 0: False, -20240101: False}
+    real = {20240229: True, 19000101: True} | dict.fromkeys([20230229, 20231301, 1010101, 0, -20240101], False)
     check(spark, dates.is_calendar_date, real, "int")
     check(spark, dates.month_of, {20240231: 202402, -150: -1, 99: 0, 2147483647: 21474836}, "int")
     check(spark, dates.next_month, {202312: 202401, 202401: 202402}, "int")
     days = {"1969-12-31 23:59:59.999999Z": date(1969, 12, 31), "2024-03-10 23:00:00Z": date(2024, 3, 10)}
     check(spark, lambda value: dates.utc_day(value.cast("timestamp")), days)
-    check(spark, lambda value: dates.utc_week_start(value.cast("timestamp")), {"2024-03-10 23:00:00Z": date(2024, 3, 4)})
+    mondays = {"2024-03-10 23:00:00Z": date(2024, 3, 4)}
+    check(spark, lambda value: dates.utc_week_start(value.cast("timestamp")), mondays)
 
 
 def test_log_likelihood_ratio(spark):

@@ -11,6 +11,7 @@ from phrasemill.errors import MissingSourceError
 from phrasemill.jobs.analysis import HeadlineAnalysis, WordLists, run_analysis
 from phrasemill.jobs.snapshots import Snapshot
 from phrasemill.jobs.upsert import HeadlineTable
+from phrasemill.operators.fingerprint import fingerprint
 from phrasemill.plans import analysis, analysis_sql, housekeeping_sql, inputs, terms_sql
 from phrasemill.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -25,7 +26,7 @@ def deliveries(spark, odd_tables):
 
 def failing(deliveries):
     """Deliveries that stop the job which reads them."""
-    return deliveries.withColumn("publish_date", F.when(F.col("headline_id") == "hot", F.raise_error("stopped")).otherwise(1))
+    return deliveries.withColumn("publish_date", F.expr("if(headline_id = 'hot', raise_error('stopped'), 1)"))
 
 
 def files_in(path):
@@ -67,7 +68,8 @@ def test_a_stopped_or_repeated_merge_changes_no_headline(spark, odd_tables, deli
 
 def test_a_full_run_describes_its_outputs(spark, odd_tables):
     def sizes(sql, item):
-        return tuple(run_sql(odd_tables, f"SELECT count(*) AS a, sum({item}) AS b FROM ({sql})").to_pylist()[0].values())
+        [row] = run_sql(odd_tables, f"SELECT count(*) AS n_rows, sum({item}) AS n_items FROM ({sql})").to_pylist()
+        return row["n_rows"], row["n_items"]
 
     tags = [row.ngrams for row in analysis.tag_headline_phrases(spark, odd_tables).collect()]
     rows = analysis.full_analysis_run(spark, odd_tables).collect()
@@ -77,13 +79,13 @@ def test_a_full_run_describes_its_outputs(spark, odd_tables):
         "ngrams": (len(tags), sum(map(len, tags))),
         "cloud": sizes(analysis_sql.HEADLINE_CLOUD, "n"),
     }
-    whole = run_sql(odd_tables, f"FROM ({housekeeping_sql.FINGERPRINTS}) WHERE scope = 'all'")
-    assert {row.fingerprint for row in rows} == set(whole["fingerprint"].to_pylist())
+    assert {row.fingerprint for row in rows} == {fingerprint(inputs.headlines(spark, odd_tables))}
 
 
 def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, odd_tables, deliveries, tmp_path, monkeypatch):
     def run():
-        return run_analysis(spark, deliveries, WordLists.from_tables(spark, odd_tables), str(tmp_path), DAY, ["cloud"])[1]
+        lists = WordLists.from_tables(spark, odd_tables)
+        return run_analysis(spark, deliveries, lists, str(tmp_path), DAY, ["cloud"])[1]
 
     with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
         broken.setattr(HeadlineAnalysis, "word_table", lambda self: failing(deliveries))
@@ -91,7 +93,8 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, odd_tables, delive
     finished = files_in(tmp_path / "snapshots") | files_in(tmp_path / "topics")
     monkeypatch.setattr(HeadlineAnalysis, "topic_labels", lambda self: pytest.fail("fitted again"))
     results = run()
-    assert [(result.stage, result.action) for result in results] == [("clean", "reused"), ("topics", "reused"), ("cloud", "computed")]
+    actions = [(result.stage, result.action) for result in results]
+    assert actions == [("clean", "reused"), ("topics", "reused"), ("cloud", "computed")]
     assert files_in(tmp_path / "snapshots") | files_in(tmp_path / "topics") == finished
     assert_matches_sql(results[-1].rows, odd_tables, analysis_sql.HEADLINE_CLOUD)
 
@@ -99,7 +102,8 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, odd_tables, delive
 def test_an_analysis_runs_again_only_for_changed_data(spark, odd_tables, tmp_path):
     cleaned, lists = inputs.headlines(spark, odd_tables), WordLists.from_tables(spark, odd_tables)
     edited = cleaned.withColumn("headline_text", F.expr("if(headline_id = 'hot', headline_text || '!', headline_text)"))
-    results = [HeadlineAnalysis(rows, lists, str(tmp_path)).run("cloud") for rows in (cleaned, cleaned.repartition(3), edited, cleaned)]
+    versions = [cleaned, cleaned.repartition(3), edited, cleaned]
+    results = [HeadlineAnalysis(rows, lists, str(tmp_path)).run("cloud") for rows in versions]
     assert [result.computed for result in results] == [True, False, True, False]
     assert len({result.path for result in results}) == 2
 

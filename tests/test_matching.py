@@ -35,7 +35,8 @@ def messages(tables):
 
 
 def phrase_table(spark, phrases):
-    return spark.createDataFrame([(text, text.count(" ") + 1, 2.0) for text in phrases], "phrase string, n_words int, rank double")
+    rows = [(text, text.count(" ") + 1, 2.0) for text in phrases]
+    return spark.createDataFrame(rows, "phrase string, n_words int, rank double")
 
 
 def kernel_matches(texts, phrases, threshold):
@@ -90,7 +91,11 @@ def test_matches(spark, tables, ranking, messages):
 )
 def test_message_tags(spark, tables, ranking, messages, query, column):
     expected = [
-        {"utterance_id": row["utterance_id"], column: row[column], "ngrams": brute_force.tags(row["utterance_text"], ranking)}
+        {
+            "utterance_id": row["utterance_id"],
+            column: row[column],
+            "ngrams": brute_force.tags(row["utterance_text"], ranking),
+        }
         for row in messages
     ]
     assert_same_rows(rows_of(query(spark, tables)), expected)
@@ -140,7 +145,8 @@ def test_approximate_matching_turns_exact_where_word_beginnings_say_nothing(spar
 
 def test_tags_are_null_everywhere_without_trigrams(spark):
     texts = spark.createDataFrame([("storm warning",), ("",)], "text string")
-    assert [row.ngrams for row in tagging.with_tags(texts, "text", phrase_table(spark, ["storm warning"])).collect()] == [None, None]
+    tagged = tagging.with_tags(texts, "text", phrase_table(spark, ["storm warning"]))
+    assert [row.ngrams for row in tagged.collect()] == [None, None]
 
 
 def test_similar_pairs(spark, tables, ranking):
@@ -173,7 +179,8 @@ def test_reach(spark, tables, ranking, messages):
     expected = []
     for leader, own in assigned.items():
         chats = [row["chat_id"] for row in messages if brute_force.matches(row["utterance_text"], own)]
-        sizes = {"n_words": own[0]["n_words"], "n_phrases": len(own), "n_utterances": len(chats), "n_chats": len(set(chats))}
+        reach = {"n_utterances": len(chats), "n_chats": len(set(chats))}
+        sizes = {"n_words": own[0]["n_words"], "n_phrases": len(own), **reach}
         expected.append({"leader": leader, "total_rank": sum(row["rank"] for row in own), **sizes})
     assert_same_rows(rows_of(matching.phrase_group_reach(spark, tables)), expected)
 

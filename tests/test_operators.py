@@ -12,6 +12,7 @@ from phrasemill.operators.clouds import CloudOptions, groups_without_cloud, requ
 from phrasemill.operators.fingerprint import fingerprint
 from phrasemill.operators.lookup import Lookup
 from phrasemill.operators.ranking import number_rows, top_rows, with_previous
+from phrasemill.operators.sketches import frequent_words
 from phrasemill.operators.words import WordRules, unicode_pattern, with_segments
 from phrasemill.plans import clouds, housekeeping, phrases, terms, words
 from phrasemill.plans.inputs_sql import HEADLINES, with_cloud_words, with_phrase_words
@@ -64,7 +65,8 @@ def test_word_rules(spark):
     assert counts_of(spark, text, stop=["the", "BEAUTIFUL"]) == {"The": 1, "tiny": 1}
     assert counts_of(spark, text, stop=["the"], rules=WordRules(include_numbers=True)).keys() >= {"14", "1"}
     assert counts_of(spark, text, rules=WordRules(min_length=5)) == {"Beautiful": 2}
-    assert counts_of(spark, "naïve x² a\\w", rules=WordRules(unicode_pattern(spark, r"\Q\w\E|[^\W]{2,}"))).keys() == {"naïve", "x²", "\\w"}
+    own_pattern = WordRules(unicode_pattern(spark, r"\Q\w\E|[^\W]{2,}"))
+    assert counts_of(spark, "naïve x² a\\w", rules=own_pattern).keys() == {"naïve", "x²", "\\w"}
 
 
 def test_frequencies_are_relative_to_the_heaviest_word(spark):
@@ -97,16 +99,26 @@ def test_a_caller_can_supply_the_segmenter(spark):
 
 def test_a_fingerprint_sees_content_and_nothing_else(spark):
     def of(*rows):
-        return fingerprint(spark.createDataFrame(list(rows), "headline_id string, publish_date int, headline_text string"))
+        schema = "headline_id string, publish_date int, headline_text string"
+        return fingerprint(spark.createDataFrame(list(rows), schema))
 
     a, b = ("a", 1, "x"), ("b", 1, "y")
     assert of(a, b) == of(b, a)
-    variants = [of(a, b), of(a), of(), of(a, b, b, b), of(a, ("b", 1, "Y")), of(("a", 1, "y"), ("b", 1, "x")), of(("a1", None, "x"))]
+    variants = [of(a, b), of(a), of(), of(a, b, b, b), of(a, ("b", 1, "Y")), of(("a", 1, "y"), ("b", 1, "x"))]
+    variants += [of(("a1", None, "x")), of(("x", None, None)), of((None, None, "x"))]
     assert len(set(variants)) == len(variants) and {len(variant) for variant in variants} == {8}
 
 
+def test_each_scope_has_the_fingerprint_of_its_own_rows(spark, odd_tables):
+    cleaned = spark.createDataFrame(run_sql(odd_tables, f"FROM {HEADLINES} ORDER BY headline_text"))
+    months = {row.publish_month for row in cleaned.collect()}
+    scopes = {"all": cleaned} | {str(month): cleaned.where(cleaned.publish_month == month) for month in months}
+    expected = [(scope, rows.count(), fingerprint(rows)) for scope, rows in scopes.items()]
+    assert sorted(housekeeping.dataset_fingerprint(spark, odd_tables).collect()) == sorted(expected)
+
+
 def test_hot_keys_are_spread_over_tasks(spark, no_broadcasts, many_partitions):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string")))
+    rows = spark.range(3000).withColumn("key", F.expr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END"))
     table = Lookup(spark.createDataFrame([("hot", 1), ("4", 2)], "key string, value int"), ["key"])
     joined = table.attach(rows, how="left", value="value").withColumn("task", F.spark_partition_id())
     result = joined.collect()
@@ -121,9 +133,11 @@ def test_global_order_across_partitions(spark, many_partitions):
     ordered = sorted(values)
     assert [row.value for row in number_rows(frame, ["value"]).orderBy("place").collect()] == ordered
     assert sorted(row.place for row in number_rows(frame, ["value"]).collect()) == list(range(1, 2501))
-    assert [row.before for row in with_previous(frame, ["value"], "value", "before").orderBy("value").collect()] == [None, *ordered[:-1]]
+    lagged = with_previous(frame, ["value"], "value", "before").orderBy("value")
+    assert [row.before for row in lagged.collect()] == [None, *ordered[:-1]]
     for k in (3, 1100):
-        assert sorted((row.place, row.value) for row in top_rows(frame, ["value"], k).collect()) == list(enumerate(ordered[:k], 1))
+        first = top_rows(frame, ["value"], k).collect()
+        assert sorted((row.place, row.value) for row in first) == list(enumerate(ordered[:k], 1))
         odd = top_rows(frame, ["value"], k, ["parity"]).where("parity = 1").orderBy("place")
         assert [row.value for row in odd.collect()] == [value for value in ordered if value % 2][:k]
 
@@ -135,7 +149,12 @@ def test_a_top_k_per_group_is_cut_before_the_shuffle(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [clouds.speaker_emoji_clouds, words.headline_collocations, phrases.monthly_top_phrases, words.pairs_across_headlines],
+    [
+        clouds.speaker_emoji_clouds,
+        words.headline_collocations,
+        words.pairs_across_headlines,
+        phrases.monthly_top_phrases,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_results_without_broadcasts(spark, odd_tables, no_broadcasts, many_partitions, query):
@@ -155,7 +174,8 @@ def test_results_with_word_lists_beyond_their_bounds(spark, odd_tables, monkeypa
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
 def test_vocabulary_estimates(spark, request, tables):
     tables = request.getfixturevalue(tables)
-    texts = run_sql(tables, f"SELECT publish_month::VARCHAR AS month, words FROM {with_phrase_words(HEADLINES, 'headline_text')}")
+    split = with_phrase_words(HEADLINES, "headline_text")
+    texts = run_sql(tables, f"SELECT publish_month::VARCHAR AS month, words FROM {split}")
     estimates = rows_of(phrases.approx_vocabulary_size(spark, tables))
     assert sorted(row["scope"] for row in estimates) == sorted({"all", *texts["month"].to_pylist()})
     for row in estimates:
@@ -169,9 +189,18 @@ def test_vocabulary_estimates(spark, request, tables):
 @pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
 def test_frequent_word_estimates(spark, request, tables):
     tables = request.getfixturevalue(tables)
-    found = run_sql(tables, f"SELECT lower(unnest(words)) AS word FROM {with_cloud_words('headlines', 'headline_text')}")
+    split = with_cloud_words("headlines", "headline_text")
+    found = run_sql(tables, f"SELECT lower(unnest(words)) AS word FROM {split}")
     true, total = Counter(found["word"].to_pylist()), found.num_rows
     estimates = rows_of(words.approx_top_words(spark, tables))
     assert {row["word"] for row in estimates} >= {word for word, n in true.items() if n >= 0.001 * total}
     for row in estimates:
         assert row["total_words"] == total and abs(row["n"] - true[row["word"]]) <= 0.0005 * total <= true[row["word"]]
+
+
+def test_frequent_words_among_more_words_than_the_sketch_holds(spark, many_partitions):
+    word = "CASE WHEN id % 1000 = 0 THEN 'Just' WHEN id % 2100 = 1 THEN 'below' ELSE string(id) END"
+    texts = spark.range(0, 300_000, 1, 2).selectExpr(f"array({word}) AS words")
+    [found] = frequent_words(texts).collect()
+    assert (found.word, found.total_words) == ("just", 300_000) and abs(found.n - 300) <= 150
+    assert frequent_words(texts.where("id < 0")).collect() == []

@@ -34,7 +34,6 @@ SQL = {
     housekeeping.cleaning_report: housekeeping_sql.CLEANING_REPORT,
     housekeeping.upsert_headlines: housekeeping_sql.MERGED_HEADLINES,
     housekeeping.snapshot_changes: housekeeping_sql.CHANGED_DAYS,
-    housekeeping.dataset_fingerprint: housekeeping_sql.FINGERPRINTS,
     housekeeping.first_headlines: housekeeping_sql.FIRST_HEADLINES,
     housekeeping.yearly_headline_means: housekeeping_sql.YEARLY_MEANS,
     housekeeping.strip_special_chars: housekeeping_sql.STRIPPED_TEXTS,

@@ -18,7 +18,8 @@ def test_a_folder_of_plain_feed_files(spark, tmp_path):
     source = tmp_path / "feed"
     source.mkdir()
     # The broken lines are made up for the test.
-    (source / "a b+c.csv").write_bytes(f'{HEADER}\r\n20240101,"Storm, ""big""",007\r\n\r\nx,bad date,1\r\n1,short'.encode())
+    lines = [HEADER, '20240101,"Storm, ""big""",007', "", "x,bad date,1", "1,short"]
+    (source / "a b+c.csv").write_bytes("\r\n".join(lines).encode())
     (source / "left.csv.tmp").write_text(f"{HEADER}\n1,ignored,1\n")
     records = feed.read_feed(spark, str(source), str(tmp_path / "rejected"))
     assert [tuple(row) for row in records.collect()] == [("a b+c.csv", 20240101, 'Storm, "big"', "007")]
@@ -55,8 +56,10 @@ def test_a_long_file_is_written_in_parts_and_read_as_one(spark, tmp_path, monkey
 
 def test_whole_files_and_word_lists(spark, tmp_path):
     (tmp_path / "poem.txt").write_bytes("きれい\r\n naïve\n\n".encode())
-    assert [tuple(row) for row in text_files.read_whole_files(spark, str(tmp_path)).collect()] == [("poem.txt", "きれい\r\n naïve\n\n")]
-    assert [row.word for row in list_words(text_files.read_word_list(spark, str(tmp_path / "poem.txt"))).collect()] == ["きれい", "naïve"]
+    files = text_files.read_whole_files(spark, str(tmp_path))
+    assert [tuple(row) for row in files.collect()] == [("poem.txt", "きれい\r\n naïve\n\n")]
+    words = list_words(text_files.read_word_list(spark, str(tmp_path / "poem.txt")))
+    assert [row.word for row in words.collect()] == ["きれい", "naïve"]
 
 
 def test_any_text_survives_csv(spark, tmp_path):
@@ -66,7 +69,8 @@ def test_any_text_survives_csv(spark, tmp_path):
         return "".join(draw.choices('a ,"\'\\\r\n\t#\x00[] 😀', k=draw.randint(1, 8)))
 
     rows = [(noise(), [noise() for _ in range(draw.randint(0, 3))], noise()) for _ in range(2000)]
-    table = spark.createDataFrame([*rows, (None, None, None), ("first", [None, ""], "last")], "first string, list array<string>, last string")
+    rows += [(None, None, None), ("first", [None, ""], "last")]
+    table = spark.createDataFrame(rows, "first string, list array<string>, last string")
     folders.write_folder(table, str(tmp_path / "csv"), "csv")
     assert_same_rows(rows_of(folders.read_folder(spark, str(tmp_path / "csv"), "csv", table.schema)), rows_of(table))
 
@@ -79,6 +83,7 @@ def test_other_file_types_are_refused(spark, tmp_path):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    assert scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c/"})) == "hdfs:///c"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c/"})
+    assert scratch.shared_folder(configured) == "hdfs:///c"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -13,7 +13,8 @@ from tests.support import assert_matches_sql, run_sql
 def run_with_a_stop(job, table, tmp_path):
     """Stream the table as four batches. The first attempt stops after the second is stored but not yet committed."""
     table.repartition(4).write.parquet(str(tmp_path / "inbox"))
-    stream = table.sparkSession.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
+    reader = table.sparkSession.readStream.schema(table.schema).option("maxFilesPerTrigger", 1)
+    stream = reader.parquet(str(tmp_path / "inbox"))
     process, seen = job.process, []
 
     def process_then_stop(batch, batch_id):
@@ -32,7 +33,8 @@ def run_with_a_stop(job, table, tmp_path):
 
 def test_feed_ingest(spark, odd_tables, tmp_path):
     job = headlines.FeedIngest(spark, str(tmp_path / "job"))
-    assert_matches_sql(run_with_a_stop(job, read_table(spark, odd_tables, "feed_lines"), tmp_path), odd_tables, streams_sql.FEED_TOTALS)
+    totals = run_with_a_stop(job, read_table(spark, odd_tables, "feed_lines"), tmp_path)
+    assert_matches_sql(totals, odd_tables, streams_sql.FEED_TOTALS)
     assert_matches_sql(job.records.read_all(), odd_tables, ingest_sql.FEED_RECORDS)
     report = run_sql(odd_tables, ingest_sql.FEED_FILE_REPORT).to_pylist()
     assert job.rejected.read_all().count() == sum(row["n_records"] - row["n_accepted"] for row in report)

@@ -39,7 +39,7 @@ class TopicSettings:
 
     kind: str = "lda_tfidf"
     n_topics: int = 10
-    passes: int = 3
+    passes: int = 2
     seed: int = 2018
 
     def __post_init__(self):
@@ -156,7 +156,8 @@ def _fit_lda(corpus: TopicCorpus, settings: TopicSettings) -> LocalLDAModel:
         docConcentration=[1 / settings.n_topics],
         topicConcentration=1 / settings.n_topics,
         optimizeDocConcentration=False,
-        maxIter=settings.passes * _BATCHES_PER_PASS,
+        # MLlib draws its mini-batches at random; one more makes sure that they add up to the passes asked for.
+        maxIter=settings.passes * _BATCHES_PER_PASS + 1,
         subsamplingRate=1 / _BATCHES_PER_PASS,
         learningOffset=16.0,
         seed=settings.seed,

@@ -1,6 +1,6 @@
 """Named queries over a folder of input tables. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-Queries that store something write it to a new folder in the session's scratch area; to keep results, call the same
-jobs and operators with a path of your own, or use the command line. The ``*_sql`` modules state the same results in
-DuckDB SQL, and the tests compare the two.
+Queries that store something take an optional path for it. Without one they write to the session's scratch folder,
+which lasts as long as the application. The ``*_sql`` modules state the same results in DuckDB SQL, and the tests
+compare the two.
 """

@@ -18,27 +18,28 @@ from phrasemill.sources.scratch import scratch_path
 from phrasemill.sources.tables import read_table
 
 
-def text_file_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_file_word_clouds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a cloud for each text file, with the stopwords of a stopword file, and report the files without words."""
     stopword_file = scratch_path(spark, "stopwords")
     read_table(spark, data_dir, "stopword_lists").where("list_name = 'cloud'").select("entry").write.text(stopword_file)
-    return write_file_clouds(spark, inputs.text_files(spark, data_dir), stopword_file, scratch_path(spark, "clouds"))
+    files = inputs.texts(spark, data_dir, "text_files")
+    return write_file_clouds(spark, files, stopword_file, output_dir or scratch_path(spark, "clouds"))
 
 
 def script_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cloud of 1,000 entries for all scripts, after the literal replacements and with the extra stopwords."""
-    scripts = inputs.text_files(spark, data_dir).where("kind = 'script'")
+    scripts = inputs.texts(spark, data_dir, "text_files").where("kind = 'script'")
     replaced = apply_replacements(scripts, "body", read_table(spark, data_dir, "replace_rules"))
     stopwords = inputs.stopwords(spark, data_dir, "cloud", "extra")
     cloud = word_cloud(replaced, "body", ["file_id"], stopwords, options=CloudOptions(max_words=1000))
     return clouds.require_words(cloud)
 
 
-def cloud_from_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def cloud_from_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank and normalise each caller's ready-made word weights, and report the lists without a usable word."""
     weights = read_table(spark, data_dir, "word_weights")
     tables = clouds.cloud_from_weights(weights, ["list_id"])
-    return store_clouds(tables, weights, "list_id", scratch_path(spark, "clouds"))
+    return store_clouds(tables, weights, "list_id", output_dir or scratch_path(spark, "clouds"))
 
 
 def sized_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def monthly_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cloud for each language of the long documents; those without a language share one."""
     stopwords = inputs.stopwords(spark, data_dir, "cloud")
-    return word_cloud(inputs.documents(spark, data_dir), "text", ["doc_id"], stopwords, ["lang"])
+    return word_cloud(inputs.texts(spark, data_dir, "documents"), "text", ["doc_id"], stopwords, ["lang"])
 
 
 def speaker_emoji_clouds(spark: SparkSession, data_dir: str) -> DataFrame:

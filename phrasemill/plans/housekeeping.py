@@ -21,9 +21,9 @@ PREVIEW_ROWS = 50_000
 IN_FIRST_LOAD = "received_at < timestamp'2024-03-13 00:00:00Z'"
 
 
-def clean_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_headlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the complete headlines, the latest delivery per id, as the run date's snapshot, and return it."""
-    snapshot = Snapshot(spark, scratch_path(spark, "snapshots"), inputs.RUN_DATE)
+    snapshot = Snapshot(spark, output_dir or scratch_path(spark, "snapshots"), inputs.RUN_DATE)
     snapshot.take(lambda: read_table(spark, data_dir, "headlines"))
     return snapshot.read()
 
@@ -78,6 +78,6 @@ def strip_special_chars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the replacement rules, in their order, to every text file, and say whether it changed."""
-    files = inputs.text_files(spark, data_dir).selectExpr("file_id", "body", "body AS original")
+    files = inputs.texts(spark, data_dir, "text_files").selectExpr("file_id", "body", "body AS original")
     replaced = cleaning.apply_replacements(files, "body", read_table(spark, data_dir, "replace_rules"))
     return replaced.selectExpr("file_id", "body", "body IS DISTINCT FROM original AS changed")

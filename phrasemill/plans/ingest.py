@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,23 +16,28 @@ from phrasemill.sources.scratch import scratch_path
 from phrasemill.sources.tables import read_table
 
 
-def ingest_headline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the feed's ``*.csv`` files into typed records, repeats kept; rejected lines go to a quarantine."""
-    return feed.read_feed(spark, _feed_folder(spark, data_dir), quarantine=scratch_path(spark, "rejected"))
+def ingest_headline_csv(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Read the feed's ``*.csv`` files into typed records, repeats kept; rejected lines go to the quarantine."""
+    return feed.read_feed(spark, _feed_folder(spark, data_dir), quarantine or scratch_path(spark, "rejected"))
 
 
-def validate_headline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_headline_csv(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Report the good and bad records of every feed file, and quarantine the bad ones with line number and reason."""
     classified = feed.classify_lines(read_table(spark, data_dir, "feed_lines"))
-    feed.rejected_lines(classified).write.parquet(scratch_path(spark, "rejected"))
+    feed.rejected_lines(classified).write.parquet(quarantine or scratch_path(spark, "rejected"))
     return feed.file_report(classified)
 
 
-def fetch_headline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily fetch: clean the CSV feed into the run date's snapshot, and return that as stored."""
-    source = _feed_folder(spark, data_dir)
-    snapshot = Snapshot(spark, scratch_path(spark, "snapshots"), inputs.RUN_DATE)
-    snapshot.take(lambda: snapshot.fetch_feed(source))
+def fetch_headline_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = inputs.RUN_DATE,
+    source: str | None = None,
+) -> DataFrame:
+    """The daily fetch: clean a CSV feed folder, by default the archived one, into the date's snapshot and return it."""
+    snapshot = Snapshot(spark, output_dir or scratch_path(spark, "snapshots"), run_date)
+    snapshot.take(lambda: snapshot.fetch_feed(source or _feed_folder(spark, data_dir)))
     return snapshot.read().withColumn("snapshot", F.lit(snapshot.suffix))
 
 

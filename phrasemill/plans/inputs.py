@@ -14,7 +14,7 @@ from phrasemill.operators.phrases import with_phrase_words
 from phrasemill.operators.stems import Preprocessor
 from phrasemill.operators.topics import TopicCorpus
 from phrasemill.operators.wordlists import Stopwords
-from phrasemill.sources.tables import read_table
+from phrasemill.sources.tables import read_table, spread_if_small
 
 # The date under which the queries file their snapshots.
 RUN_DATE = date(2024, 9, 5)
@@ -49,14 +49,10 @@ def headline_phrase_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utterances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chat message once. Repeated deliveries are exact copies, so any of them will do."""
-    return read_table(spark, data_dir, "utterances").dropDuplicates(["utterance_id"])
+    messages = read_table(spark, data_dir, "utterances").dropDuplicates(["utterance_id"])
+    return spread_if_small(messages, data_dir, "utterances")
 
 
-def text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of whole text files."""
-    return read_table(spark, data_dir, "text_files", spread=True)
-
-
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The multilingual corpus of long documents."""
-    return read_table(spark, data_dir, "documents", spread=True)
+def texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose rows are tokenised as they are."""
+    return spread_if_small(read_table(spark, data_dir, name), data_dir, name)

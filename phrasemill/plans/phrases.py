@@ -10,8 +10,7 @@ from phrasemill.operators import phrases
 from phrasemill.operators.ranking import number_rows, top_rows
 from phrasemill.operators.sketches import vocabulary_sizes
 from phrasemill.plans import inputs
-from phrasemill.sources.scratch import materialize
-from phrasemill.sources.tables import read_table
+from phrasemill.sources.scratch import scratch_path, write_and_reopen
 
 
 def ngram_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +40,10 @@ def top_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranking(spark, data_dir, 3)
 
 
-def chat_top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+def chat_top_phrases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank and store the bigrams and trigrams of the chats: the phrase list for tagging and grouping."""
-    return materialize(phrases.with_places(phrases.rank_phrases(ngram_words(spark, data_dir))), "chat-phrases")
+    ranking = phrases.with_places(phrases.rank_phrases(ngram_words(spark, data_dir)))
+    return write_and_reopen(ranking, output_dir or scratch_path(spark, "chat-phrases"))
 
 
 def monthly_top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def phrase_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each long conversation by the five bigrams with the largest summed TF-IDF weight in its turns."""
-    turns = read_table(spark, data_dir, "conversations", spread=True)
+    turns = inputs.texts(spark, data_dir, "conversations")
     stopwords = inputs.stopwords(spark, data_dir, "ngram")
     return phrases.key_phrases(phrases.with_phrase_words(turns, "text", stopwords), "conv_id", 5)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasemill.operators.phrases import rank_phrases, with_places
 from phrasemill.operators.topics import TopicModel
 from phrasemill.plans import inputs, phrases
 from phrasemill.sources.scratch import scratch_path
@@ -45,7 +44,7 @@ def stream_weekly_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tag_utterances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ranking of the chat phrases, then tag messages with it as they arrive."""
     ranking = scratch_path(spark, "chat-phrases")
-    with_places(rank_phrases(phrases.ngram_words(spark, data_dir))).write.parquet(ranking)
+    phrases.chat_top_phrases(spark, data_dir, ranking)
     job = chats.PhraseTagger(spark, scratch_path(spark, "stream"), ranking)
     return replay(read_table(spark, data_dir, "utterances"), job)
 

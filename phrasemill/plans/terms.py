@@ -10,6 +10,7 @@ from phrasemill.operators import stems
 from phrasemill.operators.labels import label_topics
 from phrasemill.operators.topics import TopicCorpus
 from phrasemill.plans import inputs
+from phrasemill.sources.scratch import scratch_path, write_and_reopen
 from phrasemill.sources.tables import read_table
 
 
@@ -48,9 +49,10 @@ def preprocess_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stemmed_headlines(spark, data_dir).select("headline_id", F.sort_array("stems").alias("stems"))
 
 
-def topic_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the topic model's dictionary: the stems that are neither rare nor too common."""
-    return inputs.headline_corpus(spark, data_dir).dictionary.table.drop("idf")
+    dictionary = inputs.headline_corpus(spark, data_dir).dictionary
+    return write_and_reopen(dictionary.table, output_dir or scratch_path(spark, "dictionary")).drop("idf")
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:

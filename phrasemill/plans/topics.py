@@ -15,23 +15,23 @@ from phrasemill.operators.phrases import best_first, rank_phrases, with_phrase_w
 from phrasemill.operators.ranking import top_rows
 from phrasemill.operators.topics import MODEL_INPUTS, TopicCorpus, TopicModel, TopicSettings
 from phrasemill.plans import inputs
-from phrasemill.sources.scratch import materialize, scratch_path
+from phrasemill.sources.scratch import scratch_path, write_and_reopen
 
 PHRASES_PER_TOPIC = 10
 
 
-def topic_model_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_model_tfidf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the default model, on TF-IDF weights, and list each topic's 20 heaviest terms with its label."""
     model = TopicModel.fit(inputs.headline_corpus(spark, data_dir))
-    model.save(scratch_path(spark, "model"))
+    model.save(output_dir or scratch_path(spark, "model"))
     label = model.label_of(F.col("topic")).alias("label")
     return heaviest_terms(model.topic_terms()).select("topic", "place", "term", "weight", label)
 
 
-def topic_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_model_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the plain model, on raw counts, and return the weight of every term in every topic."""
     model = TopicModel.fit(inputs.headline_corpus(spark, data_dir), TopicSettings(kind="lda"))
-    model.save(scratch_path(spark, "model"))
+    model.save(output_dir or scratch_path(spark, "model"))
     return model.topic_terms()
 
 
@@ -41,9 +41,9 @@ def topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return TopicModel.fit(corpus).score(corpus.texts).select("headline_id", "n_terms", "shares", "topics")
 
 
-def score_unseen_utterances(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_unseen_utterances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a model of the headlines, load it, and give every chat message its topics, their shares and labels."""
-    path = scratch_path(spark, "model")
+    path = output_dir or scratch_path(spark, "model")
     TopicModel.fit(inputs.headline_corpus(spark, data_dir)).save(path)
     model, preprocessor = TopicModel.load(spark, path), inputs.preprocessor(spark, data_dir)
     return model.score(preprocessor.with_stems(inputs.utterances(spark, data_dir), "utterance_text")).select(
@@ -56,12 +56,15 @@ def score_unseen_utterances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def label_chat_topics(spark: SparkSession, data_dir: str, text_col: str = "utterance_text") -> DataFrame:
+def label_chat_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_col: str = "utterance_text"
+) -> DataFrame:
     """Learn topics from single chat messages, then label and store every conversation by all its terms together."""
     messages, preprocessor = inputs.utterances(spark, data_dir), inputs.preprocessor(spark, data_dir)
     corpus = TopicCorpus.prepare(messages, text_col, preprocessor, ["utterance_id", "chat_id"])
     chats = TopicModel.fit(corpus).score_counts(corpus.dictionary.summed_counts(corpus.texts, "chat_id"))
-    return materialize(chats.selectExpr("chat_id", "n_texts AS n_utterances", "n_terms", "labels"), "chat-topics")
+    labelled = chats.selectExpr("chat_id", "n_texts AS n_utterances", "n_terms", "labels")
+    return write_and_reopen(labelled, output_dir or scratch_path(spark, "chat-topics"))
 
 
 def compare_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +79,12 @@ def compare_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports).withColumnRenamed("n_texts", "n_headlines")
 
 
-def monthly_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_topic_shares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every headline's topic mixture, and follow each topic's mean share from month to month."""
     corpus = inputs.headline_corpus(spark, data_dir, "publish_month")
     model = TopicModel.fit(corpus)
     scored = model.score(corpus.texts).select("headline_id", "publish_month", "n_terms", "shares")
-    mixtures = materialize(scored, "mixtures")
+    mixtures = write_and_reopen(scored, output_dir or scratch_path(spark, "mixtures"))
     return topic_reports.shares_by(model, mixtures, "publish_month").withColumnRenamed("n_texts", "n_headlines")
 
 

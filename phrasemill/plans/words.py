@@ -21,7 +21,6 @@ from phrasemill.operators.words import (
 )
 from phrasemill.plans import inputs
 from phrasemill.sources.scratch import materialize
-from phrasemill.sources.tables import read_table
 
 # Scores below this are rounding noise around zero.
 _SMALLEST_SHOWN_SCORE = 0.01
@@ -57,14 +56,14 @@ def long_word_and_number_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def segmented_text_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the files that an outside segmenter has cut into space-separated words, ready for counting."""
-    files = inputs.text_files(spark, data_dir).where("kind = 'segmented'")
+    files = inputs.texts(spark, data_dir, "text_files").where("kind = 'segmented'")
     kept = with_segments(files, "body", inputs.stopwords(spark, data_dir, "segment"))
     return kept.selectExpr("file_id", "array_join(segments, ' ') AS filtered_text", "size(segments) AS n_segments")
 
 
 def space_split_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plain frequency table of the text files: split at spaces, skip pieces that begin like a function word."""
-    return space_split_counts(inputs.text_files(spark, data_dir), "body")
+    return space_split_counts(inputs.texts(spark, data_dir, "text_files"), "body")
 
 
 def spelling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,8 @@ def standard_form_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_counts_keep_plurals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of the multilingual documents, where a final s need not mean a plural; only case is merged."""
-    texts = with_cloud_words(inputs.documents(spark, data_dir), "text", inputs.stopwords(spark, data_dir, "cloud"))
+    stopwords = inputs.stopwords(spark, data_dir, "cloud")
+    texts = with_cloud_words(inputs.texts(spark, data_dir, "documents"), "text", stopwords)
     terms = count_words(texts, ["doc_id"], merge_plurals=False)
     return terms.selectExpr("term", "word", "n", "int(n_spellings) AS n_spellings")
 
@@ -135,13 +135,13 @@ def discounted_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, in one pass over the raw deliveries, the words that make up at least 0.1% of all words."""
-    deliveries = read_table(spark, data_dir, "headlines", spread=True)
+    deliveries = inputs.texts(spark, data_dir, "headlines")
     return frequent_words(with_cloud_words(deliveries, "headline_text", inputs.stopwords(spark, data_dir, "cloud")))
 
 
 def _file_words(spark: SparkSession, data_dir: str, rules: WordRules = WordRules()) -> DataFrame:
     stopwords = inputs.stopwords(spark, data_dir, "cloud")
-    return with_cloud_words(inputs.text_files(spark, data_dir), "body", stopwords, rules)
+    return with_cloud_words(inputs.texts(spark, data_dir, "text_files"), "body", stopwords, rules)
 
 
 def _headline_words(spark: SparkSession, data_dir: str) -> DataFrame:

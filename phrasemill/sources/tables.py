@@ -20,20 +20,22 @@ SCHEMAS = {
     "conversations": "conv_id bigint, text string",
 }
 
-# Below this many bytes per core a table has too few row groups to give every core a split.
-_MIN_BYTES_PER_CORE = 32 << 20
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan an input table with its declared schema.
-
-    With ``spread``, a table too small to split is dealt out to all cores, which pays off before tokenising. A large
-    table is never shuffled for this.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    filesystem.require(spark, path, f"table '{name}'")
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and filesystem.size_in_bytes(spark, path) < cores * _MIN_BYTES_PER_CORE:
-        return table.repartition(cores)
-    return table
+# Below this many bytes per core Spark gives a table, or a shuffle of it, fewer tasks than there are cores.
+_MIN_BYTES_PER_CORE = 16 << 20
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan an input table with its declared schema."""
+    filesystem.require(spark, _path(data_dir, name), f"table '{name}'")
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
+def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal the rows of a small table out to all cores, which pays off before tokenising. A large one is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = filesystem.size_in_bytes(rows.sparkSession, _path(data_dir, name)) < cores * _MIN_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

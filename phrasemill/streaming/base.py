@@ -15,11 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from phrasemill.sources import filesystem
 from phrasemill.sources.outputs import NumberedFolders, read_results
-from phrasemill.sources.scratch import materialize, scratch_scope
+from phrasemill.sources.scratch import scratch_path, scratch_scope
 
 MIN_PENDING_BATCHES = 3
 MAX_PENDING_BATCHES = 256
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class MergedTable:
     """A keyed table that a stream keeps current. ``merge`` reduces any rows to one per key.
@@ -64,14 +66,23 @@ def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in ``folder``. Start it on the same folder to resume."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process ``stream`` at an interval such as ``"1 minute"``, or by default what has arrived and then stop.
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process ``stream`` at an interval such as ``"1 minute"``, or by default what has arrived and then stop."""
+        The first start fixes the number of ``partitions`` of the job's state, by default one per core.
+        """
         writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        # A query copies the session's settings when it starts, so the caller's value can be put back at once.
+        settings, before = stream.sparkSession.conf, stream.sparkSession.conf.get(_PARTITIONS)
+        settings.set(_PARTITIONS, partitions or self.spark.sparkContext.defaultParallelism)
+        try:
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        finally:
+            settings.set(_PARTITIONS, before)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming steps before the sink."""
@@ -101,5 +112,8 @@ class ChatJob(StreamJob, ABC):
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The ids only enter the state when the batch is read, which a sink that already has the batch would not do.
-        with scratch_scope(batch.sparkSession):
-            self.process(materialize(batch, "messages"), batch_id)
+        # Reading it back in the job's own session also restores adaptive execution, which stateful queries turn off.
+        with scratch_scope(self.spark):
+            path = scratch_path(self.spark, "messages")
+            batch.write.parquet(path)
+            self.process(self.spark.read.schema(batch.schema).parquet(path), batch_id)

@@ -25,7 +25,7 @@ class DailyWordCounts(ChatJob):
     """Counts lower-case words, and the messages that hold them, per UTC day of sending."""
 
     def __init__(self, spark: SparkSession, folder: str, stopwords: Stopwords):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.stopwords = stopwords
         self.counts = MergedTable(spark, f"{folder}/counts", summed_by("sent_day", "word"))
 
@@ -42,7 +42,7 @@ class WeeklyPhrases(ChatJob):
     """Counts the messages that hold each bigram per UTC week; the result is each week's ``k`` most used."""
 
     def __init__(self, spark: SparkSession, folder: str, stopwords: Stopwords, k: int = 10):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.stopwords, self.k = stopwords, k
         self.counts = MergedTable(spark, f"{folder}/counts", summed_by("week_start", "phrase"))
 
@@ -64,7 +64,7 @@ class LiveWordCloud(ChatJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, stopwords: Stopwords, max_words: int = MAX_WORDS):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.stopwords, self.max_words = stopwords, max_words
         self.tallies = MergedTable(spark, f"{folder}/tallies", summed_by("previous", "word"))
         self.clouds = NumberedFolders(spark, f"{folder}/cloud", "version")
@@ -84,7 +84,7 @@ class PhraseTagger(ChatJob):
     """Appends every message with the phrases it resembles, from the ranking stored at ``phrases_path``."""
 
     def __init__(self, spark: SparkSession, folder: str, phrases_path: str):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.phrases = read_folder(spark, phrases_path, "parquet")
         self.tagged = NumberedFolders(spark, f"{folder}/tagged", "batch")
 
@@ -100,7 +100,7 @@ class TopicLabeller(ChatJob):
     """Appends every message with its topic labels, from the model saved at ``model_path``."""
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str, preprocessor: Preprocessor):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.model, self.preprocessor = TopicModel.load(spark, model_path), preprocessor
         self.labelled = NumberedFolders(spark, f"{folder}/labelled", "batch")
 

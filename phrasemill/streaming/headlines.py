@@ -15,7 +15,7 @@ class FeedIngest(StreamJob):
     """Loads feed lines: typed records go to ``records/``, bad lines to ``rejected/``, daily sums to ``totals/``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.records = NumberedFolders(spark, f"{folder}/records", "batch")
         self.rejected = NumberedFolders(spark, f"{folder}/rejected", "batch")
         self.totals = MergedTable(spark, f"{folder}/totals", summed_by("publish_date"))
@@ -43,7 +43,7 @@ class HeadlineUpserts(StreamJob):
     """Keeps the cleaned headlines current. Deliveries compete by their own time, so their order of arrival is free."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.table = MergedTable(spark, f"{folder}/headlines", latest_per_id)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ def is_blank(text: Column) -> Column:
 
 def is_number(word: Column) -> Column:
     """True for a word made only of digits. Fractions such as ½ are not digits."""
-    return word.rlike(rf"\A(?=\p{{N}}){DIGIT}++\z")
+    # Most words start with an ASCII letter, and comparing is far cheaper than matching.
+    return ~word.between("A", "~") & word.rlike(rf"\A{DIGIT}++\z")
 
 
 def trim_white_space(text: Column) -> Column:

@@ -10,7 +10,7 @@ from phrasemill.functions.text import NOT_SPACE, SPACE
 # Members of a character class for a Unicode word character. Java's own \w is ASCII, and (?U)\w adds combining marks.
 WORD_CHARS = r"\p{L}\p{N}_"
 
-WORD_PATTERN = rf"[{WORD_CHARS}][{WORD_CHARS}']+"
+WORD_PATTERN = rf"[{WORD_CHARS}][{WORD_CHARS}']++"
 ART_PATTERN = r"\p{Punct}{2,}"
 SYMBOL_PATTERN = rf"[^\p{{ASCII}}{SPACE}{WORD_CHARS}]"
 EMOJI_PATTERN = f"{WORD_PATTERN}|{ART_PATTERN}|{SYMBOL_PATTERN}"
@@ -72,11 +72,16 @@ def ngrams(words: Column, n: int) -> Column:
 
     ``words`` is read several times, so pass a column rather than a tokeniser expression.
     """
-    count = F.greatest(F.size(words) - (n - 1), F.lit(0))
-    phrases = F.slice(words, 1, count)
-    for start in range(2, n + 1):
-        phrases = F.zip_with(phrases, F.slice(words, start, count), lambda left, word: F.concat_ws(" ", left, word))
-    return phrases
+
+    def phrase(word: Column, index: Column) -> Column:
+        return F.concat_ws(" ", word, *[words[index + offset] for offset in range(1, n)])
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (n - 1), F.lit(0))), phrase)
+
+
+def tail(tokens: Column, skip: int) -> Column:
+    """An array without its first ``skip`` elements."""
+    return F.slice(tokens, 1 + skip, 1 << 30)
 
 
 def each(tokens: Column) -> Column:
@@ -85,4 +90,4 @@ def each(tokens: Column) -> Column:
     Below the explode of a bare column Catalyst adds a not-empty filter, and that filter would tokenise every text a
     second time. It adds none for an expression.
     """
-    return F.explode(F.slice(tokens, 1, 1 << 30))
+    return F.explode(tail(tokens, 0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.dates import next_month
 from phrasemill.functions.scores import smoothed_idf
-from phrasemill.functions.tokens import lower_word_runs, ngrams, treebank_tokens
+from phrasemill.functions.tokens import each, lower_word_runs, ngrams, tail, treebank_tokens
 from phrasemill.operators.lookup import Lookup, with_group_total
 from phrasemill.operators.ranking import number_rows, top_rows
 from phrasemill.operators.wordlists import Stopwords
@@ -27,12 +27,23 @@ def with_phrase_words(texts: DataFrame, text_col: str, stopwords: Stopwords) ->
     return tokens.withColumn("words", lower_word_runs(F.col("words")))
 
 
-def explode_phrases(
-    texts: DataFrame, keep_cols: Sequence[str], sizes: Sequence[int] = SIZES, once_per_text: bool = False
-) -> DataFrame:
-    """One row per occurrence of a ``phrase`` in the ``words`` of a text, or one per text that holds it."""
-    phrases = F.concat(*[ngrams(F.col("words"), size) for size in sizes])
-    return texts.select(*keep_cols, F.explode(F.array_distinct(phrases) if once_per_text else phrases).alias("phrase"))
+def phrase_occurrences(texts: DataFrame, keep_cols: Sequence[str], sizes: Sequence[int] = SIZES) -> DataFrame:
+    """One row per occurrence of a ``phrase`` in the ``words`` of a text.
+
+    The words are exploded beside their successors and joined afterwards, which keeps all of it in generated code.
+    """
+    names = [f"_word_{offset}" for offset in range(max(sizes))]
+    runs = F.arrays_zip(*[tail(F.col("words"), offset).alias(name) for offset, name in enumerate(names)])
+    phrases = F.array(*[F.when(F.isnotnull(names[size - 1]), F.concat_ws(" ", *names[:size])) for size in sizes])
+    rows = texts.select(*keep_cols, F.inline(runs)).select(*keep_cols, F.explode(phrases).alias("phrase"))
+    return rows.where("phrase IS NOT NULL")
+
+
+def document_frequencies(texts: DataFrame, group_cols: Sequence[str], sizes: Sequence[int] = SIZES) -> DataFrame:
+    """Per group and ``phrase``, the ``count`` of texts whose ``words`` hold it."""
+    distinct = F.array_distinct(F.concat(*[ngrams(F.col("words"), size) for size in sizes]))
+    held = texts.withColumn("_phrases", distinct).select(*group_cols, each(F.col("_phrases")).alias("phrase"))
+    return held.groupBy(*group_cols, "phrase").count()
 
 
 def phrase_size() -> Column:
@@ -42,7 +53,7 @@ def phrase_size() -> Column:
 
 def phrase_counts(texts: DataFrame, id_col: str, sizes: Sequence[int] = SIZES) -> DataFrame:
     """``tf``: how often each phrase occurs in each text, overlapping occurrences included."""
-    counts = explode_phrases(texts, [id_col], sizes).groupBy(id_col, "phrase").count()
+    counts = phrase_occurrences(texts, [id_col], sizes).groupBy(id_col, "phrase").count()
     return counts.select(id_col, "phrase", phrase_size().alias("n_words"), F.col("count").cast("int").alias("tf"))
 
 
@@ -57,14 +68,16 @@ def phrase_weights(
     texts = materialize(texts.withColumn("_text", F.monotonically_increasing_id()).select(*carried, "words"), "words")
 
     # Most phrases occur in a single text. Leaving them out keeps the joined table a fraction of the size.
-    holders = explode_phrases(texts, group_cols, sizes, once_per_text=True).groupBy(*group_cols, "phrase").count()
+    holders = document_frequencies(texts, group_cols, sizes)
     repeated = Lookup(holders.where("count > 1"), [*group_cols, "phrase"], uses="count")
 
+    # One shuffle by text serves both the count and the norm. A broadcast keeps it, so it can then move whole texts.
     texts = with_group_total(texts, texts, group_cols, "n_texts", F.count("*"))
-    occurrences = repeated.attach(explode_phrases(texts, [*carried, "n_texts"], sizes), how="left", df="count")
+    texts = texts.repartition("_text") if repeated.is_small else texts
+    found = repeated.attach(phrase_occurrences(texts, [*carried, "n_texts"], sizes), how="left", df="count")
+    found = found if repeated.is_small else found.repartition("_text")
 
-    # One shuffle by text serves both the count and the norm.
-    counts = occurrences.fillna(1, "df").repartition("_text").groupBy(*carried, "n_texts", "phrase", "df").count()
+    counts = found.fillna(1, "df").groupBy(*carried, "n_texts", "phrase", "df").count()
     raw = counts.select(
         *carried,
         "phrase",
@@ -117,7 +130,7 @@ def monthly_trends(texts: DataFrame, month_col: str, k: int, sizes: Sequence[int
         both = counts.select(*keys, F.inline(F.array(now, later))).groupBy(month_col, *keys)
         return both.agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before"))
 
-    holders = explode_phrases(texts, [month_col], sizes, once_per_text=True).groupBy(month_col, "phrase").count()
+    holders = document_frequencies(texts, [month_col], sizes)
     totals = beside_previous_month(texts.groupBy(month_col).count()).toDF(month_col, "total", "total_before")
     # Four-digit years have 108,000 months in all, which bounds the broadcast.
     changes = beside_previous_month(holders, "phrase").join(

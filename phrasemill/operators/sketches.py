@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.functions.tokens import each, ngrams
+from phrasemill.functions.tokens import each, tail
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -17,13 +17,18 @@ _UNITS = ("words", "bigrams", "trigrams")
 
 def vocabulary_sizes(texts: DataFrame, scope: Column) -> DataFrame:
     """Per scope and for ``all``: exact ``n_texts`` and ``n_words``, estimated distinct words, bigrams and trigrams."""
-    words = F.col("words")
-    units = F.arrays_zip(words, ngrams(words, 2).alias("bigrams"), ngrams(words, 3).alias("trigrams"))
-    rows = texts.select(scope.alias("scope"), F.posexplode_outer(units).alias("position", "unit"))
+    runs = F.arrays_zip(*[tail(F.col("words"), offset).alias(unit) for offset, unit in enumerate(_UNITS)])
+    rows = texts.select(scope.alias("scope"), F.posexplode_outer(runs).alias("position", "run"))
+    # A sketch only needs a phrase's hash, so the phrase itself is never built.
+    hashes = {
+        unit: F.when(F.isnotnull(f"run.{unit}"), F.xxhash64(*[f"run.{name}" for name in _UNITS[:size]]))
+        for size, unit in enumerate(_UNITS, 1)
+    }
+    rows = rows.withColumns(hashes)
     parts = rows.groupBy("scope").agg(
         F.count_if(F.expr("coalesce(position, 0) = 0")).alias("n_texts"),
         F.count("position").alias("n_words"),
-        *[F.hll_sketch_agg(f"unit.{unit}", _HLL_BITS).alias(unit) for unit in _UNITS],
+        *[F.hll_sketch_agg(unit, _HLL_BITS).alias(unit) for unit in _UNITS],
     )
     whole = parts.agg(
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_texts", "n_words")],

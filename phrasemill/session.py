@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Text takes much work per byte, so small shuffles should not be merged into fewer tasks than there are cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One job has more stages than the default cache holds classes, and a stream repeats them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression costs more than planning the query.

@@ -11,13 +11,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.sources import filesystem
 
-_own_folders: WeakKeyDictionary = WeakKeyDictionary()
+_own_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -35,14 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, valid until the application or the enclosing ``scratch_scope`` ends."""
-    context = spark.sparkContext
-    if context not in _own_folders:
-        folder = f"{shared_folder(spark)}/phrasemill-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        folder = f"{shared}/phrasemill-{uuid.uuid4().hex}"
         store, located = filesystem.resolve(spark, folder)
         store.mkdirs(located)
         store.deleteOnExit(located)
-        _own_folders[context] = folder
-    return f"{_scope.get() or _own_folders[context]}/{label}-{uuid.uuid4().hex[:12]}"
+        _own_folders[shared] = folder
+    return f"{_scope.get() or _own_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager

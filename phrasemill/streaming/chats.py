@@ -9,7 +9,7 @@ from phrasemill.functions.dates import utc_day, utc_week_start
 from phrasemill.operators.clouds import MAX_WORDS, heaviest
 from phrasemill.operators.collocations import PairStatistics
 from phrasemill.operators.counting import occurrences, tally
-from phrasemill.operators.phrases import explode_phrases, with_phrase_words
+from phrasemill.operators.phrases import document_frequencies, with_phrase_words
 from phrasemill.operators.ranking import top_rows
 from phrasemill.operators.stems import Preprocessor
 from phrasemill.operators.tagging import with_tags
@@ -49,8 +49,8 @@ class WeeklyPhrases(ChatJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("week_start", utc_week_start(F.col("sent_at")))
         texts = with_phrase_words(dated, "utterance_text", self.stopwords)
-        held = explode_phrases(texts, ["week_start"], sizes=[2], once_per_text=True)
-        self.counts.upsert(batch_id, held.groupBy("week_start", "phrase").agg(F.count("*").alias("n_utterances")))
+        counts = document_frequencies(texts, ["week_start"], sizes=[2])
+        self.counts.upsert(batch_id, counts.withColumnRenamed("count", "n_utterances"))
 
     def read(self) -> DataFrame:
         return top_rows(self.counts.read(), [F.desc("n_utterances"), "phrase"], self.k, ["week_start"])

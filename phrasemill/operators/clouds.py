@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.errors import EmptyCorpusError
 from phrasemill.operators import counting
-from phrasemill.operators.collocations import MIN_SCORE, PairStatistics
+from phrasemill.operators.collocations import MIN_SCORE, PairStatistics, entries_per_text
 from phrasemill.operators.lookup import Lookup
 from phrasemill.operators.ranking import top_rows
 from phrasemill.operators.wordlists import Stopwords
@@ -45,13 +46,14 @@ def word_cloud(
     ``order_cols`` is a unique key that gives the reading order, which settles ties between spellings.
     """
     texts = with_cloud_words(texts, text_col, stopwords, options.rules)
-    if options.collocations:
-        pairs = PairStatistics.of_texts(texts, order_cols, group_cols, options.merge_plurals, options.chain_texts)
-        entries = pairs.entries(options.min_score)
-        cloud = pairs.with_spellings(heaviest(entries, "term", "n", group_cols, options.max_words))
+    top = partial(heaviest, word_col="term", weight_col="n", group_cols=group_cols, max_words=options.max_words)
+    if not options.collocations:
+        cloud = top(count_words(texts, order_cols, group_cols, options.merge_plurals))
+    elif set(order_cols) <= set(group_cols):
+        cloud = top(entries_per_text(texts, group_cols, options.merge_plurals, options.min_score))
     else:
-        terms = count_words(texts, order_cols, group_cols, options.merge_plurals)
-        cloud = heaviest(terms, "term", "n", group_cols, options.max_words)
+        pairs = PairStatistics.of_texts(texts, order_cols, group_cols, options.merge_plurals, options.chain_texts)
+        cloud = pairs.with_spellings(top(pairs.entries(options.min_score)))
     return cloud.select(*group_cols, "term", "word", "n", "place", "frequency")
 
 

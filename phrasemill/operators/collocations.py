@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.scores import log_likelihood_ratio
@@ -68,8 +68,7 @@ class PairStatistics:
         pairs = self._forms.attach(pairs, [*self.groups, "first_form"], first_term="term", n_first="n")
         pairs = self._forms.attach(pairs, [*self.groups, "second_form"], second_term="term", n_second="n")
         pairs = with_group_total(pairs, self.words(), self.groups, "n_total", F.sum("n"))
-        score = log_likelihood_ratio(F.col("n"), F.col("n_first"), F.col("n_second"), F.col("n_total"))
-        return pairs.withColumn("score", score).drop("split", "first_form", "second_form", "n_total")
+        return pairs.withColumn("score", _score()).drop("split", "first_form", "second_form", "n_total")
 
     def entries(self, min_score: float = MIN_SCORE) -> DataFrame:
         """Collocations, and words less their uses in collocations: ``term``, ``is_pair``, ``n``, ``n_before``.
@@ -105,9 +104,44 @@ class PairStatistics:
         return spelled.withColumnsRenamed(values).select(*chosen.columns, "word")
 
 
+def entries_per_text(
+    texts: DataFrame, key_cols: Sequence[str], merge_plurals: bool = True, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The entries ``term``, ``word`` and ``n`` of every text, with the unique key ``key_cols``, as a corpus of its own.
+
+    A text is one row and so fits one task. The texts are shuffled once, whole; windows then take the place of the
+    joins in ``PairStatistics``, and no word leaves its task.
+    """
+    found = counting.with_base(counting.occurrences(texts.repartition(*key_cols), key_cols), "word", merge_plurals)
+    text = Window.partitionBy(*key_cols)
+    found = found.withColumn("n_second", F.count("*").over(Window.partitionBy(*key_cols, "base")))
+    pair = F.struct(
+        F.lag("base").over(text.orderBy("position")).alias("first_base"),
+        F.col("base").alias("second_base"),
+        F.lag("n_second").over(text.orderBy("position")).alias("n_first"),
+        "n_second",
+        F.count("*").over(text).alias("n_total"),
+    )
+    both = F.expr("stack(2, NULL, word, pair, previous || ' ' || word) AS (pair, word)")
+    spellings = found.withColumn("pair", pair).select(*key_cols, "position", both).where("word IS NOT NULL")
+    tallies = counting.tally(spellings, [*key_cols, "pair", "word"], key_cols)
+    terms = counting.fused_spellings(tallies, [*key_cols, "pair"], merge_plurals, is_partitioned=True)
+
+    kept = terms.select("*", "pair.*").where(F.isnull("pair") | (_score() > min_score))
+    postings = F.expr("stack(3, base, n, struct(term, word), first_base, -n, NULL, second_base, -n, NULL)")
+    ledger = counting.with_base(kept, "term", merge_plurals).select(*key_cols, postings.alias("base", "n", "entry"))
+    totals = ledger.dropna(subset="base").groupBy(*key_cols, "base")
+    totals = totals.agg(F.sum("n").alias("n"), F.max("entry").alias("entry"))
+    return totals.where("n > 0").select(*key_cols, "entry.*", "n")
+
+
 def with_text_counts(pairs: DataFrame, texts: DataFrame, id_col: str) -> DataFrame:
     """Add ``n_texts`` to fused pairs: the number of texts whose ``words`` hold the pair in any of its forms."""
     wanted = Lookup(counting.with_base(pairs, "term"), ["base"])
     found = counting.with_base(counting.as_pairs(counting.occurrences(texts, [id_col]))).select(id_col, "base")
     holders = wanted.attach(found).groupBy("base").agg(F.count_distinct(id_col).alias("n_texts"))
     return wanted.table.join(holders, "base").select(*pairs.columns, "n_texts")
+
+
+def _score() -> Column:
+    return log_likelihood_ratio(F.col("n"), F.col("n_first"), F.col("n_second"), F.col("n_total"))

@@ -57,17 +57,21 @@ def fused_counts(tallies: DataFrame, key_cols: Sequence[str] = (), merge_plurals
     return _with_term(counts).select(*key_cols, "term", "n", "n_plural")
 
 
-def fused_spellings(tallies: DataFrame, key_cols: Sequence[str] = (), merge_plurals: bool = True) -> DataFrame:
+def fused_spellings(
+    tallies: DataFrame, key_cols: Sequence[str] = (), merge_plurals: bool = True, is_partitioned: bool = False
+) -> DataFrame:
     """``fused_counts`` with each term's standard spelling ``word`` and its number of spellings ``n_spellings``.
 
     The standard spelling is the most frequent one, merged plurals counting without their ``s``. Ties go to the
-    spelling met first, non-plurals before plurals.
+    spelling met first, non-plurals before plurals. Tallies that are partitioned by one of their keys need no shuffle.
     """
     spellings = with_base(tallies, merge_plurals=merge_plurals).withColumn(
         "root", F.expr("if(has_s, left(word, length(word) - 1), word)")
     )
-    # A base has one tally per spelling, however frequent it is. One shuffle by base serves both aggregations.
-    roots = spellings.repartition(*key_cols, "base").groupBy(*key_cols, "base", "root").agg(
+    if not is_partitioned:
+        # A base has one tally per spelling, however frequent it is. One shuffle by base serves both aggregations.
+        spellings = spellings.repartition(*key_cols, "base")
+    roots = spellings.groupBy(*key_cols, "base", "root").agg(
         F.sum("n").alias("n"),
         F.expr("sum(if(has_s, n, 0)) AS n_with_s"),
         F.count("*").alias("n_spellings"),

@@ -15,6 +15,8 @@ def spark():
         # On tiny tables the JVM's optimising compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
+        # One test makes a stage lose each of its inputs in turn.
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session(local_cores=4, settings=settings)

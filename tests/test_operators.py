@@ -16,7 +16,8 @@ from phrasemill.operators.sketches import frequent_words
 from phrasemill.operators.words import WordRules, unicode_pattern, with_segments
 from phrasemill.plans import clouds, housekeeping, phrases, terms, words
 from phrasemill.plans.inputs_sql import HEADLINES, with_cloud_words, with_phrase_words
-from tests.support import assert_matches_sql, executed_plan, rows_of, run_sql, stopwords_of
+from phrasemill.sources.tables import read_table
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, rows_of, run_sql, stopwords_of
 from tests.test_queries_against_sql import SQL
 
 
@@ -85,6 +86,16 @@ def test_groups_without_words_are_reported(spark):
     assert sorted(row.id for row in groups_without_cloud(files, tables, "id").collect()) == [2, 3]
 
 
+@pytest.mark.parametrize("merge_plurals", [True, False])
+def test_a_cloud_per_text_takes_one_shuffle_and_equals_a_cloud_per_group(spark, odd_tables, merge_plurals):
+    files = read_table(spark, odd_tables, "text_files").withColumn("same_id", F.col("file_id"))
+    stopwords, options = stopwords_of(spark, "the"), CloudOptions(merge_plurals=merge_plurals, min_score=10)
+    per_text = word_cloud(files, "body", ["file_id"], stopwords, ["file_id"], options)
+    per_group = word_cloud(files, "body", ["same_id"], stopwords, ["file_id"], options)
+    assert executed_plan(per_text).count("Exchange") == 1
+    assert_same_rows(rows_of(per_text), rows_of(per_group))
+
+
 def test_a_bad_pattern_is_refused_before_any_table_is_opened(spark):
     with pytest.raises(InvalidPatternError, match="Unclosed"):
         words.custom_pattern_counts(spark, "/no/such/folder", pattern=r"[\w")

@@ -38,10 +38,11 @@ def number_rows(frame: DataFrame, order: Order, limit: int | None = None) -> Dat
     Rows are numbered within sorted range partitions, then shifted by the sizes of the partitions before theirs.
     The table of shifts has one row per partition.
     """
-    ranges = _sorted_ranges(frame, order).withColumn("_offset", F.monotonically_increasing_id() % (1 << 33))
+    # The lower 33 bits of the id count the rows of a partition.
+    offset = F.monotonically_increasing_id() % (1 << 33)
     if limit is not None:
-        ranges = ranges.where(F.col("_offset") < limit)
-    ranges = materialize(ranges, "ranges")
+        frame = frame.sortWithinPartitions(*order).where(offset < limit)
+    ranges = materialize(_sorted_ranges(frame, order).withColumn("_offset", offset), "ranges")
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     starts = ranges.groupBy("_range").count().select("_range", rows_before.alias("_start"))
     place = F.expr("_start + _offset + 1 AS place")

@@ -49,6 +49,11 @@ class MergedTable:
         rows = read_results(self.spark, self.folder, version + pending)
         return self.merge(rows) if pending else rows
 
+    def read_unmerged(self) -> DataFrame:
+        """The stored rows, possibly several per key, for a reader that aggregates them anyway."""
+        version, pending = self._parts()
+        return read_results(self.spark, self.folder, version + pending)
+
     def _parts(self) -> tuple[list[str], list[str]]:
         latest = self.versions.latest()
         version = [self.versions.path(latest)] if latest >= 0 else []

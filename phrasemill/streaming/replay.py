@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.sources import filesystem
 from phrasemill.streaming.base import StreamJob
 
 
@@ -14,8 +15,14 @@ def replay(table: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
     The job stops after every delivery and resumes from its checkpoint. Rows are dealt out in turn, so copies and
     corrections arrive in other batches than their originals, and out of order.
     """
-    inbox = f"{job.folder}/inbox"
+    spark, waiting, inbox = table.sparkSession, f"{job.folder}/waiting", f"{job.folder}/inbox"
+    dealt = table.withColumn("delivery", F.col("_metadata.row_index") % deliveries)
+    dealt.write.partitionBy("delivery").parquet(waiting)
+    stream = spark.readStream.schema(table.schema).parquet(f"{inbox}/*")
     for delivery in range(deliveries):
-        table.where(F.col("_metadata.row_index") % deliveries == delivery).write.mode("append").parquet(inbox)
-        job.start(table.sparkSession.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
+        if filesystem.exists(spark, f"{waiting}/delivery={delivery}"):
+            filesystem.move(spark, f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
+        else:
+            spark.createDataFrame([], table.schema).write.parquet(f"{inbox}/{delivery}")
+        job.start(stream).awaitTermination()
     return job.read()

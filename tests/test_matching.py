@@ -71,6 +71,13 @@ def test_kernel_at_the_borders_of_its_masks(length):
     assert kernel_matches(texts, [phrase], 0.3) == expected
 
 
+def test_kernel_on_pasted_blobs():
+    # Made-up noise that stands for pasted attachments; each blob resembles only itself.
+    blobs = ["".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz0123456789", k=5000)) for seed in range(12)]
+    found = kernel_matches([f"Look: {blob}" for blob in blobs], [f"look {blob}" for blob in blobs], 0.605)
+    assert found == [(n, n, 2 * 5004 / 10_011) for n in range(12)]
+
+
 def test_similarity_is_not_symmetric():
     assert kernel_matches(["tide"], ["diet"], 0.1) == [(0, 0, 0.25)]
     assert kernel_matches(["diet"], ["tide"], 0.1) == [(0, 0, 0.5)]

@@ -18,7 +18,6 @@ import time
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,17 +115,13 @@ class StageResult:
 
 
 class HeadlineAnalysis:
-    """The three analyses of one stored table of cleaned headlines."""
+    """The three analyses of one stored table of cleaned headlines, named after its ``fingerprint``."""
 
     def __init__(
         self, headlines: DataFrame, lists: WordLists, output_dir: str, settings: TopicSettings = TopicSettings()
     ):
         self.headlines, self.lists, self.output_dir, self.settings = headlines, lists, output_dir, settings
-
-    @cached_property
-    def fingerprint(self) -> str:
-        """Eight hex digits that depend only on the headlines' ids, dates and texts."""
-        return fingerprint(self.headlines)
+        self.fingerprint = fingerprint(headlines)
 
     def path(self, stage: str) -> str:
         """Where a stage's output for these headlines lies."""
@@ -150,10 +145,10 @@ class HeadlineAnalysis:
         return tag_phrases(self.headlines.select("headline_id", "headline_text"), "headline_text", self.lists)
 
     def word_table(self) -> DataFrame:
-        """The cloud of all headlines read as one text, by date and id."""
+        """The cloud of all headlines read as one text by date and id, heaviest entry first."""
         order, stopwords = ["publish_date", "headline_id"], self.lists.stopwords("cloud")
         cloud = word_cloud(self.headlines, "headline_text", order, stopwords, options=CloudOptions(chain_texts=True))
-        return require_words(cloud)
+        return require_words(cloud.coalesce(1).sortWithinPartitions("place"))
 
 
 def run_analysis(

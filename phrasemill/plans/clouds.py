@@ -18,11 +18,13 @@ from phrasemill.sources.scratch import scratch_path
 from phrasemill.sources.tables import read_table
 
 
-def text_file_word_clouds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a cloud for each text file, with the stopwords of a stopword file, and report the files without words."""
+def text_file_word_clouds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_folder: str | None = None
+) -> DataFrame:
+    """Store a cloud for each text file, of the table or of ``text_folder``, and report the files without words."""
     stopword_file = scratch_path(spark, "stopwords")
     read_table(spark, data_dir, "stopword_lists").where("list_name = 'cloud'").select("entry").write.text(stopword_file)
-    files = inputs.texts(spark, data_dir, "text_files")
+    files = text_folder or inputs.texts(spark, data_dir, "text_files")
     return write_file_clouds(spark, files, stopword_file, output_dir or scratch_path(spark, "clouds"))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import is_number
-from phrasemill.functions.tokens import EMOJI_PATTERN, each, token_kind
+from phrasemill.functions.tokens import EMOJI_PATTERN, each, slash_segments, token_kind
 from phrasemill.operators import counting
 from phrasemill.operators.clouds import count_words
 from phrasemill.operators.collocations import MIN_SCORE, PairStatistics, with_text_counts
@@ -54,10 +56,12 @@ def long_word_and_number_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return terms.select("term", "n", is_number(F.col("term")).alias("is_number"))
 
 
-def segmented_text_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def segmented_text_filter(
+    spark: SparkSession, data_dir: str, segmenter: Callable[[Column], Column] = slash_segments
+) -> DataFrame:
     """Turn the files that an outside segmenter has cut into space-separated words, ready for counting."""
     files = inputs.texts(spark, data_dir, "text_files").where("kind = 'segmented'")
-    kept = with_segments(files, "body", inputs.stopwords(spark, data_dir, "segment"))
+    kept = with_segments(files, "body", inputs.stopwords(spark, data_dir, "segment"), segmenter)
     return kept.selectExpr("file_id", "array_join(segments, ' ') AS filtered_text", "size(segments) AS n_segments")
 
 

@@ -21,7 +21,7 @@ SCHEMAS = {
 }
 
 # Below this many bytes per core Spark gives a table, or a shuffle of it, fewer tasks than there are cores.
-_MIN_BYTES_PER_CORE = 16 << 20
+MIN_BYTES_PER_CORE = 16 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal the rows of a small table out to all cores, which pays off before tokenising. A large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = filesystem.size_in_bytes(rows.sparkSession, _path(data_dir, name)) < cores * _MIN_BYTES_PER_CORE
+    is_small = filesystem.size_in_bytes(rows.sparkSession, _path(data_dir, name)) < cores * MIN_BYTES_PER_CORE
     return rows.repartition(cores) if is_small else rows
 
 

@@ -16,6 +16,10 @@ def stopwords_of(spark, *entries):
     return Stopwords(spark.createDataFrame([(entry,) for entry in entries], "entry string"))
 
 
+def optimized_plan(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
 def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

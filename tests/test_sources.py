@@ -8,7 +8,7 @@ import pytest
 
 from phrasemill.errors import MissingSourceError
 from phrasemill.operators.wordlists import list_words
-from phrasemill.sources import feed, folders, scratch, text_files
+from phrasemill.sources import feed, filesystem, folders, scratch, text_files
 from tests.support import assert_same_rows, rows_of
 
 HEADER = "publish_date,headline_text,headline_id"
@@ -80,6 +80,14 @@ def test_other_file_types_are_refused(spark, tmp_path):
         folders.read_folder(spark, str(tmp_path), "json")
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    outside = scratch.materialize(spark.range(3), "outside")
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(outside, "inside").inputFiles()
+        assert all(filesystem.exists(spark, file) for file in inside)
+    assert outside.count() == 3 and not any(filesystem.exists(spark, file) for file in inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

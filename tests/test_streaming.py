@@ -3,11 +3,13 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from phrasemill.plans import housekeeping_sql, ingest_sql, inputs, streams_sql
+from phrasemill.operators.tagging import with_tags
+from phrasemill.operators.topics import TopicModel
+from phrasemill.plans import housekeeping_sql, ingest_sql, inputs, phrases, streams_sql
 from phrasemill.sources.tables import read_table
 from phrasemill.streaming import chats, headlines
 from phrasemill.streaming.base import MergedTable, summed_by
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 def run_with_a_stop(job, table, tmp_path):
@@ -60,6 +62,24 @@ def test_chat_counters(spark, odd_tables, tmp_path, kind, stopword_list, sql):
     assert_matches_sql(run_with_a_stop(job, read_table(spark, odd_tables, "utterances"), tmp_path), odd_tables, sql)
 
 
+def test_phrase_tagger(spark, odd_tables, tmp_path):
+    ranking = phrases.chat_top_phrases(spark, odd_tables, str(tmp_path / "phrases"))
+    job = chats.PhraseTagger(spark, str(tmp_path / "job"), str(tmp_path / "phrases"))
+    streamed = run_with_a_stop(job, read_table(spark, odd_tables, "utterances"), tmp_path)
+    at_once = with_tags(inputs.utterances(spark, odd_tables), "utterance_text", ranking)
+    assert_same_rows(rows_of(streamed), rows_of(at_once.select(*streamed.columns)))
+
+
+def test_topic_labeller(spark, odd_tables, tmp_path):
+    preprocessor = inputs.preprocessor(spark, odd_tables)
+    model = TopicModel.fit(inputs.headline_corpus(spark, odd_tables))
+    model.save(str(tmp_path / "model"))
+    job = chats.TopicLabeller(spark, str(tmp_path / "job"), str(tmp_path / "model"), preprocessor)
+    streamed = run_with_a_stop(job, read_table(spark, odd_tables, "utterances"), tmp_path)
+    at_once = model.score(preprocessor.with_stems(inputs.utterances(spark, odd_tables), "utterance_text"))
+    assert_same_rows(rows_of(streamed), rows_of(at_once.select(*streamed.columns)))
+
+
 def test_a_merged_table_compacts_and_ignores_repeated_batches(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), summed_by("key"))
     for batch_id in range(7):

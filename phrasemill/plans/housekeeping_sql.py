@@ -7,7 +7,7 @@ _IN_FIRST_LOAD = "(received_at < TIMESTAMPTZ '2024-03-13 00:00:00+00')"
 CLEANED_HEADLINES = cleaned()
 
 CLEANING_REPORT = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT timezone('UTC', received_at)::DATE AS received_day, CASE
         WHEN NOT regexp_matches(coalesce(headline_id, ''), '{NOT_SPACE}') THEN 'no id'
         WHEN NOT regexp_matches(coalesce(headline_text, ''), '{NOT_SPACE}') THEN 'no text'
@@ -19,7 +19,7 @@ SELECT received_day, count(*) AS n_rows,
     count(*) FILTER (fate = 'no id') AS n_no_id, count(*) FILTER (fate = 'no text') AS n_no_text,
     count(*) FILTER (fate = 'no date') AS n_no_date, count(*) FILTER (fate = 'kept') AS n_kept,
     count(*) FILTER (fate = 'duplicate') AS n_duplicate
-FROM judged GROUP BY received_day"""
+FROM classified GROUP BY received_day"""
 
 MERGED_HEADLINES = f"""
 SELECT merged.*, CASE

@@ -5,7 +5,7 @@ from phrasemill.plans.inputs_sql import IS_COMPLETE, NOT_SPACE, UTTERANCES, trim
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
 _RECORD = f"^{_FIELD},{_FIELD},{_FIELD}$"
 
-_JUDGED_LINES = f"""(
+_CLASSIFIED_LINES = f"""(
 SELECT *, CASE
     WHEN line_no = 1 OR line_text = '' THEN 'skipped'
     WHEN NOT regexp_matches(line_text, '{_RECORD}') THEN 'bad_fields'
@@ -18,7 +18,7 @@ FROM (
 
 FEED_RECORDS = f"""
 SELECT file_name, try_cast(fields[1] AS INT) AS publish_date, fields[2] AS headline_text, fields[3] AS headline_id
-FROM {_JUDGED_LINES} WHERE verdict = 'accepted'"""
+FROM {_CLASSIFIED_LINES} WHERE verdict = 'accepted'"""
 
 FEED_FILE_REPORT = f"""
 SELECT file_name,
@@ -27,7 +27,7 @@ SELECT file_name,
     count(*) FILTER (verdict = 'bad_date') AS n_bad_date,
     count(*) FILTER (verdict = 'accepted') AS n_accepted,
     min(line_no) FILTER (verdict IN ('bad_fields', 'bad_date')) AS first_bad_line
-FROM {_JUDGED_LINES} GROUP BY file_name"""
+FROM {_CLASSIFIED_LINES} GROUP BY file_name"""
 
 FEED_SNAPSHOT = f"""
 SELECT headline_id, publish_date, headline_text, '9_5_2024' AS snapshot FROM ({FEED_RECORDS}) WHERE {IS_COMPLETE}

@@ -23,12 +23,21 @@ def test_a_folder_of_plain_feed_files(spark, tmp_path):
     (source / "left.csv.tmp").write_text(f"{HEADER}\n1,ignored,1\n")
     records = feed.read_feed(spark, str(source), str(tmp_path / "rejected"))
     assert [tuple(row) for row in records.collect()] == [("a b+c.csv", 20240101, 'Storm, "big"', "007")]
-    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "rejected")).collect())) == [
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "rejected" / "read-*")).collect())) == [
         ("a b+c.csv", 4, "bad_date", "x,bad date,1"),
         ("a b+c.csv", 5, "bad_fields", "1,short"),
     ]
 
 
+def test_every_read_of_a_changing_feed_keeps_its_rejected_lines(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for broken in ("first", "second"):
+        (tmp_path / "feed" / "day.csv").write_text(f"{HEADER}\n{broken}\n")
+        feed.read_feed(spark, str(tmp_path / "feed"), str(tmp_path / "rejected"))
+    rejected = spark.read.parquet(str(tmp_path / "rejected" / "read-*"))
+    assert sorted(row.line_text for row in rejected.collect()) == ["first", "second"]
+
+
 def test_a_missing_feed_is_one_clear_error(spark, tmp_path):
     with pytest.raises(MissingSourceError, match="source folder does not exist"):
         feed.read_feed(spark, str(tmp_path / "nowhere"), str(tmp_path / "rejected"))

@@ -12,11 +12,13 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from phrasemill.sources import filesystem
+from phrasemill.sources.literals import literal_table
 from phrasemill.sources.scratch import scratch_path, write_and_reopen
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 100_000
 ROWS_PER_SALT = 20_000
@@ -54,8 +56,7 @@ class Lookup:
         table = self.table.select(*self.keys, *values.values()).toDF(*keys, *values)
         columns = [*rows.columns, *values]
         if not self.is_small and (hot_keys := self._hot_keys(rows, on)):
-            # The salt is a hash of the row's values, so a retried task sends every row the same way again.
-            one_salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
+            one_salt = F.pmod(_scatter(rows), "_salts")
             every_salt = F.expr("explode(sequence(0, _salts - 1))")
             rows = _with_salt_counts(rows, on, hot_keys).withColumn("_salt", one_salt)
             table = _with_salt_counts(table, keys, hot_keys).withColumn("_copy", every_salt)
@@ -83,6 +84,15 @@ def with_group_total(
     return Lookup(totals, group_cols, uses=name).attach(rows, **{name: name})
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A hash that differs even among equal rows, unless they lie in one partition, which is small enough for a task.
+
+    It does not depend on the order within a partition, so a retried task sends every row the same way again.
+    """
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.xxhash64(F.spark_partition_id(), *plain)
+
+
 def _with_salt_counts(side: DataFrame, keys: Sequence[str], hot_keys: dict[int, int]) -> DataFrame:
-    salts = side.sparkSession.createDataFrame(list(hot_keys.items()), "_hash bigint, _salts bigint")
+    salts = literal_table(side.sparkSession, hot_keys.items(), _hash="bigint", _salts="bigint")
     return side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(salts), "_hash", "left").fillna(1, "_salts")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from phrasemill.errors import MissingSourceError
@@ -39,6 +41,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(located).getLength()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, located = resolve(spark, path)
+    with closing(filesystem.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one."""
     filesystem, located = resolve(spark, path)

@@ -30,6 +30,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def read_stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table with whatever columns its files have."""
+    filesystem.require(spark, _path(data_dir, name), f"table '{name}'")
+    return spark.read.parquet(_path(data_dir, name))
+
+
 def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal the rows of a small table out to all cores, which pays off before tokenising. A large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,0 +1,108 @@
+"""Normalised lines: their SimHash, and the edit distance between two of them."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from phrasemill.llm.kernels.words import BARE, Words, mix, ranges, slices
+
+_FOLDED_DIGITS = BARE.translate(bytes.maketrans(b"123456789", b"000000000"))
+
+# Votes are counted for eight bits at once, in the bytes of one integer, and a byte holds 255.
+_LOW_BITS = np.uint64(0x0101010101010101)
+_MAX_VOTES = 255
+
+
+def sketch(lines: pa.Array, n_blocks: int, block_bytes: int, fold_digits: bool) -> pa.Array:
+    """For each line its number of words, a 128-bit digest of their sequence, and its SimHash cut into blocks."""
+
+    def described(part: pa.Array) -> pa.Array:
+        words = _normalised(part, fold_digits)
+        hashes, worded = words.hashes(), words.counts > 0
+        digests, blocks = np.zeros((len(part), 2), np.uint64), np.zeros((len(part), n_blocks, 8), np.uint8)
+        if worded.any():
+            digests[worded] = _digests(hashes, words.counts[worded])
+            simhashes = _simhashes(hashes, words.counts[worded], n_blocks * block_bytes)
+            blocks[worded, :, :block_bytes] = simhashes.reshape(-1, n_blocks, block_bytes)
+        columns = {
+            "n_words": pa.array(words.counts),
+            "digest": pa.Array.from_buffers(pa.binary(16), len(part), [None, pa.py_buffer(digests)]).cast(pa.binary()),
+            "blocks": pa.ListArray.from_arrays(n_blocks * np.arange(len(part) + 1), blocks.view("<i8").ravel()),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    return pa.concat_arrays([described(lines[part]) for part in slices(lines)])
+
+
+def normalise(lines: pa.Array, fold_digits: bool) -> pa.Array:
+    """The normalised words of each line, joined by spaces."""
+
+    def joined(words: Words) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, words.strings().cast(pa.string())), " ")
+
+    return pa.concat_arrays([joined(_normalised(lines[part], fold_digits)) for part in slices(lines)])
+
+
+def are_within_edits(ours: pa.Array, theirs: pa.Array, limits: pa.Array) -> pa.Array:
+    """For each pair of normalised lines, whether at most its limit of word edits separates them."""
+    pairs = zip(ours, theirs, limits.to_pylist())
+    verdicts = [within_edits(one.as_py().split(" "), other.as_py().split(" "), limit) for one, other, limit in pairs]
+    return pa.array(verdicts, pa.bool_())
+
+
+def within_edits(one: Sequence, other: Sequence, limit: int) -> bool:
+    """Whether the Levenshtein distance is at most ``limit``.
+
+    Follows each diagonal as far as a growing number of edits reaches (Ukkonen, 1985), so long lines with few
+    differences take linear time.
+    """
+    if max(len(one), len(other)) - (Counter(one) & Counter(other)).total() > limit:
+        return False
+    goal, reached = len(other) - len(one), {0: -1}
+    for edits in range(limit + 1):
+        before, reached, spare = reached, {}, limit - edits
+        for diagonal in range(max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare) + 1):
+            last = min(len(one), len(other) - diagonal)
+            row = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
+            while row < last and one[row] == other[row + diagonal]:
+                row += 1
+            reached[diagonal] = min(row, last)
+        if reached.get(goal) == len(one):
+            return True
+    return False
+
+
+def _normalised(lines: pa.Array, fold_digits: bool) -> Words:
+    return Words(pc.utf8_lower(lines), _FOLDED_DIGITS if fold_digits else BARE, split_ideographs=True)
+
+
+def _digests(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    placed = mix(hashes + ranges(np.zeros_like(counts), counts).view(np.uint64))
+    return np.stack([np.add.reduceat(half, np.cumsum(counts) - counts) for half in (placed, mix(placed))], axis=1)
+
+
+def _simhashes(hashes: np.ndarray, counts: np.ndarray, n_bytes: int) -> np.ndarray:
+    """Each bit is the majority vote of a line's distinct words. If repeats voted, all long lines would look alike."""
+    tagged = np.sort(np.repeat(np.arange(len(counts), dtype=np.uint64) << 40, counts) | hashes >> 24)
+    tagged = tagged[np.concatenate([[True], tagged[1:] != tagged[:-1]])]
+    features, n_features = tagged << 24, np.bincount((tagged >> 40).view(np.int64)).astype(np.int32)
+
+    n_ballots = -(-n_features // _MAX_VOTES)
+    ballots = ranges(np.cumsum(n_features) - n_features, n_ballots, step=_MAX_VOTES)
+    first = np.cumsum(n_ballots) - n_ballots
+    later, later_lines = ranges(first + 1, n_ballots - 1), np.repeat(np.arange(len(counts)), n_ballots - 1)
+
+    def sixty_four_bits(seed: int) -> np.ndarray:
+        bits = mix(features + np.uint64(seed))
+        lanes = [np.add.reduceat(bits >> shift & _LOW_BITS, ballots) for shift in range(8)]
+        tallies = np.stack(lanes, axis=1).view(np.uint8)
+        votes = tallies[first].astype(np.int32)
+        np.add.at(votes, later_lines, tallies[later])
+        return np.packbits(votes > n_features[:, None] // 2, axis=1)
+
+    return np.hstack([sixty_four_bits(seed) for seed in range(-(-n_bytes // 8))])[:, :n_bytes]

@@ -11,7 +11,6 @@ from phrasemill.operators import clouds
 from phrasemill.operators.cleaning import apply_replacements
 from phrasemill.operators.clouds import CloudOptions, word_cloud
 from phrasemill.operators.counting import fused_counts
-from phrasemill.operators.sizing import fill_with_repeats, with_font_sizes
 from phrasemill.operators.words import WordRules, with_cloud_words
 from phrasemill.plans import inputs
 from phrasemill.sources.scratch import scratch_path
@@ -44,12 +43,6 @@ def cloud_from_weights(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store_clouds(tables, weights, "list_id", output_dir or scratch_path(spark, "clouds"))
 
 
-def sized_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make each caller's word weights ready to draw: short lists filled up with repeats, and a font size per entry."""
-    tables = clouds.cloud_from_weights(read_table(spark, data_dir, "word_weights"), ["list_id"]).drop("weight")
-    return with_font_sizes(fill_with_repeats(tables, ["list_id"]), ["list_id"])
-
-
 def color_grouped_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cloud of the single words of the lower-cased headlines, each with the color of its word group."""
     lowered = inputs.headlines(spark, data_dir).select(F.lower("headline_text").alias("text"))

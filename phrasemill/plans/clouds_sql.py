@@ -35,22 +35,6 @@ FROM (
     WHERE word IS NOT NULL AND isfinite(weight) AND weight >= 0 GROUP BY list_id, word)
 QUALIFY place <= 200"""
 
-SIZED_CLOUDS = f"""
-WITH RECURSIVE
-filled AS MATERIALIZED (
-    SELECT list_id, word, (place + turn * size)::INT AS place, frequency * smallest ** turn AS frequency
-    FROM (
-        SELECT *, unnest(range(ceil(200 / size)::INT)) AS turn
-        FROM (SELECT *, count(*) OVER lists AS size, min(frequency) OVER lists AS smallest
-            FROM ({WEIGHT_CLOUDS}) WINDOW lists AS (PARTITION BY list_id)))),
-sized AS (
-    SELECT *, 100 AS font_size FROM filled WHERE place = 1 AND frequency > 0
-    UNION ALL
-    SELECT filled.*, round_even((0.5 * (filled.frequency / sized.frequency) + 0.5) * font_size, 0)::INT
-    FROM sized JOIN filled ON filled.list_id = sized.list_id AND filled.place = sized.place + 1
-    WHERE filled.frequency > 0)
-SELECT * FROM sized WHERE font_size >= 4"""
-
 COLORED_CLOUD = f"""
 {counting(with_cloud_words(HEADLINES, "lower(headline_text)"), "headline_id")}
 SELECT *, coalesce((SELECT arg_min(color, group_no) FROM word_groups WHERE list_contains(words, word)), 'grey') AS color

@@ -56,7 +56,6 @@ SQL = {
     clouds.text_file_word_clouds: clouds_sql.FILE_CLOUDS,
     clouds.script_word_cloud: clouds_sql.SCRIPT_CLOUD,
     clouds.cloud_from_weights: clouds_sql.WEIGHT_CLOUDS,
-    clouds.sized_word_clouds: clouds_sql.SIZED_CLOUDS,
     clouds.color_grouped_cloud: clouds_sql.COLORED_CLOUD,
     clouds.monthly_word_clouds: clouds_sql.MONTHLY_CLOUDS,
     clouds.language_word_clouds: clouds_sql.LANGUAGE_CLOUDS,

@@ -101,7 +101,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, settings: PropagationSettings
     def total(score: str) -> Column:
         return F.round(F.sum(F.when(F.col("score") == score, F.col("amount")).otherwise(0.0)), 9).alias(score)
 
-    return reduce(DataFrame.unionByName, (step.table for step in steps)).groupBy("site").agg(total("trust"), total("distrust"))
+    amounts = reduce(DataFrame.unionByName, (step.table for step in steps))
+    return amounts.groupBy("site").agg(total("trust"), total("distrust"))
 
 
 def _host(url: Column) -> Column:

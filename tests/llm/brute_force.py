@@ -4,7 +4,11 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, zip_longest
+
+import pyarrow as pa
+
+from phrasemill.llm.kernels import simhash
 
 
 def lower(text):
@@ -186,3 +190,31 @@ def edit_distance(one, other):
 
 def line_words(line):
     return bare_words(re.sub("(?=[\u3000-\U0010ffff])", " ", re.sub("[0-9]", "0", line.lower())))
+
+
+def deduplicated_lines(docs):
+    """Compares all pairs of distinct lines. Only their SimHashes, which have a test of their own, are the library's."""
+    texts = sorted({(doc["doc_id"], doc["text"]) for doc in docs}, key=lambda doc: (doc[0] is None, doc[0] or 0))
+    distinct = sorted({" ".join(line_words(line)) for _, text in texts for line in (text or "").split("\n")} - {""})
+    blocks = simhash.sketch(pa.array(distinct), 16, 4, True).field("blocks").to_pylist()
+    keys = [set(enumerate(own)) for own in blocks]
+
+    def is_link(one, other):
+        if keys[one].isdisjoint(keys[other]):
+            return False
+        distance = sum((ours ^ theirs).bit_count() for ours, theirs in zip(blocks[one], blocks[other]))
+        ours, theirs = distinct[one].split(" "), distinct[other].split(" ")
+        limit = max(len(ours), len(theirs)) // 5
+        n_replaced = sum(word != rival for word, rival in zip_longest(ours, theirs))
+        return 3 * distance <= 512 and (n_replaced <= limit or edit_distance(ours, theirs) <= limit)
+
+    members = groups(len(distinct), (pair for pair in combinations(range(len(distinct)), 2) if is_link(*pair)))
+    group_of, seen = {line: min(group) for line, group in zip(distinct, members)}, set()
+    for doc_id, text in texts:
+        lines, kept = [] if text is None else text.split("\n"), []
+        for line in lines:
+            group = group_of.get(" ".join(line_words(line)))
+            if group is None or group not in seen:
+                kept.append(line)
+            seen.add(group)
+        yield dict(doc_id=doc_id, n_lines=len(lines), n_removed=len(lines) - len(kept), text=text and "\n".join(kept))

@@ -28,19 +28,22 @@ class Lookup:
     """A stored table with one or a few rows per key, ready to be joined to many rows. Null is a key like any other.
 
     If the table lists every frequent key, ``uses`` may name its column that says about how many rows refer to each.
-    Without it the rows are counted when hot keys have to be found.
+    Without it the rows are counted when hot keys have to be found. A table that outweighs the rows it is joined to
+    gains nothing from a broadcast, and can rule it out with ``may_broadcast``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], uses: str | None = None):
+    def __init__(self, table: DataFrame, keys: Sequence[str], uses: str | None = None, may_broadcast: bool = True):
         self._path = scratch_path(table.sparkSession, "lookup")
         self.table = write_and_reopen(table, self._path)
         self.keys = list(keys)
         self.uses = uses
+        self._may_broadcast = may_broadcast
 
     @cached_property
     def is_small(self) -> bool:
-        """True if the table's rows, uncompressed, are measured to be within ``MAX_BROADCAST_BYTES``."""
-        if filesystem.size_in_bytes(self.table.sparkSession, self._path) > MAX_BROADCAST_BYTES:
+        """True if it may be broadcast and its rows, uncompressed, are measured to be within ``MAX_BROADCAST_BYTES``."""
+        spark = self.table.sparkSession
+        if not self._may_broadcast or filesystem.size_in_bytes(spark, self._path) > MAX_BROADCAST_BYTES:
             return False
         row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(self.table.columns)
         return (self.table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

@@ -18,23 +18,18 @@ _LOW_BITS = np.uint64(0x0101010101010101)
 _MAX_VOTES = 255
 
 
-def sketch(lines: pa.Array, n_blocks: int, block_bytes: int, fold_digits: bool) -> pa.Array:
-    """For each line its number of words, a 128-bit digest of their sequence, and its SimHash cut into blocks."""
+def sketch(lines: pa.Array, n_bytes: int, fold_digits: bool) -> pa.Array:
+    """For each line its number of words, a 128-bit digest of their sequence, and a SimHash of ``n_bytes``."""
 
     def described(part: pa.Array) -> pa.Array:
         words = _normalised(part, fold_digits)
         hashes, worded = words.hashes(), words.counts > 0
-        digests, blocks = np.zeros((len(part), 2), np.uint64), np.zeros((len(part), n_blocks, 8), np.uint8)
+        digests, simhashes = np.zeros((len(part), 2), np.uint64), np.zeros((len(part), n_bytes), np.uint8)
         if worded.any():
             digests[worded] = _digests(hashes, words.counts[worded])
-            simhashes = _simhashes(hashes, words.counts[worded], n_blocks * block_bytes)
-            blocks[worded, :, :block_bytes] = simhashes.reshape(-1, n_blocks, block_bytes)
-        columns = {
-            "n_words": pa.array(words.counts),
-            "digest": pa.Array.from_buffers(pa.binary(16), len(part), [None, pa.py_buffer(digests)]).cast(pa.binary()),
-            "blocks": pa.ListArray.from_arrays(n_blocks * np.arange(len(part) + 1), blocks.view("<i8").ravel()),
-        }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+            simhashes[worded] = _simhashes(hashes, words.counts[worded], n_bytes)
+        columns = [pa.array(words.counts), _binary_rows(digests), _binary_rows(simhashes)]
+        return pa.StructArray.from_arrays(columns, ["n_words", "digest", "simhash"])
 
     return pa.concat_arrays([described(lines[part]) for part in slices(lines)])
 
@@ -81,6 +76,11 @@ def _normalised(lines: pa.Array, fold_digits: bool) -> Words:
     return Words(pc.utf8_lower(lines), _FOLDED_DIGITS if fold_digits else BARE, split_ideographs=True)
 
 
+def _binary_rows(matrix: np.ndarray) -> pa.Array:
+    fixed_width = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
+    return fixed_width.cast(pa.binary())
+
+
 def _digests(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     placed = mix(hashes + ranges(np.zeros_like(counts), counts).view(np.uint64))
     return np.stack([np.add.reduceat(half, np.cumsum(counts) - counts) for half in (placed, mix(placed))], axis=1)

@@ -87,12 +87,15 @@ def _remaining(text: Column) -> Column:
 def _grouped_lines(corpus: Corpus, rows: DataFrame, settings: LineSettings) -> DataFrame:
     n_blocks, block_bytes, fold_digits = settings.n_blocks, settings.block_bytes, settings.fold_digits
     sketched = F.arrow_udf(
-        lambda lines: sketch(lines, n_blocks, block_bytes, fold_digits),
-        "n_words bigint, digest binary, blocks array<bigint>",
+        lambda lines: sketch(lines, n_blocks * block_bytes, fold_digits),
+        "n_words bigint, digest binary, simhash binary",
     )
     normalised = F.arrow_udf(lambda lines: normalise(lines, fold_digits), "string")
     within_edits = F.arrow_udf(are_within_edits, "boolean")
 
+    def blocks(simhash: str) -> list[Column]:
+        return [F.substring(simhash, no * block_bytes + 1, block_bytes) for no in range(n_blocks)]
+
     def allowed_edits(ours: Column, theirs: Column) -> Column:
         return F.floor(F.greatest(ours, theirs) * (100 - settings.min_percent) / 100)
 
@@ -108,24 +111,31 @@ def _grouped_lines(corpus: Corpus, rows: DataFrame, settings: LineSettings) -> D
     lines = rows.select(*KEY, F.posexplode(F.split(corpus.text, "\n")).alias("line_no", "line"))
     items = lines.select(document_order("line_no").alias("place"), sketched("line").alias("sketch"))
     items = materialize(items.select("place", "sketch.*"), "lines").where("n_words > 0")
-    nodes = stars.distinct_nodes(items, "n_words", "blocks")
+    nodes = stars.distinct_nodes(items, "n_words", "simhash")
 
     # A line is too short for a near copy if even one more word would allow no edit.
     editable = nodes.where(allowed_edits(F.col("n_words"), F.col("n_words") + 1) > 0)
-    blocks = editable.select("node", F.posexplode("blocks").alias("no", "block"))
-    spokes = stars.spokes(blocks.select((F.col("block") * n_blocks + F.col("no")).alias("bucket"), "node"))
+    buckets = F.array(*(F.xxhash64(F.lit(no), block) for no, block in enumerate(blocks("simhash"))))
+    spokes = stars.spokes(editable.select(F.explode(buckets).alias("bucket"), "node"))
 
-    request = F.struct("first.line_no", "node", F.struct("n_words", "blocks").alias("hint"))
-    wanted = stars.nodes_in(spokes, nodes).select("first.*", request.alias("request"))
-    requests = wanted.groupBy(*KEY).agg(F.collect_list("request").alias("requests"))
-    answers = let(
-        F.split(corpus.text, "\n"),
-        lambda texts: F.transform("requests", lambda asked: asked.withField("line", texts[asked["line_no"]])),
-    )
-    fetched = corpus.attach(requests, "inner", rows).select(F.inline(answers))
-    payloads = fetched.select("node", F.struct("hint", normalised("line").alias("words")).alias("payload"))
+    # Sketching the few wanted lines again costs less than carrying their sketches to the documents.
+    fetched = _first_lines(corpus, rows, stars.nodes_in(spokes, nodes)).withColumn("sketch", sketched("line"))
+    numbers = F.array(*(F.conv(F.hex(block), 16, 10).cast("long") for block in blocks("sketch.simhash")))
+    hint = F.struct("sketch.n_words", numbers.alias("blocks")).alias("hint")
+    payloads = fetched.select("node", F.struct(hint, normalised("line").alias("words")).alias("payload"))
 
     linker = stars.Linker(spokes, payloads, is_link)
     hints = linker.payloads.table.select("node", "payload.hint")
     linker.settle(spokes.drop("hub").join(hints, "node"), is_plausible)
     return linker.with_group_first(items.select("place", "digest"), nodes)
+
+
+def _first_lines(corpus: Corpus, rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``line`` at its first occurrence. A document is split once for all that it is asked."""
+    wanted = nodes.select("first.*", "node").groupBy(*KEY)
+    requests = wanted.agg(F.collect_list(F.struct("line_no", "node")).alias("requests"))
+    answers = let(
+        F.split(corpus.text, "\n"),
+        lambda lines: F.transform("requests", lambda asked: asked.withField("line", lines[asked["line_no"]])),
+    )
+    return corpus.attach(requests, "inner", rows).select(F.inline(answers))

@@ -55,7 +55,7 @@ class Linker:
     """
 
     def __init__(self, stars: DataFrame, payloads: DataFrame, is_link: PairTest):
-        self.payloads = Lookup(payloads, ["node"])
+        self.payloads = Lookup(payloads, ["node"], may_broadcast=False)
         self._is_link = is_link
         self._links = self._confirmed(stars)
         self.components = connected_components(self._links)

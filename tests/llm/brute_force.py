@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, zip_longest
 
+import numpy as np
 import pyarrow as pa
 
 from phrasemill.llm.kernels import simhash
@@ -192,11 +193,16 @@ def line_words(line):
     return bare_words(re.sub("(?=[\u3000-\U0010ffff])", " ", re.sub("[0-9]", "0", line.lower())))
 
 
+def simhash_blocks(lines):
+    simhashes = simhash.sketch(pa.array(lines), 64, True).field("simhash").to_pylist()
+    return np.frombuffer(b"".join(simhashes), np.uint32).reshape(-1, 16)
+
+
 def deduplicated_lines(docs):
     """Compares all pairs of distinct lines. Only their SimHashes, which have a test of their own, are the library's."""
     texts = sorted({(doc["doc_id"], doc["text"]) for doc in docs}, key=lambda doc: (doc[0] is None, doc[0] or 0))
     distinct = sorted({" ".join(line_words(line)) for _, text in texts for line in (text or "").split("\n")} - {""})
-    blocks = simhash.sketch(pa.array(distinct), 16, 4, True).field("blocks").to_pylist()
+    blocks = simhash_blocks(distinct).tolist()
     keys = [set(enumerate(own)) for own in blocks]
 
     def is_link(one, other):

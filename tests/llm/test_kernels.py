@@ -58,8 +58,7 @@ def test_signatures_agree_as_often_as_sets_overlap_however_many_bins_are_empty(u
 @pytest.mark.parametrize("n_words", [1, 2, 9, 255, 256, 700])
 def test_a_simhash_is_the_majority_vote_of_the_distinct_words(n_words):
     def bits(lines):
-        blocks = simhash.sketch(pa.array(lines), 16, 4, True).field("blocks").flatten().to_numpy()
-        return np.unpackbits(blocks.view(np.uint8)).reshape(len(lines), -1)
+        return np.unpackbits(brute_force.simhash_blocks(lines).view(np.uint8), axis=1)
 
     line = prose(n_words, n_words)
     distinct = sorted(set(line.split()))
@@ -70,10 +69,7 @@ def test_a_simhash_is_the_majority_vote_of_the_distinct_words(n_words):
 @pytest.mark.parametrize("n_words, least_share", [(200, 0.97), (50, 0.75), (20, 0.3)])
 def test_lines_that_differ_in_a_word_mostly_share_a_block(n_words, least_share):
     lines = [prose(seed, n_words) for seed in range(300)]
-    ours, theirs = (
-        simhash.sketch(pa.array(side), 16, 4, True).field("blocks").flatten().to_numpy().reshape(-1, 16)
-        for side in (lines, [edited(line, seed, 1) for seed, line in enumerate(lines)])
-    )
+    ours, theirs = map(brute_force.simhash_blocks, (lines, [edited(line, no, 1) for no, line in enumerate(lines)]))
     assert (ours == theirs).any(axis=1).mean() >= least_share
     assert not (ours == np.roll(theirs, 1, axis=0)).any()
 

@@ -20,14 +20,22 @@ MIN_SCORE = 30.0
 class PairStatistics:
     """Word and pair counts of one corpus per group.
 
-    ``tallies`` is a stored table of ``previous``, ``word``, ``n`` and, if spellings are wanted, ``first_seen``. Every
-    word of the corpus is counted in it once, so it gives the counts of single words as well.
+    ``tallies`` is a stored table of ``previous``, ``word`` and ``n``. Every word of the corpus is counted in it once,
+    so it gives the counts of single words as well. Spellings also need the ``occurrences`` and their ``order_cols``.
     """
 
-    def __init__(self, tallies: DataFrame, group_cols: Sequence[str] = (), merge_plurals: bool = True):
+    def __init__(
+        self,
+        tallies: DataFrame,
+        group_cols: Sequence[str] = (),
+        merge_plurals: bool = True,
+        occurrences: DataFrame | None = None,
+        order_cols: Sequence[str] = (),
+    ):
         self.tallies = tallies
         self.groups = list(group_cols)
         self.merge_plurals = merge_plurals
+        self.occurrences, self.order_cols = occurrences, order_cols
 
     @classmethod
     def of_texts(
@@ -48,8 +56,8 @@ class PairStatistics:
             raise ValueError("Texts can only be chained in a corpus without groups.")
         else:
             found = counting.chained_occurrences(texts, order_cols)
-        tallies = counting.tally(found, [*group_cols, "previous", "word"], order_cols)
-        return cls(materialize(tallies, "tallies"), group_cols, merge_plurals)
+        tallies = counting.tally(found, [*group_cols, "previous", "word"])
+        return cls(materialize(tallies, "tallies"), group_cols, merge_plurals, found, order_cols)
 
     @cached_property
     def _forms(self) -> Lookup:
@@ -89,19 +97,27 @@ class PairStatistics:
     def with_spellings(self, chosen: DataFrame) -> DataFrame:
         """Add the standard spelling ``word`` to chosen rows with a ``term`` and ``is_pair``.
 
-        Choosing a spelling takes sorting, so it is left until the few terms that need one are known.
+        Ties go to the spelling that comes first. Finding that takes sorting, so it is left out of the main count, and
+        the texts are read again only if a chosen term has such a tie.
         """
-        keys = [*self.groups, "is_pair", "base"]
-        values = {f"_{name}": name for name in chosen.columns if name not in keys}
-        wanted = Lookup(counting.with_base(chosen, "term", self.merge_plurals), keys)
-
-        both = F.expr("stack(2, false, word, true, previous || ' ' || word) AS (is_pair, word)")
-        candidates = self.tallies.select(*self.groups, "n", "first_seen", both).where("word IS NOT NULL")
-        needed = wanted.attach(counting.with_base(candidates, "word", self.merge_plurals), **values)
-        carried = [*self.groups, "is_pair", *values]
-        spellings = needed.groupBy(*carried, "word").agg(F.sum("n").alias("n"), F.min("first_seen").alias("first_seen"))
-        spelled = counting.fused_spellings(spellings, carried, self.merge_plurals).select(*carried, "word")
-        return spelled.withColumnsRenamed(values).select(*chosen.columns, "word")
+        owner = [*self.groups, "is_pair"]
+        values = {f"_{name}": name for name in chosen.columns if name not in owner}
+        wanted = Lookup(counting.with_base(chosen, "term", self.merge_plurals), [*owner, "base"])
+
+        def words_and_pairs(rows: DataFrame) -> DataFrame:
+            both = F.expr("stack(2, false, word, true, previous || ' ' || word) AS (is_pair, word)")
+            return rows.select(*rows.drop("previous", "word").columns, both).where("word IS NOT NULL")
+
+        needed = wanted.attach(counting.with_base(words_and_pairs(self.tallies), "word", self.merge_plurals), **values)
+        spellings = materialize(needed.groupBy(*owner, *values, "word").agg(F.sum("n").alias("n")), "spellings")
+        tied = Lookup(counting.tied_spellings(spellings, owner, self.merge_plurals), [*owner, "word"])
+        if tied.table.isEmpty():
+            spellings = spellings.withColumn("first_seen", F.lit(0))
+        else:
+            firsts = counting.tally(tied.attach(words_and_pairs(self.occurrences)), tied.keys, self.order_cols)
+            spellings = Lookup(firsts, tied.keys).attach(spellings, how="left", first_seen="first_seen")
+        spelled = counting.fused_spellings(spellings, [*owner, *values], self.merge_plurals)
+        return spelled.select(*owner, *values, "word").withColumnsRenamed(values).select(*chosen.columns, "word")
 
 
 def entries_per_text(

@@ -9,13 +9,20 @@ base itself if it occurs, otherwise the form with the ``s``. So merging plurals
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from phrasemill.operators.ranking import with_previous
 from phrasemill.sources.scratch import materialize
 
+_BEFORE_ANY_ID = Decimal(-(10**19))
+
+# A spelling without the "s" that makes it a plural.
+_ROOT = "if(has_s, left(word, length(word) - 1), word)"
+
 
 def occurrences(texts: DataFrame, keep_cols: Sequence[str]) -> DataFrame:
     """One row per element of ``words``: its ``position``, the ``word`` and the ``previous`` one (null at the start)."""
@@ -33,9 +40,17 @@ def chained_occurrences(texts: DataFrame, order_cols: Sequence[str]) -> DataFram
 
 
 def tally(found: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str] = ()) -> DataFrame:
-    """The count ``n`` per key of ``occurrences``. With a reading order also ``first_seen``, to settle spelling ties."""
-    first_seen = [F.min(F.struct(*order_cols, "position")).alias("first_seen")] if order_cols else []
-    return found.groupBy(*key_cols).agg(F.count("*").alias("n"), *first_seen)
+    """The count ``n`` per key of ``occurrences``. With a reading order also ``first_seen``, to settle spelling ties.
+
+    Spark sorts all rows to find the minimum of a struct, so an integer id and a position are packed into one number.
+    """
+    if not order_cols:
+        return found.groupBy(*key_cols).agg(F.count("*").alias("n"))
+    place = F.struct(*order_cols, "position")
+    if len(order_cols) == 1 and isinstance(found.schema[order_cols[0]].dataType, IntegralType):
+        text_no = F.coalesce(F.col(order_cols[0]).cast("decimal(20)"), F.lit(_BEFORE_ANY_ID))
+        place = text_no * F.lit(Decimal(1 << 31)) + F.col("position")
+    return found.groupBy(*key_cols).agg(F.count("*").alias("n"), F.min(place).alias("first_seen"))
 
 
 def as_pairs(tallies: DataFrame) -> DataFrame:
@@ -65,9 +80,7 @@ def fused_spellings(
     The standard spelling is the most frequent one, merged plurals counting without their ``s``. Ties go to the
     spelling met first, non-plurals before plurals. Tallies that are partitioned by one of their keys need no shuffle.
     """
-    spellings = with_base(tallies, merge_plurals=merge_plurals).withColumn(
-        "root", F.expr("if(has_s, left(word, length(word) - 1), word)")
-    )
+    spellings = with_base(tallies, merge_plurals=merge_plurals).withColumn("root", F.expr(_ROOT))
     if not is_partitioned:
         # A base has one tally per spelling, however frequent it is. One shuffle by base serves both aggregations.
         spellings = spellings.repartition(*key_cols, "base")
@@ -87,6 +100,17 @@ def fused_spellings(
     return _with_term(bases).select(*key_cols, "term", word, "n", "n_plural", "n_spellings")
 
 
+def tied_spellings(tallies: DataFrame, key_cols: Sequence[str], merge_plurals: bool = True) -> DataFrame:
+    """The keys and ``word`` of the tallies, one per spelling, for which ``fused_spellings`` needs ``first_seen``."""
+    base = Window.partitionBy(*key_cols, "base")
+    roots = with_base(tallies, merge_plurals=merge_plurals).withColumn("root", F.expr(_ROOT))
+    roots = roots.repartition(*key_cols, "base")
+    roots = roots.withColumn("n", F.sum("n").over(Window.partitionBy(*key_cols, "base", "root")))
+    leading = roots.withColumn("most", F.max("n").over(base)).where("n = most")
+    is_tied = F.min("root").over(base) != F.max("root").over(base)
+    return leading.withColumn("is_tied", is_tied).where("is_tied").select(*key_cols, "word")
+
+
 def with_lower_forms(terms: DataFrame) -> DataFrame:
     """One row per ``lower_form`` that is counted under a fused term: the term itself, and its plural if merged."""
     return terms.withColumn("lower_form", F.expr("explode(if(n_plural > 0, array(term, term || 's'), array(term)))"))

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from phrasemill.plans import housekeeping, phrases, terms, words
+from phrasemill.operators import collocations
+from phrasemill.plans import clouds, housekeeping, phrases, terms, words
 from phrasemill.sources import tables
 from tests.support import executed_plan, optimized_plan
 
@@ -37,6 +38,20 @@ def test_texts_are_tokenised_once_and_shuffled_no_more_than_needed(spark, small_
     assert executed_plan(result).count("Exchange ") == shuffles
 
 
+def test_words_are_counted_without_sorting_them(spark, small_tables, monkeypatch):
+    assert "Sort" not in executed_plan(words.fused_word_counts(spark, small_tables)).split("Exchange ", 1)[1]
+    plans, store = {}, collocations.materialize
+
+    def record_and_store(rows, label):
+        plans[label] = executed_plan(rows)
+        return store(rows, label)
+
+    monkeypatch.setattr(collocations, "materialize", record_and_store)
+    clouds.monthly_word_clouds(spark, small_tables)
+    above_the_words = plans["tallies"].split("Generate ")[0]
+    assert "HashAggregate" in above_the_words and "Sort" not in above_the_words
+
+
 def test_counting_per_text_reuses_the_shuffle_that_removed_copies(spark, small_tables):
     assert executed_plan(phrases.ngram_counts(spark, small_tables)).count("Exchange ") == 1
 

@@ -2,8 +2,12 @@
 
 The groups are those of a walk through the phrases in code point order, in which a phrase that no earlier leader
 resembles becomes a leader. The leaders are thus the lexicographically first maximal independent set of the similarity
-graph. Blocks of consecutive phrases are walked in parallel; a phrase that depends on an undecided one in another block
-waits for the next sweep. Every sweep finishes at least the first open block, so chains of any length are resolved.
+graph.
+
+The phrases that are in no group yet are taken in order, in ranges of doubling size. Only a range's own phrases are
+compared with each other, and only its leaders with the rest; most later phrases thus join a group before their turn.
+Within a range, blocks of consecutive phrases are walked in parallel, and a phrase that depends on an undecided one in
+another block waits for the next sweep. Every sweep finishes at least the first open block.
 """
 
 from __future__ import annotations
@@ -25,11 +29,13 @@ from phrasemill.sources.scratch import materialize
 # Similarity that two phrases must exceed to be variants: 60 on a scale rounded to whole percent.
 MIN_SIMILARITY = 0.605
 PHRASES_PER_BLOCK = 16_384
+FIRST_RANGE = 1_024
 
 
 def similar_pairs(phrases: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of stored phrases of one size: the ``earlier``, the ``later`` and the later one's ``similarity`` to it."""
-    pairs = _self_join(phrases.select("phrase", "n_words"), threshold)
+    phrases = phrases.select("phrase", "n_words")
+    pairs = _later_variants(phrases, phrases, threshold)
     return pairs.selectExpr("phrase AS earlier", "text AS later", "n_words", "similarity")
 
 
@@ -37,12 +43,20 @@ def group_phrases(
     phrases: DataFrame, threshold: float = MIN_SIMILARITY, block_size: int = PHRASES_PER_BLOCK
 ) -> DataFrame:
     """One row per ``leader`` and ``member``: the leader itself and every later phrase similar to it."""
-    nodes = materialize(number_rows(phrases.select("phrase", "n_words"), ["n_words", "phrase"]), "phrases")
-    edges = materialize(_self_join(nodes, threshold), "edges")
-    followers = _followers(edges.selectExpr("place AS earlier", "text_place AS later"), block_size)
-    leaders = Lookup(nodes.join(followers, F.col("place") == F.col("node"), "left_anti"), ["place"])
-    themselves = leaders.table.selectExpr("phrase AS leader", "phrase AS member", "n_words")
-    return themselves.union(leaders.attach(edges).select("phrase", "text", "n_words"))
+    phrases = pending = phrases.select("phrase", "n_words")
+    groups, range_size = [], min(block_size, FIRST_RANGE)
+    while True:
+        contenders = materialize(number_rows(pending, ["n_words", "phrase"], range_size), "phrases")
+        edges = _later_variants(contenders, contenders, threshold).selectExpr("place AS earlier", "text_place AS later")
+        followers = _followers(materialize(edges, "edges"), block_size)
+        leaders = materialize(contenders.join(followers, F.col("place") == F.col("node"), "anti"), "leaders")
+        members = _later_variants(phrases, leaders, threshold).select("phrase", "text", "n_words")
+        themselves = leaders.selectExpr("phrase AS leader", "phrase AS member", "n_words")
+        groups.append(materialize(themselves.union(members), "groups"))
+        if contenders.count() < range_size:
+            return reduce(DataFrame.union, groups)
+        pending = materialize(pending.join(groups[-1], F.col("phrase") == F.col("member"), "anti"), "phrases")
+        range_size *= 2
 
 
 def leader_per_phrase(groups: DataFrame) -> DataFrame:
@@ -68,11 +82,11 @@ def group_reach(rows: DataFrame, text_col: str, owner_col: str, phrases: DataFra
     return sizes.join(reach, "leader", "left").fillna(0, ["n_texts", "n_owners"])
 
 
-def _self_join(phrases: DataFrame, threshold: float) -> DataFrame:
-    """The later phrase is the ``text``; its other columns are prefixed with ``text_``."""
+def _later_variants(phrases: DataFrame, earlier: DataFrame, threshold: float) -> DataFrame:
+    """Pair ``earlier`` with the similar ``phrases`` after them, as ``text`` and with the prefix ``text_``."""
     later = phrases.toDF(*["text" if name == "phrase" else f"text_{name}" for name in phrases.columns])
-    same_size = F.array("text_n_words"), F.array("n_words")
-    earlier = phrases.withColumn("threshold", F.lit(threshold))
+    same_size = F.col("text_n_words"), F.col("n_words")
+    earlier = earlier.withColumn("threshold", F.lit(threshold))
     return similarity_join(later, earlier, only_earlier=True, buckets=same_size)
 
 

@@ -115,20 +115,10 @@ def test_headline_tags(spark, tables):
     assert_same_rows(rows_of(analysis.tag_headline_phrases(spark, tables)), expected)
 
 
-@pytest.fixture
-def as_a_large_corpus(monkeypatch):
-    """Index the join however small the corpus is, and audit enough of it to estimate the recall."""
-    monkeypatch.setattr(tagging, "MAX_EXACT_PAIRS", 0)
-    monkeypatch.setattr(tagging, "MIN_AUDITED_TEXTS", 1)
-    monkeypatch.setattr(tagging, "AUDIT_SHARE", 0.3)
-
-
-@pytest.mark.parametrize("corpus", ["small", "large", "huge"])
-def test_approximate_matches_are_true_and_nearly_all(spark, tables, request, monkeypatch, corpus):
-    if corpus != "small":
-        request.getfixturevalue("as_a_large_corpus")
-    if corpus == "huge":
-        monkeypatch.setattr(tagging, "PHRASES_PER_BUCKET", 8)
+def test_approximate_matches_are_true_and_nearly_all_and_have_few_rivals(spark, tables, monkeypatch):
+    frame_type, scored = type(spark.range(0)), []
+    in_python = frame_type.mapInArrow
+    monkeypatch.setattr(frame_type, "mapInArrow", lambda rows, *args: scored.append(rows) or in_python(rows, *args))
     ranking = run_sql(tables, HEADLINE_RANKING).to_pylist()
     true = {
         (row["headline_id"], *match.values())
@@ -139,15 +129,18 @@ def test_approximate_matches_are_true_and_nearly_all(spark, tables, request, mon
     assert len(found) == len(set(found)) and set(found) <= true
     for size in (2, 3):
         assert sum(row[2] == size for row in found) >= 0.9 * sum(row[2] == size for row in true) > 0
+    [candidates] = scored
+    assert candidates.count() <= 10 * len(true)
 
 
-def test_approximate_matching_turns_exact_where_word_beginnings_say_nothing(spark, as_a_large_corpus):
+def test_approximate_matching_finds_words_by_their_endings_and_loses_none_to_salting(spark, no_broadcasts):
     phrases = [f"{word} warning" for word in ("storm", "flood", "cyclone", "bushfire", "heatwave")]
     # The texts are corrupted on purpose, at the start of every word.
     texts = spark.createDataFrame([("q" + phrase.replace(" ", " q"),) for phrase in phrases], "text string")
+    texts = texts.selectExpr("explode(transform(sequence(1, 20), no -> text || ' ' || no)) AS text")
     found = tagging.match_phrases_approximately(texts, "text", phrase_table(spark, phrases))
     assert_same_rows(rows_of(found), rows_of(tagging.match_phrases(texts, "text", phrase_table(spark, phrases))))
-    assert found.count() >= len(phrases)
+    assert found.count() >= 20 * len(phrases)
 
 
 def test_tags_are_null_everywhere_without_trigrams(spark):
@@ -199,10 +192,13 @@ def test_tiny_tiles_and_salted_joins_lose_no_match(spark, odd_tables, request, m
     assert_same_rows(rows_of(matching.tag_utterance_phrases(spark, odd_tables)), expected)
 
 
-def test_groups_across_many_blocks(spark, small_tables, no_broadcasts):
-    ranking = run_sql(small_tables, CHAT_TOP_PHRASES)
-    grouped = grouping.group_phrases(spark.createDataFrame(ranking), block_size=16)
+def test_groups_across_many_blocks_take_few_sweeps_and_store_few_pairs(spark, small_tables, no_broadcasts, monkeypatch):
+    ranking, walk, sweeps = run_sql(small_tables, CHAT_TOP_PHRASES), grouping._walk_blocks, []
+    monkeypatch.setattr(grouping, "_walk_blocks", lambda edges, size: sweeps.append(edges.count()) or walk(edges, size))
+    grouped = grouping.group_phrases(spark.createDataFrame(ranking), block_size=len(ranking) // 64)
     assert_same_rows(rows_of(grouped), brute_force.groups(ranking.to_pylist()))
+    n_pairs = len(brute_force.similar_pairs(ranking.to_pylist()))
+    assert len(sweeps) <= 16 and sum(sweeps) < n_pairs and max(sweeps) < n_pairs / 2
 
 
 def test_a_long_chain_alternates_leaders_and_followers(spark):

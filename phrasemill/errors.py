@@ -2,7 +2,11 @@
 
 
 class MissingSourceError(FileNotFoundError):
-    """An input folder, file or stored result does not exist."""
+    """An input folder, file, column or stored result does not exist."""
+
+
+class SettingsChangedError(ValueError):
+    """A stored result for the same data was made with other settings or word lists."""
 
 
 class InvalidPatternError(ValueError):

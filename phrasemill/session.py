@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +48,14 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         placement = CLUSTER_SETTINGS
     chosen = {**SETTINGS, **placement, **(settings or {})}
     return SparkSession.builder.appName("phrasemill").config(map=chosen).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session, which has one disk, may do without it."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return f"file://{Path(tempfile.gettempdir()).resolve()}"

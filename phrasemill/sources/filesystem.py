@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +57,18 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(located)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name, which Spark's readers skip, in ``parent``, and remove it after the block."""
+    path = posixpath.join(parent, f"_staging-{uuid.uuid4().hex}")
+    filesystem, located = resolve(spark, path)
+    filesystem.mkdirs(located)
+    try:
+        yield path
+    finally:
+        filesystem.delete(located, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to the new path ``target`` on the same file system."""
     filesystem, located = resolve(spark, source)

@@ -1,19 +1,21 @@
 """Results that are written once, and that a restarted job can tell from half-written ones.
 
-A result folder counts only when it holds the ``_SUCCESS`` marker, which is written last. Nothing is ever overwritten
-or deleted: what a stopped run left behind is set aside in ``_unfinished/``, where Spark's readers do not look.
+A result is written to a staging folder beside its place, moved there when it is whole, and marked with ``_SUCCESS``
+last. A run that fails removes its own staging folder, so it leaves nothing. What a run did not make it never deletes or
+overwrites: unmarked files in a result's place are set aside in ``_unfinished/``, where Spark's readers do not look.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasemill.errors import MissingSourceError
+from phrasemill.errors import MissingSourceError, SettingsChangedError
 from phrasemill.sources import filesystem
 
 MARKER = "_SUCCESS"
@@ -30,17 +32,29 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     filesystem.touch(spark, f"{path}/{MARKER}")
 
 
-def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
-    """Call ``write(path)`` unless the folder is complete, and say whether it was called.
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None], recipe: str | None = None) -> bool:
+    """Have ``write`` fill a new folder and publish it at ``path``, unless that is complete. Say whether it was called.
 
-    One job at a time may write a given path.
+    A ``recipe`` describes what the result depends on besides its data. It is stored with the result, and a complete
+    result with another one is refused. One job at a time may write a given path.
     """
+    stamp = recipe and f"_RECIPE-{hashlib.sha256(recipe.encode()).hexdigest()[:16]}"
     if is_complete(spark, path):
+        if stamp and not filesystem.exists(spark, f"{path}/{stamp}"):
+            raise SettingsChangedError(f"{path} was made with other settings or word lists; use another output folder.")
         return False
-    if filesystem.exists(spark, path):
-        parent, name = posixpath.split(path.rstrip("/"))
-        filesystem.move(spark, path, posixpath.join(parent, UNFINISHED, f"{name}-{uuid.uuid4().hex[:12]}"))
-    write(path)
+
+    parent, name = posixpath.split(path.rstrip("/"))
+    with filesystem.temporary_folder(spark, parent) as staging:
+        write(f"{staging}/{name}")
+        # Some stores move a folder file by file, so the marker that Spark's writers add must not go along.
+        store, early_marker = filesystem.resolve(spark, f"{staging}/{name}/{MARKER}")
+        store.delete(early_marker, False)
+        if filesystem.exists(spark, path):
+            filesystem.move(spark, path, posixpath.join(parent, UNFINISHED, f"{name}-{uuid.uuid4().hex[:12]}"))
+        filesystem.move(spark, f"{staging}/{name}", path)
+    if stamp:
+        filesystem.touch(spark, f"{path}/{stamp}")
     mark_complete(spark, path)
     return True
 
@@ -51,7 +65,7 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
 
 
 class NumberedFolders:
-    """Parquet folders ``<prefix>-<number>``: the versions of a table, or the batches of a stream."""
+    """Folders ``<prefix>-<number>``, written from 0 on without gaps: versions of a table, or batches of a stream."""
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str):
         self.spark, self.folder, self.prefix = spark, folder, prefix
@@ -64,13 +78,16 @@ class NumberedFolders:
         """Store ``rows`` under ``number``; a no-op if an earlier attempt has done so."""
         write_once(self.spark, self.path(number), rows.write.parquet)
 
-    def numbers(self, after: int = -1) -> list[int]:
-        """The numbers above ``after`` whose folders are complete, ascending."""
-        return [number for number in self._started() if number > after and is_complete(self.spark, self.path(number))]
-
     def latest(self) -> int:
-        """The largest complete number, or -1."""
-        return next((number for number in reversed(self._started()) if is_complete(self.spark, self.path(number))), -1)
+        """The largest complete number, or -1. It is found by bisection, without listing the folders."""
+
+        def is_missing(number: int) -> bool:
+            return not is_complete(self.spark, self.path(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, key=is_missing) - 1
 
     def read_latest(self) -> DataFrame:
         """The rows of the last complete folder."""
@@ -78,11 +95,7 @@ class NumberedFolders:
 
     def read_all(self) -> DataFrame:
         """The rows of all complete folders."""
-        return read_results(self.spark, self.folder, [self.path(number) for number in self.numbers()])
-
-    def _started(self) -> list[int]:
-        names = filesystem.child_names(self.spark, self.folder)
-        return sorted(int(found[1]) for name in names if (found := re.fullmatch(rf"{self.prefix}-(\d+)", name)))
+        return read_results(self.spark, self.folder, [self.path(number) for number in range(self.latest() + 1)])
 
 
 def read_results(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:

@@ -6,7 +6,6 @@ true sizes. Each application works in a folder of its own making, which goes awa
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,24 +13,13 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phrasemill.session import shared_folder
 from phrasemill.sources import filesystem
 
 _own_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="phrasemill-"))
-    return context.getCheckpointDir()
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, valid until the application or the enclosing ``scratch_scope`` ends."""
     shared = shared_folder(spark)

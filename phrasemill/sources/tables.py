@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phrasemill.errors import MissingSourceError
 from phrasemill.sources import filesystem
 
 SCHEMAS = {
@@ -36,6 +37,13 @@ def read_stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(_path(data_dir, name))
 
 
+def require_column(rows: DataFrame, name: str, source: str) -> DataFrame:
+    """Return ``rows``, or raise one clear error if they lack the column."""
+    if name not in rows.columns:
+        raise MissingSourceError(f"The {source} has no column {name!r}; it has {', '.join(rows.columns)}")
+    return rows
+
+
 def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Deal the rows of a small table out to all cores, which pays off before tokenising. A large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from phrasemill.sources import filesystem
 from phrasemill.sources.outputs import NumberedFolders, read_results
 from phrasemill.sources.scratch import scratch_path, scratch_scope
 
-MIN_PENDING_BATCHES = 3
-MAX_PENDING_BATCHES = 256
+# This many parts of one tier make a part of the next.
+TIER_SIZE = 4
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -26,41 +25,42 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 class MergedTable:
     """A keyed table that a stream keeps current. ``merge`` reduces any rows to one per key.
 
-    A batch only writes its own rows, and readers merge these pending batches into the last full version. A new version
-    is written when they have grown as large as it, so the work per batch does not grow with the table.
+    Every batch writes one part. Every fourth takes in the three before it, every sixteenth also the three such parts
+    before those, and so on. A row is thus rewritten once per tier, and the live parts, three per tier at most, follow
+    from the batch number alone: no folder is listed however long the stream has run.
     """
 
     def __init__(self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame]):
         self.spark, self.folder, self.merge = spark, folder, merge
-        self.versions = NumberedFolders(spark, folder, "version")
-        self.batches = NumberedFolders(spark, folder, "batch")
+        self.parts = NumberedFolders(spark, folder, "part")
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Merge a batch's rows, one per key, into the table."""
-        self.batches.write(batch_id, rows)
-        version, pending = self._parts()
-        has_doubled = len(pending) >= MIN_PENDING_BATCHES and self._size(pending) >= self._size(version)
-        if has_doubled or len(pending) >= MAX_PENDING_BATCHES:
-            self.versions.write(batch_id, self.read())
+        absorbed = sorted(set(live_parts(batch_id - 1)) - set(live_parts(batch_id)))
+        self.parts.write(batch_id, self.merge(rows.unionByName(self._read(absorbed))) if absorbed else rows)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        version, pending = self._parts()
-        rows = read_results(self.spark, self.folder, version + pending)
-        return self.merge(rows) if pending else rows
-
-    def read_unmerged(self) -> DataFrame:
-        """The stored rows, possibly several per key, for a reader that aggregates them anyway."""
-        version, pending = self._parts()
-        return read_results(self.spark, self.folder, version + pending)
-
-    def _parts(self) -> tuple[list[str], list[str]]:
-        latest = self.versions.latest()
-        version = [self.versions.path(latest)] if latest >= 0 else []
-        return version, [self.batches.path(number) for number in self.batches.numbers(after=latest)]
-
-    def _size(self, paths: list[str]) -> int:
-        return sum(filesystem.size_in_bytes(self.spark, path) for path in paths)
+        live = live_parts(self.parts.latest())
+        return self.merge(self._read(live)) if len(live) > 1 else self._read(live)
+
+    def read_unmerged(self, batch_id: int) -> DataFrame:
+        """The rows as of a stored batch, possibly several per key, for a reader that aggregates them anyway."""
+        return self._read(live_parts(batch_id))
+
+    def _read(self, numbers: list[int]) -> DataFrame:
+        return read_results(self.spark, self.folder, [self.parts.path(number) for number in numbers])
+
+
+def live_parts(batch_id: int) -> list[int]:
+    """The parts of a ``MergedTable`` that together hold all batches up to this one, each exactly once."""
+    parts, n_batches, span = [], batch_id + 1, 1
+    while n_batches:
+        while n_batches % (span * TIER_SIZE) == 0:
+            span *= TIER_SIZE
+        parts.append(n_batches - 1)
+        n_batches -= span
+    return parts
 
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

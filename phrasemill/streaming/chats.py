@@ -73,7 +73,7 @@ class LiveWordCloud(ChatJob):
         texts = with_cloud_words(batch, "utterance_text", self.stopwords)
         lowered = texts.select(F.transform("words", F.lower).alias("words"))
         self.tallies.upsert(batch_id, tally(occurrences(lowered, []), ["previous", "word"]))
-        entries = PairStatistics(self.tallies.read_unmerged()).entries()
+        entries = PairStatistics(self.tallies.read_unmerged(batch_id)).entries()
         cloud = heaviest(entries, "term", "n", max_words=self.max_words)
         self.clouds.write(batch_id, cloud.select("term", "n", "place", "frequency"))
 

@@ -138,6 +138,13 @@ def test_hot_keys_are_spread_over_tasks(spark, no_broadcasts, many_partitions):
         assert max(Counter(row.task for row in result if row.key == key).values()) < 400
 
 
+def test_identical_rows_are_spread_over_tasks_too(spark, no_broadcasts, many_partitions):
+    rows = spark.range(0, 3000, 1, 10).selectExpr("'hot' AS key", "map(1, 2) AS unhashable")
+    table = Lookup(spark.createDataFrame([("hot", 1)], "key string, value int"), ["key"])
+    tasks = Counter(row[0] for row in table.attach(rows, value="value").select(F.spark_partition_id()).collect())
+    assert tasks.total() == 3000 and max(tasks.values()) <= 1200
+
+
 def test_global_order_across_partitions(spark, many_partitions):
     values = random.Random(1).sample(range(10_000), 2500)
     frame = spark.createDataFrame([(value, value % 2) for value in values], "value int, parity int")

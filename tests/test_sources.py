@@ -8,6 +8,7 @@ import pytest
 
 from phrasemill.errors import MissingSourceError
 from phrasemill.operators.wordlists import list_words
+from phrasemill.session import shared_folder
 from phrasemill.sources import feed, filesystem, folders, scratch, text_files
 from tests.support import assert_same_rows, rows_of
 
@@ -101,6 +102,6 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c/"})
-    assert scratch.shared_folder(configured) == "hdfs:///c"
+    assert shared_folder(configured) == "hdfs:///c"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

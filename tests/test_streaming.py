@@ -1,14 +1,17 @@
 """A stream that stops in the middle of a batch ends with the same tables as one that never stopped."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from phrasemill.operators.tagging import with_tags
 from phrasemill.operators.topics import TopicModel
 from phrasemill.plans import housekeeping_sql, ingest_sql, inputs, phrases, streams_sql
+from phrasemill.sources import filesystem
 from phrasemill.sources.tables import read_table
 from phrasemill.streaming import chats, headlines
-from phrasemill.streaming.base import MergedTable, summed_by
+from phrasemill.streaming.base import MergedTable, live_parts, summed_by
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -86,4 +89,13 @@ def test_a_merged_table_compacts_and_ignores_repeated_batches(spark, tmp_path):
         for _ in range(2):
             table.upsert(batch_id, spark.sql("SELECT 'a' AS key, 1L AS n"))
         assert [tuple(row) for row in table.read().collect()] == [("a", batch_id + 1)]
-    assert table.versions.numbers() == [2, 5]
+    assert sorted(row.n for row in table.read_unmerged(6).collect()) == [1, 1, 1, 4]
+
+
+def test_a_batch_touches_no_more_paths_as_the_stream_grows_old(spark, tmp_path, monkeypatch):
+    table, resolve, touched = MergedTable(spark, str(tmp_path), summed_by("key")), filesystem.resolve, Counter()
+    monkeypatch.setattr(filesystem, "resolve", lambda *args: touched.update([batch_id]) or resolve(*args))
+    for batch_id in range(18):
+        table.upsert(batch_id, spark.sql("SELECT 'a' AS key, 1L AS n"))
+    assert len(set(touched.values())) == 1 and table.read().first().n == 18
+    assert max(len(live_parts(batch_id)) for batch_id in range(4**7)) == 3 * 7

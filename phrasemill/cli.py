@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill import __version__
-from phrasemill.errors import EmptyCorpusError, InvalidPatternError, MissingSourceError
+from phrasemill.errors import EmptyCorpusError, InvalidPatternError, MissingSourceError, SettingsChangedError
 from phrasemill.functions.tokens import EMOJI_PATTERN, WORD_PATTERN
-from phrasemill.jobs.analysis import STAGES, WordLists, label_topics, run_analysis, tag_phrases
+from phrasemill.jobs.analysis import STAGES, WordLists, run_analysis, tag_phrases
 from phrasemill.jobs.file_clouds import write_file_clouds
+from phrasemill.jobs.text_folders import label_folder, write_folder_cloud
 from phrasemill.operators.clouds import MAX_WORDS, CloudOptions
 from phrasemill.operators.topics import MODEL_INPUTS, TopicSettings
+from phrasemill.operators.wordlists import Stopwords
 from phrasemill.operators.words import WordRules, unicode_pattern
 from phrasemill.plans import analysis, clouds, housekeeping, ingest, matching, phrases, streams, terms, topics, words
 from phrasemill.session import build_session
@@ -33,6 +35,15 @@ QUERIES = {
 
 _PREVIEW_ROWS = 10
 
+_TOPIC_OPTIONS = {
+    "n_topics": "number of topics",
+    "min_share": "share of a text that a topic must exceed",
+    "terms_per_topic": "number of a topic's heaviest terms that its label is made from",
+    "min_df": "least number of texts that a term must be in",
+    "max_share": "largest share of the texts that a term may be in",
+    "max_terms": "largest size of the dictionary",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Errors in the input end it with a one-line message."""
@@ -41,21 +52,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("phrasemill").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(args.local), args)
-    except (EmptyCorpusError, InvalidPatternError, MissingSourceError) as error:
+    except (EmptyCorpusError, InvalidPatternError, MissingSourceError, SettingsChangedError) as error:
         raise SystemExit(f"phrasemill: {error}") from None
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the headline feed into the day's snapshot and run the analyses that are not yet stored."""
-    lists, settings = _word_lists(spark, args), TopicSettings(args.model, args.n_topics)
+    lists, settings = _word_lists(spark, args), _topic_settings(args)
     run_analysis(spark, args.source, lists, args.output, args.run_date, args.stages, settings)
 
 
 def _label(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fit a topic model on the text column of a folder, and add each row's stems and topic labels."""
-    texts, settings = read_folder(spark, args.source, args.format), TopicSettings(args.model, args.n_topics)
-    numbered = texts.select(F.monotonically_increasing_id().alias("_id"), "*")
-    _deliver(label_topics(numbered, args.text_column, _word_lists(spark, args), settings).drop("_id"), args)
+    """Fit and save a topic model on the text column of a folder and label every row, unless the data is unchanged."""
+    lists, settings = _word_lists(spark, args), _topic_settings(args)
+    result = label_folder(spark, args.source, args.format, args.text_column, lists, args.output, settings)
+    result.rows.show(_PREVIEW_ROWS, truncate=60)
 
 
 def _tag(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,10 +76,15 @@ def _tag(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _cloud(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Make a word-cloud table for a text file, or for each file of a folder."""
+    """Make a word-cloud table for a text file, for each file of a folder, or for the text column of a folder."""
     rules = WordRules(unicode_pattern(spark, args.pattern), args.include_numbers, args.min_word_length)
     options = CloudOptions(rules, args.max_words, args.merge_plurals, args.collocations)
-    write_file_clouds(spark, args.source, args.stopwords, args.output, options).show(_PREVIEW_ROWS)
+    if args.text_column:
+        stopwords = Stopwords(read_word_list(spark, args.stopwords))
+        cloud = write_folder_cloud(spark, args.source, args.format, args.text_column, stopwords, args.output, options)
+    else:
+        cloud = write_file_clouds(spark, args.source, args.stopwords, args.output, options)
+    cloud.show(_PREVIEW_ROWS)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,6 +99,10 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(_PREVIEW_ROWS, truncate=60)
 
 
+def _topic_settings(args: argparse.Namespace) -> TopicSettings:
+    return TopicSettings(args.model, **{name: getattr(args, name) for name in _TOPIC_OPTIONS})
+
+
 def _word_lists(spark: SparkSession, args: argparse.Namespace) -> WordLists:
     if args.word_lists:
         return WordLists.from_tables(spark, args.word_lists)
@@ -106,10 +126,11 @@ def _parser() -> argparse.ArgumentParser:
     label, tag = add(_label, "folder of CSV or Parquet files"), add(_tag, "folder of CSV or Parquet files")
     query = add(_query, "folder of <table>.parquet inputs")
 
-    for own in (analyse, cloud):
+    for own in (analyse, cloud, label):
         own.add_argument("--output", required=True, help="folder for the results")
-    for own in (label, tag, query):
+    for own in (tag, query):
         own.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    for own in (cloud, label, tag, query):
         own.add_argument("--format", choices=FILE_TYPES, default="parquet")
     for own in (analyse, cloud, label, tag):
         own.add_argument("--stopwords", metavar="FILE", help="one word per line (default: Spark's English list)")
@@ -117,12 +138,15 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--word-lists", metavar="FOLDER", help="use the tables stopword_lists and verb_forms instead")
     for own in (analyse, label):
         own.add_argument("--model", choices=MODEL_INPUTS, default=TopicSettings.kind)
-        own.add_argument("--n-topics", type=int, default=TopicSettings.n_topics)
+        for name, meaning in _TOPIC_OPTIONS.items():
+            default = getattr(TopicSettings, name)
+            own.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help=meaning)
     for own in (label, tag):
         own.add_argument("--text-column", required=True)
 
     analyse.add_argument("--stages", nargs="+", choices=STAGES, default=["all"])
     analyse.add_argument("--run-date", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD")
+    cloud.add_argument("--text-column", help="read the source as a table in --format, and count this column")
     cloud.add_argument("--pattern", default=WORD_PATTERN, help="regular expression of a word")
     cloud.add_argument("--emoji", dest="pattern", action="store_const", const=EMOJI_PATTERN, help="count emoji too")
     cloud.add_argument("--max-words", type=int, default=MAX_WORDS)

@@ -8,7 +8,7 @@
     <output>/cloud/headlines-1f2e3d4c/        word table, CSV
 
 Analyses are named after the fingerprint of the cleaned data. A stage whose output is complete is not run again, which
-both skips unchanged data and resumes a stopped run. Other word lists or settings need another output folder.
+both skips unchanged data and resumes a stopped run. An output made with other word lists or settings is refused.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from phrasemill.operators.phrases import rank_phrases, with_phrase_words
 from phrasemill.operators.stems import Preprocessor
 from phrasemill.operators.tagging import with_tags
 from phrasemill.operators.topics import TopicCorpus, TopicModel, TopicSettings
-from phrasemill.operators.wordlists import Stopwords
+from phrasemill.operators.wordlists import Stopwords, list_words
 from phrasemill.sources import outputs
 from phrasemill.sources.folders import read_folder, write_folder
 from phrasemill.sources.scratch import materialize, scratch_scope
@@ -53,6 +53,8 @@ SCHEMAS = {
     "cloud": "term string, word string, n bigint, place int, frequency double",
 }
 
+_STOPWORD_LISTS = {"topics": "topic", "ngrams": "ngram", "cloud": "cloud"}
+
 # What a stage's summary adds up per row.
 _ITEMS = {"clean": "length(headline_text)", "topics": "array_size(stems)", "ngrams": "array_size(ngrams)", "cloud": "n"}
 
@@ -77,14 +79,34 @@ class WordLists:
         """The topic model's preprocessing."""
         return Preprocessor(self.stopwords("topic"), self.verb_forms)
 
+    def recipe(self, stage: str, settings: TopicSettings) -> str:
+        """A text that changes with the word lists and settings that ``topics``, ``ngrams`` or ``cloud`` depends on."""
+        own = self.stopword_lists.where(F.col("list_name") == _STOPWORD_LISTS[stage])
+        entries = list_words(own).selectExpr("word", "string(NULL) AS lemma")
+        if stage == "topics" and self.verb_forms is not None:
+            entries = entries.union(self.verb_forms.select("form", "lemma"))
+        return f"{fingerprint(entries, entries.columns)} {settings if stage == 'topics' else ''}"
+
 
 def label_topics(
-    texts: DataFrame, text_col: str, lists: WordLists, settings: TopicSettings = TopicSettings()
+    texts: DataFrame,
+    text_col: str,
+    lists: WordLists,
+    settings: TopicSettings = TopicSettings(),
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Fit a topic model on texts whose first column is their id; add their sorted ``stems`` and topic ``labels``."""
-    corpus = TopicCorpus.prepare(texts, text_col, lists.preprocessor(), texts.columns)
-    scored = TopicModel.fit(corpus, settings).score(corpus.texts)
-    return scored.select(*texts.columns, F.sort_array("stems").alias("stems"), "labels")
+    """Fit a topic model, save it if a path is given, and add each text's sorted ``stems`` and topic ``labels``.
+
+    The other columns travel in a struct, so they may have any names. Columns of the two new names are replaced.
+    """
+    kept = [name for name in texts.columns if name.lower() not in ("stems", "labels")]
+    packed = texts.select(F.struct("*").alias("row")).withColumn("text", F.col("row")[text_col])
+    corpus = TopicCorpus.prepare(packed, "text", lists.preprocessor(), ["row"], settings)
+    model = TopicModel.fit(corpus, settings)
+    if model_path:
+        model.save(model_path)
+    columns = [F.col("row")[name].alias(name) for name in kept]
+    return model.score(corpus.texts).select(*columns, F.sort_array("stems").alias("stems"), "labels")
 
 
 def tag_phrases(texts: DataFrame, text_col: str, lists: WordLists) -> DataFrame:
@@ -131,8 +153,9 @@ class HeadlineAnalysis:
         """Compute and store ``topics``, ``ngrams`` or ``cloud``, unless that has been done for the same headlines."""
         started, spark, path = time.monotonic(), self.headlines.sparkSession, self.path(stage)
         compute = {"topics": self.topic_labels, "ngrams": self.phrase_tags, "cloud": self.word_table}[stage]
+        recipe = self.lists.recipe(stage, self.settings)
         with scratch_scope(spark):
-            computed = outputs.write_once(spark, path, lambda folder: write_folder(compute(), folder, "csv"))
+            computed = outputs.write_once(spark, path, lambda folder: write_folder(compute(), folder, "csv"), recipe)
         return _report(stage, path, computed, started, read_folder(spark, path, "csv", SCHEMAS[stage]))
 
     def topic_labels(self) -> DataFrame:

@@ -26,11 +26,16 @@ def scoped_fingerprints(table: DataFrame, scope: Column, columns: Sequence[str]
     return whole.unionByName(parts).select("scope", "n_rows", _short_hash().alias("fingerprint"))
 
 
+def group_fingerprints(table: DataFrame, group_col: str, columns: Sequence[str]) -> DataFrame:
+    """A ``fingerprint`` per group. It has 16 digits, so that even among very many groups no change goes unnoticed."""
+    return table.groupBy(group_col).agg(*_digest(columns)).select(group_col, _short_hash(16).alias("fingerprint"))
+
+
 def _digest(columns: Sequence[str]) -> list[Column]:
     # xxhash64 skips nulls, so the row also says which of its values are null.
     row_hash = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
     return [F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(28)")).alias("hash_sum")]
 
 
-def _short_hash() -> Column:
-    return F.substring(F.sha2(F.concat_ws(":", "n_rows", "hash_sum"), 256), 1, 8)
+def _short_hash(digits: int = 8) -> Column:
+    return F.substring(F.sha2(F.concat_ws(":", "n_rows", "hash_sum"), 256), 1, digits)

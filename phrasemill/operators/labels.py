@@ -15,13 +15,15 @@ def heaviest_terms(topic_terms: DataFrame, k: int = TERMS_PER_TOPIC) -> DataFram
     return top_rows(topic_terms, [F.desc("weight"), "term"], k, ["topic"])
 
 
-def label_topics(topic_terms: DataFrame, stem_words: DataFrame, min_length: int = 4, max_words: int = 5) -> DataFrame:
+def label_topics(
+    topic_terms: DataFrame, stem_words: DataFrame, k: int = TERMS_PER_TOPIC, min_length: int = 4, max_words: int = 5
+) -> DataFrame:
     """Per ``topic``: a ``label`` of words joined by underscores (null if there are none), and their stems ``terms``.
 
-    The heaviest terms are ordered by their weight to three decimals, then by term, both descending. Short stems are
-    skipped, and the others are shown as their word from ``stem_words`` where they have one.
+    The ``k`` heaviest terms are ordered by their weight to three decimals, then by term, both descending. Short stems
+    are skipped, and the others are shown as their word from ``stem_words`` where they have one.
     """
-    candidates = heaviest_terms(topic_terms).join(stem_words.selectExpr("stem AS term", "word"), "term", "left")
+    candidates = heaviest_terms(topic_terms, k).join(stem_words.selectExpr("stem AS term", "word"), "term", "left")
     entry = F.struct(F.round("weight", 3), "term", F.coalesce("word", "term").alias("word"))
     ordered = F.sort_array(F.collect_list(F.when(F.length("term") >= min_length, entry)), asc=False)
     chosen = candidates.groupBy("topic").agg(F.slice(ordered, 1, max_words).alias("chosen"))

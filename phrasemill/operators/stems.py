@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -88,9 +88,11 @@ class Preprocessor:
         return texts.withColumn("stems", stem_each(F.col("stems"), self._small_lexicon))
 
 
-def stem_words(texts: DataFrame) -> DataFrame:
-    """A readable ``word`` for each ``stem``: its most frequent token, not counting tokens that equal their stem."""
+def stem_words(texts: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """A readable ``word`` for each ``stem``, or ``only`` some: its most frequent token other than the stem itself."""
     pairs = texts.select(F.inline(F.arrays_zip("tokens", "stems"))).toDF("word", "stem")
+    if only is not None:
+        pairs = pairs.where(F.col("stem").isin(list(only)))
     counts = pairs.where("word <> stem").groupBy("stem", "word").count()
     return counts.groupBy("stem").agg(
         F.min_by("word", F.struct(-F.col("count"), "word")).alias("word"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.text import string_lists
 from phrasemill.operators.labels import TERMS_PER_TOPIC, heaviest_terms
 from phrasemill.operators.ranking import top_rows
-from phrasemill.operators.topics import MIN_SHARE, TopicModel
+from phrasemill.operators.topics import TopicModel
 
 
 def leading_terms(model: TopicModel, k: int) -> list[list[str]]:
@@ -45,13 +45,13 @@ def topic_quality(model: TopicModel, texts: DataFrame, k: int = 10) -> DataFrame
     return pairs.groupBy("topic", "terms", "n_texts").agg(coherence).select("topic", "terms", "coherence", "n_texts")
 
 
-def shares_by(model: TopicModel, scored: DataFrame, group_col: str, min_share: float = MIN_SHARE) -> DataFrame:
+def shares_by(model: TopicModel, scored: DataFrame, group_col: str) -> DataFrame:
     """Per group and ``topic``, over the texts with terms: ``n_texts``, ``mean_share`` and ``n_above`` the threshold."""
     shares = scored.where("n_terms > 0").select(group_col, F.posexplode("shares").alias("topic", "share"))
     return shares.groupBy(group_col, "topic", model.label_of(F.col("topic")).alias("label")).agg(
         F.count("*").alias("n_texts"),
         F.avg("share").alias("mean_share"),
-        F.count_if(F.col("share") > min_share).alias("n_above"),
+        F.count_if(F.col("share") > model.min_share).alias("n_above"),
     )
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,31 +15,36 @@ from pyspark.sql import functions as F
 from phrasemill.errors import MissingSourceError
 from phrasemill.functions.vectors import vector_sum
 from phrasemill.operators.dictionary import Dictionary
-from phrasemill.operators.labels import label_topics
+from phrasemill.operators.labels import TERMS_PER_TOPIC, heaviest_terms, label_topics
+from phrasemill.operators.lda import fit_lda
 from phrasemill.operators.stems import Preprocessor, stem_words
 from phrasemill.sources import outputs
 from phrasemill.sources.scratch import materialize
 
-# A text belongs to the topics that have more than this share of it.
+# By default a text belongs to the topics that have more than this share of it.
 MIN_SHARE = 0.33
 
 # What each kind of model is fitted on.
 MODEL_INPUTS = {"lda": "counts", "lda_tfidf": "weights"}
 
-# MLlib starts all texts of a partition from the same random mixture, which in few partitions favours single topics.
-_MIN_PARTITIONS = 16
-_TEXTS_PER_PARTITION = 2_000_000
-_BATCHES_PER_PASS = 4
-
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """``kind`` is ``lda_tfidf`` or ``lda`` (raw counts). Both Dirichlet priors are 1 / ``n_topics``."""
+    """``kind`` is ``lda_tfidf`` or ``lda`` (raw counts). Both Dirichlet priors are 1 / ``n_topics``.
+
+    A text belongs to the topics with more than ``min_share`` of it, and a label is made from a topic's
+    ``terms_per_topic`` heaviest terms. The last three settings are the limits of ``Dictionary.build``.
+    """
 
     kind: str = "lda_tfidf"
     n_topics: int = 10
     passes: int = 2
     seed: int = 2018
+    min_share: float = MIN_SHARE
+    terms_per_topic: int = TERMS_PER_TOPIC
+    min_df: int = 15
+    max_share: float = 0.5
+    max_terms: int = 100_000
 
     def __post_init__(self):
         if self.kind not in MODEL_INPUTS:
@@ -56,14 +60,16 @@ class TopicCorpus:
 
     @classmethod
     def prepare(
-        cls, texts: DataFrame, text_col: str, preprocessor: Preprocessor, keep_cols: Sequence[str], **limits: float
+        cls,
+        texts: DataFrame,
+        text_col: str,
+        preprocessor: Preprocessor,
+        keep_cols: Sequence[str],
+        settings: TopicSettings = TopicSettings(),
     ) -> TopicCorpus:
-        """Preprocess the texts once. ``limits`` are those of ``Dictionary.build``.
-
-        ``keep_cols`` are stored with the texts. The first should be their id: training spreads the texts by it.
-        """
+        """Preprocess the texts once, and store ``keep_cols`` with them."""
         stemmed = materialize(preprocessor.with_stems(texts, text_col).select(*keep_cols, "tokens", "stems"), "stems")
-        return cls(stemmed, Dictionary.build(stemmed, **limits))
+        return cls(stemmed, Dictionary.build(stemmed, settings.min_df, settings.max_share, settings.max_terms))
 
 
 @dataclass(frozen=True)
@@ -73,16 +79,21 @@ class TopicModel:
     dictionary: Dictionary
     lda: LocalLDAModel | None
     labels: tuple[str | None, ...]
+    min_share: float = MIN_SHARE
 
     @classmethod
     def fit(cls, corpus: TopicCorpus, settings: TopicSettings = TopicSettings()) -> TopicModel:
-        """Fit the topics and name them."""
-        no_labels = (None,) * settings.n_topics
+        """Fit the topics on all texts of the corpus, and name them."""
+        model = cls(corpus.dictionary, None, (None,) * settings.n_topics, settings.min_share)
         if not len(corpus.dictionary):
-            return cls(corpus.dictionary, None, no_labels)
-        lda = _fit_lda(corpus, settings)
-        named = label_topics(cls(corpus.dictionary, lda, no_labels).topic_terms(), stem_words(corpus.texts))
-        return cls(corpus.dictionary, lda, tuple(row.label for row in sorted(named.collect())))
+            return model
+        features = MODEL_INPUTS[settings.kind]
+        lda = fit_lda(corpus.texts, corpus.dictionary, features, settings.n_topics, settings.passes, settings.seed)
+        # Readable words are counted only for the few stems that can appear in a label.
+        leading = heaviest_terms(replace(model, lda=lda).topic_terms(), settings.terms_per_topic).toArrow()
+        words = stem_words(corpus.texts, only=leading["term"].to_pylist())
+        named = label_topics(corpus.texts.sparkSession.createDataFrame(leading), words, settings.terms_per_topic)
+        return replace(model, lda=lda, labels=tuple(row.label for row in sorted(named.collect())))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:
@@ -90,15 +101,16 @@ class TopicModel:
         if not outputs.is_complete(spark, path):
             raise MissingSourceError(f"There is no complete topic model at {path}")
         dictionary = Dictionary(spark.read.parquet(f"{path}/dictionary"))
-        labels = tuple(row.label for row in sorted(spark.read.parquet(f"{path}/labels").collect()))
-        return cls(dictionary, LocalLDAModel.load(f"{path}/lda") if len(dictionary) else None, labels)
+        topics = sorted(spark.read.parquet(f"{path}/labels").collect())
+        lda = LocalLDAModel.load(f"{path}/lda") if len(dictionary) else None
+        return cls(dictionary, lda, tuple(row.label for row in topics), topics[0].min_share)
 
     def save(self, path: str) -> None:
-        """Write the model with its dictionary and labels to a new folder."""
+        """Write the model with its dictionary, labels and threshold to a new folder."""
         spark = self.dictionary.table.sparkSession
         self.dictionary.table.write.parquet(f"{path}/dictionary")
         labels = spark.range(0, 1, 1, 1).select(F.posexplode(self._label_array()).alias("topic", "label"))
-        labels.write.parquet(f"{path}/labels")
+        labels.withColumn("min_share", F.lit(float(self.min_share))).write.parquet(f"{path}/labels")
         if self.lda:
             self.lda.save(f"{path}/lda")
         outputs.mark_complete(spark, path)
@@ -116,12 +128,12 @@ class TopicModel:
         weights = terms.sparkSession.createDataFrame(cells).join(F.broadcast(terms), "term_id")
         return weights.select("topic", "term", "df", "weight")
 
-    def score(self, texts: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    def score(self, texts: DataFrame) -> DataFrame:
         """``score_counts`` for texts with ``stems``."""
-        scored = self.score_counts(self.dictionary.with_counts(texts), min_share)
+        scored = self.score_counts(self.dictionary.with_counts(texts))
         return scored.withColumn("n_terms", F.col("n_terms").cast("int"))
 
-    def score_counts(self, counted: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    def score_counts(self, counted: DataFrame) -> DataFrame:
         """Replace the vector ``counts`` by ``n_terms``, all topic ``shares``, and the ``topics`` above ``min_share``.
 
         ``topics`` has the largest share first, and ``labels`` names those of them that have a label. Texts are scored
@@ -135,31 +147,9 @@ class TopicModel:
             scored = self.lda.transform(scored, columns)
             shares = F.when(F.col("n_terms") > 0, vector_to_array(F.col("shares"))).otherwise(shares)
         ranked = F.expr("sort_array(transform(shares, (share, topic) -> struct(-share AS negated, topic)))")
-        topics = F.filter(ranked, lambda entry: (entry["negated"] < -min_share) & (F.col("n_terms") > 0))["topic"]
+        topics = F.filter(ranked, lambda entry: (entry["negated"] < -self.min_share) & (F.col("n_terms") > 0))["topic"]
         scored = scored.withColumn("shares", shares).withColumn("topics", topics).drop("counts")
         return scored.withColumn("labels", F.array_compact(F.transform("topics", self.label_of)))
 
     def _label_array(self) -> Column:
         return F.lit(list(self.labels)).cast("array<string>")
-
-
-def _fit_lda(corpus: TopicCorpus, settings: TopicSettings) -> LocalLDAModel:
-    features = MODEL_INPUTS[settings.kind]
-    vectors = corpus.dictionary.with_weights(corpus.dictionary.with_counts(corpus.texts))
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    partitions = max(_MIN_PARTITIONS, cores, math.ceil(corpus.texts.count() / _TEXTS_PER_PARTITION))
-    # A fixed place for every text makes the mini-batches the same after a lost executor or a reordered input.
-    keyed = vectors.select(F.xxhash64(corpus.texts.columns[0]).alias("key"), features)
-    optimiser = LDA(
-        featuresCol=features,
-        k=settings.n_topics,
-        docConcentration=[1 / settings.n_topics],
-        topicConcentration=1 / settings.n_topics,
-        optimizeDocConcentration=False,
-        # MLlib draws its mini-batches at random; one more makes sure that they add up to the passes asked for.
-        maxIter=settings.passes * _BATCHES_PER_PASS + 1,
-        subsamplingRate=1 / _BATCHES_PER_PASS,
-        learningOffset=16.0,
-        seed=settings.seed,
-    )
-    return optimiser.fit(keyed.repartition(partitions, "key").sortWithinPartitions("key"))

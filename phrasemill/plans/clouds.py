@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.functions.tokens import EMOJI_PATTERN, each
+from phrasemill.jobs.daily_clouds import DailyClouds
 from phrasemill.jobs.file_clouds import store_clouds, write_file_clouds
+from phrasemill.jobs.text_folders import write_folder_cloud
 from phrasemill.operators import clouds
-from phrasemill.operators.cleaning import apply_replacements
+from phrasemill.operators.cleaning import apply_replacements, clean
 from phrasemill.operators.clouds import CloudOptions, word_cloud
 from phrasemill.operators.counting import fused_counts
 from phrasemill.operators.words import WordRules, with_cloud_words
 from phrasemill.plans import inputs
-from phrasemill.sources.scratch import scratch_path
+from phrasemill.sources.folders import write_folder
+from phrasemill.sources.scratch import materialize, scratch_path
 from phrasemill.sources.tables import read_table
 
+# The deliveries that three snapshots, one after the other, have seen.
+SNAPSHOTS = ("received_at < timestamp'2024-06-01 00:00:00Z'", "received_at < timestamp'2024-07-31 00:00:00Z'", "true")
+
 
 def text_file_word_clouds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, text_folder: str | None = None
@@ -27,6 +33,24 @@ def text_file_word_clouds(
     return write_file_clouds(spark, files, stopword_file, output_dir or scratch_path(spark, "clouds"))
 
 
+def csv_folder_word_cloud(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the chat log as CSV files in the order of its ids, and store one cloud of that folder's text column."""
+    folder = scratch_path(spark, "chat-log")
+    n_files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
+    in_ranges = read_table(spark, data_dir, "utterances").repartitionByRange(n_files, "utterance_id")
+    write_folder(in_ranges.sortWithinPartitions("utterance_id"), folder, "csv")
+    stopwords, path = inputs.stopwords(spark, data_dir, "cloud"), output_dir or scratch_path(spark, "cloud")
+    return write_folder_cloud(spark, folder, "csv", "utterance_text", stopwords, path)
+
+
+def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a cloud per publication day current through three snapshots, and tell in which run each was last made."""
+    store = DailyClouds(spark, scratch_path(spark, "daily-clouds"), inputs.stopwords(spark, data_dir, "cloud"))
+    for is_seen in SNAPSHOTS:
+        store.refresh(materialize(clean(read_table(spark, data_dir, "headlines").where(is_seen)), "snapshot"))
+    return store.read()
+
+
 def script_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cloud of 1,000 entries for all scripts, after the literal replacements and with the extra stopwords."""
     scripts = inputs.texts(spark, data_dir, "text_files").where("kind = 'script'")

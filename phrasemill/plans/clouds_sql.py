@@ -1,7 +1,7 @@
 """The results of ``plans.clouds`` in DuckDB SQL."""
 
 from phrasemill.plans.housekeeping_sql import REPLACED_TEXTS
-from phrasemill.plans.inputs_sql import HEADLINES, with_cloud_words
+from phrasemill.plans.inputs_sql import HEADLINES, cleaned, with_cloud_words
 from phrasemill.plans.words_sql import CHAT_WORDS_AND_EMOJI, DOCUMENT_WORDS, FILE_WORDS, HEADLINE_WORDS, counting
 
 
@@ -27,6 +27,25 @@ LANGUAGE_CLOUDS = cloud(DOCUMENT_WORDS, "doc_id", "lang")
 
 SPEAKER_CLOUDS = cloud(CHAT_WORDS_AND_EMOJI, "utterance_id", "speaker")
 
+_CHAT_LOG = "(SELECT 0 AS file_id, string_agg(utterance_text, ' ' ORDER BY utterance_id) AS body FROM utterances)"
+
+CHAT_LOG_CLOUD = cloud(with_cloud_words(_CHAT_LOG, "body"), "file_id")
+
+
+def _days(condition: str) -> str:
+    content = "list((headline_id, headline_text) ORDER BY headline_id)"
+    return f"(SELECT publish_date, {content} AS content FROM ({cleaned(condition)}) GROUP BY publish_date)"
+
+
+REFRESHED_DAILY_CLOUDS = f"""
+SELECT clouds.*, CASE
+    WHEN run3.content IS DISTINCT FROM run2.content THEN 3
+    WHEN run2.content IS DISTINCT FROM run1.content THEN 2 ELSE 1 END AS computed_in
+FROM ({cloud(HEADLINE_WORDS, "headline_id", "publish_date")}) clouds
+JOIN {_days("true")} run3 USING (publish_date)
+LEFT JOIN {_days("received_at < TIMESTAMPTZ '2024-07-31 00:00:00+00'")} run2 USING (publish_date)
+LEFT JOIN {_days("received_at < TIMESTAMPTZ '2024-06-01 00:00:00+00'")} run1 USING (publish_date)"""
+
 WEIGHT_CLOUDS = """
 SELECT *, row_number() OVER (PARTITION BY list_id ORDER BY weight DESC, word)::INT AS place,
     weight / nullif(max(weight) OVER (PARTITION BY list_id), 0) AS frequency

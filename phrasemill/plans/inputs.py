@@ -14,7 +14,7 @@ from phrasemill.operators.phrases import with_phrase_words
 from phrasemill.operators.stems import Preprocessor
 from phrasemill.operators.topics import TopicCorpus
 from phrasemill.operators.wordlists import Stopwords
-from phrasemill.sources.tables import read_table, spread_if_small
+from phrasemill.sources.tables import read_stored_table, read_table, require_column, spread_if_small
 
 # The date under which the queries file their snapshots.
 RUN_DATE = date(2024, 9, 5)
@@ -47,9 +47,10 @@ def headline_phrase_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_phrase_words(headlines(spark, data_dir), "headline_text", stopwords(spark, data_dir, "ngram"))
 
 
-def utterances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chat message once. Repeated deliveries are exact copies, so any of them will do."""
-    messages = read_table(spark, data_dir, "utterances").dropDuplicates(["utterance_id"])
+def utterances(spark: SparkSession, data_dir: str, text_col: str = "utterance_text") -> DataFrame:
+    """Every chat message once, with its ``text_col``. Repeated deliveries are exact copies, so any of them will do."""
+    stored = read_stored_table(spark, data_dir, "utterances")
+    messages = require_column(stored, text_col, "table 'utterances'").dropDuplicates(["utterance_id"])
     return spread_if_small(messages, data_dir, "utterances")
 
 

@@ -8,17 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.functions.tokens import each
+from phrasemill.jobs.analysis import WordLists
 from phrasemill.jobs.concurrency import map_concurrently
+from phrasemill.jobs.text_folders import label_folder
 from phrasemill.operators import topic_reports
 from phrasemill.operators.labels import heaviest_terms
 from phrasemill.operators.phrases import best_first, rank_phrases, with_phrase_words
 from phrasemill.operators.ranking import top_rows
 from phrasemill.operators.topics import MODEL_INPUTS, TopicCorpus, TopicModel, TopicSettings
 from phrasemill.plans import inputs
+from phrasemill.sources.folders import write_folder
 from phrasemill.sources.scratch import scratch_path, write_and_reopen
+from phrasemill.sources.tables import read_stored_table, spread_if_small
 
 PHRASES_PER_TOPIC = 10
 
+FOLDER_RUNS = {
+    "default": TopicSettings(),
+    "custom": TopicSettings("lda", min_share=0.2, terms_per_topic=4, min_df=5, max_share=0.2, max_terms=2_000),
+}
+
 
 def topic_model_tfidf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the default model, on TF-IDF weights, and list each topic's 20 heaviest terms with its label."""
@@ -60,13 +69,35 @@ def label_chat_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, text_col: str = "utterance_text"
 ) -> DataFrame:
     """Learn topics from single chat messages, then label and store every conversation by all its terms together."""
-    messages, preprocessor = inputs.utterances(spark, data_dir), inputs.preprocessor(spark, data_dir)
+    messages, preprocessor = inputs.utterances(spark, data_dir, text_col), inputs.preprocessor(spark, data_dir)
     corpus = TopicCorpus.prepare(messages, text_col, preprocessor, ["utterance_id", "chat_id"])
     chats = TopicModel.fit(corpus).score_counts(corpus.dictionary.summed_counts(corpus.texts, "chat_id"))
     labelled = chats.selectExpr("chat_id", "n_texts AS n_utterances", "n_terms", "labels")
     return write_and_reopen(labelled, output_dir or scratch_path(spark, "chat-topics"))
 
 
+def label_folder_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the topic job on the documents as a folder, with default and custom settings; score by each saved model."""
+    folder, output_dir = scratch_path(spark, "documents"), output_dir or scratch_path(spark, "topics")
+    documents, lists = read_stored_table(spark, data_dir, "documents"), WordLists.from_tables(spark, data_dir)
+    write_folder(spread_if_small(documents, data_dir, "documents"), folder, "parquet")
+
+    def scores(run: str) -> DataFrame:
+        result = label_folder(spark, folder, "parquet", "text", lists, f"{output_dir}/{run}", FOLDER_RUNS[run])
+        model = TopicModel.load(spark, result.model_path)
+        return model.score(result.rows.select("doc_id", "stems")).select(
+            F.lit(run).alias("run"),
+            "doc_id",
+            "n_terms",
+            "shares",
+            "topics",
+            F.transform("topics", model.label_of).alias("labels"),
+            F.lit(result.fingerprint).alias("fingerprint"),
+        )
+
+    return reduce(DataFrame.union, map_concurrently(spark, scores, FOLDER_RUNS))
+
+
 def compare_topic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both kinds of model on the same headlines, and compare their topics by coherence and size."""
     corpus = inputs.headline_corpus(spark, data_dir)

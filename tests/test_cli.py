@@ -1,10 +1,12 @@
 """The command line, from plain files to stored results."""
 
+import json
 import logging
 
 import pytest
 
 from phrasemill.cli import main
+from phrasemill.operators.topics import TopicCorpus, TopicModel
 from phrasemill.sources.folders import read_folder
 
 # Made-up headlines on two subjects.
@@ -37,12 +39,43 @@ def test_a_missing_source_ends_with_one_line(spark, tmp_path):
         run("analyse", "--source", tmp_path / "gone", "--output", tmp_path / "out")
 
 
-@pytest.mark.parametrize("command, added", [("label", ["stems", "labels"]), ("tag", ["ngrams"])])
-def test_any_text_column_can_be_labelled_or_tagged(spark, feed, tmp_path, command, added):
-    run(command, "--source", feed, "--format", "csv", "--text-column", "headline_text", "--output", tmp_path / "out")
+def test_any_text_column_can_be_tagged(spark, feed, tmp_path):
+    run("tag", "--source", feed, "--format", "csv", "--text-column", "headline_text", "--output", tmp_path / "out")
     result = read_folder(spark, str(tmp_path / "out"), "csv")
-    assert result.columns == ["publish_date", "headline_text", "headline_id", *added]
-    assert result.where(result[added[-1]] != "[]").count() == 80
+    assert result.columns == ["publish_date", "headline_text", "headline_id", "ngrams"]
+    assert result.where("ngrams != '[]'").count() == 80
+
+
+def test_any_text_column_is_labelled_once_and_never_reused_under_other_settings(spark, feed, tmp_path, monkeypatch):
+    command = ["label", "--source", feed, "--format", "csv", "--text-column", "headline_text", "--output", tmp_path]
+    # Each text has one word that is in just a quarter of all, and a label is the heaviest term alone.
+    options = ["--n-topics", 2, "--max-share", 0.25, "--terms-per-topic", 1, "--min-share", 0.1]
+    run(*command, *options)
+    [output] = tmp_path.glob("topics-????????")
+    rows, model = read_folder(spark, f"{output}/rows", "csv"), TopicModel.load(spark, f"{output}/model")
+    assert rows.columns == ["publish_date", "headline_text", "headline_id", "stems", "labels"]
+    assert {row.term for row in model.dictionary.table.collect()} == {"flood", "warn", "grant", "trial"}
+    assert set(model.labels) <= {"floods", "warning", "grants", "trial"} and model.min_share == 0.1
+    assert [sorted(json.loads(row.labels)) for row in rows.collect()] == [sorted(model.labels)] * 80
+
+    monkeypatch.setattr(TopicCorpus, "prepare", lambda *args: pytest.fail("preprocessed again"))
+    run(*command, *options)
+    with pytest.raises(SystemExit, match="other settings or word lists"):
+        run(*command, *options, "--model", "lda")
+
+
+def test_a_cloud_of_a_text_column_runs_across_records_and_files(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "b.csv").write_text('note,the text\nskipped,"NAN, ""nan""\nyork"\n')
+    (tmp_path / "log" / "a.csv").write_text("note,the text\n" + "x,New\nx,\nx,York\n" * 20 + "x,Nan\n")
+    command = ["cloud", "--source", tmp_path / "log", "--format", "csv", "--output", tmp_path / "out", "--text-column"]
+    with pytest.raises(SystemExit, match="no column 'body'"):
+        run(*command, "body")
+    with pytest.raises(SystemExit, match="No word remains"):
+        run(*command, "the text", "--min-word-length", 9)
+    run(*command, "the text")
+    cloud = read_folder(spark, str(tmp_path / "out"), "csv").select("word", "n")
+    assert [tuple(row) for row in cloud.collect()] == [("New York", "20"), ("York New", "19"), ("Nan", "3")]
 
 
 def test_clouds_of_a_folder_of_files(spark, tmp_path):

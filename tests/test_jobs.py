@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from phrasemill.errors import MissingSourceError
-from phrasemill.jobs.analysis import HeadlineAnalysis, WordLists, run_analysis
+from phrasemill.errors import MissingSourceError, SettingsChangedError
+from phrasemill.jobs.analysis import HeadlineAnalysis, WordLists, label_topics, run_analysis
 from phrasemill.jobs.snapshots import Snapshot
 from phrasemill.jobs.upsert import HeadlineTable
 from phrasemill.operators.fingerprint import fingerprint
+from phrasemill.operators.topics import TopicSettings
 from phrasemill.plans import analysis, analysis_sql, housekeeping_sql, inputs, terms_sql
+from phrasemill.sources import outputs
 from phrasemill.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -54,6 +56,19 @@ def test_an_unfinished_snapshot_is_never_read_and_is_set_aside(spark, odd_tables
     assert [file.read_text() for file in tmp_path.glob("_unfinished/*/*.parquet")] == ["cut off"]
 
 
+def test_a_stopped_write_leaves_no_file(spark, tmp_path):
+    def write_and_stop(target):
+        spark.range(3).write.parquet(target)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        outputs.write_once(spark, str(tmp_path / "result"), write_and_stop)
+    assert not files_in(tmp_path)
+    assert outputs.write_once(spark, str(tmp_path / "result"), spark.range(5).write.parquet)
+    assert [path.name for path in tmp_path.iterdir()] == ["result"]
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 5
+
+
 def test_a_stopped_or_repeated_merge_changes_no_headline(spark, odd_tables, deliveries, tmp_path):
     table = HeadlineTable(spark, str(tmp_path))
     table.upsert(deliveries)
@@ -107,6 +122,19 @@ def test_an_analysis_runs_again_only_for_changed_data(spark, odd_tables, tmp_pat
     assert [result.computed for result in results] == [True, False, True, False]
     assert len({result.path for result in results}) == 2
 
+    assert not HeadlineAnalysis(cleaned, lists, str(tmp_path), TopicSettings("lda", 3)).run("cloud").computed
+    with pytest.raises(SettingsChangedError, match="other settings or word lists"):
+        HeadlineAnalysis(cleaned, WordLists(lists.stopword_lists.limit(0)), str(tmp_path)).run("cloud")
+
+
+def test_labelling_keeps_columns_that_are_named_like_its_working_columns(spark, odd_tables):
+    names = ["shares", "topics", "counts", "weights", "tokens", "n_terms", "row", "a.b"]
+    texts = spark.range(40).selectExpr("if(id < 20, 'storm flood', 'court judge') AS text", "0 AS labels")
+    texts = texts.select("*", *(F.lit(name).alias(name) for name in names))
+    rows = rows_of(label_topics(texts, "text", WordLists.from_tables(spark, odd_tables), TopicSettings(n_topics=2)))
+    assert list(rows[0]) == ["text", *names, "stems", "labels"]
+    assert all(row["labels"] and [row[name] for name in names] == names for row in rows)
+
 
 def test_unknown_stages_are_refused(spark, deliveries, tmp_path):
     with pytest.raises(ValueError, match="Choose one or more stages"):

@@ -54,6 +54,8 @@ SQL = {
     words.headline_collocations: words_sql.HEADLINE_COLLOCATIONS,
     words.discounted_word_counts: words_sql.DISCOUNTED_WORD_COUNTS,
     clouds.text_file_word_clouds: clouds_sql.FILE_CLOUDS,
+    clouds.csv_folder_word_cloud: clouds_sql.CHAT_LOG_CLOUD,
+    clouds.refresh_changed_days: clouds_sql.REFRESHED_DAILY_CLOUDS,
     clouds.script_word_cloud: clouds_sql.SCRIPT_CLOUD,
     clouds.cloud_from_weights: clouds_sql.WEIGHT_CLOUDS,
     clouds.color_grouped_cloud: clouds_sql.COLORED_CLOUD,

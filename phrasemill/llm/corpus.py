@@ -12,9 +12,10 @@ from phrasemill.operators.lookup import Lookup
 # Ids may be null or repeated, so a document is known by its id together with a hash of what is read from it.
 KEY = ("doc_id", "content")
 
-# Words between ASCII white space, and words between any ASCII characters but letters and digits.
+# Words between ASCII white space, and words between any ASCII characters but letters and digits. The latter are listed
+# singly, because Java looks such a list up in one step but tries ranges one after another.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BARE_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 class Corpus:

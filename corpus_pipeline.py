@@ -6,6 +6,8 @@ the stage before it kept. Extra columns pass through, ``n_chars`` follows the te
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from phrasemill.llm.mixing import Mix, repeating_weights
 from phrasemill.llm.near_duplicates import drop_near_duplicates
 from phrasemill.llm.quality import filter_quality
 from phrasemill.llm.queries import SOURCE_WEIGHTS
-from phrasemill.sources.scratch import materialize
+from phrasemill.session import build_session
+from phrasemill.sources.outputs import write_once
+from phrasemill.sources.scratch import scratch_path, scratch_scope
 from phrasemill.sources.tables import read_stored_table
 
 
@@ -53,13 +57,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix made from the table ``documents``. Each stage's result is stored before the next reads it."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The training mix made from the table ``documents``.
+
+    Each stage's result is stored before the next reads it, and its intermediate tables are then removed. With an
+    ``output_dir`` the results stay there under the stages' names, and a restart resumes after the last complete one.
+    """
     docs = read_stored_table(spark, sf_dir, "documents")
+    output_dir = output_dir or scratch_path(spark, "pipeline")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark):
+            write_once(spark, f"{output_dir}/{name}", lambda path: stage(spark, docs, sf_dir).write.parquet(path))
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--source", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for each stage's result; take a new one for new data")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not the submitted master")
+    args = parser.parse_args()
+    run(build_session(args.local), args.source, args.output)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.operators.lookup import Lookup
+from phrasemill.sources.tables import require_column
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of what is read from it.
 KEY = ("doc_id", "content")
@@ -19,22 +20,26 @@ BARE_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(co
 
 
 class Corpus:
-    """``rows`` holds each row of ``docs`` as the struct ``row`` beside its ``KEY``, so no column name can clash.
+    """``rows`` has the columns of ``docs`` under private names, so that none can clash, and beside them the ``KEY``.
 
     ``also_read`` names further columns that an operator's findings depend on. ``text`` is never null.
     """
 
     def __init__(self, docs: DataFrame, id_col: str, text_col: str, *also_read: str):
+        for name in (id_col, text_col, *also_read):
+            require_column(docs, name, "table")
         self.spark = docs.sparkSession
-        self._columns = docs.columns
+        self._columns, self._slots = docs.columns, [f"column_{no}" for no in range(len(docs.columns))]
         self.text = F.coalesce(self[text_col], F.lit(""))
         read = [part for name in (text_col, *also_read) for part in (self[name].isNull(), self[name])]
-        packed = docs.select(F.struct("*").alias("row"))
-        self.rows = packed.select("row", self[id_col].alias("doc_id"), F.xxhash64(*read).alias("content"))
+        # A salted join hashes all plain columns. Inside a struct, a column is read only if something else needs it.
+        boxed = docs.toDF(*self._slots).select(*(F.struct(slot).alias(slot) for slot in self._slots))
+        self.rows = boxed.select("*", self[id_col].alias("doc_id"), F.xxhash64(*read).alias("content"))
 
     def __getitem__(self, name: str) -> Column:
-        """One of the caller's columns, in ``rows`` or any frame that carries ``row``."""
-        return F.col("row")[name]
+        """One of the caller's columns, in ``rows`` or a frame that extends it."""
+        slot = self._slots[self._columns.index(name)]
+        return F.col(slot)[slot]
 
     def attach(self, findings: DataFrame, how: str = "left", rows: DataFrame | None = None) -> DataFrame:
         """Join ``rows``, by default all, with ``findings`` by ``KEY``. Texts stay in place if findings are few."""
@@ -46,8 +51,9 @@ class Corpus:
         repeated = Lookup(self.rows.groupBy(*KEY).count().where("count > 1"), KEY, uses="count")
         if repeated.table.isEmpty():
             return self.rows
-        one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-        merged = repeated.attach(self.rows, how="semi").groupBy(*KEY).agg(one_row)
+        row = F.struct(*self._slots)
+        one_row = F.min_by(row, F.xxhash64(row.cast("string"))).alias("row")
+        merged = repeated.attach(self.rows, how="semi").groupBy(*KEY).agg(one_row).select("row.*", *KEY)
         return repeated.attach(self.rows, how="anti").unionByName(merged)
 
     def result(self, rows: DataFrame, /, **added: Column) -> DataFrame:

@@ -51,12 +51,13 @@ def find_contamination(
     an empty benchmark hits nothing.
     """
     corpus = Corpus(docs, id_col, text_col)
-    n_words, n_hit = _n_words(corpus), F.coalesce("n_hit", F.lit(0))
+    # Counting before the join keeps the texts out of it, unless the caller goes on to use them.
+    counted = corpus.rows.withColumn("n_words", _n_words(corpus))
     return corpus.result(
-        corpus.attach(_overlaps(corpus, benchmark, settings)),
-        n_words=n_words,
-        n_hit=n_hit,
-        contaminated=_is_contaminated(corpus, settings),
+        corpus.attach(_overlaps(corpus, benchmark, settings), rows=counted),
+        n_words=F.col("n_words"),
+        n_hit=F.coalesce("n_hit", F.lit(0)),
+        contaminated=_is_contaminated(F.col("n_words"), settings),
         spans=F.coalesce("spans", F.array()),
         item_ids=F.coalesce("item_ids", F.array()),
     )
@@ -71,7 +72,7 @@ def decontaminate(
 ) -> DataFrame:
     """``docs`` without those that ``find_contamination`` calls contaminated, and with the spans cut out of the rest."""
     corpus = Corpus(docs, id_col, text_col)
-    usable = corpus.attach(_overlaps(corpus, benchmark, settings)).where(~_is_contaminated(corpus, settings))
+    usable = corpus.attach(_overlaps(corpus, benchmark, settings)).where(~_is_contaminated(_n_words(corpus), settings))
     return corpus.result(usable, **{text_col: replace_spans(corpus[text_col], F.col("spans"), lambda _: F.lit(""))})
 
 
@@ -79,8 +80,8 @@ def _n_words(corpus: Corpus) -> Column:
     return F.regexp_count(corpus.text, F.lit(BARE_WORD)).cast("long")
 
 
-def _is_contaminated(corpus: Corpus, settings: OverlapSettings) -> Column:
-    return F.col("n_hit").isNotNull() & (100 * F.col("n_hit") >= settings.min_percent * _n_words(corpus))
+def _is_contaminated(n_words: Column, settings: OverlapSettings) -> Column:
+    return F.col("n_hit").isNotNull() & (100 * F.col("n_hit") >= settings.min_percent * n_words)
 
 
 def _overlaps(corpus: Corpus, benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text that marks a license. It is found where ``min_score`` of its word pairs are; at 1, only word for word."""
+    """A text that marks a license. It is found where ``min_score`` of its words are; at 1, only word for word."""
 
     label: str
     text: str

@@ -3,7 +3,9 @@
 Every run of a few words in a document is hashed and joined with the places where a template has that run. A match
 votes for a diagonal: its position in the document minus its position in the template. A copy of a template puts all its
 votes on one diagonal, and words added or left out move the later votes to a neighbouring one. Bands of diagonals with
-enough votes are candidate spans, whose words are then compared with the template's. Only votes are shuffled.
+enough votes are candidate spans, whose words are then compared with the template's.
+
+A vote quotes the words it was cast for, so verifying a span needs no second look at its text, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -16,10 +18,12 @@ from pyspark.sql import functions as F
 
 from phrasemill.llm.corpus import BARE_WORD, KEY, Corpus, ascii_lower
 from phrasemill.llm.license_templates import DEFAULT_TEMPLATES, Template
-from phrasemill.llm.spans import let, with_islands
-from phrasemill.sources.literals import literal_rows
+from phrasemill.llm.spans import with_islands
+from phrasemill.sources.literals import literal_table
 
 GRAM_WORDS = 3
+
+# Templates are broadcast, so there is a bound on their size.
 MAX_TEMPLATE_WORDS = 500_000
 
 # Diagonals are neighbours up to this many words apart, and up to a quarter of the template's length.
@@ -32,94 +36,83 @@ def find_licenses(
     """``docs`` with ``n_words`` and the verified ``licenses`` in text order.
 
     Each has ``first_word`` and ``end_word``, counted from 0, its ``template`` by number, its ``label``, and as its
-    ``score`` the share of the template's word pairs that it holds. A-Z count as lower case and ASCII punctuation is
-    ignored. Spans of different templates may overlap. Null and empty texts have no words and no licenses, and repeated
-    rows get equal results.
+    ``score`` the share of the template's words that it has in verbatim runs. A-Z count as lower case and ASCII
+    punctuation is ignored. Spans of different templates may overlap. Null and empty texts have no words and no
+    licenses, and repeated rows get equal results.
     """
-    corpus, catalogue = Corpus(docs, id_col, text_col), _catalogue(templates)
-    candidates = _candidates(_votes(corpus, catalogue, {min(len(_words(one.text)), GRAM_WORDS) for one in templates}))
-
-    def verified(words: Column) -> Column:
-        scored = F.transform("candidates", lambda span: _scored(span, words, catalogue[span["template"]]))
-        return F.filter(scored, lambda span: span["score"] >= catalogue[span["template"]]["min_score"])
-
-    words = F.regexp_extract_all(corpus.text, F.lit(BARE_WORD), 0)
-    licenses = F.when(F.col("candidates").isNotNull(), let(words, verified)).otherwise(F.array())
-    return corpus.result(corpus.attach(candidates), n_words=F.size(words).cast("long"), licenses=licenses)
-
-
-def _words(text: str) -> list[str]:
-    return re.findall(BARE_WORD, text.encode().lower().decode())
-
+    corpus = Corpus(docs, id_col, text_col)
+    word_lists = [re.findall(BARE_WORD, template.text.encode().lower().decode()) for template in templates]
+    if min(map(len, word_lists), default=0) == 0 or sum(map(len, word_lists)) > MAX_TEMPLATE_WORDS:
+        raise ValueError(f"Give one or more templates that have words, and at most {MAX_TEMPLATE_WORDS} in all.")
+    rows = [(no, one.label, words, one.min_score) for no, (one, words) in enumerate(zip(templates, word_lists))]
+    catalogue = literal_table(
+        corpus.spark, rows, template="int", label="string", words="array<string>", min_score="double"
+    ).withColumn("gram_words", F.least(F.size("words"), F.lit(GRAM_WORDS)))
+
+    votes = _votes(corpus, catalogue, {min(len(words), GRAM_WORDS) for words in word_lists})
+    found = _verified(_bands(votes), catalogue).groupBy(*KEY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    counted = corpus.rows.withColumn("n_words", F.regexp_count(corpus.text, F.lit(BARE_WORD)).cast("long"))
+    return corpus.result(
+        corpus.attach(found, rows=counted), n_words=F.col("n_words"), licenses=F.coalesce("spans", F.array())
+    )
 
-def _catalogue(templates: Sequence[Template]) -> Column:
-    rows = [(one.label, _words(one.text), one.min_score) for one in templates]
-    lengths = [len(words) for _, words, _ in rows]
-    if min(lengths, default=0) < 2 or sum(lengths) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"Give templates of at least 2 words each, and at most {MAX_TEMPLATE_WORDS} words in all.")
-    return literal_rows(rows, label="string", words="array<string>", min_score="double")
 
+def _votes(corpus: Corpus, catalogue: DataFrame, gram_sizes: set[int]) -> DataFrame:
+    """One row per gram that a document has at ``position`` and a template at ``offset``, with its words as ``quote``.
 
-def _gram(position: Column, n_words: Column | int) -> Column:
-    """The hash of ``n_words`` of ``words`` from ``position`` on, or of as many as there are."""
-    words = (F.when(F.lit(no) < n_words, F.get("words", position + no)) for no in range(GRAM_WORDS))
-    return F.xxhash64(F.lit(n_words), *words)
+    Grams are hashed in full lower case, which is much faster than lowering A-Z alone and loses no match.
+    """
 
+    def with_positions(texts: DataFrame, last: Column) -> DataFrame:
+        hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+        return hashed.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
 
-def _votes(corpus: Corpus, catalogue: Column, gram_sizes: set[int]) -> DataFrame:
-    """One row per gram that a document has at ``position`` and a template at ``offset``.
+    def gram(n_words: Column) -> Column:
+        hashes = (F.when(n_words > no, F.get("hashes", F.col("position") + no)) for no in range(GRAM_WORDS))
+        return F.xxhash64(n_words, *hashes)
 
-    Votes are cast in full lower case, which is much faster than lowering A-Z alone and loses no match.
-    """
-    entry, length = F.col("entry"), F.size("words")
-    templates = (
-        corpus.spark.range(0, 1, numPartitions=1)
-        .select(F.posexplode(catalogue).alias("template", "entry"))
-        .withColumn("words", F.transform(entry["words"], lambda word: F.lower(word)))
-        .withColumn("gram_words", F.least(length, F.lit(GRAM_WORDS)))
-    )
-    n_grams = length - F.col("gram_words") + 1
-    places = templates.select(
+    drift = F.when(F.col("min_score") < 1, F.least(F.floor(F.size("words") / 4), F.lit(MAX_DRIFT))).otherwise(0)
+    places = with_positions(catalogue, F.size("words") - F.col("gram_words")).select(
+        gram(F.col("gram_words")).alias("gram"),
         "template",
-        "words",
+        F.col("position").alias("offset"),
         "gram_words",
-        F.when(entry["min_score"] < 1, F.least(F.floor(length / 4), F.lit(MAX_DRIFT))).otherwise(0).alias("drift"),
-        # A missing word pair costs at most the votes of the grams that contain it.
-        (n_grams - (GRAM_WORDS - 1) * (1 - entry["min_score"]) * (length - 1)).alias("min_votes"),
-        F.explode(F.sequence(F.lit(0), n_grams - 1)).alias("offset"),
+        drift.alias("drift"),
     )
-    places = places.withColumn("gram", _gram(F.col("offset"), F.col("gram_words"))).drop("words")
-
-    texts = corpus.rows.select(*KEY, F.regexp_extract_all(F.lower(corpus.text), F.lit(BARE_WORD), 0).alias("words"))
-    positions = texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words"))))
-    grams = F.array(*(_gram(F.col("position"), size) for size in sorted(gram_sizes)))
-    return positions.select(*KEY, "position", F.explode(grams).alias("gram")).join(F.broadcast(places), "gram")
+    texts = corpus.rows.select(*KEY, F.regexp_extract_all(corpus.text, F.lit(BARE_WORD), 0).alias("words"))
+    each_size = F.explode(F.array(*(gram(F.lit(size)) for size in sorted(gram_sizes))))
+    matched = with_positions(texts, F.size("words")).withColumn("gram", each_size).join(F.broadcast(places), "gram")
+    quote = F.array_join(F.slice("words", F.col("position") + 1, F.col("gram_words")), " ")
+    return matched.select(*KEY, "template", "drift", "gram_words", "position", "offset", quote.alias("quote"))
 
 
-def _candidates(votes: DataFrame) -> DataFrame:
-    """Per document, the spans of the bands of neighbouring diagonals that have enough votes."""
+def _bands(votes: DataFrame) -> DataFrame:
+    """Sum the votes by diagonal, and then over neighbouring diagonals, into spans with the ``quotes`` in them."""
     diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
-    diagonals = votes.distinct().groupBy(*KEY, "template", "drift", "min_votes", diagonal).agg(
+    diagonals = votes.groupBy(*KEY, "template", "drift", diagonal).agg(
         F.count("*").alias("n_votes"),
         F.min("position").alias("first_word"),
         F.max(F.col("position") + F.col("gram_words")).alias("end_word"),
+        F.collect_set(F.struct("offset", "quote")).alias("quotes"),
     )
     banded = with_islands(diagonals, [*KEY, "template"], F.col("diagonal"), F.col("diagonal") + F.col("drift"))
-    bands = banded.groupBy(*KEY, "template", "min_votes", "island").agg(
-        F.sum("n_votes").alias("n_votes"), F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")
+    return banded.groupBy(*KEY, "template", "island").agg(
+        F.sum("n_votes").alias("n_votes"),
+        F.min("first_word").alias("first_word"),
+        F.max("end_word").alias("end_word"),
+        F.flatten(F.collect_set("quotes")).alias("quotes"),
     )
-    spans = F.sort_array(F.collect_list(F.struct("first_word", "end_word", "template")))
-    return bands.where("n_votes >= min_votes").groupBy(*KEY).agg(spans.alias("candidates"))
 
 
-def _scored(span: Column, words: Column, template: Column) -> Column:
-    def pairs(sequence: Column) -> Column:
-        later = F.slice(sequence, 2, F.size(sequence))
-        return F.array_distinct(F.transform(later, lambda word, no: F.concat_ws(" ", sequence[no], word)))
+def _verified(bands: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The ``span`` of each band whose quotes, where they are the template's very words, cover enough of it."""
+    width, length = F.col("gram_words"), F.size("words")
 
-    def score(found: Column) -> Column:
-        share = F.size(F.array_intersect(pairs(template["words"]), pairs(found))) / F.size(pairs(template["words"]))
-        return F.when(template["min_score"] < 1, share).otherwise((found == template["words"]).cast("double"))
+    def covered(vote: Column) -> Column:
+        is_true = ascii_lower(vote["quote"]) == F.array_join(F.slice("words", vote["offset"] + 1, width), " ")
+        return F.when(is_true, F.sequence(vote["offset"], vote["offset"] + width - 1)).otherwise(F.array())
 
-    found = F.transform(F.slice(words, span["first_word"] + 1, span["end_word"] - span["first_word"]), ascii_lower)
-    return span.withField("label", template["label"]).withField("score", let(found, score))
+    voted = bands.join(F.broadcast(catalogue), "template").where("n_votes * gram_words / size(words) >= min_score")
+    scored = voted.withColumn("score", F.size(F.array_distinct(F.flatten(F.transform("quotes", covered)))) / length)
+    span = F.struct("first_word", "end_word", "template", "label", "score")
+    return scored.where("score >= min_score").select(*KEY, span.alias("span"))

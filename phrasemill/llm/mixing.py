@@ -91,7 +91,10 @@ class Mix:
         last_word = matches(corpus.text, SPACED_WORD, "word")[F.col("taken").cast("int") - 1]
         text = F.when(F.col("taken") < F.col("size"), F.left(corpus.text, last_word["end"])).otherwise(corpus.text)
         added = {self._text_col: text} | {name: F.col(name) for name in ("epoch", "slot", "taken")}
-        return corpus.result(corpus.attach(uses, "inner", corpus.distinct_rows()), **added)
+        # Nearly every document is taken, so this table grows as fast as the corpus.
+        by_key = Lookup(uses, KEY, may_broadcast=False)
+        taken = by_key.attach(corpus.distinct_rows(), epoch="epoch", slot="slot", taken="taken", size="size")
+        return corpus.result(taken, **added)
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float], source_col: str = "source") -> DataFrame:

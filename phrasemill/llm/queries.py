@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,8 +97,7 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Bytes and tokens per document, and whether it is over the limit. The tokenizer defaults to ``$TOKENIZER_DIR``."""
-    path = tokenizer_path or f"file://{Path(os.environ['TOKENIZER_DIR'], TOKENIZER_FILE).absolute()}"
-    return count_tokens(_documents(spark, data_dir), path).select(
+    return count_tokens(_documents(spark, data_dir), tokenizer_path or _default_tokenizer()).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_tokens",
@@ -132,6 +130,12 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored_table(spark, data_dir, "documents")
 
 
+def _default_tokenizer() -> str:
+    """A folder without a scheme is on this machine, whatever the cluster's default file system is."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return path if "://" in path else f"file://{os.path.abspath(path)}"
+
+
 def _span_report(
     found: DataFrame, kinds: tuple[str, ...], is_base: Callable[[Column], Column], order: tuple[str, str]
 ) -> DataFrame:

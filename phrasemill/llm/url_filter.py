@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.llm.corpus import Corpus, ascii_lower
+from phrasemill.llm.corpus import KEY, Corpus, ascii_lower
 from phrasemill.operators.lookup import Lookup
 from phrasemill.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def judge_urls(
     rules_by_host = Lookup(_rules_by_host(mentions, rules), ["host"], uses="uses")
     scores = propagate(*_graph(_with_rule(mentions, rules_by_host)), settings)
 
-    ruled = _with_rule(corpus.rows.select("row").withColumns(_located(own_url)), rules_by_host)
+    ruled = _with_rule(corpus.rows.drop(*KEY).withColumns(_located(own_url)), rules_by_host)
     scored = Lookup(scores, ["site"]).attach(ruled, how="left", trust="trust", distrust="distrust")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     is_distrusted = (distrust >= settings.min_distrust) & (distrust > settings.distrust_ratio * trust)

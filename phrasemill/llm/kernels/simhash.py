@@ -1,10 +1,7 @@
-"""Normalised lines: their SimHash, and the edit distance between two of them."""
+"""Normalised lines and their SimHashes."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +14,9 @@ _FOLDED_DIGITS = BARE.translate(bytes.maketrans(b"123456789", b"000000000"))
 _LOW_BITS = np.uint64(0x0101010101010101)
 _MAX_VOTES = 255
 
+_MAX_MEAN_REPEATS = 4
+_RUN_WORDS = 8
+
 
 def sketch(lines: pa.Array, n_bytes: int, fold_digits: bool) -> pa.Array:
     """For each line its number of words, a 128-bit digest of their sequence, and a SimHash of ``n_bytes``."""
@@ -43,35 +43,6 @@ def normalise(lines: pa.Array, fold_digits: bool) -> pa.Array:
     return pa.concat_arrays([joined(_normalised(lines[part], fold_digits)) for part in slices(lines)])
 
 
-def are_within_edits(ours: pa.Array, theirs: pa.Array, limits: pa.Array) -> pa.Array:
-    """For each pair of normalised lines, whether at most its limit of word edits separates them."""
-    pairs = zip(ours, theirs, limits.to_pylist())
-    verdicts = [within_edits(one.as_py().split(" "), other.as_py().split(" "), limit) for one, other, limit in pairs]
-    return pa.array(verdicts, pa.bool_())
-
-
-def within_edits(one: Sequence, other: Sequence, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``.
-
-    Follows each diagonal as far as a growing number of edits reaches (Ukkonen, 1985), so long lines with few
-    differences take linear time.
-    """
-    if max(len(one), len(other)) - (Counter(one) & Counter(other)).total() > limit:
-        return False
-    goal, reached = len(other) - len(one), {0: -1}
-    for edits in range(limit + 1):
-        before, reached, spare = reached, {}, limit - edits
-        for diagonal in range(max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare) + 1):
-            last = min(len(one), len(other) - diagonal)
-            row = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
-            while row < last and one[row] == other[row + diagonal]:
-                row += 1
-            reached[diagonal] = min(row, last)
-        if reached.get(goal) == len(one):
-            return True
-    return False
-
-
 def _normalised(lines: pa.Array, fold_digits: bool) -> Words:
     return Words(pc.utf8_lower(lines), _FOLDED_DIGITS if fold_digits else BARE, split_ideographs=True)
 
@@ -86,12 +57,32 @@ def _digests(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.stack([np.add.reduceat(half, np.cumsum(counts) - counts) for half in (placed, mix(placed))], axis=1)
 
 
-def _simhashes(hashes: np.ndarray, counts: np.ndarray, n_bytes: int) -> np.ndarray:
-    """Each bit is the majority vote of a line's distinct words. If repeats voted, all long lines would look alike."""
-    tagged = np.sort(np.repeat(np.arange(len(counts), dtype=np.uint64) << 40, counts) | hashes >> 24)
-    tagged = tagged[np.concatenate([[True], tagged[1:] != tagged[:-1]])]
-    features, n_features = tagged << 24, np.bincount((tagged >> 40).view(np.int64)).astype(np.int32)
+def _features(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What votes in each line, and how many of them: its distinct words. With repeats, all long lines would look alike.
+
+    Lines that keep repeating few words, such as rows of numbers, would look alike too. They vote with runs of words.
+    """
+    lines = np.repeat(np.arange(len(counts)), counts)
+
+    def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        tagged = np.sort(lines.view(np.uint64) << 40 | values >> 24)
+        tagged = tagged[np.concatenate([[True], tagged[1:] != tagged[:-1]])]
+        return tagged << 24, np.bincount((tagged >> 40).view(np.int64)).astype(np.int32)
 
+    features, n_features = distinct(hashes)
+    is_monotonous = counts > _MAX_MEAN_REPEATS * n_features
+    if not is_monotonous.any():
+        return features, n_features
+    starts, runs = np.cumsum(counts) - counts, hashes.copy()
+    places = ranges(starts[is_monotonous], counts[is_monotonous])
+    for back in range(1, _RUN_WORDS):
+        runs[places] = mix(runs[places]) + hashes[np.maximum(places - back, starts[lines[places]])]
+    return distinct(runs)
+
+
+def _simhashes(hashes: np.ndarray, counts: np.ndarray, n_bytes: int) -> np.ndarray:
+    """Each bit is the majority vote of a line's features."""
+    features, n_features = _features(hashes, counts)
     n_ballots = -(-n_features // _MAX_VOTES)
     ballots = ranges(np.cumsum(n_features) - n_features, n_ballots, step=_MAX_VOTES)
     first = np.cumsum(n_ballots) - n_ballots

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from phrasemill.llm import stars
 from phrasemill.llm.corpus import BARE_WORD, KEY, Corpus, document_order
-from phrasemill.llm.kernels.simhash import are_within_edits, normalise, sketch
+from phrasemill.llm.kernels.edits import are_within_edits
+from phrasemill.llm.kernels.simhash import normalise, sketch
 from phrasemill.llm.spans import let
 from phrasemill.sources.scratch import materialize
 
@@ -38,8 +39,8 @@ class LineSettings:
     fold_digits: bool = True
 
     def __post_init__(self):
-        if not (1 <= self.block_bytes <= 7 and 1 <= self.n_blocks <= 128):
-            raise ValueError("A SimHash has 1 to 128 blocks of 1 to 7 bytes.")
+        if not (1 <= self.block_bytes <= 7 and self.n_blocks >= 1):
+            raise ValueError("A SimHash has one or more blocks of 1 to 7 bytes.")
 
 
 def dedupe_lines(

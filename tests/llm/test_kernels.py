@@ -1,7 +1,9 @@
 """The parts that run in Python tasks agree with their definitions."""
 
 import os
+from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from phrasemill.llm.kernels import fm_index, minhash, simhash
+from phrasemill.llm.kernels import edits, fm_index, minhash
 from phrasemill.llm.kernels.encoders import Encoder
 from phrasemill.llm.kernels.forest import label_nodes
 from phrasemill.llm.kernels.words import BARE, SPACED, Words, mix
@@ -74,11 +76,28 @@ def test_lines_that_differ_in_a_word_mostly_share_a_block(n_words, least_share):
     assert not (ours == np.roll(theirs, 1, axis=0)).any()
 
 
+def test_rows_of_numbers_do_not_crowd_into_one_block():
+    rows = np.random.default_rng(0).choice(["7", "42", "365"], size=(500, 60))
+    blocks = brute_force.simhash_blocks([" ".join(row) for row in rows])
+    assert max(max(Counter(column).values()) for column in blocks.T) == 1
+
+
+@pytest.mark.parametrize("few_edits", [0, 20], ids=["arrays", "loops"])
 @thorough
-@given(st.text("abc", max_size=12), st.text("abc", max_size=12))
-def test_bounded_edit_distance(one, other):
+@given(one=st.text("abc", max_size=12), other=st.text("abc", max_size=12))
+def test_bounded_edit_distance(few_edits, one, other):
+    distance = brute_force.edit_distance(one, other)
+    with patch.object(edits, "_FEW_EDITS", few_edits):
+        assert [edits.within_edits(one, other, limit) for limit in range(14)] == [distance <= n for n in range(14)]
+
+
+def test_bounded_edit_distance_of_long_lines():
+    one, other = prose(0, 600).split(), edited(prose(0, 600), 1, 15).split()[5:]
     distance = brute_force.edit_distance(one, other)
-    assert [simhash.within_edits(one, other, limit) for limit in range(14)] == [distance <= n for n in range(14)]
+    assert edits.within_edits(one, other, distance) and not edits.within_edits(one, other, distance - 1)
+    huge = prose(2, 200_000)
+    assert edits.within_edits(huge.split(), edited(huge, 3, 2_000).split(), 40_000)
+    assert not edits.within_edits(huge.split(), huge.split()[::-1], 40_000)
 
 
 @thorough

@@ -48,9 +48,10 @@ class Corpus:
 
     def distinct_rows(self) -> DataFrame:
         """``rows`` with one row per ``KEY``, the same in every run. Only repeated rows are regrouped."""
-        repeated = Lookup(self.rows.groupBy(*KEY).count().where("count > 1"), KEY, uses="count")
-        if repeated.table.isEmpty():
+        # Unique ids, the usual case, are recognised without reading a text.
+        if self.rows.groupBy("doc_id").count().where("count > 1").isEmpty():
             return self.rows
+        repeated = Lookup(self.rows.groupBy(*KEY).count().where("count > 1"), KEY, uses="count")
         row = F.struct(*self._slots)
         one_row = F.min_by(row, F.xxhash64(row.cast("string"))).alias("row")
         merged = repeated.attach(self.rows, how="semi").groupBy(*KEY).agg(one_row).select("row.*", *KEY)

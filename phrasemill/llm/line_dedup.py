@@ -117,7 +117,7 @@ def _grouped_lines(corpus: Corpus, rows: DataFrame, settings: LineSettings) -> D
     # A line is too short for a near copy if even one more word would allow no edit.
     editable = nodes.where(allowed_edits(F.col("n_words"), F.col("n_words") + 1) > 0)
     buckets = F.array(*(F.xxhash64(F.lit(no), block) for no, block in enumerate(blocks("simhash"))))
-    spokes = stars.spokes(editable.select(F.explode(buckets).alias("bucket"), "node"))
+    spokes = stars.spokes(editable.withColumn("buckets", buckets), n_blocks)
 
     # Sketching the few wanted lines again costs less than carrying their sketches to the documents.
     fetched = _first_lines(corpus, rows, stars.nodes_in(spokes, nodes)).withColumn("sketch", sketched("line"))

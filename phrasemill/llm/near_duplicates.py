@@ -73,7 +73,7 @@ def _grouped(corpus: Corpus, settings: MinHashSettings) -> DataFrame:
     items = corpus.rows.select(document_order().alias("place"), sketched(corpus.text).alias("sketch"))
     items = materialize(items.select("place", "sketch.*"), "sketches")
     nodes = stars.distinct_nodes(items.where("n_shingles > 0"), "buckets")
-    spokes = stars.spokes(nodes.select(F.explode("buckets").alias("bucket"), "node"))
+    spokes = stars.spokes(nodes, settings.n_bands)
 
     wanted = stars.nodes_in(spokes, nodes).select("first.*", "node").select(*KEY, "node")
     sets = corpus.attach(wanted, "inner", corpus.distinct_rows()).select("node", shingled(corpus.text).alias("payload"))

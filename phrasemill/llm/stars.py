@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.llm.components import connected_components
+from phrasemill.llm.kernels.buckets import pack_by_range, repeated_in_range
 from phrasemill.operators.lookup import Lookup
 from phrasemill.sources.scratch import materialize
 
@@ -21,6 +22,9 @@ PairTest = Callable[[Column, Column], Column]
 # Each further round of stars has this many times as many hubs per bucket.
 HUB_GROWTH = 16
 
+# Buckets are 64-bit hashes. They are counted in every task first, and then in hash ranges of about this many.
+BUCKETS_PER_RANGE = 250_000
+
 
 def distinct_nodes(items: DataFrame, *carried: str) -> DataFrame:
     """One numbered ``node`` per ``digest``, with its ``copies``, the ``first`` of their ``place``s, and ``carried``."""
@@ -29,12 +33,17 @@ def distinct_nodes(items: DataFrame, *carried: str) -> DataFrame:
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def spokes(entries: DataFrame) -> DataFrame:
-    """Add its ``hub`` to each ``bucket`` and ``node``, and leave out the hubs themselves.
+def spokes(nodes: DataFrame, buckets_per_node: int) -> DataFrame:
+    """``bucket``, ``node`` and ``hub`` for the ``buckets`` that ``nodes`` share, leaving out the hubs themselves.
 
     The hub is the member that meets most others over all its buckets, as an original does among its variants.
     """
-    shared = Lookup(entries.groupBy("bucket").count().where("count > 1"), ["bucket"], uses="count")
+    n_ranges = nodes.count() * buckets_per_node // BUCKETS_PER_RANGE + 1
+    packets = nodes.select("buckets").mapInArrow(
+        lambda batches: pack_by_range(batches, n_ranges), "range bigint, buckets array<bigint>, counts array<bigint>"
+    )
+    sizes = packets.groupBy("range").applyInArrow(repeated_in_range, "bucket bigint, count bigint")
+    shared, entries = Lookup(sizes, ["bucket"], uses="count"), nodes.selectExpr("explode(buckets) AS bucket", "node")
     meetings = F.sum("size").over(Window.partitionBy("node"))
     members = materialize(shared.attach(entries, size="count").withColumn("meetings", meetings), "members")
     hubs = members.groupBy("bucket", "size").agg(F.max_by("node", F.struct("meetings", "node")).alias("hub"))
@@ -57,7 +66,7 @@ class Linker:
     def __init__(self, stars: DataFrame, payloads: DataFrame, is_link: PairTest):
         self.payloads = Lookup(payloads, ["node"], may_broadcast=False)
         self._is_link = is_link
-        self._links = self._confirmed(stars)
+        self._links = self._confirmed(_distinct_pairs(stars), self.payloads)
         self.components = connected_components(self._links)
 
     def unsettled(self, members: DataFrame) -> DataFrame:
@@ -92,10 +101,7 @@ class Linker:
             hubs = Lookup(members.where("is_hub"), ["bucket"], uses="size")
             pairs = hubs.attach(members, hub="node", hub_component="component", hub_hint="hint")
             apart = pairs.where("component != hub_component AND (NOT is_hub OR node > hub)")
-            links = self._confirmed(apart.where(is_plausible(F.col("hint"), F.col("hub_hint"))))
-            if not links.isEmpty():
-                self._links = self._links.union(links)
-                self.components = connected_components(self._links)
+            self._extend(_distinct_pairs(apart.where(is_plausible(F.col("hint"), F.col("hub_hint")))))
             members = members.where(~F.col("is_hub") & (F.col("outside") > n_hubs)).select("bucket", "node", "hint")
             if members.isEmpty():
                 break
@@ -112,13 +118,22 @@ class Linker:
         attached = lookup.attach(items, how="left", group_first="group_first")
         return attached.withColumn("group_first", F.coalesce("group_first", "place"))
 
-    def _confirmed(self, edges: DataFrame) -> DataFrame:
-        pairs = materialize(edges.select("node", "hub").distinct(), "pairs")
+    def _extend(self, pairs: DataFrame) -> None:
         if pairs.isEmpty():
-            return pairs
-        loaded = self.payloads.attach(self.payloads.attach(pairs, ours="payload"), on=["hub"], theirs="payload")
+            return
+        links = self._confirmed(pairs, Lookup(nodes_in(pairs, self.payloads.table), ["node"], may_broadcast=False))
+        if not links.isEmpty():
+            self._links = self._links.union(links)
+            self.components = connected_components(self._links)
+
+    def _confirmed(self, pairs: DataFrame, payloads: Lookup) -> DataFrame:
+        loaded = payloads.attach(payloads.attach(pairs, ours="payload"), on=["hub"], theirs="payload")
         return materialize(loaded.where(self._is_link(F.col("ours"), F.col("theirs"))).select("node", "hub"), "links")
 
 
+def _distinct_pairs(edges: DataFrame) -> DataFrame:
+    return materialize(edges.select("node", "hub").distinct(), "pairs")
+
+
 def _component() -> Column:
     return F.coalesce("component", "node")

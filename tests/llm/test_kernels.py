@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from phrasemill.llm.kernels import edits, fm_index, minhash
+from phrasemill.llm.kernels import buckets, edits, fm_index, minhash
 from phrasemill.llm.kernels.encoders import Encoder
 from phrasemill.llm.kernels.forest import label_nodes
 from phrasemill.llm.kernels.words import BARE, SPACED, Words, mix
@@ -100,6 +100,17 @@ def test_bounded_edit_distance_of_long_lines():
     assert not edits.within_edits(huge.split(), huge.split()[::-1], 40_000)
 
 
+@thorough
+@given(st.lists(st.lists(st.sampled_from([-(2**63), -5, -1, 0, 7, 2**62, 2**63 - 1]), min_size=1), min_size=1))
+def test_buckets_are_counted_across_batches_and_ranges(lists):
+    batches = (pa.record_batch({"buckets": [own]}) for own in lists)
+    packets = pa.Table.from_batches(buckets.pack_by_range(batches, n_ranges=3))
+    ranges = packets["range"].to_numpy()
+    found = [row for no in set(ranges) for row in buckets.repeated_in_range(packets.filter(ranges == no)).to_pylist()]
+    expected = [(bucket, count) for bucket, count in Counter(sum(lists, [])).items() if count > 1]
+    assert sorted((row["bucket"], row["count"]) for row in found) == sorted(expected)
+
+
 @thorough
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1, max_size=40))
 def test_nodes_are_labelled_with_the_smallest_of_their_component(edges):

@@ -20,6 +20,9 @@ from phrasemill.sources.scratch import materialize
 
 MAX_WORDS = 200
 
+# A cloud is first sought among this many times as many words as it shows.
+_LEADING_WORDS = 4
+
 
 @dataclass(frozen=True)
 class CloudOptions:
@@ -74,6 +77,21 @@ def heaviest(
     return top.withColumn("frequency", F.try_divide(weight_col, largest))
 
 
+def leading_entries(pairs: PairStatistics, max_words: int = MAX_WORDS) -> DataFrame:
+    """The ``heaviest`` entries of a corpus without groups, from the pairs of its most frequent words alone.
+
+    No entry outweighs a word that it holds, so rare words cannot matter if the cloud ends above them. If it does not,
+    the bar is lowered and the cloud made again.
+    """
+    counts = pairs.words().select("n").orderBy(F.desc("n")).take(_LEADING_WORDS * max_words)
+    min_count = counts[-1].n if len(counts) == _LEADING_WORDS * max_words else 0
+    while True:
+        cloud = materialize(heaviest(pairs.entries(min_count=min_count), "term", "n", max_words=max_words), "cloud")
+        if min_count <= 1 or cloud.where(F.col("n") >= min_count).count() == max_words:
+            return cloud
+        min_count //= _LEADING_WORDS
+
+
 def require_words(cloud: DataFrame) -> DataFrame:
     """Return ``cloud`` computed, or raise if it is empty: there would be nothing to draw."""
     cloud = materialize(cloud, "cloud")

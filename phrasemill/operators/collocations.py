@@ -68,9 +68,19 @@ class PairStatistics:
         """The fused single words: ``term`` and ``n``."""
         return self._forms.table.where("lower_form = term").select(*self.groups, "term", "n")
 
-    def scored_pairs(self) -> DataFrame:
-        """The fused pairs with the terms and counts of their two words, and their log-likelihood ``score``."""
-        spellings = counting.as_pairs(self.tallies).withColumn("split", F.length(F.lower("previous")))
+    def scored_pairs(self, min_count: int = 0) -> DataFrame:
+        """The fused pairs with the terms and counts of their two words, and their log-likelihood ``score``.
+
+        Pairs of two words that are both rarer than ``min_count`` are dropped before they are shuffled.
+        """
+        tallies = self.tallies
+        if min_count > 1:
+            frequent = Lookup(self._forms.table.where(F.col("n") >= min_count), self._forms.keys, uses="n")
+            for side in ("previous", "word"):
+                lowered = tallies.withColumn("form", F.lower(side))
+                tallies = frequent.attach(lowered, [*self.groups, "form"], "left", **{f"n_{side}": "n"})
+            tallies = tallies.where("coalesce(n_previous, n_word) IS NOT NULL")
+        spellings = counting.as_pairs(tallies).withColumn("split", F.length(F.lower("previous")))
         pairs = counting.fused_counts(spellings, [*self.groups, "split"], self.merge_plurals)
         pairs = pairs.selectExpr("*", "left(term, split) AS first_form", "substring(term, split + 2) AS second_form")
         pairs = self._forms.attach(pairs, [*self.groups, "first_form"], first_term="term", n_first="n")
@@ -78,16 +88,16 @@ class PairStatistics:
         pairs = with_group_total(pairs, self.words(), self.groups, "n_total", F.sum("n"))
         return pairs.withColumn("score", _score()).drop("split", "first_form", "second_form", "n_total")
 
-    def entries(self, min_score: float = MIN_SCORE) -> DataFrame:
+    def entries(self, min_score: float = MIN_SCORE, min_count: int = 0) -> DataFrame:
         """Collocations, and words less their uses in collocations: ``term``, ``is_pair``, ``n``, ``n_before``.
 
         A word can be part of two overlapping collocations at once, so its count can fall to zero or below; it then
-        has no entry.
+        has no entry. Only the entries whose ``n`` is at least ``min_count`` are sure to be complete and exact.
         """
         postings = F.expr(
             "stack(3, term, true, n, first_term, false, -n, second_term, false, -n) AS (term, is_pair, n)"
         )
-        changes = self.scored_pairs().where(F.col("score") > min_score).select(*self.groups, postings)
+        changes = self.scored_pairs(min_count).where(F.col("score") > min_score).select(*self.groups, postings)
         ledger = self.words().withColumn("is_pair", F.lit(False)).unionByName(changes)
         totals = ledger.groupBy(*self.groups, "term", "is_pair").agg(
             F.sum("n").alias("n"), F.max("n").alias("n_before")

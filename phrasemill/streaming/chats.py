@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.functions.dates import utc_day, utc_week_start
-from phrasemill.operators.clouds import MAX_WORDS, heaviest
+from phrasemill.operators.clouds import MAX_WORDS, leading_entries
 from phrasemill.operators.collocations import PairStatistics
 from phrasemill.operators.counting import occurrences, tally
 from phrasemill.operators.phrases import document_frequencies, with_phrase_words
@@ -60,7 +60,8 @@ class LiveWordCloud(ChatJob):
     """Rewrites the cloud of all messages so far after every batch.
 
     Only raw tallies are accumulated. Plurals and collocations are decided anew each time, as a late singular can
-    absorb earlier plurals and a pair can stop being a collocation.
+    absorb earlier plurals and a pair can stop being a collocation. That scans all tallies, but regroups only the pairs
+    of the words that can reach the cloud.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stopwords: Stopwords, max_words: int = MAX_WORDS):
@@ -73,8 +74,7 @@ class LiveWordCloud(ChatJob):
         texts = with_cloud_words(batch, "utterance_text", self.stopwords)
         lowered = texts.select(F.transform("words", F.lower).alias("words"))
         self.tallies.upsert(batch_id, tally(occurrences(lowered, []), ["previous", "word"]))
-        entries = PairStatistics(self.tallies.read_unmerged(batch_id)).entries()
-        cloud = heaviest(entries, "term", "n", max_words=self.max_words)
+        cloud = leading_entries(PairStatistics(self.tallies.read_unmerged(batch_id)), self.max_words)
         self.clouds.write(batch_id, cloud.select("term", "n", "place", "frequency"))
 
     def read(self) -> DataFrame:

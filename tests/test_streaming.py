@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from phrasemill.operators.clouds import leading_entries
+from phrasemill.operators.collocations import PairStatistics
 from phrasemill.operators.tagging import with_tags
 from phrasemill.operators.topics import TopicModel
 from phrasemill.plans import housekeeping_sql, ingest_sql, inputs, phrases, streams_sql
@@ -99,3 +101,11 @@ def test_a_batch_touches_no_more_paths_as_the_stream_grows_old(spark, tmp_path,
         table.upsert(batch_id, spark.sql("SELECT 'a' AS key, 1L AS n"))
     assert len(set(touched.values())) == 1 and table.read().first().n == 18
     assert max(len(live_parts(batch_id)) for batch_id in range(4**7)) == 3 * 7
+
+
+def test_the_live_cloud_looks_further_when_its_leading_words_vanish_into_collocations(spark):
+    # Each of the four commonest words occurs only in collocations, all of which are rarer than the fifth word.
+    pairs = [(None, head, 40) for head in "abcd"] + [(head, f"{head}{no}", 10) for head in "abcd" for no in range(4)]
+    singles = [(None, "fifth", 15), *((None, f"rare{no}", 5) for no in range(500))]
+    tallies = spark.createDataFrame(pairs + singles, "previous string, word string, n long")
+    assert leading_entries(PairStatistics(tallies), max_words=1).select("term", "n").collect() == [("fifth", 15)]

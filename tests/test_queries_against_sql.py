@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from phrasemill.plans import (
@@ -88,14 +90,25 @@ SQL = {
     streams.stream_weekly_phrases: streams_sql.WEEKLY_PHRASES,
 }
 
-every_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["small_tables", "odd_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, tables, request):
+    """The selected queries run side by side, as each alone leaves most cores idle on tables this small."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, tables), tables, SQL[query])
 
-@every_query
-def test_on_sample_tables(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), small_tables, SQL[query])
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_odd_rows(spark, odd_tables, query):
-    assert_matches_sql(query(spark, odd_tables), odd_tables, SQL[query])
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -17,7 +17,7 @@ from tests.test_lost_executors import losing_every_shuffle_once
 
 @pytest.fixture
 def compared(monkeypatch):
-    """The number of pairs that each round of stars has compared."""
+    """The number of pairs that each wave of stars has compared."""
     counts, store = [], stars.materialize
 
     def store_and_count(rows, label):

@@ -123,7 +123,7 @@ def test_nodes_are_labelled_with_the_smallest_of_their_component(edges):
 def test_counting_distinct_words_equals_encoding_whole_texts(name):
     content = Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
     encoder, tokenizer = Encoder(content), Tokenizer.from_buffer(content)
-    pieces = st.sampled_from([" ", " ", "\n", " ", "\x1f", "the", "'", "ll", "é", "😀", "42", ".", "<|endoftext|>"])
+    pieces = st.sampled_from([" ", " ", "\n", "\u00a0", "\x1f", "the", "'", "ll", "é", "😀", "42", ".", "<|endoftext|>"])
 
     @thorough
     @given(st.lists(st.lists(pieces, max_size=12).map("".join), min_size=1, max_size=5))

@@ -34,4 +34,4 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     for parents in reversed(steps):
         resolved = Lookup(labels, ["node"]).attach(parents, on=["parent"], how="left", component="component")
         labels = resolved.select("node", F.coalesce("component", "parent").alias("component"))
-    return materialize(labels, "components")
+    return labels

@@ -19,7 +19,7 @@ from phrasemill.sources.scratch import materialize
 
 PairTest = Callable[[Column, Column], Column]
 
-# Each further round of stars has this many times as many hubs per bucket.
+# Each further wave of stars has this many times as many hubs per bucket.
 HUB_GROWTH = 16
 
 # Buckets are 64-bit hashes. They are counted in every task first, and then in hash ranges of about this many.
@@ -58,7 +58,7 @@ def nodes_in(stars: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 class Linker:
-    """Confirms the edges of ``stars``, and later ones, and keeps the ``components`` that the links so far make.
+    """Confirms the edges of ``stars``, and later ones, and keeps the components that the links so far make.
 
     ``payloads`` gives each ``node`` the ``payload`` that ``is_link`` judges a pair by.
     """
@@ -67,14 +67,15 @@ class Linker:
         self.payloads = Lookup(payloads, ["node"], may_broadcast=False)
         self._is_link = is_link
         self._links = self._confirmed(_distinct_pairs(stars), self.payloads)
-        self.components = connected_components(self._links)
+        self._components = Lookup(connected_components(self._links), ["node"])
 
     def unsettled(self, members: DataFrame) -> DataFrame:
         """The ``members`` of the buckets that hold several components.
 
         Adds the member's ``component``, the bucket's ``size``, its ``leading`` component and how many are ``outside``.
         """
-        labelled = members.join(self.components, "node", "left").withColumn("component", _component())
+        labelled = self._components.attach(members, how="left", component="component")
+        labelled = labelled.withColumn("component", _component())
         buckets = (
             labelled.groupBy("bucket", "component")
             .count()
@@ -109,7 +110,8 @@ class Linker:
 
     def with_group_first(self, items: DataFrame, nodes: DataFrame) -> DataFrame:
         """Add ``group_first`` to ``items``: the first ``place`` among all items equal or linked to each."""
-        labelled = nodes.select("node", "digest", "first", "copies").join(self.components, "node", "left")
+        nodes = nodes.select("node", "digest", "first", "copies")
+        labelled = self._components.attach(nodes, how="left", component="component")
         grouped = labelled.where("copies > 1 OR component IS NOT NULL").withColumn("component", _component())
         grouped = materialize(grouped, "grouped")
         firsts = grouped.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("size"))
@@ -124,7 +126,7 @@ class Linker:
         links = self._confirmed(pairs, Lookup(nodes_in(pairs, self.payloads.table), ["node"], may_broadcast=False))
         if not links.isEmpty():
             self._links = self._links.union(links)
-            self.components = connected_components(self._links)
+            self._components = Lookup(connected_components(self._links), ["node"])
 
     def _confirmed(self, pairs: DataFrame, payloads: Lookup) -> DataFrame:
         loaded = payloads.attach(payloads.attach(pairs, ours="payload"), on=["hub"], theirs="payload")

@@ -39,6 +39,30 @@ def test_every_read_of_a_changing_feed_keeps_its_rejected_lines(spark, tmp_path)
     assert sorted(row.line_text for row in rejected.collect()) == ["first", "second"]
 
 
+def test_only_the_lines_that_are_no_records_are_stored_to_be_numbered(spark, tmp_path, monkeypatch):
+    (tmp_path / "feed").mkdir()
+    lines = [HEADER, *("broken" if no % 500 == 0 else f"20240101,text,{no}" for no in range(2, 2001))]
+    (tmp_path / "feed" / "day.csv").write_text("\n".join(lines))
+    sizes, store = [], text_files.materialize
+    monkeypatch.setattr(text_files, "materialize", lambda rows, label: sizes.append(rows.count()) or store(rows, label))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        records = feed.read_feed(spark, str(tmp_path / "feed"), str(tmp_path / "rejected"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rejected = spark.read.parquet(str(tmp_path / "rejected" / "read-*"))
+    assert sorted(row.line_no for row in rejected.collect()) == [500, 1000, 1500, 2000]
+    assert records.count() == 1995 and sum(sizes) < 20
+
+
+def test_a_header_that_looks_like_a_record_is_skipped_but_not_its_copy(spark, tmp_path, no_broadcasts):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "headless.csv").write_text("1,first,a\n2,second,b\n1,first,a\n" + "3,more,c\n" * 9)
+    (tmp_path / "feed" / "usual.csv").write_text(f"{HEADER}\n4,other,d\n")
+    records = feed.read_feed(spark, str(tmp_path / "feed"), str(tmp_path / "rejected"))
+    assert sorted(row.headline_id for row in records.collect()) == ["a", "b", *"c" * 9, "d"]
+
+
 def test_a_missing_feed_is_one_clear_error(spark, tmp_path):
     with pytest.raises(MissingSourceError, match="source folder does not exist"):
         feed.read_feed(spark, str(tmp_path / "nowhere"), str(tmp_path / "rejected"))
@@ -50,7 +74,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(content.encode()))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     try:
-        lines = text_files.read_lines(spark, str(tmp_path)).collect()
+        lines = text_files.number_lines(text_files.scan_lines(spark, str(tmp_path))).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 10_000 and all(str(line.line_no) == line.line_text for line in lines)
@@ -61,7 +85,8 @@ def test_a_long_file_is_written_in_parts_and_read_as_one(spark, tmp_path, monkey
     rows = [("2024", number, f"line {number}\r" * (number % 3)) for number in range(50, 0, -1)]
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line_text string")
     text_files.write_lines(lines, str(tmp_path / "files"))
-    assert_same_rows(rows_of(text_files.read_lines(spark, str(tmp_path / "files"))), rows_of(lines))
+    scanned = text_files.scan_lines(spark, str(tmp_path / "files"))
+    assert_same_rows(rows_of(text_files.number_lines(scanned)), rows_of(lines))
 
 
 def test_whole_files_and_word_lists(spark, tmp_path):

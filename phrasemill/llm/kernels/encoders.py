@@ -7,6 +7,7 @@ Two encodings that both start a word at one position therefore agree from there
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left
 
 import numpy as np
@@ -17,6 +18,9 @@ from phrasemill.llm.kernels.words import slices, utf8_buffers
 # How far a word rule can look ahead, as in "'ll" or in white space before a word.
 _LOOKAHEAD = 4
 
+# How SentencePiece writes a space.
+_SPACE_MARK = "\u2581"
+
 _BOUNDARIES = pa.list_(pa.struct({"mark": pa.int64(), "n_before": pa.int64()}))
 _CHUNK = pa.struct({"n_tokens": pa.int64(), "head": _BOUNDARIES, "tail": _BOUNDARIES})
 
@@ -84,3 +88,43 @@ class Encoder:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content).dictionary_encode()
         totals = np.cumulative_sum(self._counts(words.dictionary)[words.indices.to_numpy()], include_initial=True)
         return np.diff(totals[np.searchsorted(cuts, offsets)])
+
+
+class PieceEncoder:
+    """The content of a SentencePiece ``.model`` file, with the methods of ``Encoder``.
+
+    Such a model has no word rule. But if none of its pieces has a space after another character, no token can span such
+    a place, and it serves as a word start. With any other vocabulary no chunks align, and texts end up encoded whole.
+    """
+
+    def __init__(self, content: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self._model = SentencePieceProcessor(model_proto=bytes(content))
+        pieces = map(self._model.id_to_piece, range(len(self._model)))
+        self._spaces_start_words = not any(map(re.compile(f"[^{_SPACE_MARK}]{_SPACE_MARK}").search, pieces))
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of tokens of each text, none of which may be null."""
+        return pa.array([len(self._model.encode(text.as_py())) for text in texts], pa.int64())
+
+    def encode_chunks(self, chunks: pa.Array, stride: int, overlap: int) -> pa.Array:
+        """For each chunk its number of tokens and the word starts in its overlaps with the chunks before and after."""
+
+        def described(chunk: str) -> tuple:
+            encoding = self._model.encode(chunk, return_type="offset_mapping")
+            return len(encoding["ids"]), boundaries(encoding, 0), boundaries(encoding, stride)
+
+        def boundaries(encoding: dict, origin: int) -> list[tuple[int, int]]:
+            def offset(no: int) -> int:
+                return encoding["offsets"][no][0] - origin
+
+            def starts_word(no: int) -> bool:
+                before, own = encoding["pieces"][no - 1 : no + 1]
+                return self._spaces_start_words and own.startswith(_SPACE_MARK) and not before.endswith(_SPACE_MARK)
+
+            tokens = range(1, len(encoding["ids"]))
+            first, end = (bisect_left(tokens, at, key=offset) for at in (_LOOKAHEAD, overlap - _LOOKAHEAD))
+            return [(offset(no) << 32 | encoding["ids"][no], no) for no in filter(starts_word, tokens[first:end])]
+
+        return pa.array([described(chunk.as_py()) for chunk in chunks], _CHUNK)

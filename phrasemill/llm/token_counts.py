@@ -8,16 +8,15 @@ and the longest word, not the longest document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phrasemill.llm.corpus import KEY, Corpus
-from phrasemill.llm.kernels.encoders import Encoder
+from phrasemill.llm.kernels.encoders import Encoder, PieceEncoder
 from phrasemill.llm.spans import let
 from phrasemill.sources import filesystem
 from phrasemill.sources.scratch import materialize
@@ -40,23 +39,24 @@ def count_tokens(
 ) -> DataFrame:
     """``docs`` with ``n_tokens``, as one call of the tokenizer on the whole text gives it, and the ``n_chunks`` used.
 
-    ``tokenizer_path`` is a ``.json`` file of the tokenizers library that Spark can read. No special tokens are added;
-    their strings inside a text count as one token. A null or empty text has no tokens. Repeated rows get equal results.
+    ``tokenizer_path`` is a file that Spark can read: a SentencePiece ``.model``, or else JSON of the tokenizers library.
+    No special tokens are added. Their strings inside a text are plain text to the former and one token to the latter.
+    A null or empty text has no tokens. Repeated rows get equal results.
     """
     if overlap_chars < 1:
         raise ValueError("Chunks must overlap.")
     corpus = Corpus(docs, id_col, text_col)
-    model = _broadcast_file(corpus.spark, tokenizer_path)
+    new_encoder = _encoder_factory(corpus.spark, tokenizer_path)
 
     @F.arrow_udf("bigint")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(Encoder(model.value).count, batches)
+        return map(new_encoder().count, batches)
 
     is_long = F.length(corpus.text) > chunk_chars
     long_rows = pending = corpus.rows.where(is_long)
     settled = []
     while True:
-        attempt = materialize(_spliced(pending, corpus.text, model, chunk_chars, overlap_chars), "token-counts")
+        attempt = materialize(_spliced(pending, corpus.text, new_encoder, chunk_chars, overlap_chars), "token-counts")
         settled.append(attempt.where("is_aligned").drop("is_aligned"))
         failed = attempt.where("NOT is_aligned").select(*KEY)
         if failed.isEmpty():
@@ -69,13 +69,13 @@ def count_tokens(
     return corpus.result(whole.unionByName(chunked), n_tokens=F.col("n_tokens"), n_chunks=F.col("n_chunks"))
 
 
-def _spliced(rows: DataFrame, text: Column, model: Broadcast, chunk_chars: int, overlap: int) -> DataFrame:
+def _spliced(rows: DataFrame, text: Column, new_encoder: Callable, chunk_chars: int, overlap: int) -> DataFrame:
     """``n_tokens`` and ``n_chunks`` per document, and whether all its chunks could be aligned."""
     stride = max(chunk_chars, _WIDENING * overlap)
 
     @F.arrow_udf(f"n_tokens bigint, head {_BOUNDARIES}, tail {_BOUNDARIES}")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model.value)
+        encoder = new_encoder()
         return (encoder.encode_chunks(chunks, stride, overlap) for chunks in batches)
 
     def overlapping(pieces: Column) -> Column:
@@ -103,8 +103,11 @@ def _spliced(rows: DataFrame, text: Column, model: Broadcast, chunk_chars: int,
     )
 
 
-def _broadcast_file(spark: SparkSession, path: str) -> Broadcast:
+def _encoder_factory(spark: SparkSession, path: str) -> Callable[[], Encoder | PieceEncoder]:
+    """A function that builds the tokenizer in a task, from a broadcast of its file."""
     filesystem.require(spark, path, "tokenizer file")
     if filesystem.size_in_bytes(spark, path) > MAX_TOKENIZER_BYTES:
         raise ValueError(f"A tokenizer file may have up to {MAX_TOKENIZER_BYTES} bytes: {path}")
-    return spark.sparkContext.broadcast(filesystem.read_bytes(spark, path))
+    content = spark.sparkContext.broadcast(filesystem.read_bytes(spark, path))
+    kind = PieceEncoder if path.endswith(".model") else Encoder
+    return lambda: kind(content.value)

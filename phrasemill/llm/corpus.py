@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.llm.sieve import sift
 from phrasemill.operators.lookup import Lookup
 from phrasemill.sources.tables import require_column
 
@@ -41,10 +42,21 @@ class Corpus:
         slot = self._slots[self._columns.index(name)]
         return F.col(slot)[slot]
 
-    def attach(self, findings: DataFrame, how: str = "left", rows: DataFrame | None = None) -> DataFrame:
-        """Join ``rows``, by default all, with ``findings`` by ``KEY``. Texts stay in place if findings are few."""
-        values = {name: name for name in findings.columns if name not in KEY}
-        return Lookup(findings, KEY).attach(self.rows if rows is None else rows, how=how, **values)
+    def attach(
+        self, findings: DataFrame, how: str = "left", rows: DataFrame | None = None, sifted: bool = True
+    ) -> DataFrame:
+        """Join ``rows``, by default all, with ``findings`` by ``KEY``. Texts stay in place if findings are few.
+
+        Otherwise only the rows that may have a finding are shuffled. Keeping the others takes a second scan, so rows
+        that cost more to compute than to shuffle should not be ``sifted``.
+        """
+        rows, lookup = self.rows if rows is None else rows, Lookup(findings, KEY)
+        values = {name: name for name in findings.columns if name not in KEY and how in ("inner", "left")}
+        if lookup.is_small or not sifted:
+            return lookup.attach(rows, how=how, **values)
+        candidates, others = sift(rows, lookup.table, KEY)
+        joined = lookup.attach(candidates, how=how, **values)
+        return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "anti") else joined
 
     def distinct_rows(self) -> DataFrame:
         """``rows`` with one row per ``KEY``, the same in every run. Only repeated rows are regrouped."""

@@ -54,7 +54,7 @@ def find_contamination(
     # Counting before the join keeps the texts out of it, unless the caller goes on to use them.
     counted = corpus.rows.withColumn("n_words", _n_words(corpus))
     return corpus.result(
-        corpus.attach(_overlaps(corpus, benchmark, settings), rows=counted),
+        corpus.attach(_overlaps(corpus, benchmark, settings), rows=counted, sifted=False),
         n_words=F.col("n_words"),
         n_hit=F.coalesce("n_hit", F.lit(0)),
         contaminated=_is_contaminated(F.col("n_words"), settings),

@@ -53,7 +53,9 @@ def find_licenses(
     found = _verified(_bands(votes), catalogue).groupBy(*KEY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
     counted = corpus.rows.withColumn("n_words", F.regexp_count(corpus.text, F.lit(BARE_WORD)).cast("long"))
     return corpus.result(
-        corpus.attach(found, rows=counted), n_words=F.col("n_words"), licenses=F.coalesce("spans", F.array())
+        corpus.attach(found, rows=counted, sifted=False),
+        n_words=F.col("n_words"),
+        licenses=F.coalesce("spans", F.array()),
     )
 
 

@@ -4,8 +4,9 @@ The groups are those of a walk through the phrases in code point order, in which
 resembles becomes a leader. The leaders are thus the lexicographically first maximal independent set of the similarity
 graph.
 
-The phrases that are in no group yet are taken in order, in ranges of doubling size. Only a range's own phrases are
-compared with each other, and only its leaders with the rest; most later phrases thus join a group before their turn.
+The phrases that are in no group yet are taken in order, in ranges that start at one block and double. Only a range's
+own phrases are compared with each other, and only its leaders with the rest; many later phrases thus join a group
+before their turn.
 Within a range, blocks of consecutive phrases are walked in parallel, and a phrase that depends on an undecided one in
 another block waits for the next sweep. Every sweep finishes at least the first open block.
 """
@@ -29,7 +30,6 @@ from phrasemill.sources.scratch import materialize
 # Similarity that two phrases must exceed to be variants: 60 on a scale rounded to whole percent.
 MIN_SIMILARITY = 0.605
 PHRASES_PER_BLOCK = 16_384
-FIRST_RANGE = 1_024
 
 
 def similar_pairs(phrases: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
@@ -44,7 +44,7 @@ def group_phrases(
 ) -> DataFrame:
     """One row per ``leader`` and ``member``: the leader itself and every later phrase similar to it."""
     phrases = pending = phrases.select("phrase", "n_words")
-    groups, range_size = [], min(block_size, FIRST_RANGE)
+    groups, range_size = [], block_size
     while True:
         contenders = materialize(number_rows(pending, ["n_words", "phrase"], range_size), "phrases")
         edges = _later_variants(contenders, contenders, threshold).selectExpr("place AS earlier", "text_place AS later")

@@ -39,7 +39,7 @@ def count_tokens(
 ) -> DataFrame:
     """``docs`` with ``n_tokens``, as one call of the tokenizer on the whole text gives it, and the ``n_chunks`` used.
 
-    ``tokenizer_path`` is a file that Spark can read: a SentencePiece ``.model``, or else JSON of the tokenizers library.
+    ``tokenizer_path`` is a file that Spark can read: a SentencePiece ``.model``, or JSON of the tokenizers library.
     No special tokens are added. Their strings inside a text are plain text to the former and one token to the latter.
     A null or empty text has no tokens. Repeated rows get equal results.
     """

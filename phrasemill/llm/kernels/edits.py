@@ -27,6 +27,9 @@ def are_within_edits(ours: pa.Array, theirs: pa.Array, limits: pa.Array) -> pa.A
 
 def within_edits(one: Sequence, other: Sequence, limit: int) -> bool:
     """Whether the distance is at most ``limit``."""
+    # Each word that the other line lacks takes an edit.
+    if len(set(one).difference(other)) > limit:
+        return False
     if _reaches_by_loops(one, other, min(limit, _FEW_EDITS)):
         return True
     return limit > _FEW_EDITS and _share_enough_runs(one, other, limit) and _reaches_by_arrays(one, other, limit)

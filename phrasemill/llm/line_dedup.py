@@ -1,46 +1,47 @@
-"""Removing lines that occur earlier in the corpus, exactly or nearly, by SimHash and edit similarity.
+"""Removing lines that occur earlier in the corpus, exactly or nearly, by prefix filtering and edit similarity.
 
 Lines end at line feeds. They are compared as words: in lower case, without ASCII punctuation, with all digits alike,
-and with every ideograph as a word. Two lines are linked if their words are equal, or if all of this holds:
+and with every ideograph as a word. Two lines are linked if few enough words have to be replaced, added or removed to
+turn one into the other.
 
-- their SimHashes agree in a whole block, as they must if they differ in fewer bits than there are blocks;
-- their SimHashes differ in at most a third of all bits, which rules out blocks that agree by chance;
-- few enough words have to be replaced, added or removed to turn one into the other.
-
-Beyond the guaranteed distance, a shared block is the likelier the fewer words differ.
+Only lines that share one of their rarest runs of words, and whose lengths and tallies of words are close enough, are
+compared. Every linked pair meets these conditions, so the result is that of comparing all pairs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.llm import stars
 from phrasemill.llm.corpus import BARE_WORD, KEY, Corpus, document_order
 from phrasemill.llm.kernels.edits import are_within_edits
-from phrasemill.llm.kernels.simhash import normalise, sketch
+from phrasemill.llm.kernels.lines import PrefixFilter, normalise, shared_in_range, sketch
 from phrasemill.llm.spans import let
+from phrasemill.operators.lookup import Lookup
 from phrasemill.sources.scratch import materialize
 
+# Which runs are common is estimated from about this many words. That affects the work, but not the result.
+SAMPLE_WORDS = 1_000_000
+SAMPLE_LINE_CHARS = 10_000
+
+# In buckets up to this size, lines without a plausible partner are recognised before any text is fetched.
+SCREENED_BUCKET_SIZE = 256
+
 
 @dataclass(frozen=True)
 class LineSettings:
-    """``min_percent`` is the least edit similarity: one minus the word edits over the words of the longer line.
-
-    More blocks find more distant lines. Blocks of four bytes keep chance meetings rare up to some billion distinct
-    lines; take five bytes beyond that.
-    """
+    """``min_percent`` is the least edit similarity: one minus the word edits over the words of the longer line."""
 
     min_percent: int = 80
-    n_blocks: int = 16
-    block_bytes: int = 4
     fold_digits: bool = True
 
     def __post_init__(self):
-        if not (1 <= self.block_bytes <= 7 and self.n_blocks >= 1):
-            raise ValueError("A SimHash has one or more blocks of 1 to 7 bytes.")
+        if not 0 < self.min_percent <= 100:
+            raise ValueError("The least similarity is above 0 and at most 100 percent.")
 
 
 def dedupe_lines(
@@ -86,51 +87,82 @@ def _remaining(text: Column) -> Column:
 
 
 def _grouped_lines(corpus: Corpus, rows: DataFrame, settings: LineSettings) -> DataFrame:
-    n_blocks, block_bytes, fold_digits = settings.n_blocks, settings.block_bytes, settings.fold_digits
+    fold_digits = settings.fold_digits
     sketched = F.arrow_udf(
-        lambda lines: sketch(lines, n_blocks * block_bytes, fold_digits),
-        "n_words bigint, digest binary, simhash binary",
+        lambda lines: sketch(lines, fold_digits),
+        "n_words bigint, digest binary, tag bigint, parities bigint, tally array<tinyint>",
     )
     normalised = F.arrow_udf(lambda lines: normalise(lines, fold_digits), "string")
     within_edits = F.arrow_udf(are_within_edits, "boolean")
 
-    def blocks(simhash: str) -> list[Column]:
-        return [F.substring(simhash, no * block_bytes + 1, block_bytes) for no in range(n_blocks)]
-
     def allowed_edits(ours: Column, theirs: Column) -> Column:
         return F.floor(F.greatest(ours, theirs) * (100 - settings.min_percent) / 100)
 
     def is_plausible(ours: Column, theirs: Column) -> Column:
-        distance = sum(F.bit_count(ours["blocks"][no].bitwiseXOR(theirs["blocks"][no])) for no in range(n_blocks))
-        lengths_fit = F.abs(ours["n_words"] - theirs["n_words"]) <= allowed_edits(ours["n_words"], theirs["n_words"])
-        return lengths_fit & (3 * distance <= 8 * block_bytes * n_blocks)
+        # An edit changes the counts of two classes of words by one, or one count and the length.
+        limit, gap = allowed_edits(ours["n_words"], theirs["n_words"]), F.abs(ours["n_words"] - theirs["n_words"])
+        flipped = F.bit_count(ours["parities"].bitwiseXOR(theirs["parities"]))
+        changes = F.zip_with(ours["tally"], theirs["tally"], lambda one, other: F.abs(one - other))
+        changed = F.aggregate(changes, gap, lambda total, change: total + change)
+        return (flipped + gap <= 2 * limit) & (gap <= limit) & (changed <= 2 * limit)
 
     def is_link(ours: Column, theirs: Column) -> Column:
-        limit = allowed_edits(ours["hint"]["n_words"], theirs["hint"]["n_words"])
-        return is_plausible(ours["hint"], theirs["hint"]) & within_edits(ours["words"], theirs["words"], limit)
+        return within_edits(ours["words"], theirs["words"], allowed_edits(ours["n_words"], theirs["n_words"]))
 
     lines = rows.select(*KEY, F.posexplode(F.split(corpus.text, "\n")).alias("line_no", "line"))
     items = lines.select(document_order("line_no").alias("place"), sketched("line").alias("sketch"))
     items = materialize(items.select("place", "sketch.*"), "lines").where("n_words > 0")
-    nodes = stars.distinct_nodes(items, "n_words", "simhash")
+    hint = ("n_words", "parities", "tally")
+    nodes = stars.distinct_nodes(items, "tag", *hint).withColumn("hint", F.struct(*hint))
 
     # A line is too short for a near copy if even one more word would allow no edit.
     editable = nodes.where(allowed_edits(F.col("n_words"), F.col("n_words") + 1) > 0)
-    buckets = F.array(*(F.xxhash64(F.lit(no), block) for no, block in enumerate(blocks("simhash"))))
-    spokes = stars.spokes(editable.withColumn("buckets", buckets), n_blocks)
-
-    # Sketching the few wanted lines again costs less than carrying their sketches to the documents.
-    fetched = _first_lines(corpus, rows, stars.nodes_in(spokes, nodes)).withColumn("sketch", sketched("line"))
-    numbers = F.array(*(F.conv(F.hex(block), 16, 10).cast("long") for block in blocks("sketch.simhash")))
-    hint = F.struct("sketch.n_words", numbers.alias("blocks")).alias("hint")
-    payloads = fetched.select("node", F.struct(hint, normalised("line").alias("words")).alias("payload"))
-
-    linker = stars.Linker(spokes, payloads, is_link)
-    hints = linker.payloads.table.select("node", "payload.hint")
-    linker.settle(spokes.drop("hub").join(hints, "node"), is_plausible)
+    shared = _shared_buckets(lines.select("line"), items.agg(F.sum("n_words")).first()[0] or 1, settings)
+    # Lines whose tags are equal by chance count as one in those buckets, so they meet in one of their own.
+    namesakes = editable.groupBy("tag").agg(F.count("*").alias("size")).where("size > 1")
+    shared = shared.unionByName(namesakes.withColumn("bucket", F.col("tag"))).repartition("tag").distinct()
+    members = shared.join(editable.select("tag", "node", "hint").hint("merge"), "tag")
+    spokes = stars.spokes_among(_screened(members, is_plausible))
+
+    wanted = Lookup(stars.nodes_in(spokes, nodes.select("node", "first", "hint")), ["node"])
+    fetched = _first_lines(corpus, rows, wanted.table).withColumn("words", normalised("line"))
+    payload = F.struct("words", F.size(F.split("words", " ")).cast("long").alias("n_words"))
+    payloads = fetched.select("node", payload.alias("payload"))
+
+    hinted = wanted.attach(spokes, hint="hint")
+    edges = wanted.attach(hinted, on=["hub"], hub_hint="hint").where(is_plausible(F.col("hint"), F.col("hub_hint")))
+    linker = stars.Linker(edges, payloads, is_link)
+    linker.settle(hinted.drop("hub"), is_plausible)
     return linker.with_group_first(items.select("place", "digest"), nodes)
 
 
+def _shared_buckets(lines: DataFrame, n_words: int, settings: LineSettings) -> DataFrame:
+    """Each ``bucket`` with its ``size`` and each member's ``tag``, for ``lines`` that have ``n_words`` in all."""
+    percent = settings.min_percent
+    sample = lines.sample(min(1.0, SAMPLE_WORDS / n_words), seed=0).select(F.substring("line", 1, SAMPLE_LINE_CHARS))
+    sample = pa.array(["", *sample.distinct().toArrow()[0].to_pylist()])
+    prefixes = PrefixFilter(sample, percent, settings.fold_digits)
+    n_ranges = prefixes.n_keys(n_words) // stars.BUCKETS_PER_RANGE + 1
+    packets = lines.mapInArrow(lambda some: prefixes.pack_by_range(some, n_ranges), "range bigint, entries binary")
+    return packets.groupBy("range").applyInArrow(
+        lambda some: shared_in_range(some, percent), "bucket bigint, size bigint, tag bigint"
+    )
+
+
+def _screened(members: DataFrame, is_plausible: stars.PairTest) -> DataFrame:
+    """``bucket``, ``node`` and ``size`` of the ``members``, without those that no other of a small bucket can match."""
+
+    def has_partner(one: Column) -> Column:
+        return F.exists("all", lambda other: (one["node"] != other["node"]) & is_plausible(one["hint"], other["hint"]))
+
+    # The members of a large bucket pass singly, so that no task has to hold them all.
+    is_large = F.col("size") > SCREENED_BUCKET_SIZE
+    groups = members.groupBy("bucket", "size", F.when(is_large, F.col("node")))
+    listed = groups.agg(F.collect_list(F.struct("node", "hint")).alias("all"))
+    kept = F.when(is_large, F.col("all")).otherwise(F.filter("all", has_partner))
+    return listed.select("bucket", F.explode(kept["node"]).alias("node"), "size")
+
+
 def _first_lines(corpus: Corpus, rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each ``node`` with the ``line`` at its first occurrence. A document is split once for all that it is asked."""
     wanted = nodes.select("first.*", "node").groupBy(*KEY)

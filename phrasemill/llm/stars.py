@@ -44,8 +44,13 @@ def spokes(nodes: DataFrame, buckets_per_node: int) -> DataFrame:
     )
     sizes = packets.groupBy("range").applyInArrow(repeated_in_range, "bucket bigint, count bigint")
     shared, entries = Lookup(sizes, ["bucket"], uses="count"), nodes.selectExpr("explode(buckets) AS bucket", "node")
+    return spokes_among(shared.attach(entries, size="count"))
+
+
+def spokes_among(members: DataFrame) -> DataFrame:
+    """``spokes`` for buckets that are known to be shared, given as ``bucket``, ``node`` and the bucket's ``size``."""
     meetings = F.sum("size").over(Window.partitionBy("node"))
-    members = materialize(shared.attach(entries, size="count").withColumn("meetings", meetings), "members")
+    members = materialize(members.withColumn("meetings", meetings), "members")
     hubs = members.groupBy("bucket", "size").agg(F.max_by("node", F.struct("meetings", "node")).alias("hub"))
     starred = Lookup(hubs, ["bucket"], uses="size").attach(members.select("bucket", "node"), hub="hub")
     return materialize(starred.where("node != hub"), "spokes")

@@ -199,20 +199,21 @@ def simhash_blocks(lines):
 
 
 def deduplicated_lines(docs):
-    """Compares all pairs of distinct lines. Only their SimHashes, which have a test of their own, are the library's."""
+    """Compares all pairs of distinct lines, by their edit similarity alone."""
     texts = sorted({(doc["doc_id"], doc["text"]) for doc in docs}, key=lambda doc: (doc[0] is None, doc[0] or 0))
     distinct = sorted({" ".join(line_words(line)) for _, text in texts for line in (text or "").split("\n")} - {""})
-    blocks = simhash_blocks(distinct).tolist()
-    keys = [set(enumerate(own)) for own in blocks]
+    split = [line.split(" ") for line in distinct]
+    bags = [{f"{word} {no}" for word, count in Counter(words).items() for no in range(count)} for words in split]
 
     def is_link(one, other):
-        if keys[one].isdisjoint(keys[other]):
+        ours, theirs = split[one], split[other]
+        longest = max(len(ours), len(theirs))
+        limit = longest // 5
+        # Each word that the other line lacks takes an edit.
+        if abs(len(ours) - len(theirs)) > limit or longest - len(bags[one] & bags[other]) > limit:
             return False
-        distance = sum((ours ^ theirs).bit_count() for ours, theirs in zip(blocks[one], blocks[other]))
-        ours, theirs = distinct[one].split(" "), distinct[other].split(" ")
-        limit = max(len(ours), len(theirs)) // 5
         n_replaced = sum(word != rival for word, rival in zip_longest(ours, theirs))
-        return 3 * distance <= 512 and (n_replaced <= limit or edit_distance(ours, theirs) <= limit)
+        return n_replaced <= limit or edit_distance(ours, theirs) <= limit
 
     members = groups(len(distinct), (pair for pair in combinations(range(len(distinct)), 2) if is_link(*pair)))
     group_of, seen = {line: min(group) for line, group in zip(distinct, members)}, set()

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from phrasemill.llm import stars
+from phrasemill.llm import line_dedup, stars
 from phrasemill.llm.components import connected_components
 from phrasemill.llm.line_dedup import LineSettings, dedupe_lines, drop_repeated_lines
 from phrasemill.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -96,6 +96,22 @@ def test_each_connected_group_of_lines_keeps_its_first(spark, compared):
     assert len(left & set(shuffles)) == 4 and len(left) < 50 and sum(compared) < 10 * len(lines)
 
 
+@pytest.mark.parametrize("screened_size", [256, 0], ids=["small buckets", "large buckets"])
+def test_every_line_at_the_threshold_is_removed_and_none_beyond_it(spark, monkeypatch, screened_size):
+    monkeypatch.setattr(line_dedup, "SCREENED_BUCKET_SIZE", screened_size, raising=False)
+    texts = []
+    for n in (5, 9, 10, 15, 24, 50, 200):
+        replaced, shortened, too_far = (prose(f"{kind} {n}", n) for kind in range(3))
+        rest = " ".join(word for no, word in enumerate(shortened.split(), 1) if no % 5)
+        texts += [f"{replaced}\n{edited(replaced, n, n // 5)}", f"{rest}\n{shortened}"]
+        texts += [f"{too_far}\n{edited(too_far, n, n // 5 + 1)}"]
+    draw = random.Random(0)
+    docs = frame(spark, texts + [" ".join(draw.choices("abcd", k=draw.randint(4, 11))) for _ in range(200)])
+    found = dedupe_lines(docs).orderBy("doc_id").collect()
+    assert [row.removed_lines for row in found[: len(texts)]] == [[1], [1], []] * 7
+    assert [row.text for row in found] == [row["text"] for row in brute_force.deduplicated_lines(rows_of(docs))]
+
+
 def test_lines_are_compared_without_case_and_punctuation_and_wordless_ones_stay(spark):
     sentence = "".join(map(chr, range(0x4E00, 0x4E00 + 300)))
     texts = [

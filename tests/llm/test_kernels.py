@@ -1,7 +1,9 @@
 """The parts that run in Python tasks agree with their definitions."""
 
 import os
+import random
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 from unittest.mock import patch
 
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 from phrasemill.llm.kernels import buckets, edits, fm_index, minhash
 from phrasemill.llm.kernels.encoders import Encoder
 from phrasemill.llm.kernels.forest import label_nodes
+from phrasemill.llm.kernels.lines import PrefixFilter, shared_in_range, sketch
 from phrasemill.llm.kernels.words import BARE, SPACED, Words, mix
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose
@@ -57,6 +60,38 @@ def test_signatures_agree_as_often_as_sets_overlap_however_many_bins_are_empty(u
     assert np.reshape(agreements, (200, 64, 6)).all(axis=2).any(axis=1).all()
 
 
+def line_buckets(lines, min_percent=80):
+    """For each line, the buckets that it shares with others."""
+    prefixes = PrefixFilter(pa.array(lines[::3]), min_percent, True)
+    packets = pa.Table.from_batches(prefixes.pack_by_range([pa.record_batch({"line": lines})], n_ranges=3))
+    tags, ranges = sketch(pa.array(lines), True).field("tag").to_pylist(), packets["range"].to_numpy()
+    found = {tag: set() for tag in tags}
+    for no in set(ranges):
+        for row in shared_in_range(packets.filter(ranges == no), min_percent).to_pylist():
+            found[row["tag"]].add(row["bucket"])
+    return [found[tag] for tag in tags]
+
+
+@pytest.mark.parametrize("min_percent", [30, 50, 66, 67, 80, 90])
+def test_all_similar_lines_share_a_bucket(min_percent):
+    draw = random.Random(min_percent)
+    families = []
+    for seed in range(150):
+        vocabulary = prose(seed, draw.choice([2, 5, 100])).split()
+        line, family = draw.choices(vocabulary, k=draw.randint(1, 30)), set()
+        for _ in range(10):
+            family.add(" ".join(line))
+            at = draw.randint(0, len(line))
+            line[at : at + draw.randint(0, 1)] = draw.choices(vocabulary, k=draw.randint(0, 1))
+        families.append(sorted(family))
+    lines = sum(families, [])
+    found = dict(zip(lines, line_buckets(lines, min_percent)))
+    for one, other in (pair for family in families for pair in combinations(family, 2)):
+        if found[one].isdisjoint(found[other]):
+            ours, theirs = one.split(), other.split()
+            assert 100 * brute_force.edit_distance(ours, theirs) > (100 - min_percent) * max(len(ours), len(theirs))
+
+
 @pytest.mark.parametrize("n_words", [1, 2, 9, 255, 256, 700])
 def test_a_simhash_is_the_majority_vote_of_the_distinct_words(n_words):
     def bits(lines):

@@ -6,11 +6,6 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, zip_longest
 
-import numpy as np
-import pyarrow as pa
-
-from phrasemill.llm.kernels import simhash
-
 
 def lower(text):
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
@@ -193,11 +188,6 @@ def line_words(line):
     return bare_words(re.sub("(?=[\u3000-\U0010ffff])", " ", re.sub("[0-9]", "0", line.lower())))
 
 
-def simhash_blocks(lines):
-    simhashes = simhash.sketch(pa.array(lines), 64, True).field("simhash").to_pylist()
-    return np.frombuffer(b"".join(simhashes), np.uint32).reshape(-1, 16)
-
-
 def deduplicated_lines(docs):
     """Compares all pairs of distinct lines, by their edit similarity alone."""
     texts = sorted({(doc["doc_id"], doc["text"]) for doc in docs}, key=lambda doc: (doc[0] is None, doc[0] or 0))

@@ -86,7 +86,7 @@ def test_each_connected_group_of_lines_keeps_its_first(spark, compared):
     drifting = words(0, 200)
     chain = [" ".join(drifting[start : start + 120]) for start in range(0, 80)]
     variants = [edited(prose(1, 60), seed, 1) for seed in range(200)]
-    # The same words in another order have the same SimHash, but are no near copy.
+    # The same words in another order have the same tally, but are no near copy.
     shuffles = [" ".join(random.Random(seed // 2).sample(words(2, 30), 30) + words(2, seed % 2)) for seed in range(8)]
     lines = random.Random(3).sample(chain + variants + shuffles, 288)
     docs = frame(spark, ["\n".join(lines[start : start + 3]) for start in range(0, 288, 3)])
@@ -98,7 +98,7 @@ def test_each_connected_group_of_lines_keeps_its_first(spark, compared):
 
 @pytest.mark.parametrize("screened_size", [256, 0], ids=["small buckets", "large buckets"])
 def test_every_line_at_the_threshold_is_removed_and_none_beyond_it(spark, monkeypatch, screened_size):
-    monkeypatch.setattr(line_dedup, "SCREENED_BUCKET_SIZE", screened_size, raising=False)
+    monkeypatch.setattr(line_dedup, "SCREENED_BUCKET_SIZE", screened_size)
     texts = []
     for n in (5, 9, 10, 15, 24, 50, 200):
         replaced, shortened, too_far = (prose(f"{kind} {n}", n) for kind in range(3))
@@ -112,6 +112,18 @@ def test_every_line_at_the_threshold_is_removed_and_none_beyond_it(spark, monkey
     assert [row.text for row in found] == [row["text"] for row in brute_force.deduplicated_lines(rows_of(docs))]
 
 
+def test_near_copies_are_removed_however_long_and_repetitive_the_lines_are(spark):
+    draw = random.Random(0)
+    long = [" ".join(draw.choices(words(seed, 300), k=5_000)) for seed in range(4)]
+    texts = [f"{line}\n{edited(line, n_edits, n_edits)}" for line, n_edits in zip(long, (50, 100, 250, 1_000))]
+    # Of these 400 words, 99 are distinct in one line and 100 in the other.
+    cycle = (words("cycle", 99) * 5)[:400]
+    texts.append(" ".join(cycle) + "\n" + " ".join([*cycle[:-1], "another"]))
+    numbers = [" ".join(draw.choices(["7", "42", "365"], k=60)) for _ in range(12)]
+    texts += [f"{row}\n{edited(row, no, 12)}" for no, row in enumerate(numbers)]
+    assert [row.removed_lines for row in dedupe_lines(frame(spark, texts)).collect()] == [[1]] * len(texts)
+
+
 def test_lines_are_compared_without_case_and_punctuation_and_wordless_ones_stay(spark):
     sentence = "".join(map(chr, range(0x4E00, 0x4E00 + 300)))
     texts = [

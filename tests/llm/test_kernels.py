@@ -92,29 +92,18 @@ def test_all_similar_lines_share_a_bucket(min_percent):
             assert 100 * brute_force.edit_distance(ours, theirs) > (100 - min_percent) * max(len(ours), len(theirs))
 
 
-@pytest.mark.parametrize("n_words", [1, 2, 9, 255, 256, 700])
-def test_a_simhash_is_the_majority_vote_of_the_distinct_words(n_words):
-    def bits(lines):
-        return np.unpackbits(brute_force.simhash_blocks(lines).view(np.uint8), axis=1)
-
-    line = prose(n_words, n_words)
-    distinct = sorted(set(line.split()))
-    majority = 2 * bits(distinct).sum(axis=0) > len(distinct)
-    assert (bits(["before", "", f"{line} {distinct[0]}", "after"])[2] == majority).all()
-
-
-@pytest.mark.parametrize("n_words, least_share", [(200, 0.97), (50, 0.75), (20, 0.3)])
-def test_lines_that_differ_in_a_word_mostly_share_a_block(n_words, least_share):
+@pytest.mark.parametrize("n_words", [200, 50, 20, 5])
+def test_lines_that_differ_in_a_word_always_share_a_bucket(n_words):
     lines = [prose(seed, n_words) for seed in range(300)]
-    ours, theirs = map(brute_force.simhash_blocks, (lines, [edited(line, no, 1) for no, line in enumerate(lines)]))
-    assert (ours == theirs).any(axis=1).mean() >= least_share
-    assert not (ours == np.roll(theirs, 1, axis=0)).any()
+    found = line_buckets(lines + [edited(line, no, 1) for no, line in enumerate(lines)])
+    assert all(found[no] & found[300 + no] for no in range(300))
+    assert not any(found[no] & found[300 + (no - 1) % 300] for no in range(300))
 
 
-def test_rows_of_numbers_do_not_crowd_into_one_block():
-    rows = np.random.default_rng(0).choice(["7", "42", "365"], size=(500, 60))
-    blocks = brute_force.simhash_blocks([" ".join(row) for row in rows])
-    assert max(max(Counter(column).values()) for column in blocks.T) == 1
+def test_rows_of_numbers_share_a_bucket_with_their_near_copies():
+    rows = [" ".join(row) for row in np.random.default_rng(0).choice(["7", "42", "365"], size=(500, 60))]
+    found = line_buckets(rows + [edited(row, no, 12) for no, row in enumerate(rows)])
+    assert all(found[no] & found[500 + no] for no in range(500))
 
 
 @pytest.mark.parametrize("few_edits", [0, 20], ids=["arrays", "loops"])

@@ -24,7 +24,7 @@ _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 
 @dataclass(frozen=True)
 class PropagationSettings:
-    """A site passes on ``damping`` of what it gets, until no site would pass on more than ``tolerance``.
+    """A site passes on ``damping`` of what it gets, until no score can still rise by more than ``tolerance``.
 
     A seed starts with at most 1, so scores do not shrink as the graph grows. A site is blocked if its distrust is at
     least ``min_distrust`` and over ``distrust_ratio`` times its trust.
@@ -91,9 +91,15 @@ def propagate(edges: DataFrame, seeds: DataFrame, settings: PropagationSettings
     def stored(amounts: DataFrame) -> Lookup:
         return Lookup(amounts.join(degrees.table, degrees.keys, "left"), degrees.keys, uses="count")
 
+    def is_settled(step: Lookup) -> bool:
+        # All that still moves may end at one site, which then gets a damped share of it in every later step.
+        to_come = F.sum("amount") * settings.damping / (1 - settings.damping)
+        by_score = step.table.where("count > 0").groupBy("score").agg(to_come.alias("to_come"))
+        return by_score.where(F.col("to_come") > settings.tolerance).isEmpty()
+
     start = seeds.selectExpr("site", "stack(2, 'trust', trust, 'distrust', distrust) AS (score, amount)")
     steps = [stored(start.where("amount > 0").withColumn("amount", (1 - settings.damping) * F.col("amount")))]
-    while not steps[-1].table.where((F.col("count") > 0) & (F.col("amount") > settings.tolerance)).isEmpty():
+    while not is_settled(steps[-1]):
         sent = steps[-1].attach(both_ways, amount="amount", degree="count")
         received = F.sum(settings.damping * F.col("amount") / F.col("degree")).alias("amount")
         steps.append(stored(sent.groupBy("score", F.col("receiver").alias("site")).agg(received)))

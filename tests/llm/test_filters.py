@@ -102,3 +102,15 @@ def test_sites_are_judged_by_where_they_link(spark):
         PropagationSettings(damping=0.5, tolerance=0.01, min_distrust=0.02),
     )
     assert {(row.url, row.html): row.verdict for row in judged.collect()} == cases
+
+
+def test_distrust_that_is_spread_thin_gathers_again_at_a_hub(spark):
+    doorways = [f"http://door{no}.example/" for no in range(200)]
+    pages = [(url, '<a href="http://spam.example/">link</a>') for url in doorways]
+    pages.append(("http://hub.example/", "".join(f'<a href="{url}">link</a>' for url in doorways)))
+    judged = judge_urls(
+        spark.createDataFrame(pages, "url string, html string"),
+        spark.createDataFrame([("spam.example", "/", "block")], "host string, path string, verdict string"),
+    )
+    hub = judged.where("host = 'hub.example'").first()
+    assert (hub.verdict, hub.distrust) == ("block", pytest.approx(0.15 * 0.85**2))

@@ -44,13 +44,14 @@ def find_licenses(
     word_lists = [re.findall(BARE_WORD, template.text.encode().lower().decode()) for template in templates]
     if min(map(len, word_lists), default=0) == 0 or sum(map(len, word_lists)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Give one or more templates that have words, and at most {MAX_TEMPLATE_WORDS} in all.")
-    rows = [(no, one.label, words, one.min_score) for no, (one, words) in enumerate(zip(templates, word_lists))]
+    rows = [(no, one.label, word_lists[no], one.min_score, one.family) for no, one in enumerate(templates)]
     catalogue = literal_table(
-        corpus.spark, rows, template="int", label="string", words="array<string>", min_score="double"
+        corpus.spark, rows, template="int", label="string", words="array<string>", min_score="double", family="string"
     ).withColumn("gram_words", F.least(F.size("words"), F.lit(GRAM_WORDS)))
 
     votes = _votes(corpus, catalogue, {min(len(words), GRAM_WORDS) for words in word_lists})
     found = _verified(_bands(votes), catalogue).groupBy(*KEY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    found = found.withColumn("spans", _closest(F.col("spans")))
     counted = corpus.rows.withColumn("n_words", F.regexp_count(corpus.text, F.lit(BARE_WORD)).cast("long"))
     return corpus.result(
         corpus.attach(found, rows=counted, sifted=False),
@@ -116,5 +117,19 @@ def _verified(bands: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     voted = bands.join(F.broadcast(catalogue), "template").where("n_votes * gram_words / size(words) >= min_score")
     scored = voted.withColumn("score", F.size(F.array_distinct(F.flatten(F.transform("quotes", covered)))) / length)
-    span = F.struct("first_word", "end_word", "template", "label", "score")
+    span = F.struct("first_word", "end_word", "template", "label", "score", "family", length.alias("length"))
     return scored.where("score >= min_score").select(*KEY, span.alias("span"))
+
+
+def _closest(spans: Column) -> Column:
+    """The ``spans`` that none of their family overlaps with a higher score, or an equal one for a longer template."""
+
+    def is_beaten(span: Column) -> Column:
+        def beats(rival: Column) -> Column:
+            overlaps = (rival["first_word"] < span["end_word"]) & (span["first_word"] < rival["end_word"])
+            ours, theirs = (F.array(one["score"], one["length"]) for one in (span, rival))
+            return rival["family"].eqNullSafe(span["family"]) & overlaps & (theirs > ours)
+
+        return span["family"].isNotNull() & F.exists(spans, beats)
+
+    return F.transform(F.filter(spans, lambda span: ~is_beaten(span)), lambda span: span.dropFields("family", "length"))

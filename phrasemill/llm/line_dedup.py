@@ -4,8 +4,8 @@ Lines end at line feeds. They are compared as words: in lower case, without ASCI
 and with every ideograph as a word. Two lines are linked if few enough words have to be replaced, added or removed to
 turn one into the other.
 
-Only lines that share one of their rarest runs of words, and whose lengths and tallies of words are close enough, are
-compared. Every linked pair meets these conditions, so the result is that of comparing all pairs.
+Lines are compared within the buckets of their rarest runs of words, if their lengths are close enough. Every linked pair
+shares a bucket, so the result is that of comparing all pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from phrasemill.llm import stars
 from phrasemill.llm.corpus import BARE_WORD, KEY, Corpus, document_order
 from phrasemill.llm.kernels.edits import are_within_edits
+from phrasemill.llm.kernels.line_tiles import link_tile
 from phrasemill.llm.kernels.lines import PrefixFilter, normalise, shared_in_range, sketch
 from phrasemill.llm.spans import let
 from phrasemill.operators.lookup import Lookup
@@ -29,7 +30,12 @@ SAMPLE_WORDS = 1_000_000
 SAMPLE_LINE_CHARS = 10_000
 
 # In buckets up to this size, lines without a plausible partner are recognised before any text is fetched.
-SCREENED_BUCKET_SIZE = 256
+# That looks at every pair, which tiles do far more cheaply for the larger ones.
+SCREENED_BUCKET_SIZE = 8
+
+# A few more hubs find the large groups that a bucket's first one is not part of. The rest is compared in tiles.
+FURTHER_HUBS = 4
+WORDS_PER_TILE_SIDE = 250_000
 
 
 @dataclass(frozen=True)
@@ -122,7 +128,8 @@ def _grouped_lines(corpus: Corpus, rows: DataFrame, settings: LineSettings) -> D
     namesakes = editable.groupBy("tag").agg(F.count("*").alias("size")).where("size > 1")
     shared = shared.unionByName(namesakes.withColumn("bucket", F.col("tag"))).repartition("tag").distinct()
     members = shared.join(editable.select("tag", "node", "hint").hint("merge"), "tag")
-    spokes = stars.spokes_among(_screened(members, is_plausible))
+    # Lines that share a passage share dozens of buckets. Uniting those of one hub lets them meet once.
+    spokes = materialize(stars.spokes_among(_screened(members, is_plausible)).drop("bucket").distinct(), "spokes")
 
     wanted = Lookup(stars.nodes_in(spokes, nodes.select("node", "first", "hint")), ["node"])
     fetched = _first_lines(corpus, rows, wanted.table).withColumn("words", normalised("line"))
@@ -132,7 +139,9 @@ def _grouped_lines(corpus: Corpus, rows: DataFrame, settings: LineSettings) -> D
     hinted = wanted.attach(spokes, hint="hint")
     edges = wanted.attach(hinted, on=["hub"], hub_hint="hint").where(is_plausible(F.col("hint"), F.col("hub_hint")))
     linker = stars.Linker(edges, payloads, is_link)
-    linker.settle(hinted.drop("hub"), is_plausible)
+    crowded = linker.draw_stars(hinted.withColumnRenamed("hub", "bucket"), is_plausible, FURTHER_HUBS)
+    load, percent = F.col("hint.n_words") / WORDS_PER_TILE_SIDE, settings.min_percent
+    linker.settle_in_tiles(crowded, load, lambda tile: link_tile(tile, percent))
     return linker.with_group_first(items.select("place", "digest"), nodes)
 
 

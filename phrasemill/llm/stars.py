@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,17 +102,44 @@ class Linker:
         Hubs are taken from outside the leading component, and leave their bucket once they have met all of it.
         """
         n_hubs = HUB_GROWTH
-        while not (members := self.unsettled(members)).isEmpty():
-            is_drawn = F.pmod(F.xxhash64("node", F.lit(n_hubs)), "outside") < n_hubs
-            members = members.withColumn("is_hub", is_drawn & (F.col("component") != F.col("leading")))
+        while not (members := self.draw_stars(members, is_plausible, n_hubs)).isEmpty():
+            n_hubs *= HUB_GROWTH
+
+    def draw_stars(self, members: DataFrame, is_plausible: PairTest, n_hubs: int) -> DataFrame:
+        """One wave of ``settle``, with about ``n_hubs`` per bucket. Returns the members that have yet to meet."""
+        members = self.unsettled(members)
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(n_hubs)), "outside") < n_hubs
+        members = members.withColumn("is_hub", is_drawn & (F.col("component") != F.col("leading")))
+        if not members.isEmpty():
             hubs = Lookup(members.where("is_hub"), ["bucket"], uses="size")
             pairs = hubs.attach(members, hub="node", hub_component="component", hub_hint="hint")
             apart = pairs.where("component != hub_component AND (NOT is_hub OR node > hub)")
             self._extend(_distinct_pairs(apart.where(is_plausible(F.col("hint"), F.col("hub_hint")))))
-            members = members.where(~F.col("is_hub") & (F.col("outside") > n_hubs)).select("bucket", "node", "hint")
-            if members.isEmpty():
-                break
-            n_hubs *= HUB_GROWTH
+        return members.where(~F.col("is_hub") & (F.col("outside") > n_hubs)).select("bucket", "node", "hint")
+
+    def settle_in_tiles(self, members: DataFrame, load: Column, link_tile: Callable[[pa.Table], pa.Table]) -> None:
+        """``settle`` for buckets in which few pairs are links, without a row for each pair.
+
+        All members outside the leading component are hubs. A bucket's hubs and its members are each cut into parts
+        whose ``load`` sums to about 1, and ``link_tile`` gets every part of the one together with each of the other.
+        """
+        if members.isEmpty() or (members := self.unsettled(members)).isEmpty():
+            return
+        members = members.withColumns({"load": load, "is_leading": F.expr("component = leading")})
+        sides = F.expr("ceil(sum(if(is_leading, 0, load))) AS height"), F.expr("ceil(sum(load)) AS width")
+        grids = Lookup(members.groupBy("bucket", "size").agg(*sides), ["bucket"], uses="size")
+        placed = grids.attach(members.select("bucket", "node", "component", "is_leading"), high="height", wide="width")
+        as_hub = "transform(sequence(0, wide - 1), no -> pmod(xxhash64(node), high) * wide + no)"
+        as_member = "transform(sequence(0, high - 1), no -> no * wide + pmod(xxhash64(node), wide))"
+        roles = f"stack(2, true, if(is_leading, NULL, {as_hub}), false, {as_member}) AS (is_hub, tiles)"
+        needed = Lookup(members.select("node").distinct(), ["node"]).attach(self.payloads.table, how="semi")
+        loaded = Lookup(needed, ["node"], may_broadcast=False).attach(placed, payload="payload").selectExpr("*", roles)
+        tiles = loaded.withColumn("tile", F.explode("tiles")).drop("tiles", "high", "wide")
+        # Tiles are small in bytes and large in work, so their number of tasks is fixed rather than left to coalescing.
+        n_large = grids.table.agg(F.sum(F.expr("height * width - 1"))).first()[0]
+        n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")) + n_large
+        grouped = tiles.repartition(n_tasks, "bucket", "tile").groupBy("bucket", "tile")
+        self._add(materialize(grouped.applyInArrow(link_tile, "node bigint, hub bigint"), "links"))
 
     def with_group_first(self, items: DataFrame, nodes: DataFrame) -> DataFrame:
         """Add ``group_first`` to ``items``: the first ``place`` among all items equal or linked to each."""
@@ -128,7 +156,9 @@ class Linker:
     def _extend(self, pairs: DataFrame) -> None:
         if pairs.isEmpty():
             return
-        links = self._confirmed(pairs, Lookup(nodes_in(pairs, self.payloads.table), ["node"], may_broadcast=False))
+        self._add(self._confirmed(pairs, Lookup(nodes_in(pairs, self.payloads.table), ["node"], may_broadcast=False)))
+
+    def _add(self, links: DataFrame) -> None:
         if not links.isEmpty():
             self._links = self._links.union(links)
             self._components = Lookup(connected_components(self._links), ["node"])

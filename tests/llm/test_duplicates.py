@@ -3,10 +3,13 @@
 import random
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from phrasemill.llm import line_dedup, stars
 from phrasemill.llm.components import connected_components
+from phrasemill.llm.kernels.edits import within_edits
+from phrasemill.llm.kernels.line_tiles import PackedLines, link_tile
 from phrasemill.llm.line_dedup import LineSettings, dedupe_lines, drop_repeated_lines
 from phrasemill.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm import brute_force
@@ -134,3 +137,31 @@ def test_lines_are_compared_without_case_and_punctuation_and_wordless_ones_stay(
     ]
     left = drop_repeated_lines(frame(spark, texts), LineSettings(fold_digits=False))
     assert dict(left.collect()) == {0: texts[0], 1: "}\n\npage 2\nown words", 3: None}
+
+
+@pytest.mark.parametrize("tile_words", [250_000, 2_000], ids=["one tile", "many tiles"])
+def test_lines_around_one_passage_are_grouped_exactly_without_a_row_per_pair(spark, compared, monkeypatch, tile_words):
+    monkeypatch.setattr(line_dedup, "WORDS_PER_TILE_SIDE", tile_words)
+    passage = prose("passage", 24)
+    lines = [f"{prose(f'head {no}', 1 + no % 6)} {passage} {prose(f'tail {no}', 7 - no % 6)}" for no in range(150)]
+    docs = frame(spark, lines + [edited(line, no, 5 + no % 3) for no, line in enumerate(lines[:30])])
+    expected = {row["doc_id"]: row["text"] for row in brute_force.deduplicated_lines(rows_of(docs))}
+    assert dict(dedupe_lines(docs).select("doc_id", "text").collect()) == expected
+    assert list(expected.values()).count("") >= 20 and sum(compared) < 10 * len(expected)
+
+
+def test_a_tile_links_packed_and_very_long_lines_up_to_the_threshold():
+    cases = [(prose(f"{n} {extra}", n), n // 5 + extra) for n in (10, 200, 5_000) for extra in (0, 1)]
+    lines = [line for original, n_edits in cases for line in (original, edited(original, 0, n_edits))]
+    payloads = [{"words": line, "n_words": line.count(" ") + 1} for line in lines]
+    rows = [{"node": no, "component": no, "is_leading": False, "payload": one} for no, one in enumerate(payloads)]
+    tile = pa.Table.from_pylist([{**row, "is_hub": is_hub} for row in rows for is_hub in (True, False)])
+    assert link_tile(tile, 80).sort_by("hub").to_pylist() == [{"node": no + 1, "hub": no} for no in (0, 4, 8)]
+
+
+def test_packed_distances_are_the_least_numbers_of_edits():
+    draw = random.Random(0)
+    lines = [draw.choices("abc", k=draw.randint(1, 20)) for _ in range(40)]
+    for one in lines:
+        for other, distance in zip(lines, PackedLines(lines).distances(one).tolist()):
+            assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)

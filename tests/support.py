@@ -55,3 +55,17 @@ def assert_matches_sql(frame, data_dir, sql):
     actual, expected = frame.toArrow(), run_sql(data_dir, sql)
     assert frame.dtypes == frame.sparkSession.createDataFrame(expected.slice(0, 0)).dtypes
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+def shuffled_rows(frame):
+    """Run ``frame`` and count the rows that it writes to shuffles."""
+
+    def below(plan):
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(no)) for no in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())

@@ -14,7 +14,7 @@ from phrasemill.plans import analysis, matching, streams
 from phrasemill.plans.housekeeping_sql import CLEANED_HEADLINES
 from phrasemill.plans.phrases_sql import CHAT_TOP_PHRASES, TOP_BIGRAMS, TOP_TRIGRAMS
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, shuffled_rows
 
 HEADLINE_RANKING = f"SELECT *, 2 AS n_words FROM ({TOP_BIGRAMS}) UNION ALL SELECT *, 3 FROM ({TOP_TRIGRAMS})"
 
@@ -192,6 +192,16 @@ def test_tiny_tiles_and_salted_joins_lose_no_match(spark, odd_tables, request, m
     assert_same_rows(rows_of(matching.tag_utterance_phrases(spark, odd_tables)), expected)
 
 
+def test_no_string_is_shuffled_once_per_tile(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "MAX_CHARS_PER_SIDE", 100)
+    monkeypatch.setattr(similarity_join, "MAX_CHARS_PER_TASK", 2_000)
+    texts = spark.range(100, 300).selectExpr("'storm warning ' || id AS text")
+    phrases = texts.selectExpr("text AS phrase", "0.99D AS threshold")
+    matches = similarity_join.similarity_join(texts, phrases)
+    assert shuffled_rows(matches) < 3 * 400
+    assert sorted(matches.collect()) == [(row.text, row.text, 0.99, 1.0) for row in texts.collect()]
+
+
 def test_groups_across_many_blocks_take_few_sweeps_and_store_few_pairs(spark, small_tables, no_broadcasts, monkeypatch):
     ranking, walk, sweeps = run_sql(small_tables, CHAT_TOP_PHRASES), grouping._walk_blocks, []
     monkeypatch.setattr(grouping, "_walk_blocks", lambda edges, size: sweeps.append(edges.count()) or walk(edges, size))

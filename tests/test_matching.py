@@ -13,6 +13,7 @@ from phrasemill.operators import grouping, similarity_join, tagging
 from phrasemill.plans import analysis, matching, streams
 from phrasemill.plans.housekeeping_sql import CLEANED_HEADLINES
 from phrasemill.plans.phrases_sql import CHAT_TOP_PHRASES, TOP_BIGRAMS, TOP_TRIGRAMS
+from phrasemill.sources import folders
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql, shuffled_rows
 
@@ -202,6 +203,22 @@ def test_no_string_is_shuffled_once_per_tile(spark, monkeypatch):
     assert sorted(matches.collect()) == [(row.text, row.text, 0.99, 1.0) for row in texts.collect()]
 
 
+def test_tags_are_gathered_and_joined_in_more_tasks_as_the_pairs_grow(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(tagging, "PAIRS_PER_TASK", 10)
+    texts = spark.range(200).selectExpr("if(id < 99, 'storm warning ' || id, NULL) AS text")
+    tagged = tagging.with_tags(texts, "text", phrase_table(spark, ["storm warning", "storm warning now"]))
+    assert [row.ngrams for row in tagged.collect()].count(["storm warning", "storm warning now"]) == 99
+    assert tagged.count() == 200 and tagged.rdd.getNumPartitions() == 20
+
+
+def test_csv_files_of_long_tag_lists_stay_within_their_size(spark, odd_tables, tmp_path, monkeypatch):
+    expected = rows_of(matching.tag_utterance_phrases(spark, odd_tables, str(tmp_path / "whole")))
+    limit = max(file.stat().st_size for file in (tmp_path / "whole").glob("*.csv")) // 2
+    monkeypatch.setattr(folders, "BYTES_PER_CSV_FILE", limit // 2)
+    assert_same_rows(rows_of(matching.tag_utterance_phrases(spark, odd_tables, str(tmp_path / "cut"))), expected)
+    assert max(file.stat().st_size for file in (tmp_path / "cut").glob("*.csv")) <= limit
+
+
 def test_groups_across_many_blocks_take_few_sweeps_and_store_few_pairs(spark, small_tables, no_broadcasts, monkeypatch):
     ranking, walk, sweeps = run_sql(small_tables, CHAT_TOP_PHRASES), grouping._walk_blocks, []
     monkeypatch.setattr(grouping, "_walk_blocks", lambda edges, size: sweeps.append(edges.count()) or walk(edges, size))

@@ -1,28 +1,41 @@
-"""Running MLlib's online LDA optimiser over every text, a fixed number of times.
+"""Online latent Dirichlet allocation over every text, a fixed number of times.
 
-MLlib's own loop draws its mini-batches at random and with replacement, so some texts would never be seen. Here the
-texts are dealt into disjoint mini-batches, which are handed to the optimiser in turn. Python has no wrapper for that
-step, so this module calls the JVM classes.
+MLlib's own loop draws its mini-batches at random and with replacement, so some texts would never be seen, and it infers
+one text at a time. Here the texts are dealt into disjoint mini-batches, tasks infer many texts at once, and Spark sums
+their expected counts. The steps and the random starts are those of MLlib's optimiser, and the result is an MLlib model.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+import struct
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.clustering import LocalLDAModel
-from pyspark.sql import DataFrame
+from pyspark.mllib.common import _py2java
+from pyspark.mllib.linalg import DenseMatrix, DenseVector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasemill.functions import mixtures
 from phrasemill.operators.dictionary import Dictionary
 from phrasemill.sources.scratch import materialize
 
 BATCHES_PER_PASS = 4
 
-# MLlib starts all texts of a partition from the same random mixture, which in few partitions favours single topics.
+# All texts of a partition start from the same random mixture, which in few partitions favours single topics.
 _MIN_PARTITIONS = 16
 _TEXTS_PER_PARTITION = 100_000
 _LEARNING_OFFSET = 16.0
+_LEARNING_DECAY = 0.51
+_GAMMA_SHAPE = 100.0
+_DRAWS_PER_CALL = 100_000
+
+# The inference travels with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(mixtures)
 
 
 def fit_lda(
@@ -32,20 +45,37 @@ def fit_lda(
 
     The model depends on the stems alone: not on their order or partitioning, and not on the size of the cluster.
     """
-    spark = texts.sparkSession
-    ml, mllib = spark._jvm.org.apache.spark.ml.clustering, spark._jvm.org.apache.spark.mllib.clustering
-    as_documents = getattr(getattr(ml, "LDA$"), "MODULE$").getOldDataset
+    spark, n_texts = texts.sparkSession, texts.count()
     vectors = (dictionary.with_weights(dictionary.with_counts(batch)) for batch in mini_batches(texts))
-    batches = [as_documents(batch._jdf, features) for batch in vectors]
+    columns = F.spark_partition_id().alias("partition"), *_lists(F.col(features))
+    batches = [materialize(batch.select(*columns), "training-vectors") for batch in vectors]
+
+    seeds = spark._jvm.java.util.Random(seed)
+    topics = _random_starts(spark, [seeds.nextLong()], n_topics * len(dictionary)).reshape(n_topics, -1).T
+    scale = n_texts / math.ceil(n_texts / BATCHES_PER_PASS)
+    for update, batch in enumerate(batches * passes, 1):
+        first_seed = seeds.nextLong()
+        starts = _random_starts(spark, range(first_seed, first_seed + _n_partitions(n_texts)), n_topics)
+        counts = _expected_counts(batch, topics, starts)
+        if counts.any():
+            rate = (_LEARNING_OFFSET + update) ** -_LEARNING_DECAY
+            topics = (1 - rate) * topics + rate * (counts * scale + 1 / n_topics)
+    return _as_model(spark, topics).setSeed(seed)
+
 
-    priors = mllib.LDA().setK(n_topics).setDocConcentration(1 / n_topics).setTopicConcentration(1 / n_topics)
-    optimiser = mllib.OnlineLDAOptimizer().setMiniBatchFraction(1 / BATCHES_PER_PASS).setTau0(_LEARNING_OFFSET)
-    optimiser.initialize(reduce(lambda one, other: one.union(other), batches), priors.setSeed(seed))
-    for batch in batches * passes:
-        optimiser.submitMiniBatch(batch)
+def share_finder(spark: SparkSession, model: LocalLDAModel) -> Callable[[Column], Column]:
+    """A function from sparse vectors to the topic shares that ``model.transform`` gives, as arrays."""
+    topics = model.topicsMatrix().toArray()
+    affinities = spark.sparkContext.broadcast(mixtures.term_affinities(topics))
+    [start] = _random_starts(spark, [model._java_obj.oldLocalModel().seed()], topics.shape[1])
 
-    fitted = optimiser.getLDAModel(spark.sparkContext._gateway.new_array(spark._jvm.double, 0))
-    return LocalLDAModel(ml.LocalLDAModel("lda", len(dictionary), fitted, spark._jsparkSession)).setSeed(seed)
+    @F.arrow_udf("array<double>")
+    def shares(indices: pa.Array, values: pa.Array) -> pa.Array:
+        return mixtures.shares(indices, values, affinities.value, start)
+
+    # The mark keeps Catalyst from copying the call into filters, which would infer every text twice.
+    once = shares.asNondeterministic()
+    return lambda vector: once(*_lists(vector))
 
 
 def mini_batches(texts: DataFrame) -> list[DataFrame]:
@@ -53,7 +83,7 @@ def mini_batches(texts: DataFrame) -> list[DataFrame]:
 
     The copies of a much-repeated text are dealt out in lots, so that they do not all fall to one task.
     """
-    partitions = max(_MIN_PARTITIONS, math.ceil(texts.count() / BATCHES_PER_PASS / _TEXTS_PER_PARTITION))
+    partitions = _n_partitions(texts.count())
     n_lots = 4 * BATCHES_PER_PASS * partitions
     lots = texts.groupBy("stems").count().selectExpr("*", f"explode(sequence(1, least(count, {n_lots}))) AS lot")
     lots = lots.selectExpr("stems", "xxhash64(stems, lot) AS key", f"(count - lot) DIV {n_lots} + 1 AS copies")
@@ -64,3 +94,56 @@ def mini_batches(texts: DataFrame) -> list[DataFrame]:
         return own.sortWithinPartitions("key").selectExpr("stems", "explode(sequence(1, copies))").select("stems")
 
     return [batch(no) for no in range(BATCHES_PER_PASS)]
+
+
+def _n_partitions(n_texts: int) -> int:
+    return max(_MIN_PARTITIONS, math.ceil(n_texts / BATCHES_PER_PASS / _TEXTS_PER_PARTITION))
+
+
+def _lists(vector: Column) -> list[Column]:
+    return [F.unwrap_udt(vector)[name].alias(name) for name in ("indices", "values")]
+
+
+def _expected_counts(batch: DataFrame, topics: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How much of each term in the batch each topic accounts for. The result is as large as the model."""
+    affinities = batch.sparkSession.sparkContext.broadcast(mixtures.term_affinities(topics))
+    names = [f"topic_{no}" for no in range(topics.shape[1])]
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(affinities.value.T.shape)
+        for part in parts:
+            own_starts = starts[part["partition"].to_numpy()]
+            mixtures.add_expected_counts(totals, part["indices"], part["values"], affinities.value, own_starts)
+        seen = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([seen, *totals[:, seen]], names=["term_id", *names])
+
+    per_task = batch.mapInArrow(count, ", ".join(["term_id bigint", *(f"{name} double" for name in names)]))
+    summed = per_task.groupBy("term_id").sum(*names).toArrow()
+    affinities.destroy()
+    counts = np.zeros(topics.shape)
+    counts[summed["term_id"].to_numpy()] = np.column_stack([column.to_numpy() for column in summed.columns[1:]])
+    return counts
+
+
+def _random_starts(spark: SparkSession, seeds: Iterable[int], size: int) -> np.ndarray:
+    """For each 64-bit seed, the ``size`` numbers around 1 that MLlib draws from it."""
+    package = spark._jvm.breeze.stats.distributions
+    generator = spark._jvm.org.apache.commons.math3.random.MersenneTwister()
+    gamma, rows = package.Gamma(_GAMMA_SHAPE, 1 / _GAMMA_SHAPE, package.RandBasis(generator)), []
+    # A seed goes in two halves, because a small number would reach the setter for 32 bits, which draws other numbers.
+    halves = spark.sparkContext._gateway.new_array(spark._jvm.int, 2)
+    for seed in seeds:
+        halves[0], halves[1] = struct.unpack(">ii", (seed % (1 << 64)).to_bytes(8))
+        generator.setSeed(halves)
+        drawn = (gamma.sample(min(size - done, _DRAWS_PER_CALL)) for done in range(0, size, _DRAWS_PER_CALL))
+        rows.append(np.concatenate([np.fromstring(numbers.mkString(" "), sep=" ") for numbers in drawn]))
+    return np.array(rows)
+
+
+def _as_model(spark: SparkSession, topics: np.ndarray) -> LocalLDAModel:
+    """Python has no constructor for the model, so this calls the JVM classes."""
+    (n_terms, n_topics), package = topics.shape, spark._jvm.org.apache.spark
+    matrix, priors = DenseMatrix(n_terms, n_topics, topics.ravel("F")), DenseVector([1 / n_topics] * n_topics)
+    arguments = (_py2java(spark.sparkContext, value) for value in (matrix, priors, 1 / n_topics, _GAMMA_SHAPE))
+    fitted = package.mllib.clustering.LocalLDAModel(*arguments)
+    return LocalLDAModel(package.ml.clustering.LocalLDAModel("lda", n_terms, fitted, spark._jsparkSession))

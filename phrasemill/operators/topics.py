@@ -1,14 +1,14 @@
-"""Fitting, saving and applying a latent Dirichlet allocation with MLlib's online optimiser."""
+"""Fitting, saving and applying a latent Dirichlet allocation, by the online method."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LocalLDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ from phrasemill.errors import MissingSourceError
 from phrasemill.functions.vectors import vector_sum
 from phrasemill.operators.dictionary import Dictionary
 from phrasemill.operators.labels import TERMS_PER_TOPIC, heaviest_terms, label_topics
-from phrasemill.operators.lda import fit_lda
+from phrasemill.operators.lda import fit_lda, share_finder
 from phrasemill.operators.stems import Preprocessor, stem_words
 from phrasemill.sources import outputs
 from phrasemill.sources.scratch import materialize
@@ -143,13 +143,15 @@ class TopicModel:
         shares = F.array_repeat(F.lit(1 / n_topics), n_topics)
         scored = counted.withColumn("n_terms", vector_sum(F.col("counts")).cast("bigint"))
         if self.lda:
-            columns = {self.lda.featuresCol: "counts", self.lda.topicDistributionCol: "shares"}
-            scored = self.lda.transform(scored, columns)
-            shares = F.when(F.col("n_terms") > 0, vector_to_array(F.col("shares"))).otherwise(shares)
+            shares = self._find_shares(F.col("counts"))
         ranked = F.expr("sort_array(transform(shares, (share, topic) -> struct(-share AS negated, topic)))")
         topics = F.filter(ranked, lambda entry: (entry["negated"] < -self.min_share) & (F.col("n_terms") > 0))["topic"]
         scored = scored.withColumn("shares", shares).withColumn("topics", topics).drop("counts")
         return scored.withColumn("labels", F.array_compact(F.transform("topics", self.label_of)))
 
+    @cached_property
+    def _find_shares(self) -> Callable[[Column], Column]:
+        return share_finder(self.dictionary.table.sparkSession, self.lda)
+
     def _label_array(self) -> Column:
         return F.lit(list(self.labels)).cast("array<string>")

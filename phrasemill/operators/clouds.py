@@ -16,10 +16,14 @@ from phrasemill.operators.lookup import Lookup
 from phrasemill.operators.ranking import top_rows
 from phrasemill.operators.wordlists import Stopwords
 from phrasemill.operators.words import WordRules, with_cloud_words
+from phrasemill.session import task_count
 from phrasemill.sources.scratch import materialize
 
 MAX_WORDS = 200
 
+# Where every text has a cloud of its own, a task gets about this much text.
+TEXT_BYTES_PER_TASK = 1 << 20
+
 # A cloud is first sought among this many times as many words as it shows.
 _LEADING_WORDS = 4
 
@@ -48,12 +52,14 @@ def word_cloud(
 
     ``order_cols`` is a unique key that gives the reading order, which settles ties between spellings.
     """
+    sizes = texts.agg(F.sum(F.octet_length(text_col)))
     texts = with_cloud_words(texts, text_col, stopwords, options.rules)
     top = partial(heaviest, word_col="term", weight_col="n", group_cols=group_cols, max_words=options.max_words)
     if not options.collocations:
         cloud = top(count_words(texts, order_cols, group_cols, options.merge_plurals))
     elif set(order_cols) <= set(group_cols):
-        cloud = top(entries_per_text(texts, group_cols, options.merge_plurals, options.min_score))
+        n_tasks = task_count(texts.sparkSession, sizes.first()[0], TEXT_BYTES_PER_TASK)
+        cloud = top(entries_per_text(texts, group_cols, options.merge_plurals, options.min_score, n_tasks))
     else:
         pairs = PairStatistics.of_texts(texts, order_cols, group_cols, options.merge_plurals, options.chain_texts)
         cloud = pairs.with_spellings(top(pairs.entries(options.min_score)))

@@ -131,14 +131,20 @@ class PairStatistics:
 
 
 def entries_per_text(
-    texts: DataFrame, key_cols: Sequence[str], merge_plurals: bool = True, min_score: float = MIN_SCORE
+    texts: DataFrame,
+    key_cols: Sequence[str],
+    merge_plurals: bool = True,
+    min_score: float = MIN_SCORE,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The entries ``term``, ``word`` and ``n`` of every text, with the unique key ``key_cols``, as a corpus of its own.
 
     A text is one row and so fits one task. The texts are shuffled once, whole; windows then take the place of the
-    joins in ``PairStatistics``, and no word leaves its task.
+    joins in ``PairStatistics``, and no word leaves its task. Sorting the words takes about a hundred times the memory
+    of their texts, which Spark cannot see in the size of the shuffle, so a large table should come with ``n_tasks``.
     """
-    found = counting.with_base(counting.occurrences(texts.repartition(*key_cols), key_cols), "word", merge_plurals)
+    texts = texts.repartition(n_tasks, *key_cols) if n_tasks else texts.repartition(*key_cols)
+    found = counting.with_base(counting.occurrences(texts, key_cols), "word", merge_plurals)
     text = Window.partitionBy(*key_cols)
     found = found.withColumn("n_second", F.count("*").over(Window.partitionBy(*key_cols, "base")))
     pair = F.struct(

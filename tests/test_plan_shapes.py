@@ -5,9 +5,10 @@ import re
 import pytest
 
 from phrasemill.operators import collocations
+from phrasemill.operators.clouds import word_cloud
 from phrasemill.plans import clouds, housekeeping, phrases, terms, words
 from phrasemill.sources import tables
-from tests.support import executed_plan, optimized_plan
+from tests.support import assert_same_rows, executed_plan, optimized_plan, rows_of, stopwords_of
 
 
 @pytest.fixture(autouse=True)
@@ -69,3 +70,12 @@ def test_copies_collapse_before_the_shuffle_and_filters_reach_the_scan(spark, sm
 def test_unused_columns_are_not_read(spark, small_tables):
     plan = executed_plan(words.cloud_words(spark, small_tables))
     assert "ReadSchema: struct<utterance_id:bigint,utterance_text:string>" in plan
+
+
+def test_clouds_per_text_take_more_tasks_as_the_texts_grow(spark, monkeypatch):
+    texts = spark.range(40).selectExpr("id", "repeat('storm rain', 10) AS text")
+    expected = rows_of(word_cloud(texts, "text", ["id"], stopwords_of(spark), ["id"]))
+    monkeypatch.setattr("phrasemill.operators.clouds.TEXT_BYTES_PER_TASK", 250)
+    cloud = word_cloud(texts, "text", ["id"], stopwords_of(spark), ["id"])
+    assert cloud.rdd.getNumPartitions() == 16
+    assert_same_rows(rows_of(cloud), expected)

@@ -13,6 +13,7 @@ from phrasemill.functions.tokens import each, lower_word_runs, ngrams, tail, tre
 from phrasemill.operators.lookup import Lookup, with_group_total
 from phrasemill.operators.ranking import number_rows, top_rows
 from phrasemill.operators.wordlists import Stopwords
+from phrasemill.session import task_count
 from phrasemill.sources.scratch import materialize
 
 SIZES = (2, 3)
@@ -20,6 +21,9 @@ SIZES = (2, 3)
 # A phrase that makes up one whole text has rank 1. The margin keeps it out however the sum is rounded.
 MIN_RANK = 1.000000001
 
+# Phrases take far more memory to count and sort than their texts take to store, so tasks are sized by their number.
+PHRASES_PER_TASK = 500_000
+
 
 def with_phrase_words(texts: DataFrame, text_col: str, stopwords: Stopwords) -> DataFrame:
     """Add ``words``, from which phrases are formed. Stopwords go before lower-casing, so ``The`` stays as ``the``."""
@@ -66,16 +70,18 @@ def phrase_weights(
     """
     carried = [*group_cols, *keep_cols, "_text"]
     texts = materialize(texts.withColumn("_text", F.monotonically_increasing_id()).select(*carried, "words"), "words")
+    n_words = texts.agg(F.sum(F.array_size("words"))).first()[0] or 0
+    n_tasks = task_count(texts.sparkSession, n_words * len(sizes), PHRASES_PER_TASK)
 
     # Most phrases occur in a single text. Leaving them out keeps the joined table a fraction of the size.
-    holders = document_frequencies(texts, group_cols, sizes)
+    holders = document_frequencies(texts.repartition(n_tasks, "_text"), group_cols, sizes)
     repeated = Lookup(holders.where("count > 1"), [*group_cols, "phrase"], uses="count")
 
     # One shuffle by text serves both the count and the norm. A broadcast keeps it, so it can then move whole texts.
     texts = with_group_total(texts, texts, group_cols, "n_texts", F.count("*"))
-    texts = texts.repartition("_text") if repeated.is_small else texts
+    texts = texts.repartition(n_tasks, "_text") if repeated.is_small else texts
     found = repeated.attach(phrase_occurrences(texts, [*carried, "n_texts"], sizes), how="left", df="count")
-    found = found if repeated.is_small else found.repartition("_text")
+    found = found if repeated.is_small else found.repartition(n_tasks, "_text")
 
     counts = found.fillna(1, "df").groupBy(*carried, "n_texts", "phrase", "df").count()
     raw = counts.select(

@@ -6,6 +6,7 @@ import pytest
 
 from phrasemill.operators import collocations
 from phrasemill.operators.clouds import word_cloud
+from phrasemill.operators.phrases import phrase_weights
 from phrasemill.plans import clouds, housekeeping, phrases, terms, words
 from phrasemill.sources import tables
 from tests.support import assert_same_rows, executed_plan, optimized_plan, rows_of, stopwords_of
@@ -79,3 +80,12 @@ def test_clouds_per_text_take_more_tasks_as_the_texts_grow(spark, monkeypatch):
     cloud = word_cloud(texts, "text", ["id"], stopwords_of(spark), ["id"])
     assert cloud.rdd.getNumPartitions() == 16
     assert_same_rows(rows_of(cloud), expected)
+
+
+def test_phrases_are_weighted_in_more_tasks_as_the_texts_grow(spark, monkeypatch):
+    texts = spark.range(40).selectExpr("array('storm', string(id % 7), string(id % 3), 'rain') AS words")
+    expected = rows_of(phrase_weights(texts, [2]))
+    monkeypatch.setattr("phrasemill.operators.phrases.PHRASES_PER_TASK", 10)
+    weights = phrase_weights(texts, [2])
+    assert weights.rdd.getNumPartitions() == 16
+    assert_same_rows(rows_of(weights), expected)

@@ -20,6 +20,9 @@ _TREEBANK_MARKS = r"""\.\.\.|--|[;@#$%&?!()\[\]{}<>"“”‘’«»]|[,:](?![0-
 _FINAL_PERIOD = rf"\.(?<=[^.{SPACE}]\.)(?={SPACE}*+\z)"
 _CLITIC = rf"(?i)(?=[n'])(?<={NOT_SPACE})(?:n't|'s|'m|'d|'ll|'re|'ve|')(?!{NOT_SPACE})"
 
+# Ruling out the commonest characters first is far cheaper than trying every mark on them.
+_UNCOMMON = "(?![a-z])(?! )"
+
 
 def find_all(text: Column, pattern: str) -> Column:
     """All non-overlapping matches of ``pattern``, left to right; null text has none."""
@@ -41,7 +44,7 @@ def treebank_tokens(text: Column) -> Column:
 
     Only the last period of a text is split off, so abbreviations and decimals stay whole.
     """
-    spaced = F.regexp_replace(text, _TREEBANK_MARKS, " $0 ")
+    spaced = F.regexp_replace(text, f"{_UNCOMMON}(?:{_TREEBANK_MARKS})", " $0 ")
     spaced = F.regexp_replace(spaced, _FINAL_PERIOD, " .")
     spaced = F.regexp_replace(spaced, _CLITIC, " $0")
     return find_all(spaced, f"{NOT_SPACE}+")

@@ -235,3 +235,13 @@ def test_a_long_chain_alternates_leaders_and_followers(spark):
     grouped = rows_of(grouping.group_phrases(phrase_table(spark, chain), block_size=13))
     assert {row["leader"] for row in grouped} == set(chain[::2])
     assert_same_rows(grouped, brute_force.groups([{"phrase": phrase, "n_words": 2} for phrase in chain]))
+
+
+@pytest.mark.parametrize("operator, n_rows", [(tagging.with_tags, 300), (tagging.match_phrases, 2 * 290)])
+def test_matches_reach_every_copy_of_a_row_without_being_stored(spark, monkeypatch, operator, n_rows):
+    texts = spark.range(300).selectExpr("if(id < 290, 'storm warning ' || greatest(id, 200), NULL) AS text")
+    writer, write, stored = type(texts.write), type(texts.write).parquet, []
+    monkeypatch.setattr(writer, "parquet", lambda own, path: stored.append(path) or write(own, path))
+    found = operator(texts, "text", phrase_table(spark, ["storm warning", "storm warning now"])).collect()
+    assert len(found) == n_rows
+    assert not {"phrase", "ngrams"} & {name for path in stored for name in spark.read.parquet(path).columns}

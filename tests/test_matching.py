@@ -1,6 +1,7 @@
 """Fuzzy matching and grouping agree with comparing every pair."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -245,3 +246,14 @@ def test_matches_reach_every_copy_of_a_row_without_being_stored(spark, monkeypat
     found = operator(texts, "text", phrase_table(spark, ["storm warning", "storm warning now"])).collect()
     assert len(found) == n_rows
     assert not {"phrase", "ngrams"} & {name for path in stored for name in spark.read.parquet(path).columns}
+
+
+def test_the_memory_of_a_tile_does_not_follow_its_number_of_candidates():
+    # Every pair passes the bound on words, and none is a match.
+    texts, phrases = ["abcde"] * 128, ["abc abc"] * 40_000
+    tracemalloc.start()
+    try:
+        assert kernel_matches(texts, phrases, 0.605) == []
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()

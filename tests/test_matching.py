@@ -5,10 +5,12 @@ import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from phrasemill.functions import similarity
 from phrasemill.functions.similarity import similar_pairs
 from phrasemill.operators import grouping, similarity_join, tagging
 from phrasemill.plans import analysis, matching, streams
@@ -257,3 +259,33 @@ def test_the_memory_of_a_tile_does_not_follow_its_number_of_candidates():
         assert tracemalloc.get_traced_memory()[1] < 40 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_no_string_is_shuffled_once_per_key(spark):
+    texts = spark.range(100, 300).selectExpr("'storm warning ' || id AS text", "sequence(id * 50, id * 50 + 49) AS own")
+    phrases = texts.selectExpr("text AS phrase", "0.9D AS threshold", "own AS other")
+    matches = similarity_join.keyed_similarity_join(texts, phrases, texts["own"], phrases["other"])
+    assert shuffled_rows(matches) < 4 * 400
+    assert sorted(matches.select("text", "phrase").collect()) == [(row.text, row.text) for row in texts.collect()]
+
+
+def test_pairs_that_share_several_keys_are_found_once_in_steps_of_any_size(monkeypatch):
+    monkeypatch.setattr(similarity, "_CANDIDATES_PER_STEP", 50)
+    monkeypatch.setattr(similarity, "_MATCHES_PER_STEP", 2)
+    strings = [f"storm warning {no}" for no in range(30)]
+    keys = [random.Random(no).sample(range(9), no % 5) for no in range(30)]
+    lists = pa.array([[1, 2], *keys])[1:]
+    batches = similar_pairs(strings, strings, np.full(30, 0.605), keys=(lists, lists))
+    found = sorted(pair for i, j, _ in batches for pair in zip(i.tolist(), j.tolist()))
+    assert found == [(i, j) for i in range(30) for j in range(30) if set(keys[i]) & set(keys[j])]
+
+
+def test_approximate_matching_scores_few_pairs_beside_the_matches(spark, tables, monkeypatch):
+    frame_type, calls, n_scored = type(spark.range(0)), [], []
+    in_python, score = frame_type.mapInArrow, similarity._matched_characters
+    monkeypatch.setattr(frame_type, "mapInArrow", lambda *args: calls.append(args) or in_python(*args))
+    matching.approx_headline_matches(spark, tables)
+    [(tiles, join_tiles, _)] = calls
+    monkeypatch.setattr(similarity, "_matched_characters", lambda *both: n_scored.append(len(both[0])) or score(*both))
+    n_matches = sum(map(len, join_tiles(tiles.toArrow().to_batches())))
+    assert 0 < sum(n_scored) <= 10 * n_matches

@@ -18,7 +18,17 @@ _TINY = 1e-100
 _TEXTS_PER_STEP = 1024
 _CELLS_PER_STEP = 1 << 18
 
-_DIGAMMA_SERIES = (691 / 32760, -1 / 132, 1 / 240, -1 / 252, 1 / 120, -1 / 12)
+# exp(digamma(y + 1/2)) / y in falling powers of 1 / y².
+_EXP_DIGAMMA_SERIES = (
+    0.08238185223878776,
+    -0.020734675824368137,
+    0.007365033269308669,
+    -0.0039535574489730305,
+    0.003552482914462081,
+    -0.006423611111111111,
+    0.041666666666666664,
+    1.0,
+)
 
 
 def term_affinities(topics: np.ndarray) -> np.ndarray:
@@ -29,8 +39,8 @@ def term_affinities(topics: np.ndarray) -> np.ndarray:
 def shares(indices: pa.Array, values: pa.Array, affinities: np.ndarray, start: np.ndarray) -> pa.Array:
     """The topic shares of each text, all sought from the mixture ``start``. A text without terms has equal ones."""
     mixtures = np.ones((len(indices), len(start)))
-    for rows, terms, amounts in _steps(indices, values, len(start)):
-        mixtures[rows] = _settled(_of_terms(affinities, terms), amounts, np.tile(start[:, None], len(rows))).T
+    for rows, terms, amounts in _by_length(indices, values):
+        mixtures[rows] = _settled(affinities, terms, amounts, np.tile(start[:, None], len(rows))).T
     mixtures /= mixtures.sum(axis=1, keepdims=True)
     return pa.ListArray.from_arrays(np.arange(len(indices) + 1) * len(start), mixtures.ravel())
 
@@ -39,27 +49,32 @@ def add_expected_counts(
     totals: np.ndarray, indices: pa.Array, values: pa.Array, affinities: np.ndarray, starts: np.ndarray
 ) -> None:
     """Add to ``totals[topic, term]`` the part of each text's term that the topic accounts for."""
-    for rows, terms, amounts in _steps(indices, values, len(totals)):
-        own = _of_terms(affinities, terms)
-        weights = _exp_digamma(_settled(own, amounts, starts[rows].T.copy()))
-        ratios = _ratios(own, amounts, weights)
-        for total, affinity, weight in zip(totals, own, weights):
-            np.add.at(total, terms.ravel(), (affinity * ratios * weight).ravel())
+    for rows, terms, amounts in _by_length(indices, values):
+        mixtures = _settled(affinities, terms, amounts, starts[rows].T.copy())
+        for texts in _steps(np.arange(len(rows)), len(terms) * len(totals)):
+            held = terms.take(texts, axis=1)
+            own, weights = _of_terms(affinities, held), _exp_digamma(mixtures.take(texts, axis=1))
+            own *= _ratios(own, amounts.take(texts, axis=1), weights)
+            for total, affinity, weight in zip(totals, own, weights):
+                np.add.at(total, held.ravel(), (affinity * weight).ravel())
 
 
-def _steps(indices: pa.Array, values: pa.Array, n_topics: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _by_length(indices: pa.Array, values: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row numbers, terms and amounts of texts of about one length, padded with amounts of 0."""
     lengths = indices.value_lengths().to_numpy().astype(np.int64)
     terms, amounts, firsts = indices.flatten().to_numpy(), values.flatten().to_numpy(), np.cumsum(lengths) - lengths
     grain = 1 << np.maximum(np.frexp(lengths)[1] - 2, 2)
     widths = -(-lengths // grain) * grain
     for width in np.unique(widths[widths > 0]):
-        alike, size = np.flatnonzero(widths == width), min(_CELLS_PER_STEP // (width * n_topics) + 1, _TEXTS_PER_STEP)
-        for rows in np.array_split(alike, -(-len(alike) // size)):
-            places = np.arange(width)[:, None]
-            inside = places < lengths[rows]
-            cells = firsts[rows] + places * inside
-            yield rows, terms[cells], amounts[cells] * inside
+        rows, places = np.flatnonzero(widths == width), np.arange(width)[:, None]
+        inside = places < lengths[rows]
+        cells = firsts[rows] + places * inside
+        yield rows, terms[cells], amounts[cells] * inside
+
+
+def _steps(texts: np.ndarray, cells_per_text: int) -> list[np.ndarray]:
+    size = min(_CELLS_PER_STEP // cells_per_text + 1, _TEXTS_PER_STEP)
+    return np.array_split(texts, -(-len(texts) // size))
 
 
 def _of_terms(affinities: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -67,34 +82,80 @@ def _of_terms(affinities: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return affinities.take(terms, axis=0).transpose(2, 0, 1).copy()
 
 
-def _settled(own: np.ndarray, amounts: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
-    """Update each text's mixture until it moves no more. Finished texts are taken out a good many at a time."""
-    n_topics, n_texts = mixtures.shape
-    final, texts, is_open = np.empty_like(mixtures), np.arange(n_texts), np.ones(n_texts, bool)
-    while len(texts):
-        before, weights = mixtures, _exp_digamma(mixtures)
-        mixtures = weights * np.einsum("kpt,pt->kt", own, _ratios(own, amounts, weights)) + 1 / n_topics
-        is_moving = np.abs(mixtures - before).sum(axis=0) > _TOLERANCE * n_topics
-        finished = np.flatnonzero(is_open & ~is_moving)
-        final[:, texts[finished]] = mixtures[:, finished]
-        is_open &= is_moving
-        if 4 * len(kept := np.flatnonzero(is_open)) <= 3 * len(texts):
-            working = texts, own, amounts, mixtures, is_open
+def _settled(affinities: np.ndarray, terms: np.ndarray, amounts: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
+    """Update each text's mixture, in place, until it moves no more.
+
+    A few texts take many times as many updates as the rest, so the slow ones of all steps go on together.
+    """
+    moving = np.arange(mixtures.shape[1])
+    while len(moving):
+        steps, slow = _steps(moving, len(terms) * len(mixtures)), []
+        for texts in steps:
+            own, n_left = _of_terms(affinities, terms.take(texts, axis=1)), len(texts) // 2 if len(steps) > 1 else 0
+            slow.append(_advance(mixtures, texts, own, amounts.take(texts, axis=1), n_left))
+        moving = np.concatenate(slow)
+    return mixtures
+
+
+def _advance(latest: np.ndarray, texts: np.ndarray, own: np.ndarray, amounts: np.ndarray, n_left: int) -> np.ndarray:
+    """Update the ``latest`` mixtures of ``texts`` until at most ``n_left`` still move, and return those.
+
+    Finished texts are taken out a good many at a time.
+    """
+    n_topics, mixtures, is_open = len(latest), latest.take(texts, axis=1), np.ones(len(texts), bool)
+    while (n_open := np.count_nonzero(is_open)) > n_left:
+        if 3 * n_open <= 2 * len(texts):
+            kept, working = np.flatnonzero(is_open), (texts, own, amounts, mixtures, is_open)
             texts, own, amounts, mixtures, is_open = (part.take(kept, axis=-1) for part in working)
-    return final
+        change, weights = mixtures, _exp_digamma(mixtures)
+        mixtures = np.einsum("kpt,pt->kt", own, _ratios(own, amounts, weights))
+        mixtures *= weights
+        mixtures += 1 / n_topics
+        change -= mixtures
+        is_moving = np.abs(change, out=change).sum(axis=0) > _TOLERANCE * n_topics
+        if len(finished := np.flatnonzero(is_open & ~is_moving)):
+            latest[:, texts[finished]] = mixtures.take(finished, axis=1)
+            is_open &= is_moving
+    latest[:, texts[is_open]] = mixtures.compress(is_open, axis=1)
+    return texts[is_open]
 
 
 def _ratios(own: np.ndarray, amounts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return amounts / (np.einsum("kpt,kt->pt", own, weights) + _TINY)
+    totals = np.einsum("kpt,kt->pt", own, weights)
+    totals += _TINY
+    return np.divide(amounts, totals, out=totals)
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
     """By the asymptotic series at x + 6, less the reciprocals of x to x + 5, which are summed in pairs."""
-    inverse, product = 1 / (x + 6), x * (x + 5)
-    square, series = inverse * inverse, np.zeros_like(x)
-    for coefficient in _DIGAMMA_SERIES:
-        series += coefficient
-        series *= square
-    series -= 0.5 * inverse
-    series -= (2 * x + 5) * ((3 * product + 20) * product + 24) / (((product + 10) * product + 24) * product)
-    return np.exp(series) / inverse
+    middle = x + 2.5
+    product = (x + 5) * x
+    result = _polynomial(product, (-6, -40, -48))
+    result *= middle
+    result /= (product + 4) * (product + 6) * product
+    result -= _mllib_shortfall(x)
+    np.exp(result, out=result)
+    middle += 3
+    result *= middle
+    middle *= middle
+    result *= _polynomial(np.divide(1, middle, out=middle), _EXP_DIGAMMA_SERIES)
+    return result
+
+
+def _mllib_shortfall(x: np.ndarray) -> np.ndarray:
+    """MLlib's digamma is 1 / 60z⁴ too low, z being x stepped up to 49 or more. Following it gives the same shares."""
+    z = x - np.floor(x)
+    z += 49
+    np.maximum(z, x, out=z)
+    z *= z
+    z *= z
+    return np.divide(1 / 60, z, out=z)
+
+
+def _polynomial(x: np.ndarray, coefficients: tuple[float, ...]) -> np.ndarray:
+    value = coefficients[0] * x
+    for coefficient in coefficients[1:-1]:
+        value += coefficient
+        value *= x
+    value += coefficients[-1]
+    return value

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ _LEARNING_OFFSET = 16.0
 _LEARNING_DECAY = 0.51
 _GAMMA_SHAPE = 100.0
 _DRAWS_PER_CALL = 100_000
+_TEXTS_PER_TASK = 1_000_000
+_ARROW_BATCHES_AT_ONCE = 4
 
 # The inference travels with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(mixtures)
@@ -46,8 +49,11 @@ def fit_lda(
     The model depends on the stems alone: not on their order or partitioning, and not on the size of the cluster.
     """
     spark, n_texts = texts.sparkSession, texts.count()
-    vectors = (dictionary.with_weights(dictionary.with_counts(batch)) for batch in mini_batches(texts))
-    columns = F.spark_partition_id().alias("partition"), *_lists(F.col(features))
+    # Every update waits for its last task, so the tasks are equally large and come in whole waves.
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = cores * math.ceil(n_texts / BATCHES_PER_PASS / _TEXTS_PER_TASK / cores)
+    vectors = (dictionary.with_weights(dictionary.with_counts(batch)) for batch in mini_batches(texts, n_tasks))
+    columns = "partition", *_lists(F.col(features))
     batches = [materialize(batch.select(*columns), "training-vectors") for batch in vectors]
 
     seeds = spark._jvm.java.util.Random(seed)
@@ -78,10 +84,11 @@ def share_finder(spark: SparkSession, model: LocalLDAModel) -> Callable[[Column]
     return lambda vector: once(*_lists(vector))
 
 
-def mini_batches(texts: DataFrame) -> list[DataFrame]:
+def mini_batches(texts: DataFrame, n_tasks: int | None = None) -> list[DataFrame]:
     """The ``stems`` of all texts in ``BATCHES_PER_PASS`` disjoint parts, each text at a place that its stems decide.
 
-    The copies of a much-repeated text are dealt out in lots, so that they do not all fall to one task.
+    The copies of a much-repeated text are dealt out in lots, so that they do not all fall to one task. Each
+    ``partition`` of a part is a task of its own, unless the part is spread over ``n_tasks``.
     """
     partitions = _n_partitions(texts.count())
     n_lots = 4 * BATCHES_PER_PASS * partitions
@@ -90,8 +97,9 @@ def mini_batches(texts: DataFrame) -> list[DataFrame]:
     lots = materialize(lots, "training-texts")
 
     def batch(no: int) -> DataFrame:
-        own = lots.where(F.pmod("key", F.lit(BATCHES_PER_PASS)) == no).repartition(partitions, "key")
-        return own.sortWithinPartitions("key").selectExpr("stems", "explode(sequence(1, copies))").select("stems")
+        own = lots.where(F.pmod("key", F.lit(BATCHES_PER_PASS)) == no).repartition(n_tasks or partitions, "key")
+        copies = own.selectExpr("stems", f"pmod(hash(key), {partitions}) AS partition", "explode(sequence(1, copies))")
+        return copies.select("stems", "partition")
 
     return [batch(no) for no in range(BATCHES_PER_PASS)]
 
@@ -111,7 +119,8 @@ def _expected_counts(batch: DataFrame, topics: np.ndarray, starts: np.ndarray) -
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(affinities.value.T.shape)
-        for part in parts:
+        for some in batched(parts, _ARROW_BATCHES_AT_ONCE):
+            part = {name: pa.concat_arrays([one[name] for one in some]) for name in some[0].column_names}
             own_starts = starts[part["partition"].to_numpy()]
             mixtures.add_expected_counts(totals, part["indices"], part["values"], affinities.value, own_starts)
         seen = np.flatnonzero(totals.any(axis=0))

@@ -144,8 +144,9 @@ class TopicModel:
         scored = counted.withColumn("n_terms", vector_sum(F.col("counts")).cast("bigint"))
         if self.lda:
             shares = self._find_shares(F.col("counts"))
-        ranked = F.expr("sort_array(transform(shares, (share, topic) -> struct(-share AS negated, topic)))")
-        topics = F.filter(ranked, lambda entry: (entry["negated"] < -self.min_share) & (F.col("n_terms") > 0))["topic"]
+        numbers, share = F.sequence(F.lit(0), F.lit(n_topics - 1)), F.col("shares")
+        above = F.filter(numbers, lambda no: (share[no] > self.min_share) & (F.col("n_terms") > 0))
+        topics = F.sort_array(F.transform(above, lambda no: F.struct(-share[no], no.alias("topic"))))["topic"]
         scored = scored.withColumn("shares", shares).withColumn("topics", topics).drop("counts")
         return scored.withColumn("labels", F.array_compact(F.transform("topics", self.label_of)))
 

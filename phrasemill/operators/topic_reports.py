@@ -23,15 +23,18 @@ def topic_quality(model: TopicModel, texts: DataFrame, k: int = 10) -> DataFrame
     """Per ``topic``: its ``k`` heaviest ``terms``, their ``coherence``, and the ``n_texts`` that it leads.
 
     Coherence (Mimno et al., 2011) is the mean of ln((D(a, b) + 1) / D(a)) over the terms a listed before b, where D
-    counts the texts holding the terms. Texts are counted by which of a topic's terms they hold, so at most 2^k rows
-    per topic are shuffled.
+    counts the texts holding the terms. Texts that hold the same listed terms are counted together first, and only
+    then by which of each topic's terms they hold, which leaves at most 2^k rows per topic.
     """
-    terms = string_lists(leading_terms(model, k))
-    held = F.transform(terms, lambda listed: F.array_intersect(listed, "stems"))
+    leading = leading_terms(model, k)
+    terms, wanted = string_lists(leading), sorted({term for listed in leading for term in listed})
+    stems = F.sort_array(F.filter("stems", lambda stem: stem.isin(wanted)))
     main = F.when(F.col("n_terms") > 0, F.array_position("shares", F.array_max("shares")) - 1)
-    led = model.score(texts).select(main.alias("main"), "stems")
-    rows = led.select("main", F.posexplode(held).alias("topic", "held"))
-    subsets = rows.groupBy("topic", "held").agg(F.count("*").alias("n"), F.expr("count_if(main = topic) AS n_led"))
+    led = model.score(texts).select(main.alias("main"), stems.alias("stems")).groupBy("main", "stems").count()
+    held = F.transform(terms, lambda listed: F.array_intersect(listed, "stems"))
+    rows = led.select("main", "count", F.posexplode(held).alias("topic", "held"))
+    sizes = F.sum("count").alias("n"), F.expr("sum(if(main = topic, count, 0)) AS n_led")
+    subsets = rows.groupBy("topic", "held").agg(*sizes)
 
     places = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(k), 2))
     listed = subsets.withColumn("terms", terms[F.col("topic")]).selectExpr("*", f"inline(array({places}))")

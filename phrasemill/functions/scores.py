@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Probabilities are floored at this value before their logarithm is taken.
 _MIN_PROBABILITY = 1e-10
+_ROUNDING_MARGIN = 0.01
 
 
 def _binomial_log_likelihood(hits: Column, trials: Column, probability: Column) -> Column:
@@ -30,6 +31,15 @@ def log_likelihood_ratio(n_pair: Column, n_first: Column, n_second: Column, n_to
     return F.when(n_total > F.greatest(n_first, n_second), 2 * gain).otherwise(0.0)
 
 
+def highest_ratio(n_pair: Column, n_word: Column, max_other: Column, n_total: Column) -> Column:
+    """A bound on ``log_likelihood_ratio`` for a pair whose other word, first or second, has at most ``max_other`` uses.
+
+    The ratio is symmetric, and convex in either count, unless the corpus is so large that probabilities are floored.
+    """
+    highest = F.greatest(*(log_likelihood_ratio(n_pair, n_word, n_other, n_total) for n_other in (n_pair, max_other)))
+    return F.when(n_total * _MIN_PROBABILITY < 1, highest + _ROUNDING_MARGIN).otherwise(float("inf"))
+
+
 def smoothed_idf(df: Column, n_texts: Column) -> Column:
     """Inverse document frequency for phrase ranking; at least 1, so no phrase is weighted away."""
     return F.ln((n_texts + 1) / (df + 1)) + 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.errors import EmptyCorpusError
 from phrasemill.operators import counting
-from phrasemill.operators.collocations import MIN_SCORE, PairStatistics, entries_per_text
+from phrasemill.operators.collocations import MIN_SCORE, LeadingPairs, PairStatistics, entries_per_text
 from phrasemill.operators.lookup import Lookup
 from phrasemill.operators.ranking import top_rows
 from phrasemill.operators.wordlists import Stopwords
@@ -61,11 +61,33 @@ def word_cloud(
         n_tasks = task_count(texts.sparkSession, sizes.first()[0], TEXT_BYTES_PER_TASK)
         cloud = top(entries_per_text(texts, group_cols, options.merge_plurals, options.min_score, n_tasks))
     else:
-        pairs = PairStatistics.of_texts(texts, order_cols, group_cols, options.merge_plurals, options.chain_texts)
-        cloud = pairs.with_spellings(top(pairs.entries(options.min_score)))
+        cloud = _cloud_with_pairs(texts, order_cols, group_cols, options)
     return cloud.select(*group_cols, "term", "word", "n", "place", "frequency")
 
 
+def _cloud_with_pairs(
+    texts: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str], options: CloudOptions
+) -> DataFrame:
+    """Seek each cloud among the pairs of its leading words. One that ends below them is made again from all pairs."""
+
+    def top(pairs: PairStatistics) -> DataFrame:
+        return heaviest(pairs.entries(options.min_score), "term", "n", group_cols, options.max_words)
+
+    reading = order_cols, group_cols, options.merge_plurals, options.chain_texts
+    leading = LeadingPairs(texts, *reading, options.min_score, _LEADING_WORDS * options.max_words)
+    cloud = leading.with_spellings(top(leading))
+    if leading.bars is None:
+        return cloud
+    last = cloud.where(F.col("place") == options.max_words).select(*group_cols, "n")
+    ends = leading.bars.unionByName(last, allowMissingColumns=True).groupBy(*group_cols)
+    short = Lookup(ends.agg(F.expr("max(bar) > coalesce(max(n), 1) AS is_short")).where("is_short"), group_cols)
+    if short.table.isEmpty():
+        return cloud
+    pairs = PairStatistics.of_texts(short.attach(texts, how="semi") if group_cols else texts, *reading)
+    redone = pairs.with_spellings(top(pairs))
+    return short.attach(cloud, how="anti").unionByName(redone) if group_cols else redone
+
+
 def count_words(
     texts: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (), merge_plurals: bool = True
 ) -> DataFrame:

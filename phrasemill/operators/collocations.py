@@ -8,14 +8,18 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasemill.functions.scores import log_likelihood_ratio
+from phrasemill.functions.scores import highest_ratio, log_likelihood_ratio
 from phrasemill.operators import counting
 from phrasemill.operators.lookup import Lookup, with_group_total
+from phrasemill.operators.ranking import top_rows
 from phrasemill.sources.scratch import materialize
 
 # A pair is a collocation if its log-likelihood ratio is above this.
 MIN_SCORE = 30.0
 
+# Pairs seen fewer times than this can be ruled out without the count of their rarer word.
+_FEW_PAIRS = 8
+
 
 class PairStatistics:
     """Word and pair counts of one corpus per group.
@@ -50,12 +54,7 @@ class PairStatistics:
 
         With ``chain_texts`` the texts form one sequence, so pairs also run from one text into the next.
         """
-        if not chain_texts:
-            found = counting.occurrences(texts, list(dict.fromkeys([*group_cols, *order_cols])))
-        elif group_cols:
-            raise ValueError("Texts can only be chained in a corpus without groups.")
-        else:
-            found = counting.chained_occurrences(texts, order_cols)
+        found = _occurrences(texts, order_cols, group_cols, chain_texts)
         tallies = counting.tally(found, [*group_cols, "previous", "word"])
         return cls(materialize(tallies, "tallies"), group_cols, merge_plurals, found, order_cols)
 
@@ -83,6 +82,7 @@ class PairStatistics:
         spellings = counting.as_pairs(tallies).withColumn("split", F.length(F.lower("previous")))
         pairs = counting.fused_counts(spellings, [*self.groups, "split"], self.merge_plurals)
         pairs = pairs.selectExpr("*", "left(term, split) AS first_form", "substring(term, split + 2) AS second_form")
+        pairs = self._worth_scoring(pairs)
         pairs = self._forms.attach(pairs, [*self.groups, "first_form"], first_term="term", n_first="n")
         pairs = self._forms.attach(pairs, [*self.groups, "second_form"], second_term="term", n_second="n")
         pairs = with_group_total(pairs, self.words(), self.groups, "n_total", F.sum("n"))
@@ -129,6 +129,67 @@ class PairStatistics:
         spelled = counting.fused_spellings(spellings, [*owner, *values], self.merge_plurals)
         return spelled.select(*owner, *values, "word").withColumnsRenamed(values).select(*chosen.columns, "word")
 
+    def _worth_scoring(self, pairs: DataFrame) -> DataFrame:
+        return pairs
+
+
+class LeadingPairs(PairStatistics):
+    """The counts for those ``entries``, at ``min_score``, that weigh as much as a group's ``n_leading`` top words.
+
+    No entry outweighs a word that it holds. So if the vocabulary is too large to broadcast, pairs of two other words
+    are not tallied, and ``bars`` has each group's ``bar``: the count from which its entries are complete and exact.
+    Otherwise it is None, and all are.
+    """
+
+    def __init__(
+        self,
+        texts: DataFrame,
+        order_cols: Sequence[str],
+        group_cols: Sequence[str],
+        merge_plurals: bool,
+        chain_texts: bool,
+        min_score: float,
+        n_leading: int,
+    ):
+        if not chain_texts:
+            texts = materialize(texts.select(*dict.fromkeys([*group_cols, *order_cols]), "words"), "words")
+        found = _occurrences(texts, order_cols, group_cols, chain_texts)
+        single = found if chain_texts else texts.select(*group_cols, F.explode("words").alias("word"))
+        super().__init__(counting.tally(single, [*group_cols, "word"]), group_cols, merge_plurals, found, order_cols)
+        self._min_score, self._leading, self.bars = min_score, None, None
+        if not self._forms.is_small:
+            self._choose_leading(n_leading)
+            found = self._with_min_pairs(found, "previous", "word")
+            found = found.withColumn("previous", F.when(F.coalesce("min_0", "min_1").isNotNull(), F.col("previous")))
+        self.tallies = materialize(counting.tally(found, [*group_cols, "previous", "word"]), "tallies")
+
+    def _choose_leading(self, n_leading: int) -> None:
+        first = top_rows(self.words(), [F.desc("n"), "term"], n_leading, self.groups)
+        bar = F.when(F.count("*") == n_leading, F.min("n")).otherwise(1).alias("bar")
+        self.bars = materialize(first.groupBy(*self.groups).agg(bar), "bars")
+        words = with_group_total(self.words(), self.bars, self.groups, "bar", F.sum("bar")).where("n >= bar")
+        words = with_group_total(words, self.words(), self.groups, "n_total", F.sum("n"))
+        tried = words.withColumn("n_pair", F.expr(f"explode(sequence(1, {_FEW_PAIRS}))"))
+        # The count of a rarer word lies between its pair's and the bar.
+        n_pair, keys = F.col("n_pair"), [*self.groups, "base"]
+        highest = highest_ratio(n_pair, F.col("n"), F.col("bar"), F.col("n_total"))
+        least = F.min(F.when(highest > self._min_score, n_pair).otherwise(_FEW_PAIRS)).alias("min_pairs")
+        leading = counting.with_base(tried, "term", self.merge_plurals).groupBy(*keys, "n").agg(least)
+        self._leading = Lookup(leading, keys, uses="n")
+
+    def _with_min_pairs(self, rows: DataFrame, *word_cols: str) -> DataFrame:
+        """Add ``min_0`` and ``min_1``: how often a rarer word must stand by a leading one to make a collocation."""
+        for no, word_col in enumerate(word_cols):
+            based = counting.with_base(rows, word_col, self.merge_plurals)
+            rows = self._leading.attach(based, how="left", **{f"min_{no}": "min_pairs"}).drop("base", "has_s")
+        return rows
+
+    def _worth_scoring(self, pairs: DataFrame) -> DataFrame:
+        if not self._leading:
+            return pairs
+        known = self._with_min_pairs(pairs, "first_form", "second_form")
+        return known.where("min_0 + min_1 IS NOT NULL OR n >= coalesce(min_0, min_1)").select(*pairs.columns)
+
 
 def entries_per_text(
     texts: DataFrame,
@@ -175,5 +236,15 @@ def with_text_counts(pairs: DataFrame, texts: DataFrame, id_col: str) -> DataFra
     return wanted.table.join(holders, "base").select(*pairs.columns, "n_texts")
 
 
+def _occurrences(
+    texts: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str], chain_texts: bool
+) -> DataFrame:
+    if not chain_texts:
+        return counting.occurrences(texts, list(dict.fromkeys([*group_cols, *order_cols])))
+    if group_cols:
+        raise ValueError("Texts can only be chained in a corpus without groups.")
+    return counting.chained_occurrences(texts, order_cols)
+
+
 def _score() -> Column:
     return log_likelihood_ratio(F.col("n"), F.col("n_first"), F.col("n_second"), F.col("n_total"))

@@ -19,7 +19,8 @@ from phrasemill.llm.kernels.words import BARE, Words, mix, ranges, slices
 
 _FOLDED_DIGITS = BARE.translate(bytes.maketrans(b"123456789", b"000000000"))
 
-_WORD_CLASSES = 32
+PARITIES = tuple(f"parities_{no}" for no in range(6))
+_WORD_CLASSES = 64 * len(PARITIES)
 
 # An entry is 64 bits: a hash of a run, then its line's tag, which is a length class and a part of the digest.
 # Runs or tags that are equal by chance add candidates and lose none.
@@ -36,7 +37,7 @@ _MIN_COMMON = 4
 
 
 def sketch(lines: pa.Array, fold_digits: bool) -> pa.Array:
-    """For each line its number of words, a 128-bit digest of their sequence, its tag, parities and tally."""
+    """For each line its number of words, a 128-bit digest of their sequence, its tag and its ``PARITIES``."""
 
     def described(part: pa.Array) -> pa.Array:
         words = _normalised(part, fold_digits)
@@ -45,9 +46,8 @@ def sketch(lines: pa.Array, fold_digits: bool) -> pa.Array:
         if worded.any():
             digests[worded] = _digests(hashes, words.counts[worded])
         tags = _tags(digests, words.counts).view(np.int64)
-        columns = [pa.array(words.counts), _binary_rows(digests), pa.array(tags)]
-        columns += [_parities(hashes, words.bounds), _tallies(hashes, words.counts)]
-        return pa.StructArray.from_arrays(columns, ["n_words", "digest", "tag", "parities", "tally"])
+        columns = [pa.array(words.counts), _binary_rows(digests), pa.array(tags), *_parities(hashes, words.counts)]
+        return pa.StructArray.from_arrays(columns, ["n_words", "digest", "tag", *PARITIES])
 
     return pa.concat_arrays([described(lines[part]) for part in slices(lines)])
 
@@ -108,10 +108,7 @@ class PrefixFilter:
         ranked = np.sort(owners | levels << _HASH_BITS | runs >> 64 - _HASH_BITS)
         rarest = ranked[ranges(np.cumsum(n_runs) - n_runs, n_keys)]
         # Each repeat of a run within a line is a key of its own.
-        places = np.arange(len(rarest), dtype=np.uint64)
-        repeats = places - np.maximum.accumulate(places * _is_new(rarest))
-        keys = mix((rarest << 64 - _RANK_BITS) + repeats)
-        return np.stack([keys, np.repeat(_tags(_digests(hashes, counts), counts), n_keys)])
+        return np.stack([_with_repeats(rarest), np.repeat(_tags(_digests(hashes, counts), counts), n_keys)])
 
     def _padded(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.insert(hashes, np.repeat(np.append(0, np.cumsum(counts)), self._width - 1), 0)
@@ -175,14 +172,18 @@ def _tags(digests: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return classes << _DIGEST_BITS | digests[:, 0] >> 64 - _DIGEST_BITS
 
 
-def _parities(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """For each line, a bit for each of 64 classes that holds an odd number of its words."""
-    running = np.bitwise_xor.accumulate(np.insert(np.uint64(1) << (hashes >> 58), 0, 0))
-    return pa.array((running[bounds[1:]] ^ running[bounds[:-1]]).view(np.int64))
+def _parities(hashes: np.ndarray, counts: np.ndarray) -> list[pa.Array]:
+    """For each line, a bit for each class that holds an odd number of its words. Each repeat is classed on its own."""
+    owners = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    ordered = np.sort(owners << _RANK_BITS | hashes >> 64 - _RANK_BITS)
+    classes = (_with_repeats(ordered) >> 32) * np.uint64(_WORD_CLASSES) >> 32
+    tallies = np.zeros(len(counts) * _WORD_CLASSES, np.uint8)
+    np.add.at(tallies, (owners * np.uint64(_WORD_CLASSES) + classes).view(np.int64), np.uint8(1))
+    return [pa.array(bits) for bits in np.packbits(tallies & 1).view(np.int64).reshape(-1, len(PARITIES)).T]
 
 
-def _tallies(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """How many words of each line fall in each class. Stopping at 127 can only make two tallies more alike."""
-    cells = np.repeat(np.arange(len(counts)) * _WORD_CLASSES, counts) + (hashes % _WORD_CLASSES).view(np.int64)
-    tallies = np.minimum(np.bincount(cells, minlength=len(counts) * _WORD_CLASSES), 127).astype(np.int8)
-    return pa.ListArray.from_arrays(np.arange(len(counts) + 1) * _WORD_CLASSES, tallies)
+def _with_repeats(ordered: np.ndarray) -> np.ndarray:
+    """A hash of each sorted entry, without its line's number, and of how often it has come before in that line."""
+    places = np.arange(len(ordered), dtype=np.uint64)
+    repeats = places - np.maximum.accumulate(places * _is_new(ordered))
+    return mix((ordered << 64 - _RANK_BITS) + repeats)

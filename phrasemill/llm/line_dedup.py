@@ -20,7 +20,7 @@ from phrasemill.llm import stars
 from phrasemill.llm.corpus import BARE_WORD, KEY, Corpus, document_order
 from phrasemill.llm.kernels.edits import are_within_edits
 from phrasemill.llm.kernels.line_tiles import link_tile
-from phrasemill.llm.kernels.lines import PrefixFilter, normalise, shared_in_range, sketch
+from phrasemill.llm.kernels.lines import PARITIES, PrefixFilter, normalise, shared_in_range, sketch
 from phrasemill.llm.spans import let
 from phrasemill.operators.lookup import Lookup
 from phrasemill.sources.scratch import materialize
@@ -30,8 +30,8 @@ SAMPLE_WORDS = 1_000_000
 SAMPLE_LINE_CHARS = 10_000
 
 # In buckets up to this size, lines without a plausible partner are recognised before any text is fetched.
-# That looks at every pair, which tiles do far more cheaply for the larger ones.
-SCREENED_BUCKET_SIZE = 8
+# That looks at every pair in one task, so the larger ones are left to stars and tiles.
+SCREENED_BUCKET_SIZE = 1024
 
 # A few more hubs find the large groups that a bucket's first one is not part of. The rest is compared in tiles.
 FURTHER_HUBS = 4
@@ -96,7 +96,7 @@ def _grouped_lines(corpus: Corpus, rows: DataFrame, settings: LineSettings) -> D
     fold_digits = settings.fold_digits
     sketched = F.arrow_udf(
         lambda lines: sketch(lines, fold_digits),
-        "n_words bigint, digest binary, tag bigint, parities bigint, tally array<tinyint>",
+        ", ".join(["n_words bigint, digest binary, tag bigint", *(f"{name} bigint" for name in PARITIES)]),
     )
     normalised = F.arrow_udf(lambda lines: normalise(lines, fold_digits), "string")
     within_edits = F.arrow_udf(are_within_edits, "boolean")
@@ -107,10 +107,8 @@ def _grouped_lines(corpus: Corpus, rows: DataFrame, settings: LineSettings) -> D
     def is_plausible(ours: Column, theirs: Column) -> Column:
         # An edit changes the counts of two classes of words by one, or one count and the length.
         limit, gap = allowed_edits(ours["n_words"], theirs["n_words"]), F.abs(ours["n_words"] - theirs["n_words"])
-        flipped = F.bit_count(ours["parities"].bitwiseXOR(theirs["parities"]))
-        changes = F.zip_with(ours["tally"], theirs["tally"], lambda one, other: F.abs(one - other))
-        changed = F.aggregate(changes, gap, lambda total, change: total + change)
-        return (flipped + gap <= 2 * limit) & (gap <= limit) & (changed <= 2 * limit)
+        flipped = sum(F.bit_count(ours[name].bitwiseXOR(theirs[name])) for name in PARITIES)
+        return (gap <= limit) & (flipped + gap <= 2 * limit)
 
     def is_link(ours: Column, theirs: Column) -> Column:
         return within_edits(ours["words"], theirs["words"], allowed_edits(ours["n_words"], theirs["n_words"]))
@@ -118,7 +116,7 @@ def _grouped_lines(corpus: Corpus, rows: DataFrame, settings: LineSettings) -> D
     lines = rows.select(*KEY, F.posexplode(F.split(corpus.text, "\n")).alias("line_no", "line"))
     items = lines.select(document_order("line_no").alias("place"), sketched("line").alias("sketch"))
     items = materialize(items.select("place", "sketch.*"), "lines").where("n_words > 0")
-    hint = ("n_words", "parities", "tally")
+    hint = ("n_words", *PARITIES)
     nodes = stars.distinct_nodes(items, "tag", *hint).withColumn("hint", F.struct(*hint))
 
     # A line is too short for a near copy if even one more word would allow no edit.
@@ -127,9 +125,10 @@ def _grouped_lines(corpus: Corpus, rows: DataFrame, settings: LineSettings) -> D
     # Lines whose tags are equal by chance count as one in those buckets, so they meet in one of their own.
     namesakes = editable.groupBy("tag").agg(F.count("*").alias("size")).where("size > 1")
     shared = shared.unionByName(namesakes.withColumn("bucket", F.col("tag"))).repartition("tag").distinct()
-    members = shared.join(editable.select("tag", "node", "hint").hint("merge"), "tag")
+    members = materialize(shared, "buckets").join(editable.select("tag", "node", "hint").hint("merge"), "tag")
+    members = _screened(members, is_plausible, "node").select("bucket", "node", "size")
     # Lines that share a passage share dozens of buckets. Uniting those of one hub lets them meet once.
-    spokes = materialize(stars.spokes_among(_screened(members, is_plausible)).drop("bucket").distinct(), "spokes")
+    spokes = materialize(stars.spokes_among(members).drop("bucket").distinct(), "spokes")
 
     wanted = Lookup(stars.nodes_in(spokes, nodes.select("node", "first", "hint")), ["node"])
     fetched = _first_lines(corpus, rows, wanted.table).withColumn("words", normalised("line"))
@@ -140,6 +139,9 @@ def _grouped_lines(corpus: Corpus, rows: DataFrame, settings: LineSettings) -> D
     edges = wanted.attach(hinted, on=["hub"], hub_hint="hint").where(is_plausible(F.col("hint"), F.col("hub_hint")))
     linker = stars.Linker(edges, payloads, is_link)
     crowded = linker.draw_stars(hinted.withColumnRenamed("hub", "bucket"), is_plausible, FURTHER_HUBS)
+    if not crowded.isEmpty():
+        crowded = _screened(linker.unsettled(crowded), is_plausible, "component").select(*crowded.columns)
+        crowded = materialize(crowded, "crowded")
     load, percent = F.col("hint.n_words") / WORDS_PER_TILE_SIDE, settings.min_percent
     linker.settle_in_tiles(crowded, load, lambda tile: link_tile(tile, percent))
     return linker.with_group_first(items.select("place", "digest"), nodes)
@@ -158,18 +160,14 @@ def _shared_buckets(lines: DataFrame, n_words: int, settings: LineSettings) -> D
     )
 
 
-def _screened(members: DataFrame, is_plausible: stars.PairTest) -> DataFrame:
-    """``bucket``, ``node`` and ``size`` of the ``members``, without those that no other of a small bucket can match."""
-
-    def has_partner(one: Column) -> Column:
-        return F.exists("all", lambda other: (one["node"] != other["node"]) & is_plausible(one["hint"], other["hint"]))
-
-    # The members of a large bucket pass singly, so that no task has to hold them all.
-    is_large = F.col("size") > SCREENED_BUCKET_SIZE
-    groups = members.groupBy("bucket", "size", F.when(is_large, F.col("node")))
-    listed = groups.agg(F.collect_list(F.struct("node", "hint")).alias("all"))
-    kept = F.when(is_large, F.col("all")).otherwise(F.filter("all", has_partner))
-    return listed.select("bucket", F.explode(kept["node"]).alias("node"), "size")
+def _screened(members: DataFrame, is_plausible: stars.PairTest, unit: str) -> DataFrame:
+    """The ``members``, without those that nothing of another ``unit`` in their small bucket can match."""
+    # The members of a large bucket meet only themselves, so that no task has to hold them all.
+    alone = F.when(F.col("size") > SCREENED_BUCKET_SIZE, F.col("node")).otherwise(-1)
+    ours, theirs = (members.withColumn("alone", alone).alias(side) for side in ("ours", "theirs"))
+    together = [F.col(f"ours.{key}") == F.col(f"theirs.{key}") for key in ("bucket", "size", "alone")]
+    partners = F.expr(f"ours.{unit} != theirs.{unit}") & is_plausible(F.col("ours.hint"), F.col("theirs.hint"))
+    return ours.join(theirs.hint("merge"), [*together, (F.col("ours.alone") >= 0) | partners], "semi").drop("alone")
 
 
 def _first_lines(corpus: Corpus, rows: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -165,3 +165,12 @@ def test_packed_distances_are_the_least_numbers_of_edits():
     for one in lines:
         for other, distance in zip(lines, PackedLines(lines).distances(one).tolist()):
             assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+
+
+def test_unlike_lines_in_a_crowded_bucket_are_told_apart_without_their_texts(spark, monkeypatch):
+    lines = [f"{prose('passage', 40)} {prose(no, 25)}" for no in range(60)]
+    fetched, fetch = [], line_dedup._first_lines
+    monkeypatch.setattr(line_dedup, "_first_lines", lambda *args: fetched.append(args[-1].count()) or fetch(*args))
+    found = dedupe_lines(frame(spark, [*lines, edited(lines[0], 0, 2)])).orderBy("doc_id").collect()
+    assert [row.removed_lines for row in found] == [[]] * 60 + [[0]]
+    assert fetched == [2]

@@ -56,7 +56,8 @@ def add_expected_counts(
             own, weights = _of_terms(affinities, held), _exp_digamma(mixtures.take(texts, axis=1))
             own *= _ratios(own, amounts.take(texts, axis=1), weights)
             for total, affinity, weight in zip(totals, own, weights):
-                np.add.at(total, held.ravel(), (affinity * weight).ravel())
+                # An unpickled array has a dtype object of its own, with which NumPy adds ten times more slowly.
+                np.add.at(total, held.ravel(), (affinity * weight).ravel().view(total.dtype))
 
 
 def _by_length(indices: pa.Array, values: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

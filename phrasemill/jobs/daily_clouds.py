@@ -17,9 +17,12 @@ from phrasemill.operators.clouds import word_cloud
 from phrasemill.operators.fingerprint import group_fingerprints
 from phrasemill.operators.lookup import Lookup
 from phrasemill.operators.wordlists import Stopwords
+from phrasemill.session import task_count
 from phrasemill.sources.outputs import NumberedFolders, read_results, write_once
 from phrasemill.sources.scratch import scratch_scope, write_and_reopen
 
+HEADLINES_PER_TASK = 250_000
+
 
 class DailyClouds:
     """The store at ``folder``. All its runs must use the same ``stopwords``."""
@@ -42,7 +45,9 @@ class DailyClouds:
         def write(target: str) -> None:
             changed = write_and_reopen(days, f"{target}/days").where(F.col("computed_in") == this_run)
             changed = Lookup(changed, ["publish_date"])
-            texts = changed.attach(headlines, how="semi")
+            # A task that holds few days adds up their words before the shuffle. A large day spans several tasks.
+            n_tasks = task_count(self.spark, headlines.count(), HEADLINES_PER_TASK)
+            texts = changed.attach(headlines, how="semi").repartitionByRange(n_tasks, "publish_date", "headline_id")
             clouds = word_cloud(texts, "headline_text", ["headline_id"], self.stopwords, ["publish_date"])
             stamped = changed.attach(clouds, fingerprint="fingerprint", computed_in="computed_in")
             stamped.write.parquet(f"{target}/clouds")

@@ -108,7 +108,7 @@ class PairStatistics:
         """Add the standard spelling ``word`` to chosen rows with a ``term`` and ``is_pair``.
 
         Ties go to the spelling that comes first. Finding that takes sorting, so it is left out of the main count, and
-        the texts are read again only if a chosen term has such a tie.
+        a group's texts are read again only if one of its chosen terms has such a tie.
         """
         owner = [*self.groups, "is_pair"]
         values = {f"_{name}": name for name in chosen.columns if name not in owner}
@@ -124,7 +124,10 @@ class PairStatistics:
         if tied.table.isEmpty():
             spellings = spellings.withColumn("first_seen", F.lit(0))
         else:
-            firsts = counting.tally(tied.attach(words_and_pairs(self.occurrences)), tied.keys, self.order_cols)
+            found = self.occurrences
+            if self.groups:
+                found = Lookup(tied.table.select(*self.groups).distinct(), self.groups).attach(found, how="semi")
+            firsts = counting.tally(tied.attach(words_and_pairs(found)), tied.keys, self.order_cols)
             spellings = Lookup(firsts, tied.keys).attach(spellings, how="left", first_seen="first_seen")
         spelled = counting.fused_spellings(spellings, [*owner, *values], self.merge_plurals)
         return spelled.select(*owner, *values, "word").withColumnsRenamed(values).select(*chosen.columns, "word")
@@ -174,21 +177,28 @@ class LeadingPairs(PairStatistics):
         n_pair, keys = F.col("n_pair"), [*self.groups, "base"]
         highest = highest_ratio(n_pair, F.col("n"), F.col("bar"), F.col("n_total"))
         least = F.min(F.when(highest > self._min_score, n_pair).otherwise(_FEW_PAIRS)).alias("min_pairs")
-        leading = counting.with_base(tried, "term", self.merge_plurals).groupBy(*keys, "n").agg(least)
+        leading = counting.with_base(tried, "term", self.merge_plurals).groupBy(*keys, "n", "n_total").agg(least)
         self._leading = Lookup(leading, keys, uses="n")
 
-    def _with_min_pairs(self, rows: DataFrame, *word_cols: str) -> DataFrame:
-        """Add ``min_0`` and ``min_1``: how often a rarer word must stand by a leading one to make a collocation."""
+    def _with_min_pairs(self, rows: DataFrame, *word_cols: str, also: Sequence[str] = ()) -> DataFrame:
+        """Add ``min_0`` and ``min_1``: how often a rarer word must stand by a leading one to make a collocation.
+
+        The leading words' columns ``also`` are added with the same endings.
+        """
         for no, word_col in enumerate(word_cols):
             based = counting.with_base(rows, word_col, self.merge_plurals)
-            rows = self._leading.attach(based, how="left", **{f"min_{no}": "min_pairs"}).drop("base", "has_s")
+            values = {f"min_{no}": "min_pairs"} | {f"{name}_{no}": name for name in also}
+            rows = self._leading.attach(based, how="left", **values).drop("base", "has_s")
         return rows
 
     def _worth_scoring(self, pairs: DataFrame) -> DataFrame:
         if not self._leading:
             return pairs
-        known = self._with_min_pairs(pairs, "first_form", "second_form")
-        return known.where("min_0 + min_1 IS NOT NULL OR n >= coalesce(min_0, min_1)").select(*pairs.columns)
+        # Two leading words come with their counts, so their pair is scored before it meets the whole vocabulary.
+        known = self._with_min_pairs(pairs, "first_form", "second_form", also=["n", "n_total"])
+        score = log_likelihood_ratio(F.col("n"), F.col("n_0"), F.col("n_1"), F.col("n_total_0"))
+        may_pass = F.when(F.expr("min_0 + min_1 IS NOT NULL"), score > self._min_score)
+        return known.where(may_pass.otherwise(F.expr("n >= coalesce(min_0, min_1)"))).select(*pairs.columns)
 
 
 def entries_per_text(

@@ -1,13 +1,18 @@
 """Steps that every text goes through leave out avoidable work, and their results stay the same."""
 
 import pickle
+import random
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from phrasemill.functions import mixtures
+from phrasemill.jobs import daily_clouds
+from phrasemill.operators import collocations
+from tests.support import assert_same_rows, rows_of, stopwords_of
 
 
 def test_counts_from_a_broadcast_model_are_added_without_conversion(monkeypatch):
@@ -22,3 +27,30 @@ def test_counts_from_a_broadcast_model_are_added_without_conversion(monkeypatch)
     mixtures.add_expected_counts(totals, indices, values, affinities, np.ones((2, 2)))
     assert totals == pytest.approx(np.array([[0.5, 0, 3]] * 2))
     assert is_direct == [True, True]
+
+
+def test_a_task_counts_few_days_and_a_large_day_spans_several_tasks(spark, tmp_path, monkeypatch):
+    columns = "string(id) AS headline_id", "int(if(id % 5 < 3, 0, id % 23)) AS publish_date", "'storm' AS headline_text"
+    tasks, make_cloud = {}, daily_clouds.word_cloud
+
+    def record_tasks(texts, *arguments):
+        placed = texts.select("publish_date", F.spark_partition_id()).distinct()
+        tasks.update(placed.groupBy("publish_date").count().collect())
+        return make_cloud(texts, *arguments)
+
+    monkeypatch.setattr(daily_clouds, "word_cloud", record_tasks)
+    store = daily_clouds.DailyClouds(spark, str(tmp_path), stopwords_of(spark))
+    store.refresh(spark.range(1000, numPartitions=4).selectExpr(*columns))
+    assert sum(row.n for row in store.read().collect()) == 1000
+    assert tasks[0] > 1 and sum(tasks.values()) < 23 + spark.sparkContext.defaultParallelism
+
+
+def test_chance_pairs_of_leading_words_do_not_meet_the_vocabulary(spark, monkeypatch):
+    draw = random.Random(2)
+    lists = [[f"word{draw.randrange(12)}" for _ in range(30)] for _ in range(20)] + [["acid", "rain"]] * 20
+    texts = spark.createDataFrame(list(enumerate(lists)), "id long, words array<string>")
+    expected = rows_of(collocations.PairStatistics.of_texts(texts).scored_pairs().where("score > 30"))
+    monkeypatch.setattr("phrasemill.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    scored = rows_of(collocations.LeadingPairs(texts, ["id"], [], True, False, 30.0, 20).scored_pairs())
+    assert [row["term"] for row in scored] == ["acid rain"]
+    assert_same_rows(scored, expected)

@@ -18,7 +18,8 @@ DIGIT = rf"[\p{{Nd}}{_OTHER_DIGITS}]"
 
 def is_blank(text: Column) -> Column:
     """True for null, empty and all-white-space text."""
-    return text.isNull() | ~text.rlike(NOT_SPACE)
+    # Most texts start with a visible ASCII character, and comparing is far cheaper than matching.
+    return text.isNull() | ~(text.between("!", "~") | text.rlike(NOT_SPACE))
 
 
 def is_number(word: Column) -> Column:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from phrasemill.functions import mixtures
+from phrasemill.functions import mixtures, text
 from phrasemill.jobs import daily_clouds
 from phrasemill.operators import collocations
 from tests.support import assert_same_rows, rows_of, stopwords_of
@@ -54,3 +54,11 @@ def test_chance_pairs_of_leading_words_do_not_meet_the_vocabulary(spark, monkeyp
     scored = rows_of(collocations.LeadingPairs(texts, ["id"], [], True, False, 30.0, 20).scored_pairs())
     assert [row["term"] for row in scored] == ["acid rain"]
     assert_same_rows(scored, expected)
+
+
+def test_a_text_that_starts_visibly_is_not_searched_for_content(spark, monkeypatch):
+    cases = {"storm": False, "!": False, "~ ": False, "\x00": False, "é": False, "\xa0": True, " \t": True, None: True}
+    texts = spark.createDataFrame([(case,) for case in cases], "text string")
+    assert dict(texts.select("text", text.is_blank(F.col("text"))).collect()) == cases
+    monkeypatch.setattr(text, "NOT_SPACE", "(?!)")
+    assert {row.text for row in texts.where(~text.is_blank(F.col("text"))).collect()} == {"storm", "!"}

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phrasemill.functions import bags
 from phrasemill.functions.scores import plain_idf
 from phrasemill.functions.vectors import sparse_vector, vector_entries
 from phrasemill.operators.words import element_counts
@@ -18,6 +23,11 @@ from phrasemill.sources.scratch import materialize
 MAX_TERMS = 1_000_000
 _MAX_LANES = 128
 
+BagMaker = Callable[[pa.Array], tuple[pa.Array, pa.Array]]
+
+# The counting travels with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(bags)
+
 
 class Dictionary:
     """A stored table of at most ``MAX_TERMS`` rows: ``term``, ``term_id``, ``df``, ``n`` and ``idf``.
@@ -59,6 +69,21 @@ class Dictionary:
         model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
         return model.setInputCol("stems").setOutputCol("counts")
 
+    @cached_property
+    def _terms_and_idf(self) -> Broadcast:
+        terms, idf = pa.array(self._by_id["term"], pa.string()), np.array(self._by_id["idf"])
+        return self.table.sparkSession.sparkContext.broadcast((terms, idf))
+
+    def bag_maker(self, features: str) -> BagMaker:
+        """A function for tasks, from an Arrow batch of ``stems`` to the entries of their ``counts`` or ``weights``."""
+        shared, is_weighted = self._terms_and_idf, {"counts": False, "weights": True}[features]
+
+        def bags_of(stems: pa.Array) -> tuple[pa.Array, pa.Array]:
+            terms, idf = shared.value
+            return bags.bags_of(stems, terms, idf if is_weighted else None)
+
+        return bags_of
+
     def with_counts(self, texts: DataFrame) -> DataFrame:
         """Add the vector ``counts`` of each text's ``stems``. Stems outside the dictionary are ignored."""
         return self._vectorizer.transform(texts)

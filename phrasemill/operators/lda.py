@@ -21,8 +21,8 @@ from pyspark.mllib.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.functions import mixtures
-from phrasemill.operators.dictionary import Dictionary
+from phrasemill.functions import bags, mixtures
+from phrasemill.operators.dictionary import BagMaker, Dictionary
 from phrasemill.sources.scratch import materialize
 
 BATCHES_PER_PASS = 4
@@ -69,19 +69,35 @@ def fit_lda(
     return _as_model(spark, topics).setSeed(seed)
 
 
-def share_finder(spark: SparkSession, model: LocalLDAModel) -> Callable[[Column], Column]:
-    """A function from sparse vectors to the topic shares that ``model.transform`` gives, as arrays."""
-    topics = model.topicsMatrix().toArray()
-    affinities = spark.sparkContext.broadcast(mixtures.term_affinities(topics))
-    [start] = _random_starts(spark, [model._java_obj.oldLocalModel().seed()], topics.shape[1])
+class ShareFinder:
+    """Finds the topic shares that ``model.transform`` gives, as a struct of ``n_terms`` and the array ``shares``."""
 
-    @F.arrow_udf("array<double>")
-    def shares(indices: pa.Array, values: pa.Array) -> pa.Array:
-        return mixtures.shares(indices, values, affinities.value, start)
+    def __init__(self, model: LocalLDAModel, dictionary: Dictionary):
+        spark, topics = dictionary.table.sparkSession, model.topicsMatrix().toArray()
+        self._dictionary = dictionary
+        self._affinities = spark.sparkContext.broadcast(mixtures.term_affinities(topics))
+        [self._start] = _random_starts(spark, [model._java_obj.oldLocalModel().seed()], topics.shape[1])
 
-    # The mark keeps Catalyst from copying the call into filters, which would infer every text twice.
-    once = shares.asNondeterministic()
-    return lambda vector: once(*_lists(vector))
+    def of_counts(self, vector: Column) -> Column:
+        """For sparse vectors of term counts."""
+        return self._scores(F.struct(*_lists(vector)), lambda lists: lists.flatten())
+
+    def of_stems(self, stems: Column) -> Column:
+        """For lists of stems, whose terms are counted in the same step."""
+        return self._scores(stems, self._dictionary.bag_maker("counts"))
+
+    def _scores(self, texts: Column, bags_of: BagMaker) -> Column:
+        affinities, start = self._affinities, self._start
+
+        @F.arrow_udf("n_terms bigint, shares array<double>")
+        def scores(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for some in batched(parts, _ARROW_BATCHES_AT_ONCE):
+                indices, values = bags_of(pa.concat_arrays(some))
+                fields = bags.sums(values), mixtures.shares(indices, values, affinities.value, start)
+                yield pa.StructArray.from_arrays(fields, ["n_terms", "shares"])
+
+        # The mark keeps Catalyst from copying the call into filters, which would infer every text twice.
+        return scores.asNondeterministic()(texts)
 
 
 def mini_batches(texts: DataFrame, n_tasks: int | None = None) -> list[DataFrame]:

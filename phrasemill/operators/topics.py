@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -16,7 +16,7 @@ from phrasemill.errors import MissingSourceError
 from phrasemill.functions.vectors import vector_sum
 from phrasemill.operators.dictionary import Dictionary
 from phrasemill.operators.labels import TERMS_PER_TOPIC, heaviest_terms, label_topics
-from phrasemill.operators.lda import fit_lda, share_finder
+from phrasemill.operators.lda import ShareFinder, fit_lda
 from phrasemill.operators.stems import Preprocessor, stem_words
 from phrasemill.sources import outputs
 from phrasemill.sources.scratch import materialize
@@ -130,7 +130,8 @@ class TopicModel:
 
     def score(self, texts: DataFrame) -> DataFrame:
         """``score_counts`` for texts with ``stems``."""
-        scored = self.score_counts(self.dictionary.with_counts(texts))
+        scores = self._finder.of_stems(F.col("stems")) if self.lda else self._equal_shares(F.lit(0))
+        scored = self._with_topics(texts, scores)
         return scored.withColumn("n_terms", F.col("n_terms").cast("int"))
 
     def score_counts(self, counted: DataFrame) -> DataFrame:
@@ -139,20 +140,26 @@ class TopicModel:
         ``topics`` has the largest share first, and ``labels`` names those of them that have a label. Texts are scored
         on raw counts whatever the model was fitted on; one without terms has equal shares and no topic. No shuffle.
         """
-        n_topics = len(self.labels)
-        shares = F.array_repeat(F.lit(1 / n_topics), n_topics)
-        scored = counted.withColumn("n_terms", vector_sum(F.col("counts")).cast("bigint"))
-        if self.lda:
-            shares = self._find_shares(F.col("counts"))
-        numbers, share = F.sequence(F.lit(0), F.lit(n_topics - 1)), F.col("shares")
+        counts = F.col("counts")
+        scores = self._finder.of_counts(counts) if self.lda else self._equal_shares(vector_sum(counts))
+        return self._with_topics(counted, scores).drop("counts")
+
+    def _with_topics(self, texts: DataFrame, scores: Column) -> DataFrame:
+        fields = {name: F.col("_scores")[name] for name in ("n_terms", "shares")}
+        scored = texts.withColumn("_scores", scores).withColumns(fields).drop("_scores")
+        numbers, share = F.sequence(F.lit(0), F.lit(len(self.labels) - 1)), F.col("shares")
         above = F.filter(numbers, lambda no: (share[no] > self.min_share) & (F.col("n_terms") > 0))
         topics = F.sort_array(F.transform(above, lambda no: F.struct(-share[no], no.alias("topic"))))["topic"]
-        scored = scored.withColumn("shares", shares).withColumn("topics", topics).drop("counts")
+        scored = scored.withColumn("topics", topics)
         return scored.withColumn("labels", F.array_compact(F.transform("topics", self.label_of)))
 
+    def _equal_shares(self, n_terms: Column) -> Column:
+        shares = F.array_repeat(F.lit(1 / len(self.labels)), len(self.labels))
+        return F.struct(n_terms.cast("bigint").alias("n_terms"), shares.alias("shares"))
+
     @cached_property
-    def _find_shares(self) -> Callable[[Column], Column]:
-        return share_finder(self.dictionary.table.sparkSession, self.lda)
+    def _finder(self) -> ShareFinder:
+        return ShareFinder(self.lda, self.dictionary)
 
     def _label_array(self) -> Column:
         return F.lit(list(self.labels)).cast("array<string>")

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions import mixtures, text
 from phrasemill.jobs import daily_clouds
-from phrasemill.operators import collocations
-from tests.support import assert_same_rows, rows_of, stopwords_of
+from phrasemill.operators import collocations, lda
+from phrasemill.operators.dictionary import Dictionary
+from phrasemill.operators.topics import TopicModel
+from tests.support import assert_same_rows, executed_plan, rows_of, stopwords_of
 
 
 def test_counts_from_a_broadcast_model_are_added_without_conversion(monkeypatch):
@@ -62,3 +64,21 @@ def test_a_text_that_starts_visibly_is_not_searched_for_content(spark, monkeypat
     assert dict(texts.select("text", text.is_blank(F.col("text"))).collect()) == cases
     monkeypatch.setattr(text, "NOT_SPACE", "(?!)")
     assert {row.text for row in texts.where(~text.is_blank(F.col("text"))).collect()} == {"storm", "!"}
+
+
+@pytest.fixture(scope="module")
+def odd_stems(spark):
+    lists = [[], [""], ["", "rain"], ["rain", "wind", "rain"], ["wind", "雨"], ["雨", "once"], ["rain\nwind"]]
+    texts = spark.createDataFrame(pa.table({"id": range(len(lists)), "stems": lists})).coalesce(1)
+    return texts, Dictionary.build(texts, min_df=2)
+
+
+def test_stems_are_scored_like_their_vectors_without_making_any(spark, odd_stems, request):
+    texts, dictionary = odd_stems
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    model = TopicModel(dictionary, lda._as_model(spark, np.array([[9.0, 1], [1, 7], [5, 2], [1, 3]])), ("a", None))
+    scored = rows_of(model.score(texts))
+    assert scored == rows_of(model.score_counts(dictionary.with_counts(texts)))
+    assert [row["n_terms"] for row in scored] == [0, 1, 2, 3, 2, 1, 0]
+    assert "UDF(stems" not in executed_plan(model.score(texts))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.text import string_lists
 from phrasemill.operators.labels import TERMS_PER_TOPIC, heaviest_terms
+from phrasemill.operators.lookup import Lookup
 from phrasemill.operators.ranking import top_rows
 from phrasemill.operators.topics import TopicModel
+from phrasemill.sources.scratch import materialize
 
 
 def leading_terms(model: TopicModel, k: int) -> list[list[str]]:
@@ -68,17 +70,12 @@ def varied_examples(model: TopicModel, scored: DataFrame, id_col: str, text_col:
     terms = string_lists(leading_terms(model, TERMS_PER_TOPIC))
     captured = scored.select(id_col, text_col, "stems", "shares", F.explode(F.slice("topics", 1, 1)).alias("topic"))
     facet = F.try_element_at(F.array_intersect(terms[F.col("topic")], "stems"), F.lit(-1))
-    facets = captured.groupBy("topic", facet.alias("facet")).agg(
-        F.count("*").alias("n_texts"),
-        F.min(F.struct((-F.array_max("shares")).alias("negated"), id_col, text_col)).alias("best"),
-    )
-    return top_rows(facets, [F.desc("n_texts"), "facet"], k, ["topic"]).select(
-        "topic",
-        model.label_of(F.col("topic")).alias("label"),
-        "place",
-        "facet",
-        "n_texts",
-        f"best.{id_col}",
-        f"best.{text_col}",
-        F.expr("-best.negated AS share"),
+    members = captured.select(id_col, text_col, "topic", facet.alias("facet"), F.array_max("shares").alias("share"))
+    members = materialize(members, "members")
+    # Spark sorts all rows to find the minimum of a struct, so that is left to the texts with their facet's best share.
+    facets = members.groupBy("topic", "facet").agg(F.count("*").alias("n_texts"), F.max("share").alias("share"))
+    largest = Lookup(top_rows(facets, [F.desc("n_texts"), "facet"], k, ["topic"]), ["topic", "facet", "share"])
+    rivals = largest.attach(members, place="place", n_texts="n_texts").groupBy(*largest.table.columns)
+    return rivals.agg(F.min(F.struct(id_col, text_col)).alias("best")).select(
+        "topic", model.label_of(F.col("topic")).alias("label"), "place", "facet", "n_texts", "best.*", "share"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions import mixtures, text
 from phrasemill.jobs import daily_clouds
-from phrasemill.operators import collocations, lda
+from phrasemill.operators import collocations, lda, topic_reports
 from phrasemill.operators.dictionary import Dictionary
 from phrasemill.operators.topics import TopicModel
 from tests.support import assert_same_rows, executed_plan, rows_of, stopwords_of
@@ -82,3 +82,14 @@ def test_stems_are_scored_like_their_vectors_without_making_any(spark, odd_stems
     assert scored == rows_of(model.score_counts(dictionary.with_counts(texts)))
     assert [row["n_terms"] for row in scored] == [0, 1, 2, 3, 2, 1, 0]
     assert "UDF(stems" not in executed_plan(model.score(texts))
+
+
+def test_only_texts_with_the_best_share_of_their_facet_are_sorted(spark, monkeypatch):
+    rows = [(1, "rain", 0.6), (3, "rain", 0.9), (2, "rain", 0.9), (4, "fog", 0.7), (5, "sun", 0.8), (6, "wind", 0.9)]
+    rows = [(no, word, [word], [share, 1 - share], [0]) for no, word, share in rows]
+    scored = spark.createDataFrame(rows, ["id", "text", "stems", "shares", "topics"])
+    monkeypatch.setattr(topic_reports, "leading_terms", lambda model, k: [["rain", "wind"], []])
+    examples = topic_reports.varied_examples(TopicModel(None, None, ("a", "b")), scored, "id", "text", k=2)
+    above_the_join, _, below = executed_plan(examples).partition("BroadcastHashJoin")
+    assert "SortAggregate" in above_the_join and below and "Sort" not in below
+    assert sorted(examples.collect()) == [(0, "a", 1, "rain", 3, 2, "rain", 0.9), (0, "a", 2, None, 2, 5, "sun", 0.8)]

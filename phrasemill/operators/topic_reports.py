@@ -53,11 +53,13 @@ def topic_quality(model: TopicModel, texts: DataFrame, k: int = 10) -> DataFrame
 def shares_by(model: TopicModel, scored: DataFrame, group_col: str) -> DataFrame:
     """Per group and ``topic``, over the texts with terms: ``n_texts``, ``mean_share`` and ``n_above`` the threshold."""
     shares = scored.where("n_terms > 0").select(group_col, F.posexplode("shares").alias("topic", "share"))
-    return shares.groupBy(group_col, "topic", model.label_of(F.col("topic")).alias("label")).agg(
+    totals = shares.groupBy(group_col, "topic").agg(
         F.count("*").alias("n_texts"),
         F.avg("share").alias("mean_share"),
         F.count_if(F.col("share") > model.min_share).alias("n_above"),
     )
+    label = model.label_of(F.col("topic")).alias("label")
+    return totals.select(group_col, "topic", label, "n_texts", "mean_share", "n_above")
 
 
 def varied_examples(model: TopicModel, scored: DataFrame, id_col: str, text_col: str, k: int = 10) -> DataFrame:

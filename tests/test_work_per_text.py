@@ -93,3 +93,11 @@ def test_only_texts_with_the_best_share_of_their_facet_are_sorted(spark, monkeyp
     above_the_join, _, below = executed_plan(examples).partition("BroadcastHashJoin")
     assert "SortAggregate" in above_the_join and below and "Sort" not in below
     assert sorted(examples.collect()) == [(0, "a", 1, "rain", 3, 2, "rain", 0.9), (0, "a", 2, None, 2, 5, "sun", 0.8)]
+
+
+def test_shares_are_summed_before_their_topics_are_labelled(spark):
+    rows = [(1, 2, [0.75, 0.25]), (1, 1, [0.5, 0.5]), (1, 0, [0.5, 0.5])]
+    scored = spark.createDataFrame(rows, ["month", "n_terms", "shares"])
+    shares = topic_reports.shares_by(TopicModel(None, None, ("storms", None)), scored, "month")
+    assert "storms" not in executed_plan(shares).split("Exchange ")[1]
+    assert sorted(shares.collect()) == [(1, 0, "storms", 2, 0.625, 2), (1, 1, None, 2, 0.375, 1)]

@@ -60,7 +60,8 @@ def stem_each(tokens: Column, lemmas: Broadcast | None = None) -> Column:
         stem_of = lru_cache(_CACHED_STEMS)(lambda token: stemmer.stem(lemma_of.get(token, token)))
         for lists in batches:
             encoded = lists.values.dictionary_encode()
-            distinct = pa.array([stem_of(token) for token in encoded.dictionary.to_pylist()], lists.type.value_type)
+            vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
+            distinct = pa.array(list(map(stem_of, vocabulary)), lists.type.value_type)
             yield pa.ListArray.from_arrays(lists.offsets, distinct.take(encoded.indices))
 
     return stems(tokens)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from phrasemill.functions import mixtures, text
+from phrasemill.functions import mixtures, stemmer, text
 from phrasemill.jobs import daily_clouds
 from phrasemill.operators import collocations, lda, topic_reports
 from phrasemill.operators.dictionary import Dictionary
@@ -101,3 +101,8 @@ def test_shares_are_summed_before_their_topics_are_labelled(spark):
     shares = topic_reports.shares_by(TopicModel(None, None, ("storms", None)), scored, "month")
     assert "storms" not in executed_plan(shares).split("Exchange ")[1]
     assert sorted(shares.collect()) == [(1, 0, "storms", 2, 0.625, 2), (1, 1, None, 2, 0.375, 1)]
+
+
+def test_no_stemming_rule_is_tried_on_a_word_without_a_known_ending(monkeypatch):
+    monkeypatch.setattr(stemmer, "_region_after", lambda word, start: pytest.fail(f"{word} was analysed"))
+    assert [stemmer.stem(word) for word in ("storm", "'flood", "yacht", "2024")] == ["storm", "flood", "yacht", "2024"]

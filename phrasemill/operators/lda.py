@@ -14,6 +14,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.mllib.common import _py2java
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions import bags, mixtures
 from phrasemill.operators.dictionary import BagMaker, Dictionary
-from phrasemill.sources.scratch import materialize
+from phrasemill.sources.scratch import scratch_path
 
 BATCHES_PER_PASS = 4
 
@@ -37,6 +38,9 @@ _DRAWS_PER_CALL = 100_000
 _TEXTS_PER_TASK = 1_000_000
 _ARROW_BATCHES_AT_ONCE = 4
 
+# No UTF-8 text holds this byte.
+_SEPARATOR = b"\xff"
+
 # The inference travels with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(mixtures)
 
@@ -52,9 +56,7 @@ def fit_lda(
     # Every update waits for its last task, so the tasks are equally large and come in whole waves.
     cores = spark.sparkContext.defaultParallelism
     n_tasks = cores * math.ceil(n_texts / BATCHES_PER_PASS / _TEXTS_PER_TASK / cores)
-    vectors = (dictionary.with_weights(dictionary.with_counts(batch)) for batch in mini_batches(texts, n_tasks))
-    columns = "partition", *_lists(F.col(features))
-    batches = [materialize(batch.select(*columns), "training-vectors") for batch in vectors]
+    batches, bags_of = mini_batches(texts, n_tasks, packed=True), dictionary.bag_maker(features)
 
     seeds = spark._jvm.java.util.Random(seed)
     topics = _random_starts(spark, [seeds.nextLong()], n_topics * len(dictionary)).reshape(n_topics, -1).T
@@ -62,7 +64,7 @@ def fit_lda(
     for update, batch in enumerate(batches * passes, 1):
         first_seed = seeds.nextLong()
         starts = _random_starts(spark, range(first_seed, first_seed + _n_partitions(n_texts)), n_topics)
-        counts = _expected_counts(batch, topics, starts)
+        counts = _expected_counts(batch, bags_of, topics, starts)
         if counts.any():
             rate = (_LEARNING_OFFSET + update) ** -_LEARNING_DECAY
             topics = (1 - rate) * topics + rate * (counts * scale + 1 / n_topics)
@@ -100,22 +102,29 @@ class ShareFinder:
         return scores.asNondeterministic()(texts)
 
 
-def mini_batches(texts: DataFrame, n_tasks: int | None = None) -> list[DataFrame]:
+def mini_batches(texts: DataFrame, n_tasks: int | None = None, packed: bool = False) -> list[DataFrame]:
     """The ``stems`` of all texts in ``BATCHES_PER_PASS`` disjoint parts, each text at a place that its stems decide.
 
     The copies of a much-repeated text are dealt out in lots, so that they do not all fall to one task. Each
-    ``partition`` of a part is a task of its own, unless the part is spread over ``n_tasks``.
+    ``partition`` of a part is a task of its own, unless the part is spread over ``n_tasks``. ``packed`` stems are
+    one byte string per text, which is much cheaper to store and to hand to Python than a list.
     """
     partitions = _n_partitions(texts.count())
     n_lots = 4 * BATCHES_PER_PASS * partitions
     lots = texts.groupBy("stems").count().selectExpr("*", f"explode(sequence(1, least(count, {n_lots}))) AS lot")
     lots = lots.selectExpr("stems", "xxhash64(stems, lot) AS key", f"(count - lot) DIV {n_lots} + 1 AS copies")
-    lots = materialize(lots, "training-texts")
+    if packed:
+        joined = F.expr(f"binary(array_join(stems, string(X'{_SEPARATOR.hex()}')))")
+        lots = lots.withColumn("stems", F.when(F.size("stems") > 0, joined))
+    lots = lots.withColumn("batch", F.pmod("key", F.lit(BATCHES_PER_PASS))).repartition(n_tasks or partitions, "key")
+    copies = lots.selectExpr("*", f"pmod(hash(key), {partitions}) AS partition", "explode(sequence(1, copies))")
+    copies, path = copies.select("stems", "partition", "key", "batch"), scratch_path(texts.sparkSession, "batches")
+    copies.write.partitionBy("batch").parquet(path)
+    stored = texts.sparkSession.read.schema(copies.schema).parquet(path)
 
     def batch(no: int) -> DataFrame:
-        own = lots.where(F.pmod("key", F.lit(BATCHES_PER_PASS)) == no).repartition(n_tasks or partitions, "key")
-        copies = own.selectExpr("stems", f"pmod(hash(key), {partitions}) AS partition", "explode(sequence(1, copies))")
-        return copies.select("stems", "partition")
+        own = stored.where(F.col("batch") == no)
+        return (own if n_tasks else own.repartition(partitions, "key")).select("stems", "partition")
 
     return [batch(no) for no in range(BATCHES_PER_PASS)]
 
@@ -128,7 +137,7 @@ def _lists(vector: Column) -> list[Column]:
     return [F.unwrap_udt(vector)[name].alias(name) for name in ("indices", "values")]
 
 
-def _expected_counts(batch: DataFrame, topics: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _expected_counts(batch: DataFrame, bags_of: BagMaker, topics: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """How much of each term in the batch each topic accounts for. The result is as large as the model."""
     affinities = batch.sparkSession.sparkContext.broadcast(mixtures.term_affinities(topics))
     names = [f"topic_{no}" for no in range(topics.shape[1])]
@@ -138,7 +147,8 @@ def _expected_counts(batch: DataFrame, topics: np.ndarray, starts: np.ndarray) -
         for some in batched(parts, _ARROW_BATCHES_AT_ONCE):
             part = {name: pa.concat_arrays([one[name] for one in some]) for name in some[0].column_names}
             own_starts = starts[part["partition"].to_numpy()]
-            mixtures.add_expected_counts(totals, part["indices"], part["values"], affinities.value, own_starts)
+            indices, values = bags_of(pc.split_pattern(part["stems"], _SEPARATOR))
+            mixtures.add_expected_counts(totals, indices, values, affinities.value, own_starts)
         seen = np.flatnonzero(totals.any(axis=0))
         yield pa.record_batch([seen, *totals[:, seen]], names=["term_id", *names])
 

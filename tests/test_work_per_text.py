@@ -106,3 +106,13 @@ def test_shares_are_summed_before_their_topics_are_labelled(spark):
 def test_no_stemming_rule_is_tried_on_a_word_without_a_known_ending(monkeypatch):
     monkeypatch.setattr(stemmer, "_region_after", lambda word, start: pytest.fail(f"{word} was analysed"))
     assert [stemmer.stem(word) for word in ("storm", "'flood", "yacht", "2024")] == ["storm", "flood", "yacht", "2024"]
+
+
+@pytest.mark.parametrize("features", ["counts", "weights"])
+def test_the_fit_counts_packed_stems_like_their_vectors_without_making_any(odd_stems, features, monkeypatch):
+    (texts, dictionary), counted, count = odd_stems, [], lda._expected_counts
+    vectors = dictionary.with_weights(dictionary.with_counts(texts)).collect()
+    monkeypatch.setattr(Dictionary, "with_counts", lambda *arguments: pytest.fail("Vectors were made"))
+    monkeypatch.setattr(lda, "_expected_counts", lambda *arguments: counted.append(count(*arguments)) or counted[-1])
+    lda.fit_lda(texts, dictionary, features, n_topics=2, passes=1, seed=1)
+    assert sum(counted).sum(axis=1) == pytest.approx(sum(row[features].toArray() for row in vectors), rel=1e-12)

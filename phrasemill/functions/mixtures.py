@@ -30,10 +30,17 @@ _EXP_DIGAMMA_SERIES = (
     1.0,
 )
 
+# A number's exponent and the first 12 bits of its mantissa name its cell in the table of exp(digamma).
+_BITS_WITHIN_CELL = 40
+_FIRST_CELL, _END_CELL = (np.array([2.0**-4, 2.0**12]).view(np.int64) >> _BITS_WITHIN_CELL).tolist()
+
+# The table is filled on first use, so that it does not travel with the tasks.
+_parabolas: list[np.ndarray] = []
+
 
 def term_affinities(topics: np.ndarray) -> np.ndarray:
     """exp(E[ln p]) of each term's probability p, for a matrix with each topic's Dirichlet parameters as a column."""
-    return np.ascontiguousarray(_exp_digamma(topics) / _exp_digamma(topics.sum(axis=0)))
+    return np.ascontiguousarray(_by_series(topics) / _by_series(topics.sum(axis=0)))
 
 
 def shares(indices: pa.Array, values: pa.Array, affinities: np.ndarray, start: np.ndarray) -> pa.Array:
@@ -128,7 +135,32 @@ def _ratios(own: np.ndarray, amounts: np.ndarray, weights: np.ndarray) -> np.nda
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
-    """By the asymptotic series at x + 6, less the reciprocals of x to x + 5, which are summed in pairs."""
+    """From a parabola per cell, which follows the series to 3e-10 of its value at less than half of its cost."""
+    cells = x.view(np.int64) >> _BITS_WITHIN_CELL
+    cells -= _FIRST_CELL
+    if cells.view(np.uint64).max() >= _END_CELL - _FIRST_CELL:
+        return _by_series(x)
+    if not _parabolas:
+        _parabolas[:] = _fitted_parabolas()
+    # No cell is out of range, and clipping is the cheapest of the modes.
+    result = _parabolas[0].take(cells, mode="clip")
+    for coefficients in _parabolas[1:]:
+        result *= x
+        result += coefficients.take(cells, mode="clip")
+    return result
+
+
+def _fitted_parabolas() -> list[np.ndarray]:
+    """The factors of x², x and 1 that meet the series at the three Chebyshev points of each cell."""
+    edges = (np.arange(_FIRST_CELL, _END_CELL + 1) << _BITS_WITHIN_CELL).view(float)
+    middle, reach = (edges[1:] + edges[:-1]) / 2, np.diff(edges) * 3**0.5 / 4
+    low, centre, high = (_by_series(middle + side * reach) for side in (-1, 0, 1))
+    bend, slope = (low + high - 2 * centre) / (2 * reach**2), (high - low) / (2 * reach)
+    return [bend, slope - 2 * bend * middle, centre - middle * (slope - bend * middle)]
+
+
+def _by_series(x: np.ndarray) -> np.ndarray:
+    """exp(digamma) by the asymptotic series at x + 6, less the reciprocals of x to x + 5, which are summed in pairs."""
     middle = x + 2.5
     product = (x + 5) * x
     result = _polynomial(product, (-6, -40, -48))

@@ -116,3 +116,13 @@ def test_the_fit_counts_packed_stems_like_their_vectors_without_making_any(odd_s
     monkeypatch.setattr(lda, "_expected_counts", lambda *arguments: counted.append(count(*arguments)) or counted[-1])
     lda.fit_lda(texts, dictionary, features, n_topics=2, passes=1, seed=1)
     assert sum(counted).sum(axis=1) == pytest.approx(sum(row[features].toArray() for row in vectors), rel=1e-12)
+
+
+def test_usual_mixtures_are_weighed_from_a_table_and_others_by_the_series(monkeypatch):
+    usual = np.geomspace(2**-4, 2**12, 200_000, endpoint=False)
+    expected = mixtures._by_series(usual)
+    for other in (0.01, 2.0**12, 1e9):
+        assert np.array_equal(mixtures._exp_digamma(np.array([1, other])), mixtures._by_series(np.array([1, other])))
+    mixtures._exp_digamma(np.ones(1))
+    monkeypatch.setattr(mixtures, "_by_series", lambda x: pytest.fail("The series was summed"))
+    assert np.abs(mixtures._exp_digamma(usual) / expected - 1).max() < 3e-10

@@ -52,6 +52,15 @@ def shares(indices: pa.Array, values: pa.Array, affinities: np.ndarray, start: n
     return pa.ListArray.from_arrays(np.arange(len(indices) + 1) * len(start), mixtures.ravel())
 
 
+def topics_above(shares: pa.Array, thresholds: np.ndarray) -> pa.Array:
+    """The topics whose share of a text is above that text's threshold: largest share first, then smallest number."""
+    values, starts = shares.flatten().to_numpy(), shares.offsets.to_numpy()
+    cells = np.flatnonzero(values > np.repeat(thresholds, np.diff(starts)))
+    rows = shares.value_parent_indices().to_numpy()[cells]
+    topics = (cells - starts[rows])[np.lexsort((-values[cells], rows))]
+    return pa.ListArray.from_arrays(np.searchsorted(cells, starts), topics.astype(np.int32))
+
+
 def add_expected_counts(
     totals: np.ndarray, indices: pa.Array, values: pa.Array, affinities: np.ndarray, starts: np.ndarray
 ) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import NOT_SPACE, SPACE
@@ -23,6 +23,10 @@ _CLITIC = rf"(?i)(?=[n'])(?<={NOT_SPACE})(?:n't|'s|'m|'d|'ll|'re|'ve|')(?!{NOT_S
 # Ruling out the commonest characters first is far cheaper than trying every mark on them.
 _UNCOMMON = "(?![a-z])(?! )"
 
+# Texts in which nothing is set apart, and texts whose only white space is the plain space.
+_ONLY_WORDS = r"\A[a-z A-Z0-9]*+\z"
+_ONLY_PRINTABLE_ASCII = r"\A[ -~]*+\z"
+
 
 def find_all(text: Column, pattern: str) -> Column:
     """All non-overlapping matches of ``pattern``, left to right; null text has none."""
@@ -44,10 +48,37 @@ def treebank_tokens(text: Column) -> Column:
 
     Only the last period of a text is split off, so abbreviations and decimals stay whole.
     """
-    spaced = F.regexp_replace(text, f"{_UNCOMMON}(?:{_TREEBANK_MARKS})", " $0 ")
-    spaced = F.regexp_replace(spaced, _FINAL_PERIOD, " .")
-    spaced = F.regexp_replace(spaced, _CLITIC, " $0")
-    return find_all(spaced, f"{NOT_SPACE}+")
+    return find_all(_clitics_apart(_final_period_apart(_marks_apart(text))), f"{NOT_SPACE}+")
+
+
+def with_treebank_line(texts: DataFrame, text_col: str, name: str) -> DataFrame:
+    """Add the never-null string ``name``: the ``treebank_tokens`` of a text, with one or more spaces between them.
+
+    Each rule is only tried on the texts that hold a character which it needs.
+    """
+    text, line = F.col(text_col).cast("string"), F.col(name)
+    steps = [
+        (~text.rlike(_ONLY_WORDS), _marks_apart(line)),
+        (text.contains("."), _final_period_apart(line)),
+        (text.contains("'"), _clitics_apart(line)),
+        (~text.rlike(_ONLY_PRINTABLE_ASCII), F.array_join(white_space_pieces(line), " ")),
+    ]
+    texts = texts.withColumn(name, F.coalesce(text, F.lit("")))
+    for applies, changed in steps:
+        texts = texts.withColumn(name, F.when(applies, changed).otherwise(line))
+    return texts
+
+
+def _marks_apart(text: Column) -> Column:
+    return F.regexp_replace(text, f"{_UNCOMMON}(?:{_TREEBANK_MARKS})", " $0 ")
+
+
+def _final_period_apart(text: Column) -> Column:
+    return F.regexp_replace(text, _FINAL_PERIOD, " .")
+
+
+def _clitics_apart(text: Column) -> Column:
+    return F.regexp_replace(text, _CLITIC, " $0")
 
 
 def lower_word_runs(tokens: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -13,10 +13,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasemill.functions import bags
+from phrasemill.functions import bags, word_batches
+from phrasemill.functions.packing import cheapest_form
 from phrasemill.functions.scores import plain_idf
 from phrasemill.functions.vectors import sparse_vector, vector_entries
-from phrasemill.operators.words import element_counts
 from phrasemill.sources.scratch import materialize
 
 # MLlib keeps a topics-by-terms matrix in the memory of every task, so no dictionary may be larger than this.
@@ -29,6 +29,17 @@ BagMaker = Callable[[pa.Array], tuple[pa.Array, pa.Array]]
 cloudpickle.register_pickle_by_value(bags)
 
 
+def _stem_counts(texts: DataFrame) -> DataFrame:
+    """Each ``term`` of the ``stems`` with its occurrences ``n`` and its number of texts ``df``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for [stems] in word_batches.bundled(batch.columns for batch in batches):
+            yield pa.record_batch(word_batches.word_counts(stems), names=["term", "n", "df"])
+
+    per_batch = texts.select(cheapest_form(texts, "stems")).mapInArrow(count, "term string, n bigint, df bigint")
+    return per_batch.groupBy("term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))
+
+
 class Dictionary:
     """A stored table of at most ``MAX_TERMS`` rows: ``term``, ``term_id``, ``df``, ``n`` and ``idf``.
 
@@ -43,7 +54,7 @@ class Dictionary:
         """The ``max_terms`` most widespread ``stems`` of stored texts, among those in ``min_df`` to ``max_share``."""
         if not 0 < max_terms <= MAX_TERMS:
             raise ValueError(f"max_terms must be between 1 and {MAX_TERMS}, got {max_terms}")
-        counts = element_counts(texts, F.col("stems")).toDF("term", "n", "df")
+        counts = _stem_counts(texts)
         n_texts, order = texts.agg(F.count("*")).scalar(), [F.desc("df"), "term"]
         usable = counts.where(F.col("df").between(min_df, n_texts * max_share))
         # The last step of a top-k reads k rows per partition, so a large k is first taken in few partitions.
@@ -80,7 +91,7 @@ class Dictionary:
 
         def bags_of(stems: pa.Array) -> tuple[pa.Array, pa.Array]:
             terms, idf = shared.value
-            return bags.bags_of(stems, terms, idf if is_weighted else None)
+            return bags.bags_of(word_batches.as_lists(stems), terms, idf if is_weighted else None)
 
         return bags_of
 

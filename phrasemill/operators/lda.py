@@ -10,11 +10,9 @@ from __future__ import annotations
 import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.mllib.common import _py2java
@@ -22,7 +20,8 @@ from pyspark.mllib.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.functions import bags, mixtures
+from phrasemill.functions import bags, mixtures, word_batches
+from phrasemill.functions.packing import packed_form, unpack
 from phrasemill.operators.dictionary import BagMaker, Dictionary
 from phrasemill.sources.scratch import scratch_path
 
@@ -36,10 +35,6 @@ _LEARNING_DECAY = 0.51
 _GAMMA_SHAPE = 100.0
 _DRAWS_PER_CALL = 100_000
 _TEXTS_PER_TASK = 1_000_000
-_ARROW_BATCHES_AT_ONCE = 4
-
-# No UTF-8 text holds this byte.
-_SEPARATOR = b"\xff"
 
 # The inference travels with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(mixtures)
@@ -72,11 +67,14 @@ def fit_lda(
 
 
 class ShareFinder:
-    """Finds the topic shares that ``model.transform`` gives, as a struct of ``n_terms`` and the array ``shares``."""
+    """Finds the topic shares that ``model.transform`` gives, as a struct of ``n_terms``, ``shares`` and ``topics``.
+
+    The ``topics`` are those with more than ``min_share`` of a text that has terms, largest share first.
+    """
 
-    def __init__(self, model: LocalLDAModel, dictionary: Dictionary):
+    def __init__(self, model: LocalLDAModel, dictionary: Dictionary, min_share: float):
         spark, topics = dictionary.table.sparkSession, model.topicsMatrix().toArray()
-        self._dictionary = dictionary
+        self._dictionary, self._min_share = dictionary, min_share
         self._affinities = spark.sparkContext.broadcast(mixtures.term_affinities(topics))
         [self._start] = _random_starts(spark, [model._java_obj.oldLocalModel().seed()], topics.shape[1])
 
@@ -85,18 +83,19 @@ class ShareFinder:
         return self._scores(F.struct(*_lists(vector)), lambda lists: lists.flatten())
 
     def of_stems(self, stems: Column) -> Column:
-        """For lists of stems, whose terms are counted in the same step."""
+        """For lists of stems, packed or not, whose terms are counted in the same step."""
         return self._scores(stems, self._dictionary.bag_maker("counts"))
 
     def _scores(self, texts: Column, bags_of: BagMaker) -> Column:
-        affinities, start = self._affinities, self._start
+        affinities, start, min_share = self._affinities, self._start, self._min_share
 
-        @F.arrow_udf("n_terms bigint, shares array<double>")
+        @F.arrow_udf("n_terms bigint, shares array<double>, topics array<int>")
         def scores(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for some in batched(parts, _ARROW_BATCHES_AT_ONCE):
-                indices, values = bags_of(pa.concat_arrays(some))
-                fields = bags.sums(values), mixtures.shares(indices, values, affinities.value, start)
-                yield pa.StructArray.from_arrays(fields, ["n_terms", "shares"])
+            for [some] in word_batches.bundled([part] for part in parts):
+                indices, values = bags_of(some)
+                n_terms, shares = bags.sums(values), mixtures.shares(indices, values, affinities.value, start)
+                topics = mixtures.topics_above(shares, np.where(n_terms > 0, min_share, np.inf))
+                yield pa.StructArray.from_arrays([n_terms, shares, topics], ["n_terms", "shares", "topics"])
 
         # The mark keeps Catalyst from copying the call into filters, which would infer every text twice.
         return scores.asNondeterministic()(texts)
@@ -107,15 +106,16 @@ def mini_batches(texts: DataFrame, n_tasks: int | None = None, packed: bool = Fa
 
     The copies of a much-repeated text are dealt out in lots, so that they do not all fall to one task. Each
     ``partition`` of a part is a task of its own, unless the part is spread over ``n_tasks``. ``packed`` stems are
-    one byte string per text, which is much cheaper to store and to hand to Python than a list.
+    one string per text, which is much cheaper to store and to hand to Python than a list.
     """
     partitions = _n_partitions(texts.count())
     n_lots = 4 * BATCHES_PER_PASS * partitions
-    lots = texts.groupBy("stems").count().selectExpr("*", f"explode(sequence(1, least(count, {n_lots}))) AS lot")
-    lots = lots.selectExpr("stems", "xxhash64(stems, lot) AS key", f"(count - lot) DIV {n_lots} + 1 AS copies")
-    if packed:
-        joined = F.expr(f"binary(array_join(stems, string(X'{_SEPARATOR.hex()}')))")
-        lots = lots.withColumn("stems", F.when(F.size("stems") > 0, joined))
+    distinct, stems = texts.groupBy(packed_form(texts, "stems").alias("stems")).count(), unpack(F.col("stems"))
+    lots = distinct.selectExpr("*", f"explode(sequence(1, least(count, {n_lots}))) AS lot").select(
+        "stems" if packed else stems.alias("stems"),
+        F.xxhash64(stems, "lot").alias("key"),
+        F.expr(f"(count - lot) DIV {n_lots} + 1 AS copies"),
+    )
     lots = lots.withColumn("batch", F.pmod("key", F.lit(BATCHES_PER_PASS))).repartition(n_tasks or partitions, "key")
     copies = lots.selectExpr("*", f"pmod(hash(key), {partitions}) AS partition", "explode(sequence(1, copies))")
     copies, path = copies.select("stems", "partition", "key", "batch"), scratch_path(texts.sparkSession, "batches")
@@ -144,11 +144,8 @@ def _expected_counts(batch: DataFrame, bags_of: BagMaker, topics: np.ndarray, st
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(affinities.value.T.shape)
-        for some in batched(parts, _ARROW_BATCHES_AT_ONCE):
-            part = {name: pa.concat_arrays([one[name] for one in some]) for name in some[0].column_names}
-            own_starts = starts[part["partition"].to_numpy()]
-            indices, values = bags_of(pc.split_pattern(part["stems"], _SEPARATOR))
-            mixtures.add_expected_counts(totals, indices, values, affinities.value, own_starts)
+        for stems, partitions in word_batches.bundled((part["stems"], part["partition"]) for part in parts):
+            mixtures.add_expected_counts(totals, *bags_of(stems), affinities.value, starts[partitions.to_numpy()])
         seen = np.flatnonzero(totals.any(axis=0))
         yield pa.record_batch([seen, *totals[:, seen]], names=["term_id", *names])
 

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.functions import stemmer
-from phrasemill.functions.tokens import each, treebank_tokens
+from phrasemill.functions import stemmer, word_batches
+from phrasemill.functions.packing import cheapest_form, pack, unpack
+from phrasemill.functions.tokens import each, treebank_tokens, with_treebank_line
 from phrasemill.operators.lookup import Lookup
 from phrasemill.operators.wordlists import Stopwords, rewrite_tokens
 
 MAX_BROADCAST_FORMS = 200_000
 _CACHED_STEMS = 1 << 18
 
+PACKED_COLUMNS = {"tokens": "_packed_tokens", "stems": "_packed_stems"}
+
 # The stemmer travels with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(stemmer)
 
@@ -53,20 +57,44 @@ def stem_each(tokens: Column, lemmas: Broadcast | None = None) -> Column:
     Arrow finds the distinct tokens of a batch and each task remembers its stems, so Python works per word of the
     vocabulary, not per word of the corpus, and no token is shuffled.
     """
+    new_stemmer = _stemmer_maker(lemmas)
 
     @F.arrow_udf("array<string>")
     def stems(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lemma_of = lemmas.value if lemmas else {}
-        stem_of = lru_cache(_CACHED_STEMS)(lambda token: stemmer.stem(lemma_of.get(token, token)))
+        stems_of = new_stemmer()
         for lists in batches:
             encoded = lists.values.dictionary_encode()
-            vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
-            distinct = pa.array(list(map(stem_of, vocabulary)), lists.type.value_type)
-            yield pa.ListArray.from_arrays(lists.offsets, distinct.take(encoded.indices))
+            yield pa.ListArray.from_arrays(lists.offsets, stems_of(encoded.dictionary).take(encoded.indices))
 
     return stems(tokens)
 
 
+def _stemmer_maker(lemmas: Broadcast | None) -> Callable[[], Callable[[pa.Array], pa.Array]]:
+    """A function with which a task makes its own stemmer of Arrow arrays, one that remembers the words it has seen."""
+
+    def new_stemmer() -> Callable[[pa.Array], pa.Array]:
+        lemma_of = lemmas.value if lemmas else {}
+        stem_of = lru_cache(_CACHED_STEMS)(lambda token: stemmer.stem(lemma_of.get(token, token)))
+        return lambda words: pa.array(list(map(stem_of, words.to_numpy(zero_copy_only=False))), words.type)
+
+    return new_stemmer
+
+
+def _packed_tokens_and_stems(line: Column, stopwords: Sequence[str], lemmas: Broadcast | None) -> Column:
+    """``with_topic_tokens`` and ``stem_each`` in one step on a line of tokens, which spares the JVM all lists."""
+    new_stemmer = _stemmer_maker(lemmas)
+
+    @F.arrow_udf("tokens string, stems string")
+    def stems(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        stems_of = new_stemmer()
+        for lines, lowered in word_batches.bundled(batches):
+            offsets, codes, vocabulary = word_batches.distinct_tokens(lines, lowered, stopwords)
+            fields = [word_batches.packed(offsets, codes, words) for words in (vocabulary, stems_of(vocabulary))]
+            yield pa.StructArray.from_arrays(fields, ["tokens", "stems"])
+
+    return stems(line, F.lower(line))
+
+
 class Preprocessor:
     """Turns texts into the stem lists that a topic model is fitted on and applied to."""
 
@@ -83,6 +111,21 @@ class Preprocessor:
 
     def with_stems(self, texts: DataFrame, text_col: str) -> DataFrame:
         """Add ``tokens`` and, element by element, the ``stems`` of their lemmas."""
+        lists = {name: unpack(F.col(source)) for name, source in PACKED_COLUMNS.items()}
+        return self.with_packed_stems(texts, text_col).withColumns(lists).drop(*PACKED_COLUMNS.values())
+
+    def with_packed_stems(self, texts: DataFrame, text_col: str) -> DataFrame:
+        """Add the lists of ``with_stems`` in packed form, as the ``PACKED_COLUMNS``."""
+        if self.stopwords.inline is None or self._large_lexicon:
+            packed = {source: pack(F.col(name)) for name, source in PACKED_COLUMNS.items()}
+            return self._with_joined_stems(texts, text_col).withColumns(packed)
+        both = _packed_tokens_and_stems(F.col("_line"), self.stopwords.inline, self._small_lexicon)
+        packed = {source: F.col("_both")[name] for name, source in PACKED_COLUMNS.items()}
+        lines = with_treebank_line(texts, text_col, "_line")
+        return lines.withColumn("_both", both).withColumns(packed).drop("_line", "_both")
+
+    def _with_joined_stems(self, texts: DataFrame, text_col: str) -> DataFrame:
+        """For word lists too large to travel with the tasks."""
         texts = with_topic_tokens(texts, text_col, self.stopwords).withColumn("stems", F.col("tokens"))
         if self._large_lexicon:
             texts = rewrite_tokens(texts, "stems", self._large_lexicon, F.col("token"), F.coalesce("value", "token"))
@@ -91,10 +134,19 @@ class Preprocessor:
 
 def stem_words(texts: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """A readable ``word`` for each ``stem``, or ``only`` some: its most frequent token other than the stem itself."""
-    pairs = texts.select(F.inline(F.arrays_zip("tokens", "stems"))).toDF("word", "stem")
-    if only is not None:
-        pairs = pairs.where(F.col("stem").isin(list(only)))
-    counts = pairs.where("word <> stem").groupBy("stem", "word").count()
+    wanted = None if only is None else list(only)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in word_batches.bundled(batch.columns for batch in batches):
+            pairs = pa.table([word_batches.as_lists(column).flatten() for column in columns], ["stem", "word"])
+            if wanted is not None:
+                pairs = pairs.filter(pc.is_in(pairs["stem"], pa.array(wanted, pairs["stem"].type)))
+            pairs = pairs.filter(pc.not_equal(pairs["word"], pairs["stem"]))
+            yield from pairs.group_by(["stem", "word"], use_threads=False).aggregate([([], "count_all")]).to_batches()
+
+    lists = texts.select(cheapest_form(texts, "stems"), cheapest_form(texts, "tokens"))
+    per_batch = lists.mapInArrow(count, "stem string, word string, count_all bigint")
+    counts = per_batch.groupBy("stem", "word").agg(F.sum("count_all").alias("count"))
     return counts.groupBy("stem").agg(
         F.min_by("word", F.struct(-F.col("count"), "word")).alias("word"),
         F.max("count").alias("n"),

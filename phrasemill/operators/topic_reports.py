@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
+from phrasemill.functions import word_batches
+from phrasemill.functions.packing import cheapest_form
 from phrasemill.functions.text import string_lists
-from phrasemill.operators.labels import TERMS_PER_TOPIC, heaviest_terms
+from phrasemill.operators.labels import TERMS_PER_TOPIC
 from phrasemill.operators.lookup import Lookup
 from phrasemill.operators.ranking import top_rows
 from phrasemill.operators.topics import TopicModel
@@ -17,7 +23,7 @@ from phrasemill.sources.scratch import materialize
 
 def leading_terms(model: TopicModel, k: int) -> list[list[str]]:
     """The ``k`` heaviest terms of each topic, heaviest first."""
-    rows = sorted(heaviest_terms(model.topic_terms(), k).select("topic", "place", "term").collect())
+    rows = sorted(model.heaviest_terms(k).select("topic", "place", "term").collect())
     return [[row.term for row in rows if row.topic == topic] for topic in range(len(model.labels))]
 
 
@@ -69,15 +75,37 @@ def varied_examples(model: TopicModel, scored: DataFrame, id_col: str, text_col:
     that it holds, or null if it holds none. The ``k`` largest facets (``n_texts``) are each shown by the text with the
     highest ``share``. So examples differ in their key terms, and copies of one text cannot crowd the list.
     """
-    terms = string_lists(leading_terms(model, TERMS_PER_TOPIC))
-    captured = scored.select(id_col, text_col, "stems", "shares", F.explode(F.slice("topics", 1, 1)).alias("topic"))
-    facet = F.try_element_at(F.array_intersect(terms[F.col("topic")], "stems"), F.lit(-1))
-    members = captured.select(id_col, text_col, "topic", facet.alias("facet"), F.array_max("shares").alias("share"))
-    members = materialize(members, "members")
+    members = materialize(_facet_leaders(scored, id_col, text_col, leading_terms(model, TERMS_PER_TOPIC)), "members")
     # Spark sorts all rows to find the minimum of a struct, so that is left to the texts with their facet's best share.
-    facets = members.groupBy("topic", "facet").agg(F.count("*").alias("n_texts"), F.max("share").alias("share"))
+    facets = members.groupBy("topic", "facet").agg(F.sum("_n").alias("n_texts"), F.max("share").alias("share"))
     largest = Lookup(top_rows(facets, [F.desc("n_texts"), "facet"], k, ["topic"]), ["topic", "facet", "share"])
     rivals = largest.attach(members, place="place", n_texts="n_texts").groupBy(*largest.table.columns)
     return rivals.agg(F.min(F.struct(id_col, text_col)).alias("best")).select(
         "topic", model.label_of(F.col("topic")).alias("label"), "place", "facet", "n_texts", "best.*", "share"
     )
+
+
+def _facet_leaders(scored: DataFrame, id_col: str, text_col: str, terms: list[list[str]]) -> DataFrame:
+    """The texts with the highest ``share`` of their ``topic`` and ``facet`` within a batch.
+
+    One of them carries as ``_n`` the number of the batch's texts in that facet; for the others it is 0.
+    """
+    width = max(map(len, terms)) + 1
+    names = [name for listed in terms for name in [None, *listed, *[None] * width][:width]]
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *kept, topics, shares, stems in word_batches.bundled(batch.columns for batch in batches):
+            topic, share = topics.to_numpy(), shares.to_numpy()
+            facets = topic * width + word_batches.last_listed(stems, terms, topic)
+            highest = np.full(len(names), -np.inf)
+            np.maximum.at(highest, facets, share)
+            rows = np.flatnonzero(share == highest[facets])
+            (led, firsts), sizes = np.unique(facets[rows], return_index=True), np.zeros(len(rows), np.int64)
+            sizes[firsts] = np.bincount(facets)[led]
+            own = [column.take(rows) for column in (*kept, topics, shares)]
+            yield pa.record_batch([*own, pa.array(names, pa.string()).take(facets[rows]), sizes], names=schema.names)
+
+    main, share = F.get("topics", 0).alias("topic"), F.array_max("shares").alias("share")
+    captured = scored.where(F.size("topics") > 0).select(id_col, text_col, main, share, cheapest_form(scored, "stems"))
+    schema = captured.schema[:-1].add("facet", StringType()).add("_n", LongType())
+    return captured.mapInArrow(leaders, schema)

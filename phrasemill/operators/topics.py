@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.errors import MissingSourceError
+from phrasemill.functions.packing import cheapest_form, with_unpacked
 from phrasemill.functions.vectors import vector_sum
 from phrasemill.operators.dictionary import Dictionary
 from phrasemill.operators.labels import TERMS_PER_TOPIC, heaviest_terms, label_topics
 from phrasemill.operators.lda import ShareFinder, fit_lda
-from phrasemill.operators.stems import Preprocessor, stem_words
+from phrasemill.operators.stems import PACKED_COLUMNS, Preprocessor, stem_words
 from phrasemill.sources import outputs
 from phrasemill.sources.scratch import materialize
 
@@ -67,8 +68,12 @@ class TopicCorpus:
         keep_cols: Sequence[str],
         settings: TopicSettings = TopicSettings(),
     ) -> TopicCorpus:
-        """Preprocess the texts once, and store ``keep_cols`` with them."""
-        stemmed = materialize(preprocessor.with_stems(texts, text_col).select(*keep_cols, "tokens", "stems"), "stems")
+        """Preprocess the texts once, and store ``keep_cols`` with them.
+
+        The lists are stored packed. Those columns stay beside them, for counting, fitting and scoring to read.
+        """
+        packed = preprocessor.with_packed_stems(texts, text_col).select(*keep_cols, *PACKED_COLUMNS.values())
+        stemmed = with_unpacked(materialize(packed, "stems"), **PACKED_COLUMNS)
         return cls(stemmed, Dictionary.build(stemmed, settings.min_df, settings.max_share, settings.max_terms))
 
 
@@ -90,7 +95,7 @@ class TopicModel:
         features = MODEL_INPUTS[settings.kind]
         lda = fit_lda(corpus.texts, corpus.dictionary, features, settings.n_topics, settings.passes, settings.seed)
         # Readable words are counted only for the few stems that can appear in a label.
-        leading = heaviest_terms(replace(model, lda=lda).topic_terms(), settings.terms_per_topic).toArrow()
+        leading = replace(model, lda=lda).heaviest_terms(settings.terms_per_topic).toArrow()
         words = stem_words(corpus.texts, only=leading["term"].to_pylist())
         named = label_topics(corpus.texts.sparkSession.createDataFrame(leading), words, settings.terms_per_topic)
         return replace(model, lda=lda, labels=tuple(row.label for row in sorted(named.collect())))
@@ -121,16 +126,15 @@ class TopicModel:
 
     def topic_terms(self) -> DataFrame:
         """The ``weight`` (probability) of every ``term`` in every ``topic``, with the term's ``df``."""
-        matrix = self.lda.topicsMatrix().toArray() if self.lda else np.zeros((0, len(self.labels)))
-        term_ids, topics = np.indices(matrix.shape, np.int32).reshape(2, -1)
-        cells = pa.table({"topic": topics, "term_id": term_ids, "weight": (matrix / matrix.sum(axis=0)).ravel()})
-        terms = self.dictionary.table
-        weights = terms.sparkSession.createDataFrame(cells).join(F.broadcast(terms), "term_id")
-        return weights.select("topic", "term", "df", "weight")
+        return self._terms_down_to(len(self.dictionary))
+
+    def heaviest_terms(self, k: int = TERMS_PER_TOPIC) -> DataFrame:
+        """The ``k`` heaviest ``topic_terms`` of each topic, and their ``place``."""
+        return heaviest_terms(self._terms_down_to(k), k)
 
     def score(self, texts: DataFrame) -> DataFrame:
         """``score_counts`` for texts with ``stems``."""
-        scores = self._finder.of_stems(F.col("stems")) if self.lda else self._equal_shares(F.lit(0))
+        scores = self._finder.of_stems(cheapest_form(texts, "stems")) if self.lda else self._equal_shares(F.lit(0))
         scored = self._with_topics(texts, scores)
         return scored.withColumn("n_terms", F.col("n_terms").cast("int"))
 
@@ -144,22 +148,30 @@ class TopicModel:
         scores = self._finder.of_counts(counts) if self.lda else self._equal_shares(vector_sum(counts))
         return self._with_topics(counted, scores).drop("counts")
 
+    def _terms_down_to(self, k: int) -> DataFrame:
+        """The ``topic_terms`` that weigh at least as much as the ``k``-th of their topic."""
+        matrix = self.lda.topicsMatrix().toArray() if self.lda else np.zeros((0, len(self.labels)))
+        matrix = matrix / matrix.sum(axis=0)
+        lightest = np.partition(matrix, -k, axis=0)[-k] if 0 < k < len(matrix) else 0
+        term_ids, topics = np.array(np.nonzero(matrix >= lightest), np.int32)
+        cells = pa.table({"topic": topics, "term_id": term_ids, "weight": matrix[term_ids, topics]})
+        terms = self.dictionary.table
+        weights = terms.sparkSession.createDataFrame(cells).join(F.broadcast(terms), "term_id")
+        return weights.select("topic", "term", "df", "weight")
+
     def _with_topics(self, texts: DataFrame, scores: Column) -> DataFrame:
-        fields = {name: F.col("_scores")[name] for name in ("n_terms", "shares")}
+        fields = {name: F.col("_scores")[name] for name in ("n_terms", "shares", "topics")}
         scored = texts.withColumn("_scores", scores).withColumns(fields).drop("_scores")
-        numbers, share = F.sequence(F.lit(0), F.lit(len(self.labels) - 1)), F.col("shares")
-        above = F.filter(numbers, lambda no: (share[no] > self.min_share) & (F.col("n_terms") > 0))
-        topics = F.sort_array(F.transform(above, lambda no: F.struct(-share[no], no.alias("topic"))))["topic"]
-        scored = scored.withColumn("topics", topics)
         return scored.withColumn("labels", F.array_compact(F.transform("topics", self.label_of)))
 
     def _equal_shares(self, n_terms: Column) -> Column:
         shares = F.array_repeat(F.lit(1 / len(self.labels)), len(self.labels))
-        return F.struct(n_terms.cast("bigint").alias("n_terms"), shares.alias("shares"))
+        no_topics = F.array().cast("array<int>")
+        return F.struct(n_terms.cast("bigint").alias("n_terms"), shares.alias("shares"), no_topics.alias("topics"))
 
     @cached_property
     def _finder(self) -> ShareFinder:
-        return ShareFinder(self.lda, self.dictionary)
+        return ShareFinder(self.lda, self.dictionary, self.min_share)
 
     def _label_array(self) -> Column:
         return F.lit(list(self.labels)).cast("array<string>")

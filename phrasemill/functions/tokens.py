@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,13 @@ _TREEBANK_MARKS = r"""\.\.\.|--|[;@#$%&?!()\[\]{}<>"“”‘’«»]|[,:](?![0-
 _FINAL_PERIOD = rf"\.(?<=[^.{SPACE}]\.)(?={SPACE}*+\z)"
 _CLITIC = rf"(?i)(?=[n'])(?<={NOT_SPACE})(?:n't|'s|'m|'d|'ll|'re|'ve|')(?!{NOT_SPACE})"
 
-# Ruling out the commonest characters first is far cheaper than trying every mark on them.
-_UNCOMMON = "(?![a-z])(?! )"
+# Ruling out the commonest characters first is far cheaper than trying every mark on them. They are spelled out because
+# Java finds listed characters in one look-up, but tries ranges one after another.
+_COMMON = f"[{string.ascii_letters}{string.digits} ]"
+_UNCOMMON = f"(?!{_COMMON})"
 
 # Texts in which nothing is set apart, and texts whose only white space is the plain space.
-_ONLY_WORDS = r"\A[a-z A-Z0-9]*+\z"
+_ONLY_WORDS = rf"\A{_COMMON}*+\z"
 _ONLY_PRINTABLE_ASCII = r"\A[ -~]*+\z"
 
 
@@ -56,17 +60,17 @@ def with_treebank_line(texts: DataFrame, text_col: str, name: str) -> DataFrame:
 
     Each rule is only tried on the texts that hold a character which it needs.
     """
-    text, line = F.col(text_col).cast("string"), F.col(name)
+    text, line, has_others = F.col(text_col).cast("string"), F.col(name), F.col("_has_others")
     steps = [
-        (~text.rlike(_ONLY_WORDS), _marks_apart(line)),
-        (text.contains("."), _final_period_apart(line)),
-        (text.contains("'"), _clitics_apart(line)),
-        (~text.rlike(_ONLY_PRINTABLE_ASCII), F.array_join(white_space_pieces(line), " ")),
+        (has_others, _marks_apart(line)),
+        (has_others & text.contains("."), _final_period_apart(line)),
+        (has_others & text.contains("'"), _clitics_apart(line)),
+        (has_others & ~text.rlike(_ONLY_PRINTABLE_ASCII), F.array_join(white_space_pieces(line), " ")),
     ]
-    texts = texts.withColumn(name, F.coalesce(text, F.lit("")))
+    texts = texts.withColumns({name: F.coalesce(text, F.lit("")), "_has_others": ~text.rlike(_ONLY_WORDS)})
     for applies, changed in steps:
         texts = texts.withColumn(name, F.when(applies, changed).otherwise(line))
-    return texts
+    return texts.drop("_has_others")
 
 
 def _marks_apart(text: Column) -> Column:

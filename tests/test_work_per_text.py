@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from phrasemill.functions import mixtures, stemmer, text
+from phrasemill.functions import mixtures, stemmer, text, tokens
 from phrasemill.jobs import daily_clouds
 from phrasemill.operators import collocations, lda, topic_reports
 from phrasemill.operators.dictionary import Dictionary
@@ -66,6 +66,13 @@ def test_a_text_that_starts_visibly_is_not_searched_for_content(spark, monkeypat
     assert {row.text for row in texts.where(~text.is_blank(F.col("text"))).collect()} == {"storm", "!"}
 
 
+def test_no_mark_is_tried_on_ascii_letters_or_digits(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_TREEBANK_MARKS", ".")
+    texts = tokens.with_treebank_line(spark.createDataFrame([("STORM Hits 42!",)], ["text"]), "text", "line")
+    listed, line = texts.select(tokens.treebank_tokens(F.col("text")), "line").first()
+    assert listed == line.split() == ["STORM", "Hits", "42", "!"]
+
+
 @pytest.fixture(scope="module")
 def odd_stems(spark):
     lists = [[], [""], ["", "rain"], ["rain", "wind", "rain"], ["wind", "雨"], ["雨", "once"], ["rain\nwind"]]
